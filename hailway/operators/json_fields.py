@@ -1,0 +1,78 @@
+"""The fields of JSON documents of unknown shape and depth.
+
+A path joins object keys with dots and marks the elements of an array with [], as in ``weather[].main``.
+"""
+
+import json
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
+
+
+def declared_paths(kind: DataType, path: str = "") -> list[str]:
+    """The paths below the root that a Spark type describes."""
+    if isinstance(kind, StructType):
+        children = {f"{path}.{field.name}" if path else field.name: field.dataType for field in kind}
+    else:
+        children = {f"{path}[]": kind.elementType} if isinstance(kind, ArrayType) else {}
+    return [found for child, inner in children.items() for found in [child, *declared_paths(inner, child)]]
+
+
+def json_shape(text: str) -> Column:
+    """A string that is equal for documents with the same paths and types; null unless a valid JSON object.
+
+    No built-in function walks to any depth or tells 5 from 5.0 at any size, so this step runs in Python.
+    It is a closure, which Spark ships by value: executors don't need this package installed.
+    """
+    names = {
+        dict: "object",
+        list: "array",
+        str: "string",
+        bool: "boolean",
+        int: "integer",
+        float: "decimal",
+        type(None): "null",
+    }
+
+    def refuse(constant: str):
+        raise ValueError(f"{constant} isn't JSON")
+
+    def fields_of(document: dict) -> frozenset[tuple[str, str]]:
+        fields, pending = set(), list(document.items())
+        while pending:
+            path, value = pending.pop()
+            fields.add((path, names[type(value)]))
+            if isinstance(value, dict):
+                pending += [(f"{path}.{key}", child) for key, child in value.items()]
+            elif isinstance(value, list):
+                pending += [(f"{path}[]", child) for child in value]
+        return frozenset(fields)
+
+    @F.pandas_udf("string")
+    def shapes(bodies: pd.Series) -> pd.Series:
+        # Only the type of a number matters, and Python refuses to convert very long integers.
+        decoder = json.JSONDecoder(parse_int=len, parse_constant=refuse)
+        written = {}
+
+        def shape(body: str) -> str | None:
+            try:
+                document = decoder.decode(body)
+            except (ValueError, RecursionError):
+                return None
+            if not isinstance(document, dict):
+                return None
+            fields = fields_of(document)
+            if fields not in written:
+                written[fields] = json.dumps([{"path": path, "json_type": kind} for path, kind in sorted(fields)])
+            return written[fields]
+
+        return bodies.map(shape, na_action="ignore")
+
+    return shapes(text)
+
+
+def shape_fields(shape: str) -> Column:
+    """A ``json_shape`` as an array of (path, json_type)."""
+    return F.from_json(shape, "array<struct<path: string, json_type: string>>")
