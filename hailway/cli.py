@@ -1,0 +1,249 @@
+"""The command line: one command per job, for a scheduler or a person to call. A failed job exits non-zero."""
+
+import logging
+import os
+from argparse import ArgumentParser, Namespace
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hailway import tables
+from hailway.functions.clock import UTC
+from hailway.jobs import cleaning, daily, facts, marts, summary, weather, zones
+from hailway.plans import quality
+from hailway.plans.marts import HourMatch
+from hailway.plans.weather import weather_rows
+from hailway.queries.index import all_queries
+from hailway.session import build_session
+from hailway.sources.lake import Lake
+from hailway.sources.trips import read_trips, stream_trips
+from hailway.sources.warehouse import Warehouse
+from hailway.sources.weather import LANDING_FORMATS, read_weather_files, stream_weather_files
+from hailway.sources.zones import read_zones
+from hailway.streaming import trip_tables, weather_load, weather_tables
+from hailway.streaming.runner import StreamOptions
+
+WEATHER_TABLE_STREAMS = {
+    tables.WEATHER_DISTINCT: weather_tables.keep_distinct,
+    tables.WEATHER_REVISED: weather_tables.keep_latest_revision,
+    tables.WEATHER_DAILY: weather_tables.keep_daily_stats,
+    tables.WEATHER_CURRENT: weather_tables.keep_current_weather,
+    tables.RAIN_EPISODES: weather_tables.keep_rain_episodes,
+}
+
+
+def run_daily(spark: SparkSession, args: Namespace) -> None:
+    """Replace the fact table and then the three marts, retrying a failed step once."""
+    daily.run_daily(args.trips, args.zones, _lake(spark, args), _match(args)).show(truncate=False)
+
+
+def load_facts(spark: SparkSession, args: Namespace) -> None:
+    """Replace the fact table."""
+    facts.load_facts(args.trips, args.zones, _lake(spark, args))
+
+
+def backfill(spark: SparkSession, args: Namespace) -> None:
+    """Add the monthly files that the fact table lacks."""
+    facts.backfill(read_trips(spark, args.trips), read_zones(spark, args.zones), _lake(spark, args), args.max_months)
+
+
+def apply_reissue(spark: SparkSession, args: Namespace) -> None:
+    """Swap reissued monthly files into the fact table and, if it has been built, the hourly mart."""
+    lake, reissue = _lake(spark, args), read_trips(spark, args.trips)
+    if lake.exists(tables.SUMMARY):
+        summary.merge_reissue(reissue, lake.read(tables.WEATHER), lake, _match(args))
+    facts.replace_months(reissue, read_zones(spark, args.zones), lake)
+
+
+def clean_trips(spark: SparkSession, args: Namespace) -> None:
+    """Store the valid and the rejected trips, and each valid record once."""
+    lake = _lake(spark, args)
+    cleaning.quarantine_trips(read_trips(spark, args.trips), read_zones(spark, args.zones), lake).show(args.rows)
+    cleaning.store_distinct_trips(lake.read(tables.VALID_TRIPS), lake)
+
+
+def merge_zones(spark: SparkSession, args: Namespace) -> None:
+    """Merge downloads of the zone lookup into its history."""
+    zones.merge_zone_downloads(spark.read.parquet(args.zone_lines), _lake(spark, args))
+
+
+def refresh_marts(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the three marts from the stored fact and weather tables."""
+    marts.refresh_marts(_lake(spark, args), _match(args))
+
+
+def repair_summary(spark: SparkSession, args: Namespace) -> None:
+    """Update the hourly mart for the weather files that have landed since a given time."""
+    lake = _lake(spark, args)
+    stored = lake.read(tables.WEATHER)
+    since = F.lit(args.landed_since.isoformat()).cast("timestamp_ntz")
+    summary.merge_late_weather(stored.where(F.col("landed_at") >= since), stored, lake, _match(args))
+
+
+def load_weather(spark: SparkSession, args: Namespace) -> None:
+    """Load the newly landed weather files, retrying once, expose dim_weather, and end."""
+    lake = _lake(spark, args)
+    weather_load.run_scheduled_load(_weather_stream(spark, args), lake, args.run_no)
+    if lake.exists(tables.WEATHER):
+        weather.expose_dimension(lake)
+
+
+def stream_weather(spark: SparkSession, args: Namespace) -> None:
+    """Stream weather files into the weather table."""
+    load = weather_load.load_weather_with_quarantine if args.quarantine else weather_load.load_weather
+    load(_weather_stream(spark, args), _lake(spark, args), StreamOptions(args.every)).awaitTermination()
+
+
+def stream_weather_table(spark: SparkSession, args: Namespace) -> None:
+    """Keep one of the condensed weather tables current."""
+    keep = WEATHER_TABLE_STREAMS[args.weather_table]
+    keep(_weather_stream(spark, args), _lake(spark, args), StreamOptions(args.every)).awaitTermination()
+
+
+def stream_demand(spark: SparkSession, args: Namespace) -> None:
+    """Keep the boroughs' sliding pickup counts current."""
+    trips, lookup = stream_trips(spark, args.trips), read_zones(spark, args.zones)
+    trip_tables.keep_borough_demand(trips, lookup, _lake(spark, args), StreamOptions(args.every)).awaitTermination()
+
+
+def stream_summary(spark: SparkSession, args: Namespace) -> None:
+    """Keep the hourly mart current from streams of trips and weather, instead of rebuilding it."""
+    streams = stream_trips(spark, args.trips), weather_rows(_weather_stream(spark, args))
+    options = StreamOptions(args.every)
+    trip_tables.keep_hourly_summary(*streams, _lake(spark, args), options, args.time_zone).awaitTermination()
+
+
+def stream_to_warehouse(spark: SparkSession, args: Namespace) -> None:
+    """Stream weather files into the warehouse's weather table."""
+    files, warehouse = _weather_stream(spark, args), Warehouse.from_environment(spark)
+    weather_load.load_weather_to_warehouse(files, warehouse, args.checkpoint, StreamOptions(args.every)).awaitTermination()
+
+
+def archive_weather(spark: SparkSession, args: Namespace) -> None:
+    """Pack the landed weather files into the archive."""
+    weather.archive_files(read_weather_files(spark, args.weather, args.landing_format), _lake(spark, args))
+
+
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Replace a table in the warehouse by the stored table of the same name."""
+    Warehouse.from_environment(spark).replace(args.table, _lake(spark, args).read(args.table))
+
+
+def check(spark: SparkSession, args: Namespace) -> int:
+    """Run all data tests on the stored tables; exit with 1 if any fails."""
+    lake = _lake(spark, args)
+    trips, observed = lake.read(tables.FACTS), lake.read(tables.WEATHER)
+    reports = [
+        quality.key_tests(trips, observed, read_zones(spark, args.zones)).toPandas(),
+        quality.null_tests(trips, observed).toPandas(),
+        quality.range_tests(trips, observed).toPandas(),
+    ]
+    for report in reports:
+        print(report.to_string(index=False), end="\n\n")
+    return 0 if all(report["passed"].all() for report in reports) else 1
+
+
+def show(spark: SparkSession, args: Namespace) -> None:
+    """Print the first rows of a stored table, with whole values."""
+    first = quality.preview(_lake(spark, args).read(args.table), args.rows)
+    first.show(args.rows, truncate=False, vertical=args.vertical)
+
+
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a named query on a dataset folder, and print or write its result."""
+    result = all_queries()[args.name](spark, args.folder)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=False, vertical=args.vertical)
+
+
+_LAKE = ["--lake", "--database"]
+_TRIPS = ["--trips", "--zones"]
+_MATCH = ["--time-zone", "--latest-only"]
+_FEED = ["--weather", "--landing-format"]
+
+COMMANDS = {
+    run_daily: [*_TRIPS, *_LAKE, *_MATCH],
+    load_facts: [*_TRIPS, *_LAKE],
+    backfill: [*_TRIPS, *_LAKE, "--max-months"],
+    apply_reissue: [*_TRIPS, *_LAKE, *_MATCH],
+    clean_trips: [*_TRIPS, *_LAKE, "--rows"],
+    merge_zones: ["--zone-lines", *_LAKE],
+    refresh_marts: [*_LAKE, *_MATCH],
+    repair_summary: ["--landed-since", *_LAKE, *_MATCH],
+    load_weather: [*_FEED, *_LAKE, "--run-no"],
+    stream_weather: [*_FEED, *_LAKE, "--every", "--quarantine"],
+    stream_weather_table: ["weather_table", *_FEED, *_LAKE, "--every"],
+    stream_demand: [*_TRIPS, *_LAKE, "--every"],
+    stream_summary: ["--trips", *_FEED, *_LAKE, "--every", "--time-zone"],
+    stream_to_warehouse: [*_FEED, "--checkpoint", "--every"],
+    archive_weather: [*_FEED, *_LAKE],
+    publish: ["table", *_LAKE],
+    check: ["--zones", *_LAKE],
+    show: ["table", *_LAKE, "--rows", "--vertical"],
+    query: ["name", "folder", "--output", "--rows", "--vertical"],
+}
+
+
+def build_parser() -> ArgumentParser:
+    """The parser of all commands. ``WEATHER_PATH`` in the environment sets the default landing folder."""
+    arguments = {
+        "--lake": {"required": True, "help": "location of the tables, local or in an object store"},
+        "--database": {"default": "hailway", "help": "catalog database of the tables (%(default)s)"},
+        "--trips": {"required": True, "help": "Parquet file, folder or glob of trips"},
+        "--zones": {"required": True, "help": "zone lookup: CSV with a header, or .parquet"},
+        "--zone-lines": {"required": True, "help": "Parquet of downloaded_on, line_no and line_text"},
+        "--weather": {"default": os.environ.get("WEATHER_PATH", "data/weather"), "help": "landing folder (%(default)s)"},
+        "--landing-format": {"choices": LANDING_FORMATS, "default": "json"},
+        "--time-zone": {"default": UTC, "help": "clock on which weather is matched to pickups (%(default)s)"},
+        "--latest-only": {"action": "store_true", "help": "match only the last observation of each hour"},
+        "--max-months": {"type": int, "help": "stop after this many monthly files"},
+        "--landed-since": {"required": True, "type": datetime.fromisoformat, "help": "a time in UTC"},
+        "--run-no": {"type": int, "help": "the scheduler's number for this run"},
+        "--every": {"help": "keep looking for files at this interval, such as '1 minute'"},
+        "--quarantine": {"action": "store_true", "help": "send unusable files to the rejects table"},
+        "--checkpoint": {"required": True, "help": "durable folder for the stream's progress"},
+        "--output": {"help": "new folder to write the result to"},
+        "--rows": {"type": int, "default": 20, "help": "rows to print (%(default)s)"},
+        "--vertical": {"action": "store_true", "help": "print one value per line"},
+        "weather_table": {"choices": list(WEATHER_TABLE_STREAMS)},
+        "table": {"help": "name of a stored table"},
+        "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
+        "folder": {"help": "folder that holds the input tables"},
+    }
+    parser = ArgumentParser(prog="hailway", description="Taxi trip and weather jobs on Apache Spark.")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for job, names in COMMANDS.items():
+        command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
+        command.set_defaults(job=job)
+        for name in names:
+            command.add_argument(name, **arguments[name])
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command, on ``spark`` if given, and return its exit code."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("hailway").setLevel(logging.INFO)
+    if spark is None:
+        # A lake's tables have to outlive this process, so they go into the metastore.
+        settings = {"spark.sql.catalogImplementation": "hive"} if "lake" in args else {}
+        spark = build_session(settings | dict(setting.split("=", 1) for setting in args.conf))
+    return args.job(spark, args) or 0
+
+
+def _lake(spark: SparkSession, args: Namespace) -> Lake:
+    return Lake(spark, args.lake, args.database)
+
+
+def _match(args: Namespace) -> HourMatch:
+    return HourMatch(args.time_zone, args.latest_only)
+
+
+def _weather_stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    return stream_weather_files(spark, args.weather, args.landing_format)

@@ -4,7 +4,6 @@ from datetime import timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
 
 from hailway.functions.clock import SECONDS_PER_HOUR, UTC, wall_time
 
@@ -15,19 +14,6 @@ ALL_CATEGORIES = [*dict.fromkeys(CATEGORIES.values()), DEFAULT_CATEGORY]
 
 WET_CONDITIONS = ["Rain", "Drizzle"]
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-
-def parse_document(schema: StructType) -> Column:
-    """``body`` read under ``schema``, as a struct of ``document`` and ``complete``.
-
-    A value of the wrong type is null by itself. ``from_json`` ignores whatever follows the first JSON value,
-    so the body is put in an envelope whose last field, ``complete``, is reached only if the syntax is sound.
-    """
-    envelope = StructType().add("document", schema).add("complete", BooleanType())
-    text = F.concat(F.lit('{"document":'), F.col("body"), F.lit(',"complete":true}'))
-    return F.from_json(text, envelope, _STRICT_JSON)
-
 
 def has_content() -> Column:
     """Whether ``body`` holds anything but white space."""

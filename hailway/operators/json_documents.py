@@ -1,4 +1,4 @@
-"""The fields of JSON documents of unknown shape and depth.
+"""JSON documents held as text: strict parsing under a schema, and the fields of those of unknown shape.
 
 A path joins object keys with dots and marks the elements of an array with [], as in ``weather[].main``.
 """
@@ -6,9 +6,32 @@ A path joins object keys with dots and marks the elements of an array with [], a
 import json
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
+
+
+def parse_objects(rows: DataFrame, text: str, schema: StructType) -> DataFrame:
+    """Add ``well_formed``, whether ``text`` is exactly one valid JSON object, and the fields of ``schema``.
+
+    A value of the wrong type is null by itself. If the text isn't well-formed, all fields are.
+
+    ``from_json`` alone is too forgiving in two ways. It ignores what follows the first value, so the text is
+    put in an envelope whose last field must be reached. And it reads on after an error inside a declared
+    field, so the few documents with any error are checked again under a schema that declares nothing.
+    """
+    enveloped = F.concat(F.lit('{"documents":['), text, F.lit('],"complete":true}'))
+    seal = StructType().add("complete", BooleanType())
+    envelope = StructType([*seal]).add("documents", ArrayType(schema)).add("flawed", StringType())
+    # Filters can't be pushed below a generator, so each text is parsed once whatever follows.
+    parsed = rows.select("*", F.inline_outer(F.array(F.from_json(enveloped, envelope, _STRICT))))
+    complete = F.when(F.isnull("flawed"), F.col("complete")).otherwise(F.from_json(enveloped, seal, _STRICT).complete)
+    document = F.when(complete & (F.size("documents") == 1), F.get("documents", 0))
+    return parsed.withColumn("document", document).select(
+        *rows.columns, F.isnotnull("document").alias("well_formed"), "document.*"
+    )
 
 
 def declared_paths(kind: DataType, path: str = "") -> list[str]:

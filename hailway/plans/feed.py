@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hailway.functions.clock import hour_start
 from hailway.functions.weather import observed_hour
 from hailway.operators.groups import latest_per_key
-from hailway.operators.json_fields import declared_paths, json_shape, shape_fields
+from hailway.operators.json_documents import declared_paths, json_shape, shape_fields
 from hailway.schemas import READINGS, WEATHER_DOCUMENT
 
 

@@ -5,15 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from hailway.functions.clock import CITY_TIME_ZONE, wall_time
-from hailway.functions.weather import (
-    body_chars,
-    has_content,
-    is_wet,
-    observed_hour,
-    parse_document,
-    weather_category,
-)
+from hailway.functions.weather import body_chars, has_content, is_wet, observed_hour, weather_category
 from hailway.operators.groups import latest_per_key
+from hailway.operators.json_documents import parse_objects
 from hailway.schemas import READINGS, WEATHER_DOCUMENT
 
 # The measured fields, read as text: this tells a value of the wrong type from a missing one.
@@ -57,7 +51,7 @@ def observations(files: DataFrame) -> DataFrame:
 
 def with_file_status(files: DataFrame) -> DataFrame:
     """Every file, flattened, with its body and a ``status``: 'ok' or the first reason not to use it."""
-    rows = flatten(_parsed(files)).withColumn("written", parse_document(_MEASURES_AS_WRITTEN)["document"])
+    rows = flatten(_parsed(files)).withColumn("written", F.from_json("body", _MEASURES_AS_WRITTEN))
     mistyped = (
         (F.isnotnull("written.main.temp") & F.isnull("temperature"))
         | (F.isnotnull("written.main.humidity") & F.isnull("humidity"))
@@ -88,8 +82,4 @@ def city_hours(weather: DataFrame, time_zone: str = CITY_TIME_ZONE) -> DataFrame
 
 
 def _parsed(files: DataFrame) -> DataFrame:
-    # Filters can't be pushed below a generator, so each body is parsed once whatever follows.
-    parsed = files.select("*", F.inline_outer(F.array(parse_document(WEATHER_DOCUMENT))))
-    well_formed = F.isnotnull("complete") & F.isnotnull("document")
-    checked = parsed.withColumns({"well_formed": well_formed, "document": F.when(well_formed, F.col("document"))})
-    return checked.select(*files.columns, body_chars().alias("body_chars"), "well_formed", "document.*")
+    return parse_objects(files.withColumn("body_chars", body_chars()), "body", WEATHER_DOCUMENT)

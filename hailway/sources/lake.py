@@ -30,6 +30,9 @@ class Lake:
         self.location = files.qualified(spark, location)
         self.database = database
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_literal(self.location)}")
+        registered = files.qualified(spark, spark.catalog.getDatabase(f"`{database}`").locationUri)
+        if registered != self.location:
+            raise ValueError(f"database {database} lies at {registered}; name another one for {self.location}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
@@ -118,9 +121,10 @@ class Lake:
         return markers[0].removesuffix("/_SUCCESS") if markers else None
 
     def _fits(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> bool:
-        stored = self.spark.catalog.listColumns(self.identifier(table))
-        layout = {(column.name.lower(), column.dataType, column.isPartition) for column in stored}
-        return layout == {(name.lower(), kind, name in partition_by) for name, kind in rows.dtypes}
+        # DESCRIBE lists all columns and then, under headings that start with #, the partition columns again.
+        described = self.spark.sql(f"DESCRIBE {self.identifier(table)}").collect()
+        stored = [(row.col_name, row.data_type) for row in described if not row.col_name.startswith("#")]
+        return sorted(stored) == sorted(rows.dtypes + [column for column in rows.dtypes if column[0] in partition_by])
 
     def _create(self, table: str, rows: DataFrame, partition_by: Sequence[str], folder: str) -> None:
         columns = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)

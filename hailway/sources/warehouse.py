@@ -1,5 +1,6 @@
 """Tables in a relational warehouse, reached through JDBC."""
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -27,6 +28,15 @@ class Warehouse:
     max_connections: int = 8
     rows_per_insert: int = 10_000
 
+    @classmethod
+    def from_environment(cls, spark: SparkSession) -> "Warehouse":
+        """The warehouse at HAILWAY_JDBC_URL. Any other HAILWAY_JDBC_<NAME>, such as USER, becomes a property."""
+        prefix = "HAILWAY_JDBC_"
+        settings = {name.removeprefix(prefix).lower(): os.environ[name] for name in os.environ if name.startswith(prefix)}
+        if "url" not in settings:
+            raise KeyError(f"set {prefix}URL to the JDBC address of the warehouse")
+        return cls(spark, settings.pop("url"), settings)
+
     def read(self, table: str, split_on_hour: str | None = None, wall_times: bool = False) -> DataFrame:
         """The rows of ``table``, over several connections if ``split_on_hour`` names a column from 0 to 23.
 
