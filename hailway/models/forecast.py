@@ -6,21 +6,21 @@ zone follows its borough and the city until it has the history to differ. The tr
 fitting is done on the calendar and on zones times 48 time slots.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailway.functions.clock import CITY_TIME_ZONE, HOURS_PER_DAY, hour_of_day, hour_start, is_holiday
 from hailway.functions.trips import pickup_date
 from hailway.functions.weather import precipitation
+from hailway.models.factors import Factor, fit_factors
 from hailway.plans.pairs import trip_hours
 from hailway.plans.weather import city_hours
 from hailway.session import materialize
 
-# A factor is pulled towards 1 as if this many trips had gone exactly as expected.
+# How many trips it takes to move a factor halfway from 1 to what they show.
 _PRIOR_TRIPS = 20
 
 # Slots 0 to 23 are the hours of a working day, 24 to 47 those of a weekend or holiday.
@@ -96,7 +96,9 @@ def _calendar(weather: DataFrame, training: Period, horizon: Period, time_zone:
 def _city_volume(history: DataFrame, calendar: DataFrame) -> DataFrame:
     counts = history.groupBy("hour", F.lit(True).alias("training")).agg(F.sum("trips").alias("trips"))
     cells = calendar.join(counts, ["hour", "training"], "left").withColumn("exposure", F.col("training").cast("int"))
-    fitted = _fit_rates(cells, "slot", [["sky"], ["day_type"], ["slot"]])
+    level = Factor("level", ["slot"])
+    factors = [Factor("by_sky", ["sky"], _PRIOR_TRIPS), Factor("by_day", ["day_type"], _PRIOR_TRIPS)]
+    fitted = fit_factors(cells, [level, *factors, level])
     return fitted.select("hour", "training", "slot", "trips", F.col("rate").alias("volume"))
 
 
@@ -107,20 +109,10 @@ def _zone_shares(history: DataFrame, city: DataFrame, zones: DataFrame) -> DataF
         .join(city.groupBy("slot").agg(F.sum("trips").alias("exposure")), "slot", "left")
         .join(counts, ["locationid", "slot"], "left")
     )
-    part_of_day = F.floor(hour_of_day("slot") / 3)
-    factors = [["borough", "slot"], ["locationid", part_of_day], ["locationid", "slot"], ["locationid"]]
-    return _fit_rates(cells, "locationid", factors).select("locationid", "slot", F.col("rate").alias("share"))
-
-
-def _fit_rates(cells: DataFrame, level: str, factors: Sequence[Sequence[Column | str]]) -> DataFrame:
-    """Add ``rate``, the ``trips`` per unit of ``exposure``: the mean of its ``level`` times one factor each."""
-
-    def total(value: Column | str, keys: Sequence[Column | str]) -> Column:
-        return F.zeroifnull(F.sum(value).over(Window.partitionBy(*keys)))
-
-    rate = F.col("rate")
-    cells = cells.withColumn("rate", F.zeroifnull(F.try_divide(total("trips", [level]), total("exposure", [level]))))
-    for keys in factors:
-        factor = (total("trips", keys) + _PRIOR_TRIPS) / (total(rate * F.col("exposure"), keys) + _PRIOR_TRIPS)
-        cells = cells.withColumn("rate", rate * factor)
-    return cells
+    level = Factor("level", ["locationid"])
+    factors = [
+        Factor("by_borough", ["borough", "slot"], _PRIOR_TRIPS),
+        Factor("by_part_of_day", ["locationid", F.floor(hour_of_day("slot") / 3)], _PRIOR_TRIPS),
+        Factor("by_slot", ["locationid", "slot"], _PRIOR_TRIPS),
+    ]
+    return fit_factors(cells, [level, *factors, level]).select("locationid", "slot", F.col("rate").alias("share"))

@@ -2,7 +2,7 @@
 
 Bad hours are compared only with the fair hours of the same 12-hour shift. Season, holidays and the number of
 taxis on the road are the same for both and cancel out. What still differs is the time of day, so each hour is
-measured against the city's usual fair-weather pickups at that hour of the week. The shifts are pooled with
+measured against the city's usual level at that hour of the week. The shifts are pooled with
 the Mantel-Haenszel rate ratio, and its variance treats each shift as one independent observation.
 
 The estimate assumes that, within a shift, nothing else arrives together with the weather. Trips that rain
@@ -12,8 +12,9 @@ merely moves within a shift count as caused, and so do cabs that stop early beca
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailway.functions.clock import CITY_TIME_ZONE, hour_of_week
+from hailway.functions.clock import CITY_TIME_ZONE, HOURS_PER_WEEK, hour_of_week
 from hailway.functions.weather import precipitation
+from hailway.models.factors import Factor, fit_factors
 from hailway.plans.facts import with_pickup_zone
 from hailway.plans.pairs import trip_hours
 from hailway.plans.weather import city_hours
@@ -24,6 +25,7 @@ SHIFT_HOURS, FIRST_SHIFT_STARTS = 12, 5
 # The kinds of bad weather that are reported, and the precipitation that each covers.
 BAD_WEATHER = {"rain": ["rain"], "snow": ["snow"], "storm": ["storm"], "any": ["rain", "snow", "storm"]}
 
+_SWEEPS = 3
 _Z_95 = 1.96
 
 
@@ -35,11 +37,13 @@ def weather_effect(
     ``observed`` is the measure in the bad hours and ``ratio`` what the weather multiplied it by. ``effect``
     is the part of ``observed`` that fair weather wouldn't have brought, negative for a loss, within the 95%
     interval from ``effect_low`` to ``effect_high``. ``shifts`` counts those that had both kinds of hours;
-    without any the estimates are null, and with one the interval is.
+    without any the estimates are null. The interval needs two, and more than a week of weather.
     """
+    counts = materialize(trip_hours(with_pickup_zone(trips, zones, "borough"), "borough", amount="total_amount"))
+    hours = materialize(_with_weekly_rhythm(city_hours(weather, time_zone), counts))
     group = ["scope", "borough", "weather", "measure"]
     usual_bad, usual_fair = F.col("usual_bad"), F.col("usual_fair")
-    terms = _shift_totals(trips, zones, weather, time_zone).withColumns(
+    terms = _shift_totals(counts, hours).withColumns(
         {
             "gain": F.zeroifnull(F.try_divide(F.col("bad") * usual_fair, usual_bad + usual_fair)),
             "base": F.zeroifnull(F.try_divide(F.col("fair") * usual_bad, usual_bad + usual_fair)),
@@ -56,7 +60,10 @@ def weather_effect(
             F.try_divide(F.sqrt(F.sum((gain - ratio * base) ** 2)), F.abs(F.sum(gain))).alias("log_error"),
         )
     )
-    margin = F.when(shifts > 1, F.exp(F.col("log_error") * F.sqrt(shifts / (shifts - 1)) * _Z_95))
+    # Fitting the weekly rhythm uses up a week's worth of the hours, and hides as much of the noise.
+    unspent = F.lit(1 - HOURS_PER_WEEK / max(hours.count(), 1))
+    log_error = F.col("log_error") * F.sqrt(shifts / (shifts - 1)) / unspent
+    margin = F.when((shifts > 1) & (unspent > 0), F.exp(log_error * _Z_95))
     observed = F.col("observed")
     in_fair_weather = F.when(ratio > 0, observed / ratio)
     return pooled.select(
@@ -70,21 +77,28 @@ def weather_effect(
     )
 
 
-def _shift_totals(trips: DataFrame, zones: DataFrame, weather: DataFrame, time_zone: str) -> DataFrame:
-    """Per shift, the measure in ``bad`` and in ``fair`` hours, and the usual pickups of both sets of hours."""
-    counts = materialize(trip_hours(with_pickup_zone(trips, zones, "borough"), "borough", amount="total_amount"))
+def _with_weekly_rhythm(hours: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each observed hour's ``shift``, ``sky`` and ``usual`` level.
+
+    The rhythm is fitted together with the shifts and the weather. A plain mean per hour of the week would
+    take in whichever shifts and weather happened to fall on that hour.
+    """
+    cells = hours.join(counts.groupBy("hour").agg(F.sum("trips").alias("trips")), "hour", "left").select(
+        "hour",
+        "trips",
+        precipitation().alias("sky"),
+        F.floor((F.col("hour") - FIRST_SHIFT_STARTS) / SHIFT_HOURS).alias("shift"),
+        F.lit(1).alias("exposure"),
+    )
+    rhythm = Factor("usual", [hour_of_week("hour")])
+    sweep = [Factor("by_shift", ["shift"]), Factor("by_sky", ["sky"]), rhythm]
+    return fit_factors(cells, [rhythm, *sweep * _SWEEPS]).select("hour", "shift", "sky", "usual")
+
+
+def _shift_totals(counts: DataFrame, hours: DataFrame) -> DataFrame:
+    """Per shift, the measure in ``bad`` and in ``fair`` hours, and the usual level of both sets of hours."""
     sky = F.col("sky")
     fair = sky == "none"
-    hours = materialize(
-        city_hours(weather, time_zone)
-        .join(counts.groupBy("hour").agg(F.sum("trips").alias("pickups")), "hour", "left")
-        .withColumns({"sky": precipitation(), "shift": F.floor((F.col("hour") - FIRST_SHIFT_STARTS) / SHIFT_HOURS)})
-        .withColumn("in_service", F.count("pickups").over(Window.partitionBy("shift")) > 0)
-        .where("in_service")
-        .withColumn("usual", F.avg(F.when(fair, F.zeroifnull("pickups"))).over(Window.partitionBy(hour_of_week("hour"))))
-        .where(F.isnotnull("usual"))
-        .select("hour", "shift", "sky", "usual")
-    )
     kinds = F.map_from_arrays(F.lit(list(BAD_WEATHER)), F.lit(list(BAD_WEATHER.values())))
     compared = hours.select("*", F.explode(kinds).alias("weather", "skies")).where(fair | F.array_contains("skies", sky))
 

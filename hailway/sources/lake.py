@@ -30,7 +30,7 @@ class Lake:
         self.location = files.qualified(spark, location)
         self.database = database
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_literal(self.location)}")
-        registered = files.qualified(spark, spark.catalog.getDatabase(f"`{database}`").locationUri)
+        registered = files.qualified(spark, unquote(spark.catalog.getDatabase(f"`{database}`").locationUri))
         if registered != self.location:
             raise ValueError(f"database {database} lies at {registered}; name another one for {self.location}")
 

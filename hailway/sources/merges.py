@@ -35,7 +35,7 @@ def fold_into(
 ) -> None:
     """Reduce new ``rows`` together with the stored ones of their partitions, exactly once per ``write_id``.
 
-    ``combine`` takes and returns rows in the table's layout, and must not move a row to another partition.
+    ``combine`` must return at least the columns that it takes, and not move a row to another partition.
     """
 
     def store(inputs: DataFrame) -> None:
@@ -46,4 +46,4 @@ def fold_into(
         return
     with cached(rows):
         stored = lake.read(table).where(F.col(partition).isin(calendar_values(rows, partition)))
-        store(rows.unionByName(stored))
+        store(rows.unionByName(stored.select(rows.columns)))

@@ -1,4 +1,5 @@
 import os
+import uuid
 
 import pytest
 
@@ -6,6 +7,7 @@ from hailway.operators.joins import BROADCAST_LIMIT_SETTING
 from hailway.queries.dataset import Dataset
 from hailway.session import build_session
 from hailway.sources.lake import Lake
+from hailway.sources.warehouse import Warehouse
 from tests import samples
 
 
@@ -70,3 +72,9 @@ def empty(spark, tmp_path_factory):
 def dataset(spark, tmp_path_factory):
     """Builds a dataset from the rows that a test names; the other tables are empty."""
     return lambda **tables: Dataset(spark, samples.write_dataset(tmp_path_factory.mktemp("dataset"), **tables))
+
+
+@pytest.fixture
+def warehouse(spark):
+    """An in-memory Derby database inside the session's own JVM."""
+    return Warehouse(spark, f"jdbc:derby:memory:test_{uuid.uuid4().hex}", {"create": "true"})
