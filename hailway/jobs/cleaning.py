@@ -11,12 +11,13 @@ from hailway.sources.lake import Lake
 def quarantine_trips(trips: DataFrame, zones: DataFrame, lake: Lake) -> DataFrame:
     """Replace the tables of valid and of rejected trips; return their totals per monthly file and status."""
     judged = with_trip_status(trips, zones)
-    ok = F.col("status") == "ok"
-    valid = lake.replace(tables.VALID_TRIPS, judged.where(ok).drop("status"))
-    rejected = lake.replace(tables.REJECTED_TRIPS, judged.where(~ok).hint("rebalance"))
+    valid, rejected = tables.VALID_TRIPS, tables.REJECTED_TRIPS
+    destination = F.when(F.col("status") == "ok", valid).otherwise(rejected)
+    lake.split(judged, destination, {valid: trips.columns, rejected: judged.columns})
     return (
-        valid.withColumn("status", F.lit("ok"))
-        .unionByName(rejected)
+        lake.read(valid)
+        .withColumn("status", F.lit("ok"))
+        .unionByName(lake.read(rejected))
         .groupBy("file_month", "status")
         .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("total_amount"))
     )

@@ -9,11 +9,11 @@ fitting is done on the calendar and on zones times 48 time slots.
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailway.functions.clock import CITY_TIME_ZONE, HOURS_PER_DAY, hour_of_day, hour_start, is_holiday
-from hailway.functions.trips import pickup_date
+from hailway.functions.trips import pickup_hour
 from hailway.functions.weather import precipitation
 from hailway.models.factors import Factor, fit_factors
 from hailway.plans.pairs import trip_hours
@@ -40,6 +40,10 @@ class Period:
         epoch = date(1970, 1, 1)
         return range((self.first - epoch).days * HOURS_PER_DAY, ((self.last - epoch).days + 1) * HOURS_PER_DAY)
 
+    def holds(self, hour: Column) -> Column:
+        """Whether a numbered hour lies in the period."""
+        return hour.between(self.hours.start, self.hours.stop - 1)
+
 
 def forecast_demand(
     trips: DataFrame,
@@ -50,10 +54,12 @@ def forecast_demand(
     time_zone: str = CITY_TIME_ZONE,
 ) -> DataFrame:
     """Predicted and actual pickups of every zone in every hour of ``horizon``, learnt from ``training`` only."""
-    history = materialize(_zone_hours(trips, training))
+    needed = trips.where(training.holds(pickup_hour()) | horizon.holds(pickup_hour()))
+    demand = materialize(trip_hours(needed, F.col("pulocationid").alias("locationid")))
+    history = demand.where(training.holds(F.col("hour")))
     city = materialize(_city_volume(history, _calendar(weather, training, horizon, time_zone)))
     shares = _zone_shares(history, city.where("training"), zones)
-    actual = _zone_hours(trips, horizon).withColumnRenamed("trips", "actual_trips")
+    actual = demand.where(horizon.holds(F.col("hour"))).withColumnRenamed("trips", "actual_trips")
     return (
         city.where(~F.col("training"))
         .join(shares, "slot")
@@ -67,11 +73,6 @@ def forecast_demand(
     )
 
 
-def _zone_hours(trips: DataFrame, period: Period) -> DataFrame:
-    within = trips.where(pickup_date().between(period.first, period.last))
-    return trip_hours(within, F.col("pulocationid").alias("locationid"))
-
-
 def _calendar(weather: DataFrame, training: Period, horizon: Period, time_zone: str) -> DataFrame:
     def hours_of(period: Period, is_training: bool) -> DataFrame:
         hours = weather.sparkSession.range(period.hours.start, period.hours.stop).toDF("hour")
@@ -103,7 +104,8 @@ def _city_volume(history: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def _zone_shares(history: DataFrame, city: DataFrame, zones: DataFrame) -> DataFrame:
-    counts = history.join(city.select("hour", "slot"), "hour").groupBy("locationid", "slot").agg(F.sum("trips").alias("trips"))
+    slotted = history.join(city.select("hour", "slot"), "hour")
+    counts = slotted.groupBy("locationid", "slot").agg(F.sum("trips").alias("trips"))
     cells = (
         zones.select("locationid", "borough", F.explode(F.sequence(F.lit(0), F.lit(_SLOTS - 1))).alias("slot"))
         .join(city.groupBy("slot").agg(F.sum("trips").alias("exposure")), "slot", "left")

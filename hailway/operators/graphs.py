@@ -9,64 +9,70 @@ from pyspark.sql import functions as F
 
 from hailway.session import materialize
 
-_WALK_STEPS_PER_PASS = 8
+_LINKS_PER_TASK = 250_000
+_WALK_STEPS_PER_PASS = 12
+_HOPS_PER_PASS = 4
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Each ``node``'s long-run share of visits, ``score``, by a walker who follows links by weight.
 
     The walker jumps to any node with probability 1 - ``damping``, and always from a node without links.
-    Iteration ends when a pass moves the scores by less than ``tolerance`` in sum.
+    Iteration ends when a step moves the scores by less than ``tolerance`` in sum.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
     outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    moves = materialize(
-        links.join(outgoing, "source").select(
-            F.col("source").alias("node"), "target", (F.col("weight") / F.col("outgoing") * damping).alias("chance")
-        )
-    )
-    exits = moves.groupBy("node").agg(F.sum("chance").alias("follows"))
-    nodes = materialize(nodes.join(exits, "node", "left").select("node", (1 - F.zeroifnull("follows")).alias("jumps")))
-
-    score = F.col("score")
-    state = nodes.withColumns({"score": F.lit(1.0), "previous": F.lit(0.0)})
+    chances = links.join(outgoing, "source").select("source", "target", F.col("weight") / F.col("outgoing") * damping)
+    # A loop that is never taken carries each node's own values from step to step, even if nothing leads to it.
+    moves = materialize(chances.union(nodes.select("node", "node", F.lit(0.0))).toDF("node", "target", "chance"))
+    tasks = moves.count() // _LINKS_PER_TASK + 1
+
+    score, on_loop = F.col("score"), F.col("node") == F.col("target")
+    state = moves.groupBy("node").agg((1 - F.sum("chance")).alias("jumps"))
+    state = state.withColumns({"score": F.lit(1.0), "previous": F.lit(0.0)})
     while True:
         total, landing, moved = state.agg(
             F.sum(score), F.avg(score * F.col("jumps")), F.sum(F.abs(score - F.col("previous")))
         ).first()
         if total is None or moved < tolerance * total:
             return state.select("node", (score / (total or 1)).alias("score"))
-        # The inflow from jumps is held fixed during a pass. That changes the scale, but not the shares.
-        jumped = nodes.select("node", F.lit(landing).alias("score"))
-        scores = state
+        # During a pass the jumps bring each node exactly 1. That changes the scale, but not the shares.
+        state = state.withColumn("score", score / landing).repartition(tasks, "node")
         for _ in range(_WALK_STEPS_PER_PASS):
-            walked = moves.join(scores, "node").select("target", score * F.col("chance"))
-            scores = jumped.union(walked).groupBy("node").agg(F.sum(score).alias("score"))
-        state = materialize(state.select("node", "jumps", score.alias("previous")).join(scores, "node"))
+            arrivals = state.join(moves, "node", "left").groupBy(F.col("target").alias("node"))
+            state = arrivals.agg(
+                (F.sum(score * F.col("chance")) + 1).alias("score"),
+                F.max(F.when(on_loop, score)).alias("previous"),
+                F.max(F.when(on_loop, F.col("jumps"))).alias("jumps"),
+            )
+        state = materialize(state)
 
 
 def shortest_paths(links: DataFrame) -> DataFrame:
     """The least total ``weight`` between any two different nodes that a chain of positive links connects.
 
-    A pass extends only the paths that the last pass improved, and there is no limit on their length.
+    A hop extends only the paths that the last one improved, and there is no limit on their length. Paths are
+    partitioned by where they start, so as long as the links can be broadcast, the hops need no shuffle.
     """
-    onward = links.select(F.col("source").alias("via"), "target", F.col("weight").alias("leg"))
+    weight, stays = F.col("weight"), F.col("leg") == 0
+    loops = links.select("target").distinct().select("target", "target", F.lit(0))
+    legs = materialize(links.select("source", "target", "weight").union(loops).toDF("target", "next", "leg"))
     paths = links.select("source", "target", "weight", F.lit(True).alias("improved"))
-    weight = F.col("weight")
-    while not (frontier := paths.where("improved")).isEmpty():
-        extended = (
-            frontier.withColumnRenamed("target", "via")
-            .join(onward, "via")
-            .where(F.col("source") != F.col("target"))
-            .select("source", "target", (weight + F.col("leg")).alias("weight"))
-        )
-        known = paths.select("source", "target", "weight", weight.alias("known"))
-        paths = materialize(
-            known.unionByName(extended, allowMissingColumns=True)
-            .groupBy("source", "target")
-            .agg(F.min(weight).alias("weight"), (~F.min(weight).eqNullSafe(F.min("known"))).alias("improved"))
-        )
+    # A hop is far more work than its input's size suggests, so the number of tasks isn't left to Spark.
+    tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    while not paths.where("improved").isEmpty():
+        paths = paths.repartition(tasks, "source")
+        for _ in range(_HOPS_PER_PASS):
+            paths = (
+                paths.join(legs, "target")
+                .where(stays | (F.col("improved") & (F.col("source") != F.col("next"))))
+                .select("source", F.col("next").alias("target"), "leg", (weight + F.col("leg")).alias("weight"))
+                .groupBy("source", "target")
+                .agg(F.min(weight).alias("weight"), F.min(F.when(stays, weight)).alias("known"))
+                .select("source", "target", "weight", (~weight.eqNullSafe(F.col("known"))).alias("improved"))
+            )
+        paths = materialize(paths)
     return paths.drop("improved")
 
 

@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
-) -> DataFrame:
+def add_up(totals: DataFrame, *keys: str) -> DataFrame:
+    """One row per combination of ``keys``, with the sum of every other column."""
+    return totals.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in totals.columns if name not in keys])
+
+
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
     """The row of each key that comes last by ``order``, with aggregates over all rows of the key.
 
     An aggregate replaces the column of the same name.

@@ -33,11 +33,13 @@ def lookup_join(
     on: Mapping[str, Column | str],
     how: str = "left",
     where: Column | None = None,
+    nulls_match: bool = False,
 ) -> DataFrame:
     """Add the columns of ``lookup`` to ``rows`` without ever gathering the rows of one key in one task.
 
     ``on`` maps each key column of ``lookup``, which the result leaves out, to its counterpart in ``rows``.
-    ``how`` is 'left' or 'inner', and ``where`` is a further condition for a match.
+    ``how`` is 'left' or 'inner', ``where`` is a further condition for a match, and ``nulls_match`` makes null
+    a key like any other.
 
     The lookup is measured first. It is broadcast if it is within ``spark.hailway.broadcastLimitBytes``.
     Otherwise both sides are shuffled and each key is spread over ``SALTS`` tasks.
@@ -55,7 +57,7 @@ def lookup_join(
         salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
         lookup = lookup.withColumn("_key_salt", salts).hint("merge")
         keys["_key_salt"] = F.col("_salt")
-    conditions = [value == F.col(name) for name, value in keys.items()]
+    conditions = [key.eqNullSafe(F.col(name)) if nulls_match else key == F.col(name) for name, key in keys.items()]
     if where is not None:
         conditions.append(where)
     return rows.join(lookup, conditions, how).drop("_salt", *keys)

@@ -1,4 +1,9 @@
-"""Exact quantiles of groups of any size."""
+"""Exact quantiles of groups of any size.
+
+Quantile p interpolates linearly at position p * (size - 1), as Spark's ``percentile`` does. But that function
+holds all distinct values of a group in the memory of one task. Here the values are cut into narrow bands. The
+band sizes tell which bands hold a wanted position, and only those are sorted, each by itself.
+"""
 
 import operator
 from collections.abc import Mapping, Sequence
@@ -7,55 +12,71 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailway.operators.joins import null_safe_join
+from hailway.operators.joins import lookup_join, null_safe_join
+from hailway.session import materialize
 
 # The values of one band differ by about 3%, at whatever magnitude.
 _BANDS_PER_LOG_UNIT = 32
 
 
+def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: Column, quantiles: Mapping[str, float]) -> DataFrame:
+    """One row per group with a non-null ``value``: their number, ``size``, and a column for each named quantile.
+
+    ``rows`` are read twice. In return only the band sizes and the values of the wanted bands are shuffled.
+    """
+    values = _with_band(_values(rows, keys, value))
+    wanted = materialize(_wanted_bands(values.withColumn("copies", F.lit(1)), keys, quantiles))
+    inside = lookup_join(values, wanted, {name: name for name in [*keys, "band"]}, "inner", nulls_match=True)
+    return _picked(inside.groupBy(inside.columns).agg(F.count("*").alias("copies")), keys, quantiles)
+
+
 def value_counts(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
     """How often (``copies``) each non-null ``value`` occurs in each group."""
-    values = rows.select(*keys, value.alias("value")).where(F.isnotnull("value"))
-    return values.groupBy(*keys, "value").agg(F.count("*").alias("copies"))
+    return _values(rows, keys, value).groupBy(*keys, "value").agg(F.count("*").alias("copies"))
 
 
-def exact_quantiles(counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
-    """One row per group of ``value_counts``, with its ``size`` and a column for each named quantile.
+def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+    """``exact_quantiles`` from ``value_counts``: a single read, and the better way where values repeat a lot."""
+    counts = _with_band(counts)
+    return _picked(null_safe_join(counts, _wanted_bands(counts, keys, quantiles), [*keys, "band"]), keys, quantiles)
 
-    Quantile p interpolates linearly at position p * (size - 1), as Spark's ``percentile`` does. But that
-    function holds all distinct values of a group in the memory of one task. Here the values are cut into
-    narrow bands. The band sizes tell which bands hold a wanted position, and only those are sorted, each
-    by itself.
-    """
-    value = F.col("value")
-    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
-    counts = counts.withColumn("band", band)
-    positions = {name: (F.col("size") - 1) * float(p) for name, p in quantiles.items()}
 
+def _values(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    return rows.select(*keys, value.alias("value")).where(F.isnotnull("value"))
+
+
+def _with_band(values: DataFrame) -> DataFrame:
+    return values.withColumn("band", F.floor(F.signum("value") * F.log(F.abs("value") + 1) * _BANDS_PER_LOG_UNIT))
+
+
+def _wanted_bands(counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+    """The bands that hold a wanted position, with the group's ``size`` and the number of values ``before``."""
     group = Window.partitionBy(*keys)
-    bands = (
+    before, through = F.col("before"), F.col("through")
+    holds = [(before <= F.ceil(_position(p))) & (through > F.floor(_position(p))) for p in quantiles.values()]
+    return (
         counts.groupBy(*keys, "band")
         .agg(F.sum("copies").alias("in_band"))
-        .withColumns(
-            {
-                "size": F.sum("in_band").over(group),
-                "before": F.sum("in_band").over(group.orderBy("band")) - F.col("in_band"),
-            }
-        )
+        .withColumns({"size": F.sum("in_band").over(group), "through": F.sum("in_band").over(group.orderBy("band"))})
+        .withColumn("before", through - F.col("in_band"))
+        .where(reduce(operator.or_, holds))
+        .select(*keys, "band", "size", "before")
     )
-    before, through = F.col("before"), F.col("before") + F.col("in_band")
-    holds = [(before <= F.ceil(position)) & (through > F.floor(position)) for position in positions.values()]
-    wanted = bands.where(reduce(operator.or_, holds))
 
+
+def _picked(counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
     in_order = Window.partitionBy(*keys, "band").orderBy("value")
-    ranked = null_safe_join(counts, wanted, [*keys, "band"]).withColumn(
-        "last_rank", before + F.sum("copies").over(in_order) - 1
-    )
-    return ranked.groupBy(*keys, "size").agg(
-        *[_interpolated(position).alias(name) for name, position in positions.items()]
+    return (
+        counts.withColumn("last_rank", F.col("before") + F.sum("copies").over(in_order) - 1)
+        .groupBy(*keys, "size")
+        .agg(*[_interpolated(_position(p)).alias(name) for name, p in quantiles.items()])
     )
 
 
+def _position(p: float) -> Column:
+    return (F.col("size") - 1) * float(p)
+
+
 def _interpolated(position: Column) -> Column:
     last_rank, value = F.col("last_rank"), F.col("value")
     below = F.min(F.when(last_rank >= F.floor(position), value))

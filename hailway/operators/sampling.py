@@ -12,43 +12,43 @@ from hailway.session import materialize
 _BAND_BITS = 12
 
 
-def stratified_sample(rows: DataFrame, strata: Sequence[str], rate: float, seed: int) -> DataFrame:
+def stratified_sample(
+    rows: DataFrame, strata: Sequence[str], identity: Sequence[str], rate: float, seed: int
+) -> DataFrame:
     """Exactly ceil(n * rate) of each stratum's n rows, with the ``weight`` that restores n.
 
-    Each row draws a ticket from its values, so ``rows`` need a column that tells copies apart. The lowest
-    tickets win. A first pass counts tickets per band to find where the quota runs out; the second pass keeps
-    the bands up to there and ranks them one by one, so only winners are shuffled and no stratum is sorted.
+    Each row draws a ticket from its ``identity``, which must tell even copies apart. The lowest tickets win.
+    A first pass counts tickets per band to find where the quota runs out; the second pass keeps the bands up
+    to there and ranks them one by one, so only winners are shuffled and no stratum is sorted.
     """
     if not 0 < rate <= 1:
         raise ValueError(f"the rate must be above 0 and at most 1, not {rate}")
     numerator, denominator = Fraction(str(rate)).limit_denominator(10**9).as_integer_ratio()
-    ticketed = rows.withColumns(
-        {"_stratum": F.struct(*strata), "_ticket": F.xxhash64(F.lit(seed), *rows.columns)}
-    ).withColumn("_band", F.shiftright("_ticket", 64 - _BAND_BITS))
+    ticketed = rows.withColumn("_ticket", F.xxhash64(F.lit(seed), *identity)).withColumn(
+        "_band", F.shiftright("_ticket", 64 - _BAND_BITS)
+    )
 
-    stratum = Window.partitionBy("_stratum")
+    stratum = Window.partitionBy(*strata)
+    band, last_band = F.col("_band"), F.col("_last_band")
     quota = F.expr(f"(CAST(size AS DECIMAL(20)) * {numerator} + {denominator - 1}) DIV {denominator}")
     cutoffs = (
-        ticketed.groupBy("_stratum", "_band")
+        ticketed.groupBy(*strata, band)
         .count()
         .withColumns(
             {
                 "size": F.sum("count").over(stratum),
-                "before": F.sum("count").over(stratum.orderBy("_band")) - F.col("count"),
+                "before": F.sum("count").over(stratum.orderBy(band)) - F.col("count"),
             }
         )
         .withColumn("_places_left", quota - F.col("before"))
         .where(F.col("_places_left").between(1, F.col("count")))
-        .select(
-            "_stratum", F.col("_band").alias("_last_band"), "_places_left", (F.col("size") / quota).alias("weight")
-        )
+        .select(*strata, band.alias("_last_band"), "_places_left", (F.col("size") / quota).alias("weight"))
     )
 
-    band, last_band = F.col("_band"), F.col("_last_band")
-    place = F.row_number().over(Window.partitionBy("_stratum", "_band").orderBy("_ticket"))
+    on = {name: name for name in strata}
     return (
-        lookup_join(ticketed, materialize(cutoffs), {"_stratum": "_stratum"}, "inner", where=band <= last_band)
-        .withColumn("_place", place)
+        lookup_join(ticketed, materialize(cutoffs), on, "inner", where=band <= last_band, nulls_match=True)
+        .withColumn("_place", F.row_number().over(Window.partitionBy(*strata, band).orderBy("_ticket")))
         .where((band < last_band) | (F.col("_place") <= F.col("_places_left")))
         .select(*rows.columns, "weight")
     )

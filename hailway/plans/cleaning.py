@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailway.functions.trips import pickup_date
+from hailway.functions.trips import pickup_date, pickup_hour
 from hailway.operators.groups import calendar_values
 from hailway.operators.joins import lookup_join
 from hailway.schemas import DROPOFF, PICKUP, TRIP_IDENTITY
+from hailway.session import materialize
 
 
 def with_trip_status(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -61,14 +62,22 @@ def reissue_diff(trips: DataFrame, reissue: DataFrame) -> DataFrame:
     """The records that reissued monthly files hold more or less often than the first download.
 
     Without a trip key, a correction shows as one removed and one added record. Only the reissued months of
-    ``trips`` are read.
+    ``trips`` are read. A reissue leaves most hours as they were, so the two downloads are first compared by a
+    64-bit checksum per pickup hour, and only the records of hours that differ are shuffled.
     """
     first = trips.where(F.col("file_month").isin(calendar_values(reissue, "file_month")))
-    both = first.withColumn("reissued", F.lit(False)).unionByName(reissue.withColumn("reissued", F.lit(True)))
+    both = first.withColumn("side", F.lit(-1)).unionByName(reissue.withColumn("side", F.lit(1)))
+    side, hour = F.col("side"), F.zeroifnull(pickup_hour())
+    # The hash skips nulls, so it has to be told where they are.
+    checksum = F.xxhash64(*trips.columns, *map(F.isnull, trips.columns)).cast("decimal(20)")
+    balances = both.groupBy(hour.alias("hour")).agg(F.sum(checksum * side).alias("balance"))
+    changed_hours = materialize(balances.where(F.col("balance") != 0).select("hour"))
+
     old, new = F.col("old_copies"), F.col("new_copies")
     return (
-        both.groupBy(trips.columns)
-        .agg(F.count_if(~F.col("reissued")).alias("old_copies"), F.count_if("reissued").alias("new_copies"))
+        lookup_join(both, changed_hours, {"hour": hour}, "inner")
+        .groupBy(trips.columns)
+        .agg(F.count_if(side < 0).alias("old_copies"), F.count_if(side > 0).alias("new_copies"))
         .where(old != new)
         .withColumn("change", F.when(old == 0, "added").when(new == 0, "removed").otherwise("recounted"))
     )

@@ -18,7 +18,7 @@ from hailway.functions.clock import (
     weekday_name,
 )
 from hailway.functions.trips import pickup_hour
-from hailway.plans.marts import HighValue, high_value_customers
+from hailway.plans.marts import HighValue, customer_hours
 from hailway.plans.pairs import trip_hours
 from hailway.schemas import DROPOFF, PICKUP
 
@@ -31,13 +31,27 @@ def with_hour_rank(hours: DataFrame) -> DataFrame:
 
 def busiest_hours(trips: DataFrame) -> DataFrame:
     """Pickups per hour of the day, with share and rank."""
-    return with_hour_rank(_pickups_by_hour_of_day(trips).withColumn("share", share_within("trips")))
+    timed = trips.where(F.isnotnull(PICKUP))
+    hours = timed.groupBy(F.hour(PICKUP).alias("heure_prisencharge")).agg(F.count("*").alias("trips"))
+    return with_hour_rank(hours.withColumn("share", share_within("trips")))
 
 
 def high_value_by_hour(trips: DataFrame, weather: DataFrame, bar: HighValue = HighValue()) -> DataFrame:
     """The hours of the day, ranked by their pickups of high-value passenger groups."""
-    groups = high_value_customers(trips, weather, bar).select("passenger_count")
-    pickups = _pickups_by_hour_of_day(trips, "passenger_count").join(groups, "passenger_count")
+    weighed = ["amount_sum", "tip_sum", "tip_count"]
+    days = (
+        customer_hours(trips, weather)
+        .groupBy("passenger_count", hour_of_day("hour").alias("heure_prisencharge"))
+        .agg(
+            F.sum("trips").alias("trips"),
+            F.sum("pairs").alias("pairs"),
+            *[F.sum(F.col(name) * F.col("copies")).alias(name) for name in weighed],
+        )
+    )
+    group = Window.partitionBy("passenger_count")
+    pairs, spent, tips, tipped = (F.sum(name).over(group) for name in ["pairs", *weighed])
+    judged = days.withColumn("high_value", bar.is_exceeded(pairs, spent, F.try_divide(tips, tipped)))
+    pickups = judged.where(F.col("high_value") & F.isnotnull("heure_prisencharge"))
     return with_hour_rank(pickups.groupBy("heure_prisencharge").agg(F.sum("trips").alias("trips")))
 
 
@@ -186,8 +200,3 @@ def sliding_borough_demand(located_trips: DataFrame, length: str = "60 minutes",
             "revenue",
         )
     )
-
-
-def _pickups_by_hour_of_day(trips: DataFrame, *keys: str) -> DataFrame:
-    timed = trips.where(F.isnotnull(PICKUP))
-    return timed.groupBy(F.hour(PICKUP).alias("heure_prisencharge"), *keys).agg(F.count("*").alias("trips"))

@@ -3,14 +3,14 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailway.functions.aggregates import mean_of, pooled_mean, sums_and_counts
+from hailway.functions.aggregates import mean_of, pooled_mean
 from hailway.functions.clock import CITY_TIME_ZONE, UTC, hour_of_day, hour_start, wall_time
 from hailway.functions.trips import GENEROUS_TIP, duration_minutes, pickup_hour, tip_percentage
 from hailway.functions.weather import observed_hour
-from hailway.operators.groups import latest_per_key
+from hailway.operators.groups import add_up, latest_per_key
 from hailway.operators.joins import asof_join, lookup_join
 from hailway.plans.facts import with_pickup_zone
 from hailway.plans.pairs import pair_hours, trip_hours, weather_hours
@@ -43,6 +43,10 @@ class HighValue:
     spent: float = 300
     tip_percentage: float = GENEROUS_TIP
 
+    def is_exceeded(self, trips: Column, spent: Column, tip_percentage: Column) -> Column:
+        """Whether a group with these figures is high-value."""
+        return (trips > self.trips) & (spent > self.spent) & (tip_percentage > self.tip_percentage)
+
 
 def trip_enriched(facts: DataFrame, weather: DataFrame, match: HourMatch = HourMatch()) -> DataFrame:
     """Each trip with each observation of its pickup hour; once, with null weather, if there is none."""
@@ -93,23 +97,32 @@ def trip_summary_per_hour(trips: DataFrame, weather: DataFrame, match: HourMatch
     return summary_of_totals(summary_totals(trips), weather, match)
 
 
-def summary_of_enriched(enriched: DataFrame) -> DataFrame:
-    """``trip_summary_per_hour`` for trips that have been paired with their weather already."""
-    return summary_rows(summary_totals(enriched, "weather_category"), "trips")
+def customer_hours(trips: DataFrame, weather: DataFrame) -> DataFrame:
+    """The ``pair_hours`` of each known passenger count, with the measures ``amount`` and ``tip``."""
+    counted = trips.where(F.isnotnull("passenger_count"))
+    totals = trip_hours(counted, "passenger_count", amount="total_amount", tip=tip_percentage())
+    return pair_hours(totals, weather_hours(weather))
 
 
 def high_value_customers(trips: DataFrame, weather: DataFrame, bar: HighValue = HighValue()) -> DataFrame:
     """The passenger counts whose enriched trips are many, bring in much and tip well."""
-    totals = trip_hours(trips, "passenger_count", amount="total_amount", tip=tip_percentage())
-    return _high_value_groups(pair_hours(totals, weather_hours(weather)), bar)
+    return _high_value_groups(customer_hours(trips, weather), bar)
 
 
-def high_value_of_enriched(enriched: DataFrame, bar: HighValue = HighValue()) -> DataFrame:
-    """``high_value_customers`` for trips that have been paired with their weather already."""
-    totals = enriched.groupBy("passenger_count").agg(
-        F.count("*").alias("pairs"), *sums_and_counts(amount="total_amount", tip="pourcentage_pourboire")
-    )
-    return _high_value_groups(totals.withColumn("copies", F.lit(1)), bar)
+def enriched_totals(enriched: DataFrame) -> DataFrame:
+    """All that the two small marts need to know about the enriched trips, per monthly file and hour."""
+    keys = ["file_month", "weather_category", "passenger_count"]
+    return trip_hours(enriched, *keys, minutes="duree_trajet", tip="pourcentage_pourboire", amount="total_amount")
+
+
+def summary_of_enriched(totals: DataFrame) -> DataFrame:
+    """``trip_summary_per_hour`` from ``enriched_totals``."""
+    return summary_rows(add_up(totals.drop("file_month", "passenger_count"), "hour", "weather_category"), "trips")
+
+
+def high_value_of_enriched(totals: DataFrame, bar: HighValue = HighValue()) -> DataFrame:
+    """``high_value_customers`` from ``enriched_totals``."""
+    return _high_value_groups(totals.withColumns({"pairs": F.col("trips"), "copies": F.lit(1)}), bar)
 
 
 def dashboard_cube(
@@ -145,9 +158,5 @@ def _high_value_groups(totals: DataFrame, bar: HighValue) -> DataFrame:
             F.sum(F.col("amount_sum") * F.col("copies")).alias("total_spent"),
             pooled_mean("tip", "copies").alias("avg_tip_percentage"),
         )
-        .where(
-            (F.col("total_trips") > bar.trips)
-            & (F.col("total_spent") > bar.spent)
-            & (F.col("avg_tip_percentage") > bar.tip_percentage)
-        )
+        .where(bar.is_exceeded(F.col("total_trips"), F.col("total_spent"), F.col("avg_tip_percentage")))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hailway.functions.trips import duration_seconds
 from hailway.operators.graphs import page_rank, refine_communities, shortest_paths
-from hailway.operators.quantiles import exact_quantiles, value_counts
+from hailway.operators.quantiles import exact_quantiles
 from hailway.schemas import ROUTE
 from hailway.session import materialize
 
@@ -32,7 +32,7 @@ def zone_travel_times(trips: DataFrame, zones: DataFrame, min_trips: int = 3) ->
     # Medians in seconds are multiples of a half, so sums along a path are exact.
     seconds = duration_seconds()
     crossing = trips.where((seconds > 0) & (F.col("pulocationid") != F.col("dolocationid")))
-    medians = exact_quantiles(value_counts(crossing, ROUTE, seconds), ROUTE, {"weight": 0.5})
+    medians = exact_quantiles(crossing, ROUTE, seconds, {"weight": 0.5})
     links = _listed_links(medians.where(F.col("size") >= min_trips), zones)
     return (
         shortest_paths(links)

@@ -40,9 +40,16 @@ _NEEDED_WEATHER = [*MEASURES, "weather_category"]
 
 
 def preview(rows: DataFrame, n: int = 10, order_by: Sequence[str] = ()) -> DataFrame:
-    """The first ``n`` rows, numbered. The other columns break ties, so the input's order doesn't matter."""
-    order = [F.asc_nulls_last(_quoted(name)) for name in dict.fromkeys([*order_by, *rows.columns])]
-    return rows.orderBy(order).limit(n).select(F.row_number().over(Window.orderBy(order)).alias("row_no"), "*")
+    """The first ``n`` rows, numbered. The other columns break ties, so the input's order doesn't matter.
+
+    A pass over the leading column alone finds its n-th value, so that few rows have to be put together.
+    """
+    columns = [F.col(_quoted(name)) for name in dict.fromkeys([*order_by, *rows.columns])]
+    leading, order = columns[0], [column.asc_nulls_last() for column in columns]
+    first_values = rows.select(leading).orderBy(order[0]).limit(n)
+    cutoff = first_values.agg(F.when(F.count(leading) == n, F.max(leading))).scalar()
+    first = rows.where(cutoff.isNull() | (leading <= cutoff)).orderBy(order).limit(n)
+    return first.select(F.row_number().over(Window.orderBy(order)).alias("row_no"), "*")
 
 
 def null_counts(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hailway.functions.clock import month_start
 from hailway.functions.trips import distance_km, duration_minutes, has_route, pickup_date
 from hailway.operators.joins import lookup_join
-from hailway.operators.quantiles import exact_quantiles, value_counts
+from hailway.operators.quantiles import exact_quantiles, quantiles_of_counts, value_counts
 from hailway.schemas import PICKUP, ROUTE, TRIP_IDENTITY
 from hailway.session import materialize
 
@@ -20,9 +20,7 @@ def route_stats(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips, exact median and 90% travel time, mean distance and mean fare of every route."""
     routed = trips.where(has_route())
     minutes = duration_minutes()
-    times = exact_quantiles(
-        value_counts(routed.where(minutes > 0), ROUTE, minutes), ROUTE, {"median_minutes": 0.5, "p90_minutes": 0.9}
-    )
+    times = exact_quantiles(routed.where(minutes > 0), ROUTE, minutes, {"median_minutes": 0.5, "p90_minutes": 0.9})
     totals = routed.groupBy(ROUTE).agg(
         F.count("*").alias("trips"), F.avg(distance_km()).alias("avg_km"), F.avg("fare_amount").alias("avg_fare")
     )
@@ -44,7 +42,7 @@ def fare_outliers(trips: DataFrame, spreads: float = 3, min_trips: int = 5, marg
     fare, q1, q3 = F.col("fare_amount"), F.col("route_q1"), F.col("route_q3")
     paid = trips.where(has_route() & (fare > 0)).select(*TRIP_IDENTITY, "fare_amount")
     limits = (
-        exact_quantiles(value_counts(paid, ROUTE, fare), ROUTE, {"route_q1": 0.25, "route_q3": 0.75})
+        quantiles_of_counts(value_counts(paid, ROUTE, fare), ROUTE, {"route_q1": 0.25, "route_q3": 0.75})
         .where(F.col("size") >= min_trips)
         .withColumnRenamed("size", "route_trips")
         .withColumn("fare_limit", q3 + (q3 - q1) * spreads)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hailway.functions.aggregates import correlation, share_within
 from hailway.functions.clock import month_start
 from hailway.functions.trips import distance_class, duration_minutes, payment_label, pickup_date, tip_percentage
-from hailway.operators.quantiles import exact_quantiles, value_counts
+from hailway.operators.quantiles import quantiles_of_counts, value_counts
 from hailway.operators.sampling import stratified_sample
 from hailway.plans.facts import with_pickup_zone
 from hailway.schemas import PICKUP, TRIP_IDENTITY
@@ -29,7 +29,7 @@ def duration_distribution(trips: DataFrame) -> DataFrame:
         (F.sum(minutes * F.col("copies")) / F.sum("copies")).alias("avg_minutes")
     )
     return (
-        exact_quantiles(counts, ["duration_class"], quantiles)
+        quantiles_of_counts(counts, ["duration_class"], quantiles)
         .withColumnRenamed("size", "trips")
         .join(means, "duration_class")
     )
@@ -118,6 +118,6 @@ def exploration_sample(trips: DataFrame, zones: DataFrame, rate: float = 0.01, s
     a repeated record be drawn independently. The same files and seed give the same sample.
     """
     located = trips.select("file_month", *SAMPLE_COLUMNS, "_metadata.file_name", "_metadata.row_index")
-    strata = ["file_month", "borough"]
-    sample = stratified_sample(with_pickup_zone(located, zones, "borough"), strata, rate, seed)
+    strata, identity = ["file_month", "borough"], ["file_name", "row_index", PICKUP]
+    sample = stratified_sample(with_pickup_zone(located, zones, "borough"), strata, identity, rate, seed)
     return sample.select(*strata, "weight", *SAMPLE_COLUMNS)

@@ -51,7 +51,8 @@ def observations(files: DataFrame) -> DataFrame:
 
 def with_file_status(files: DataFrame) -> DataFrame:
     """Every file, flattened, with its body and a ``status``: 'ok' or the first reason not to use it."""
-    rows = flatten(_parsed(files)).withColumn("written", F.from_json("body", _MEASURES_AS_WRITTEN))
+    incomplete = F.isnull("temperature") | F.isnull("humidity") | F.isnull("wind_speed")
+    rows = flatten(_parsed(files)).withColumn("written", F.when(incomplete, F.from_json("body", _MEASURES_AS_WRITTEN)))
     mistyped = (
         (F.isnotnull("written.main.temp") & F.isnull("temperature"))
         | (F.isnotnull("written.main.humidity") & F.isnull("humidity"))

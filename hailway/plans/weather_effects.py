@@ -8,7 +8,7 @@ from hailway.functions.clock import CITY_TIME_ZONE, HOURS_PER_WEEK, hour_of_week
 from hailway.functions.trips import distance_km, duration_minutes, pickup_hour
 from hailway.operators.groups import merge_intervals
 from hailway.operators.joins import lookup_join
-from hailway.operators.quantiles import exact_quantiles, value_counts
+from hailway.operators.quantiles import exact_quantiles
 from hailway.plans.facts import with_pickup_zone
 from hailway.plans.pairs import trip_hours
 from hailway.plans.weather import city_hours
@@ -78,9 +78,8 @@ def speed_by_weather(
     located = lookup_join(moving, hours, {"hour": pickup_hour()}, "inner").withColumn(
         "heure_prisencharge", F.hour(PICKUP)
     )
-    keys = ["borough", "heure_prisencharge", "wet"]
-    speeds = value_counts(located, keys, distance_km() / (minutes / 60))
-    return exact_quantiles(speeds, keys, {"median_kmh": 0.5}).withColumnRenamed("size", "trips")
+    keys, speed = ["borough", "heure_prisencharge", "wet"], distance_km() / (minutes / 60)
+    return exact_quantiles(located, keys, speed, {"median_kmh": 0.5}).withColumnRenamed("size", "trips")
 
 
 def demand_correlation(trips: DataFrame, weather: DataFrame, time_zone: str = CITY_TIME_ZONE) -> DataFrame:

@@ -1,5 +1,8 @@
 """Path lookups on whichever file system or object store a path names. Access settings come from the session."""
 
+import time
+from datetime import timedelta
+
 from pyspark.sql import SparkSession
 
 # A stream works off a backlog in batches of bounded size. It also takes files that were copied in with an old
@@ -7,10 +10,14 @@ from pyspark.sql import SparkSession
 STREAM_OPTIONS = {"maxBytesPerTrigger": str(256 * 2**30), "maxFileAge": "3650d"}
 
 
-def find(spark: SparkSession, pattern: str) -> list[str]:
-    """The full paths that match a path or glob, sorted."""
+def find(spark: SparkSession, pattern: str, older_than: timedelta | None = None) -> list[str]:
+    """The full paths that match a path or glob, sorted; with ``older_than``, those unchanged for so long."""
     file_system, path = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+    matches = file_system.globStatus(path) or []
+    if older_than is not None:
+        latest_millis = (time.time() - older_than.total_seconds()) * 1000
+        matches = [status for status in matches if status.getModificationTime() <= latest_millis]
+    return sorted(status.getPath().toString() for status in matches)
 
 
 def has_landed(spark: SparkSession, pattern: str) -> bool:

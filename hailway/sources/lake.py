@@ -1,10 +1,12 @@
 """Parquet tables in Spark's catalog, changed by writing first and switching afterwards."""
 
+import posixpath
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import timedelta
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from hailway.schemas import SchemaError
 from hailway.session import scratch_folder
@@ -62,17 +64,30 @@ class Lake:
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole content of ``table``, whatever its layout was, and read them back."""
-        folder = self._write(table, rows, partition_by, "full", {})
-        if self.exists(table) and not self._fits(table, rows, partition_by):
-            self.drop(table)
-        if self.exists(table):
-            self._alter(table, f"SET LOCATION {_literal(folder)}")
-        else:
-            self._create(table, rows, partition_by, folder)
-        if partition_by:
-            self._switch_partitions(table, partition_by, folder, self.partitions(table))
+        self._switch_table(table, rows, partition_by, self._write(table, rows, partition_by))
         return self.read(table).select(rows.columns)
 
+    def split(self, rows: DataFrame, destination: Column, layouts: Mapping[str, Sequence[str]]) -> None:
+        """Replace several tables in one pass over ``rows``.
+
+        ``layouts`` lists the columns of each table, and ``destination`` names the table that a row goes to.
+        """
+        folder = self._write("-".join(layouts), rows.withColumn("destination", destination), ["destination"])
+        for table, columns in layouts.items():
+            self._switch_table(table, rows.select(*columns), (), f"{folder}/destination={table}")
+
+    def add_partitions(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        """Add the partitions that ``rows`` fall into, creating the table on first use.
+
+        A partition that is stored already stays as it is, so a repeated call adds nothing. The cost doesn't
+        depend on how many partitions the table has.
+        """
+        self._require_layout(table, rows, partition_by)
+        folder = self._write(table, rows, partition_by)
+        if not self.exists(table):
+            self._create(table, rows, partition_by, folder)
+        self._add(table, partition_by, self._written(folder, partition_by))
+
     def replace_partitions(
         self,
         table: str,
@@ -81,7 +96,7 @@ class Lake:
         *,
         covering: Iterable[Partition] = (),
         write_id: str | None = None,
-        options: Mapping[str, str] | None = None,
+        compression: str | None = None,
     ) -> None:
         """Add or replace the partitions that ``rows`` fall into, creating the table on first use.
 
@@ -89,11 +104,9 @@ class Lake:
         ``write_id`` of an earlier one reuses that call's files, if they are complete, and only finishes the
         switch. That makes a change safe to repeat even if ``rows`` are computed from the table itself.
         """
-        if self.exists(table) and not self._fits(table, rows, partition_by):
-            raise SchemaError(f"the rows don't have the columns and partitioning of table {table}")
-        folder = self._completed(table, write_id) if write_id else None
-        if folder is None:
-            folder = self._write(table, rows, partition_by, write_id or "part", options or {})
+        self._require_layout(table, rows, partition_by)
+        earlier = self._complete_writes(f"{table}/{write_id}-*") if write_id else []
+        folder = earlier[0] if earlier else self._write(table, rows, partition_by, write_id, compression)
         if not self.exists(table):
             self._create(table, rows, partition_by, folder)
         self._switch_partitions(table, partition_by, folder, covering)
@@ -109,16 +122,47 @@ class Lake:
             f"CREATE OR REPLACE VIEW {self.identifier(view)} AS SELECT {selected} FROM {self.identifier(table)}"
         )
 
+    def unused_folders(self, older_than: timedelta) -> list[str]:
+        """The folders of data files that no table reads any more, for a retention job to remove.
+
+        Only writes that were complete ``older_than`` ago count, so a job that is about to switch is safe.
+        """
+        stored = [table.name for table in self.spark.catalog.listTables(self.database) if table.tableType == "EXTERNAL"]
+        read = {posixpath.dirname(file) for table in stored for file in self.read(table).inputFiles()}
+        in_use = {files.qualified(self.spark, unquote(folder)) for folder in read}
+        pending, unused = self._complete_writes("*/*", older_than), []
+        while pending:
+            folder = pending.pop()
+            if partitions := files.find(self.spark, f"{folder}/*=*"):
+                pending += partitions
+            elif folder not in in_use and files.has_landed(self.spark, f"{folder}/*.parquet"):
+                unused.append(folder)
+        return sorted(unused)
+
     def _write(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str], label: str, options: Mapping[str, str]
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: Sequence[str],
+        write_id: str | None = None,
+        compression: str | None = None,
     ) -> str:
-        folder = f"{self.location}/{table}/{label}-{uuid.uuid4().hex}"
-        rows.write.options(**options).partitionBy(*partition_by).parquet(folder)
+        folder = f"{self.location}/{table}/{write_id or 'write'}-{uuid.uuid4().hex}"
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.partitionBy(*partition_by).parquet(folder, compression=compression)
         return folder
 
-    def _completed(self, table: str, write_id: str) -> str | None:
-        markers = files.find(self.spark, f"{self.location}/{table}/{write_id}-*/_SUCCESS")
-        return markers[0].removesuffix("/_SUCCESS") if markers else None
+    def _complete_writes(self, pattern: str, older_than: timedelta | None = None) -> list[str]:
+        markers = files.find(self.spark, f"{self.location}/{pattern}/_SUCCESS", older_than)
+        return [posixpath.dirname(marker) for marker in markers]
+
+    def _written(self, folder: str, partition_by: Sequence[str]) -> dict[Partition, str]:
+        depth = len(partition_by)
+        return {_values(path.split("/")[-depth:]): path for path in files.find(self.spark, folder + "/*=*" * depth)}
+
+    def _require_layout(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        if self.exists(table) and not self._fits(table, rows, partition_by):
+            raise SchemaError(f"the rows don't have the columns and partitioning of table {table}")
 
     def _fits(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> bool:
         # DESCRIBE lists all columns and then, under headings that start with #, the partition columns again.
@@ -134,19 +178,30 @@ class Lake:
             f"LOCATION {_literal(folder)}"
         )
 
+    def _switch_table(self, table: str, rows: DataFrame, partition_by: Sequence[str], folder: str) -> None:
+        if self.exists(table) and self._fits(table, rows, partition_by):
+            self._alter(table, f"SET LOCATION {_literal(folder)}")
+        else:
+            self.drop(table)
+            self._create(table, rows, partition_by, folder)
+        if partition_by:
+            self._switch_partitions(table, partition_by, folder, self.partitions(table))
+
     def _switch_partitions(
         self, table: str, columns: Sequence[str], folder: str, covering: Iterable[Partition]
     ) -> None:
-        paths = files.find(self.spark, folder + "/*=*" * len(columns))
-        written = {_values(path.split("/")[-len(columns) :]): _literal(path) for path in paths}
-        stored = self.partitions(table)
-        if new := written.keys() - stored:
-            self._alter(table, "ADD " + " ".join(f"{_spec(columns, p)} LOCATION {written[p]}" for p in new))
+        written, stored = self._written(folder, columns), self.partitions(table)
+        self._add(table, columns, {partition: written[partition] for partition in written.keys() - stored})
         for partition in written.keys() & stored:
-            self._alter(table, f"{_spec(columns, partition)} SET LOCATION {written[partition]}")
+            self._alter(table, f"{_spec(columns, partition)} SET LOCATION {_literal(written[partition])}")
         if emptied := stored.intersection(covering) - written.keys():
             self._alter(table, "DROP " + ", ".join(_spec(columns, partition) for partition in emptied))
 
+    def _add(self, table: str, columns: Sequence[str], folders: Mapping[Partition, str]) -> None:
+        located = [f"{_spec(columns, partition)} LOCATION {_literal(folder)}" for partition, folder in folders.items()]
+        if located:
+            self._alter(table, f"ADD IF NOT EXISTS {' '.join(located)}")
+
     def _alter(self, table: str, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.identifier(table)} {change}")
 

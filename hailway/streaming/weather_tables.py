@@ -32,7 +32,7 @@ def keep_distinct(files: DataFrame, lake: Lake, options: StreamOptions = StreamO
                 seen = lake.read(table).where(F.col("observed_on").isin(calendar_values(rows, "observed_on")))
                 unseen = null_safe_join(unseen, seen, identity, "left_anti")
             added = unseen.hint("rebalance", "observed_on").withColumn("batch_id", F.lit(batch.number).cast("long"))
-            lake.replace_partitions(table, added, ["observed_on", "batch_id"], write_id=batch.write_id)
+            lake.add_partitions(table, added, ["observed_on", "batch_id"])
 
     stream = observations(files).select(*identity, observed_on().alias("observed_on"))
     return stream_into(stream, lake, table, store, options)

@@ -22,6 +22,7 @@ WEATHER_CURRENT_RUNS = "weather_current_runs"
 RAIN_EPISODES = "rain_episodes"
 
 ENRICHED = "trip_enriched"
+ENRICHED_TOTALS = "trip_enriched_totals"
 ENRICHED_LATEST = "trip_enriched_latest"
 SUMMARY = "trip_summary_per_hour"
 SUMMARY_TOTALS = "trip_totals_per_hour"

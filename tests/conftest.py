@@ -14,14 +14,16 @@ from tests import samples
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
+    java_options = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", f"-Dderby.system.home={home}"]
     session = build_session(
         {
-            "spark.master": "local[4]",
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={home}",
+            "spark.master": "local[*]",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": " ".join(java_options),
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.sql.warehouse.dir": str(home / "tables"),
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
             # Half an hour off and with daylight saving: any use of the session zone shows in the results.

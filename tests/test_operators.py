@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hailway.operators.groups import merge_intervals
 from hailway.operators.joins import measured_bytes
-from hailway.operators.quantiles import exact_quantiles, value_counts
+from hailway.operators.quantiles import exact_quantiles, quantiles_of_counts, value_counts
 from hailway.plans.facts import with_pickup_zone
 from hailway.queries import marts, routes, streams, trips
 from hailway.queries.definitions import WITH_CITY
@@ -60,14 +60,17 @@ def test_quantiles_are_exact(spark):
         "wide": chance.standard_cauchy(500) ** 5,
         None: [-1e300, -0.0, 0.0, 1e-300, 1e300],
     }
-    rows = [{"key": key, "x": float(x)} for key, values in groups.items() for x in values] + [{"key": "null", "x": None}]
+    rows = [{"key": key, "x": float(x)} for key, values in groups.items() for x in values]
+    rows = spark.createDataFrame(pa.Table.from_pylist([*rows, {"key": "null", "x": None}]))
     wanted = {"least": 0, "third": 1 / 3, "median": 0.5, "p99": 0.99, "greatest": 1}
-    counts = value_counts(spark.createDataFrame(pa.Table.from_pylist(rows)), ["key"], F.col("x"))
-    found = {row.key: list(row[1:]) for row in exact_quantiles(counts, ["key"], wanted).collect()}
-    assert found == {
+    expected = {
         key: pytest.approx([len(values), *np.quantile(values, list(wanted.values()))], rel=1e-13)
         for key, values in groups.items()
     }
+    from_rows = exact_quantiles(rows, ["key"], F.col("x"), wanted)
+    from_counts = quantiles_of_counts(value_counts(rows, ["key"], F.col("x")), ["key"], wanted)
+    for found in (from_rows, from_counts):
+        assert {row.key: list(row[1:]) for row in found.collect()} == expected
 
 
 @pytest.mark.parametrize("gap", [0, 1, 7])

@@ -81,7 +81,8 @@ def test_hour_match_decides_which_weather_a_trip_gets(dataset, match, conditions
 @pytest.mark.parametrize("match", [marts.HourMatch(), marts.HourMatch("America/New_York", latest_only=True)])
 def test_hourly_mart_is_the_same_from_totals_and_from_pairs(awkward, match):
     trips, weather = awkward.trips(), awkward.weather()
-    from_pairs = marts.summary_of_enriched(marts.trip_enriched(trips, weather, match))
+    pairs = marts.trip_enriched(with_features(trips), weather, match)
+    from_pairs = marts.summary_of_enriched(marts.enriched_totals(pairs))
     assert_same_rows(marts.trip_summary_per_hour(trips, weather, match), from_pairs)
 
 
