@@ -4,7 +4,7 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hailway import tables
 from hailway.functions.clock import UTC
 from hailway.jobs import cleaning, daily, facts, marts, summary, weather, zones
+from hailway.operators.groups import calendar_values
 from hailway.plans import quality
 from hailway.plans.marts import HourMatch
 from hailway.plans.weather import weather_rows
@@ -50,11 +51,24 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 def apply_reissue(spark: SparkSession, args: Namespace) -> None:
-    """Swap reissued monthly files into the fact table and, if it has been built, the hourly mart."""
+    """Swap new or reissued monthly files into the fact table and into the marts, if those have been built."""
     lake, reissue = _lake(spark, args), read_trips(spark, args.trips)
-    if lake.exists(tables.SUMMARY):
+    has_marts = lake.exists(tables.SUMMARY)
+    if has_marts and args.hourly_only:
         summary.merge_reissue(reissue, lake.read(tables.WEATHER), lake, _match(args))
     facts.replace_months(reissue, read_zones(spark, args.zones), lake)
+    if has_marts and not args.hourly_only:
+        marts.refresh_months(lake, calendar_values(reissue, "file_month"), _match(args))
+
+
+def store_by_date(spark: SparkSession, args: Namespace) -> None:
+    """Replace the copy of the fact table that is organised by pickup date."""
+    facts.store_by_pickup_date(read_trips(spark, args.trips), read_zones(spark, args.zones), _lake(spark, args))
+
+
+def extract_dates(spark: SparkSession, args: Namespace) -> None:
+    """Print or write the facts picked up in a range of dates, from the copy by pickup date."""
+    _deliver(facts.read_pickup_dates(_lake(spark, args), args.first, args.last), args)
 
 
 def clean_trips(spark: SparkSession, args: Namespace) -> None:
@@ -70,16 +84,23 @@ def merge_zones(spark: SparkSession, args: Namespace) -> None:
 
 
 def refresh_marts(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the three marts from the stored fact and weather tables."""
-    marts.refresh_marts(_lake(spark, args), _match(args))
+    """Rebuild the marts from the stored fact and weather tables."""
+    lake = _lake(spark, args)
+    if args.hourly_only:
+        summary.build_summary(lake.read(tables.FACTS), lake.read(tables.WEATHER), lake, _match(args))
+    else:
+        marts.refresh_marts(lake, _match(args))
 
 
-def repair_summary(spark: SparkSession, args: Namespace) -> None:
-    """Update the hourly mart for the weather files that have landed since a given time."""
+def apply_late_weather(spark: SparkSession, args: Namespace) -> None:
+    """Update the marts for the weather files that have landed since a given time."""
     lake = _lake(spark, args)
     stored = lake.read(tables.WEATHER)
-    since = F.lit(args.landed_since.isoformat()).cast("timestamp_ntz")
-    summary.merge_late_weather(stored.where(F.col("landed_at") >= since), stored, lake, _match(args))
+    late = stored.where(F.col("landed_at") >= F.lit(args.landed_since.isoformat()).cast("timestamp_ntz"))
+    if args.hourly_only:
+        summary.merge_late_weather(late, stored, lake, _match(args))
+    else:
+        marts.refresh_for_weather(lake, late, _match(args))
 
 
 def load_weather(spark: SparkSession, args: Namespace) -> None:
@@ -118,7 +139,8 @@ def stream_summary(spark: SparkSession, args: Namespace) -> None:
 def stream_to_warehouse(spark: SparkSession, args: Namespace) -> None:
     """Stream weather files into the warehouse's weather table."""
     files, warehouse = _weather_stream(spark, args), Warehouse.from_environment(spark)
-    weather_load.load_weather_to_warehouse(files, warehouse, args.checkpoint, StreamOptions(args.every)).awaitTermination()
+    options = StreamOptions(args.every)
+    weather_load.load_weather_to_warehouse(files, warehouse, args.checkpoint, options).awaitTermination()
 
 
 def archive_weather(spark: SparkSession, args: Namespace) -> None:
@@ -139,6 +161,7 @@ def check(spark: SparkSession, args: Namespace) -> int:
         quality.key_tests(trips, observed, read_zones(spark, args.zones)).toPandas(),
         quality.null_tests(trips, observed).toPandas(),
         quality.range_tests(trips, observed).toPandas(),
+        quality.drift_tests(trips).toPandas(),
     ]
     for report in reports:
         print(report.to_string(index=False), end="\n\n")
@@ -151,29 +174,34 @@ def show(spark: SparkSession, args: Namespace) -> None:
     first.show(args.rows, truncate=False, vertical=args.vertical)
 
 
+def list_unused(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of replaced data, which a retention job may remove."""
+    for folder in _lake(spark, args).unused_folders(timedelta(days=args.days)):
+        print(folder)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a dataset folder, and print or write its result."""
-    result = all_queries()[args.name](spark, args.folder)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.rows, truncate=False, vertical=args.vertical)
+    _deliver(all_queries()[args.name](spark, args.folder), args)
 
 
 _LAKE = ["--lake", "--database"]
 _TRIPS = ["--trips", "--zones"]
 _MATCH = ["--time-zone", "--latest-only"]
 _FEED = ["--weather", "--landing-format"]
+_RESULT = ["--output", "--rows", "--vertical"]
 
 COMMANDS = {
     run_daily: [*_TRIPS, *_LAKE, *_MATCH],
     load_facts: [*_TRIPS, *_LAKE],
     backfill: [*_TRIPS, *_LAKE, "--max-months"],
-    apply_reissue: [*_TRIPS, *_LAKE, *_MATCH],
+    apply_reissue: [*_TRIPS, *_LAKE, *_MATCH, "--hourly-only"],
+    store_by_date: [*_TRIPS, *_LAKE],
+    extract_dates: ["first", "last", *_LAKE, *_RESULT],
     clean_trips: [*_TRIPS, *_LAKE, "--rows"],
     merge_zones: ["--zone-lines", *_LAKE],
-    refresh_marts: [*_LAKE, *_MATCH],
-    repair_summary: ["--landed-since", *_LAKE, *_MATCH],
+    refresh_marts: [*_LAKE, *_MATCH, "--hourly-only"],
+    apply_late_weather: ["--landed-since", *_LAKE, *_MATCH, "--hourly-only"],
     load_weather: [*_FEED, *_LAKE, "--run-no"],
     stream_weather: [*_FEED, *_LAKE, "--every", "--quarantine"],
     stream_weather_table: ["weather_table", *_FEED, *_LAKE, "--every"],
@@ -184,22 +212,26 @@ COMMANDS = {
     publish: ["table", *_LAKE],
     check: ["--zones", *_LAKE],
     show: ["table", *_LAKE, "--rows", "--vertical"],
-    query: ["name", "folder", "--output", "--rows", "--vertical"],
+    list_unused: [*_LAKE, "--days"],
+    query: ["name", "folder", *_RESULT],
 }
 
 
 def build_parser() -> ArgumentParser:
     """The parser of all commands. ``WEATHER_PATH`` in the environment sets the default landing folder."""
+    landing_folder = os.environ.get("WEATHER_PATH", "data/weather")
     arguments = {
         "--lake": {"required": True, "help": "location of the tables, local or in an object store"},
         "--database": {"default": "hailway", "help": "catalog database of the tables (%(default)s)"},
         "--trips": {"required": True, "help": "Parquet file, folder or glob of trips"},
         "--zones": {"required": True, "help": "zone lookup: CSV with a header, or .parquet"},
         "--zone-lines": {"required": True, "help": "Parquet of downloaded_on, line_no and line_text"},
-        "--weather": {"default": os.environ.get("WEATHER_PATH", "data/weather"), "help": "landing folder (%(default)s)"},
+        "--weather": {"default": landing_folder, "help": "landing folder (%(default)s)"},
         "--landing-format": {"choices": LANDING_FORMATS, "default": "json"},
         "--time-zone": {"default": UTC, "help": "clock on which weather is matched to pickups (%(default)s)"},
         "--latest-only": {"action": "store_true", "help": "match only the last observation of each hour"},
+        "--hourly-only": {"action": "store_true", "help": "keep only the hourly mart, which is far cheaper"},
+        "--days": {"type": float, "default": 7, "help": "leave out what was written more recently (%(default)s)"},
         "--max-months": {"type": int, "help": "stop after this many monthly files"},
         "--landed-since": {"required": True, "type": datetime.fromisoformat, "help": "a time in UTC"},
         "--run-no": {"type": int, "help": "the scheduler's number for this run"},
@@ -210,6 +242,8 @@ def build_parser() -> ArgumentParser:
         "--rows": {"type": int, "default": 20, "help": "rows to print (%(default)s)"},
         "--vertical": {"action": "store_true", "help": "print one value per line"},
         "weather_table": {"choices": list(WEATHER_TABLE_STREAMS)},
+        "first": {"type": date.fromisoformat, "help": "first date, such as 2026-01-01"},
+        "last": {"type": date.fromisoformat, "help": "last date, included"},
         "table": {"help": "name of a stored table"},
         "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
         "folder": {"help": "folder that holds the input tables"},
@@ -237,6 +271,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return args.job(spark, args) or 0
 
 
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=False, vertical=args.vertical)
+
+
 def _lake(spark: SparkSession, args: Namespace) -> Lake:
     return Lake(spark, args.lake, args.database)
 

@@ -33,3 +33,8 @@ def correlation(x: Column | str, y: Column | str) -> Column:
 def share_within(count: str, *keys: str) -> Column:
     """A row's part of its group's total. Meant for rows that are aggregates already."""
     return F.col(count) / F.sum(count).over(Window.partitionBy(*keys))
+
+
+def magnitude_band(value: Column, per_log_unit: int) -> Column:
+    """A bin number that rises with ``value``. Bins widen with the magnitude, so any doubles make few of them."""
+    return F.floor(F.signum(value) * F.log(F.abs(value.cast("double")) + 1) * per_log_unit)

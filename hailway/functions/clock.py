@@ -5,6 +5,10 @@ a daylight-saving change. Here a wall time becomes a whole number of seconds or
 on the same clock. Those numbers are also the cheapest keys to group and join on.
 """
 
+from datetime import date, datetime, time, timedelta
+from itertools import pairwise
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -62,6 +66,28 @@ def wall_time(instant: Column | str, time_zone: str = UTC) -> Column:
     return in_utc if time_zone == UTC else F.convert_timezone(F.lit(UTC), F.lit(time_zone), in_utc)
 
 
+def utc_seconds(column: str, time_zone: str) -> Column:
+    """The epoch seconds at which the clocks of ``time_zone`` showed the wall time in ``column``, as an array.
+
+    It has two entries in the hour that is repeated when clocks go back, and none in the hour that is skipped.
+    """
+    shown = second_number(column)
+
+    def offset_at(instant: Column) -> Column:
+        return F.unix_timestamp(wall_time(F.timestamp_seconds(instant), time_zone)) - instant
+
+    day = HOURS_PER_DAY * SECONDS_PER_HOUR
+    candidates = F.array_distinct(F.array(shown - offset_at(shown - day), shown - offset_at(shown + day)))
+    return F.filter(candidates, lambda instant: instant + offset_at(instant) == shown)
+
+
+def clock_change_days(time_zone: str, first: date = date(1970, 1, 1), last: date = date(2100, 1, 1)) -> list[date]:
+    """The dates that end under another UTC offset than the day before did."""
+    zone = ZoneInfo(time_zone)
+    evenings = [datetime.combine(first + timedelta(days), time.max, zone) for days in range((last - first).days + 1)]
+    return [later.date() for earlier, later in pairwise(evenings) if later.utcoffset() != earlier.utcoffset()]
+
+
 def month_start(column: str) -> Column:
     """The first day of a wall time's month."""
     return F.trunc(F.col(column).cast("date"), "month")

@@ -100,7 +100,8 @@ def _shift_totals(counts: DataFrame, hours: DataFrame) -> DataFrame:
     sky = F.col("sky")
     fair = sky == "none"
     kinds = F.map_from_arrays(F.lit(list(BAD_WEATHER)), F.lit(list(BAD_WEATHER.values())))
-    compared = hours.select("*", F.explode(kinds).alias("weather", "skies")).where(fair | F.array_contains("skies", sky))
+    per_kind = hours.select("*", F.explode(kinds).alias("weather", "skies"))
+    compared = per_kind.where(fair | F.array_contains("skies", sky))
 
     def split(value: str, prefix: str = ""):
         return (

@@ -53,5 +53,5 @@ def _k_means(profiles: DataFrame, k: int, seeds: range) -> DataFrame:
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     with cached(points.repartition(_PARTITIONS, "locationid").sortWithinPartitions("locationid")) as ordered:
         models = [KMeans(k=k, seed=seed, tol=0, maxIter=500, predictionCol="cluster").fit(ordered) for seed in seeds]
-        best = min(models, key=lambda model: (model.summary.clusterSizes.count(0), round(model.summary.trainingCost, 9)))
+        best = min(models, key=lambda run: (run.summary.clusterSizes.count(0), round(run.summary.trainingCost, 9)))
     return best.transform(points).drop("features")

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hailway.functions.aggregates import magnitude_band
 from hailway.operators.joins import lookup_join, null_safe_join
 from hailway.session import materialize
 
@@ -46,7 +47,7 @@ def _values(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
 
 
 def _with_band(values: DataFrame) -> DataFrame:
-    return values.withColumn("band", F.floor(F.signum("value") * F.log(F.abs("value") + 1) * _BANDS_PER_LOG_UNIT))
+    return values.withColumn("band", magnitude_band(F.col("value"), _BANDS_PER_LOG_UNIT))
 
 
 def _wanted_bands(counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:

@@ -7,7 +7,7 @@ from hailway.functions.aggregates import share_within
 from hailway.functions.clock import hour_start, month_start
 from hailway.functions.weather import DEFAULT_CATEGORY
 from hailway.plans.pairs import trip_hours, weather_hours
-from hailway.schemas import PICKUP
+from hailway.schemas import CHARGES, PICKUP
 
 
 def unlisted_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -49,6 +49,22 @@ def file_month_audit(trips: DataFrame) -> DataFrame:
     )
 
 
+def billing_audit(trips: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Per monthly file and vendor, the bills that differ from the sum of their charges, and by how much.
+
+    A missing charge counts as 0; trips without a total have no bill.
+    """
+    gap = F.col("total_amount") - sum(map(F.zeroifnull, CHARGES))
+    over, under = gap > tolerance, gap < -tolerance
+    return trips.groupBy("file_month", "vendorid").agg(
+        F.count("total_amount").alias("bills"),
+        F.count_if(over).alias("overbilled"),
+        F.count_if(under).alias("underbilled"),
+        F.sum(F.when(over, gap).otherwise(0.0)).alias("overbilled_amount"),
+        F.sum(F.when(under, -gap).otherwise(0.0)).alias("underbilled_amount"),
+    )
+
+
 def hour_join_audit(trips: DataFrame, weather: DataFrame) -> DataFrame:
     """Hour by hour, where the weather join multiplies trips, by how much revenue, and where it finds nothing."""
     observed = (

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailway.functions.trips import pickup_date, pickup_hour
+from hailway.functions.clock import CITY_TIME_ZONE, clock_change_days, utc_seconds
+from hailway.functions.trips import duration_minutes, pickup_date, pickup_hour
 from hailway.operators.groups import calendar_values
 from hailway.operators.joins import lookup_join
 from hailway.schemas import DROPOFF, PICKUP, TRIP_IDENTITY
@@ -58,6 +59,40 @@ def net_of_reversals(trips: DataFrame) -> DataFrame:
     )
 
 
+def tip_corrections(trips: DataFrame) -> DataFrame:
+    """The paid trips that were delivered again with another tip, and that the marts count more than once.
+
+    Nothing says which record is the correction, so ``overcounted_amount`` assumes that the highest bill holds.
+    """
+    return (
+        trips.where(F.isnotnull(PICKUP) & (F.col("fare_amount") > 0))
+        .groupBy(*TRIP_IDENTITY, "fare_amount")
+        .agg(
+            F.count("*").alias("records"),
+            F.min("tip_amount").alias("lowest_tip"),
+            F.max("tip_amount").alias("highest_tip"),
+            (F.sum("total_amount") - F.max("total_amount")).alias("overcounted_amount"),
+        )
+        .where(F.col("lowest_tip") < F.col("highest_tip"))
+    )
+
+
+def clock_change_trips(trips: DataFrame, time_zone: str = CITY_TIME_ZONE) -> DataFrame:
+    """The trips whose duration is off because the clocks changed on the day that they ended, with the true one.
+
+    A time in the repeated hour can mean two instants; the shortest duration that isn't negative is taken.
+    """
+    starts, ends = utc_seconds(PICKUP, time_zone), utc_seconds(DROPOFF, time_zone)
+    durations = F.flatten(F.transform("starts", lambda start: F.transform("ends", lambda end: end - start)))
+    elapsed = F.array_min(F.filter(durations, lambda seconds: seconds >= 0)) / 60
+    return (
+        trips.where(F.col(DROPOFF).cast("date").isin(clock_change_days(time_zone)))
+        .withColumns({"starts": starts, "ends": ends})
+        .select(*TRIP_IDENTITY, duration_minutes().alias("clock_minutes"), elapsed.alias("elapsed_minutes"))
+        .where(F.col("elapsed_minutes") != F.col("clock_minutes"))
+    )
+
+
 def reissue_diff(trips: DataFrame, reissue: DataFrame) -> DataFrame:
     """The records that reissued monthly files hold more or less often than the first download.
 

@@ -7,11 +7,13 @@ that a 32-bit ``dt`` can name, however often it was polled.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailway.functions.clock import hour_start
-from hailway.functions.weather import observed_hour
+from hailway.functions.clock import hour_start, second_number
+from hailway.functions.weather import is_late, observed_hour
 from hailway.operators.groups import latest_per_key
 from hailway.operators.json_documents import declared_paths, json_shape, shape_fields
+from hailway.operators.quantiles import quantiles_of_counts
 from hailway.schemas import READINGS, WEATHER_DOCUMENT
+from hailway.session import materialize
 
 
 def feed_gaps(observations: DataFrame) -> DataFrame:
@@ -31,6 +33,21 @@ def feed_gaps(observations: DataFrame) -> DataFrame:
     )
 
 
+def feed_latency(observations: DataFrame) -> DataFrame:
+    """How long each place's observations take to land, and how many come so late that a mart needs repair."""
+    delay = (second_number("landed_at") - F.unix_seconds("timestamp")) / 60
+    delays = materialize(
+        observations.groupBy("place_id", delay.alias("value")).agg(
+            F.count("*").alias("copies"), F.count_if(is_late()).alias("late"), F.max("landed_at").alias("landed_at")
+        )
+    )
+    spread = quantiles_of_counts(delays, ["place_id"], {"median_minutes": 0.5, "p99_minutes": 0.99, "max_minutes": 1})
+    totals = delays.groupBy("place_id").agg(
+        F.sum("late").alias("late_observations"), F.max("landed_at").alias("last_landed")
+    )
+    return spread.withColumnRenamed("size", "observations").join(totals, "place_id")
+
+
 def hourly_filled(observations: DataFrame) -> DataFrame:
     """Every UTC hour of each place's history, with the last readings known at its end and their age."""
     timed = observations.select("place_id", observed_hour().alias("hour"), "timestamp", "file_name", *READINGS)

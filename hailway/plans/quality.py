@@ -9,7 +9,9 @@ from math import inf
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hailway.functions.aggregates import magnitude_band, share_within
 from hailway.functions.trips import duration_minutes, tip_percentage
+from hailway.operators.groups import add_up
 from hailway.plans.pairs import pair_hours, trip_hours, weather_hours
 from hailway.schemas import MEASURES, PICKUP, TRIP_IDENTITY
 
@@ -38,6 +40,9 @@ ALLOWED_RANGES = {
 _NEEDED_FACTS = [PICKUP, "passenger_count", "total_amount", "borough", "duree_trajet", "pourcentage_pourboire"]
 _NEEDED_WEATHER = [*MEASURES, "weather_category"]
 
+# Narrow enough to give each payment code and passenger count a bin of its own.
+_DRIFT_BINS_PER_LOG_UNIT = 8
+
 
 def preview(rows: DataFrame, n: int = 10, order_by: Sequence[str] = ()) -> DataFrame:
     """The first ``n`` rows, numbered. The other columns break ties, so the input's order doesn't matter.
@@ -127,13 +132,40 @@ def range_tests(trips: DataFrame, weather: DataFrame, **overrides: Range) -> Dat
     if unknown := overrides.keys() - ALLOWED_RANGES.keys():
         raise ValueError(f"no such rules: {sorted(unknown)}")
     ranges = ALLOWED_RANGES | overrides
-    trip_metrics = {
-        "duration": duration_minutes(),
-        "tip_percentage": tip_percentage(),
-        **{name: F.col(name) for name in ("trip_distance", "fare_amount", "passenger_count", "payment_type")},
-    }
     weather_metrics = {name: F.col(name) for name in MEASURES}
-    return range_test(trips, trip_metrics, ranges).unionByName(range_test(weather, weather_metrics, ranges))
+    return range_test(trips, _trip_metrics(), ranges).unionByName(range_test(weather, weather_metrics, ranges))
+
+
+def drift_tests(trips: DataFrame, allowed_shift: float = 0.1) -> DataFrame:
+    """Whether each monthly file's metrics are distributed like those of the month before.
+
+    A changed unit or code table keeps every value within its range, but shows here. ``shift`` is the total
+    variation distance: the share of trips that would have to move to another bin, null being one, to make
+    the two files alike. Bins are about 13% wide, so small files show some shift by chance.
+    """
+    bins = {name: magnitude_band(metric, _DRIFT_BINS_PER_LOG_UNIT) for name, metric in _trip_metrics().items()}
+    shares = (
+        trips.select("file_month", *[number.alias(name) for name, number in bins.items()])
+        .unpivot("file_month", list(bins), "metric", "bin")
+        .groupBy("file_month", "metric", "bin")
+        .count()
+        .withColumn("share", share_within("count", "file_month", "metric"))
+    )
+    this_month = shares.withColumnRenamed("count", "trips")
+    month_before = shares.withColumnRenamed("count", "trips_month_before").withColumns(
+        {"file_month": F.add_months("file_month", 1), "share": -F.col("share")}
+    )
+    differences = add_up(this_month.unionByName(month_before, allowMissingColumns=True), "file_month", "metric", "bin")
+    return (
+        add_up(differences.withColumn("shift", F.abs("share") / 2).drop("bin", "share"), "file_month", "metric")
+        .dropna()
+        .withColumn("passed", F.col("shift") <= allowed_shift)
+    )
+
+
+def _trip_metrics() -> dict[str, Column]:
+    recorded = {name: F.col(name) for name in ("trip_distance", "fare_amount", "passenger_count", "payment_type")}
+    return {"duration": duration_minutes(), "tip_percentage": tip_percentage(), **recorded}
 
 
 def _one_if_filled(name: str) -> Column:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailway.operators.groups import latest_per_key
+from hailway.functions.trips import pickup_date
+from hailway.operators.groups import add_up, latest_per_key
 from hailway.schemas import ZONE_TEXTS
 from hailway.sources.zones import parse_zone_lines
 
@@ -36,3 +37,19 @@ def zone_history(lines: DataFrame) -> DataFrame:
         )
         .select("locationid", "valid_from", "valid_to", "version", *ZONE_TEXTS)
     )
+
+
+def pickups_by_version(trips: DataFrame, history: DataFrame) -> DataFrame:
+    """Pickups and revenue under the version of each zone that was valid on the pickup date.
+
+    The fact table labels all trips with today's lookup; this keeps them with the name and borough of their
+    day. A zone's pickups on dates that no version covers share a row without one.
+    """
+    days = trips.groupBy("pulocationid", pickup_date().alias("day")).agg(
+        F.count("*").alias("trips"), F.sum("total_amount").alias("revenue")
+    )
+    day = F.col("day")
+    valid = (day >= F.col("valid_from")) & (F.isnull("valid_to") | (day < F.col("valid_to")))
+    version = ["pulocationid", "version", "valid_from", "valid_to", "borough", "zone_name"]
+    dated = days.join(history, (F.col("pulocationid") == F.col("locationid")) & valid, "left")
+    return add_up(dated.select(*version, "trips", "revenue"), *version)

@@ -23,6 +23,18 @@ FROM (SELECT DISTINCT place_id, date_trunc('hour', timestamp) AS covered FROM ob
 QUALIFY missing_hours > 0"""
 
 
+def weather_feed_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure how long each place's observations take to land."""
+    return feed.feed_latency(observations(Dataset(spark, folder).weather_files()))
+
+
+WEATHER_FEED_LATENCY_SQL = f"""{WITH_FEED}
+SELECT place_id, count(*) AS observations, median(delay) AS median_minutes, quantile_cont(delay, 0.99) AS p99_minutes,
+    max(delay) AS max_minutes, count(*) FILTER (landed_at > timestamp + INTERVAL 1 HOUR) AS late_observations,
+    max(landed_at) AS last_landed
+FROM (SELECT *, (floor(epoch(landed_at)) - epoch(timestamp)) / 60 AS delay FROM observations) GROUP BY place_id"""
+
+
 def weather_hourly_filled(spark: SparkSession, folder: str) -> DataFrame:
     """Store a gapless hourly dimension per place that carries the last observation forward."""
     return store_hourly_weather(Dataset(spark, folder).weather_files(), Lake.scratch(spark))

@@ -8,6 +8,7 @@ from hailway import tables
 from hailway.jobs import facts, reconcile
 from hailway.jobs.weather import append_weather, expose_dimension
 from hailway.jobs.zones import merge_zone_downloads
+from hailway.plans.zones import pickups_by_version
 from hailway.queries.dataset import Dataset
 from hailway.queries.definitions import CORRECTED_TRIPS, WITH_CITY, ZONE_RECORDS, city_terms
 from hailway.sources.lake import Lake
@@ -103,3 +104,15 @@ SELECT locationid, valid_from, downloaded_on AS valid_to,
     (row_number() OVER (PARTITION BY locationid ORDER BY valid_from))::INT AS version,
     borough, zone_name, service_zone
 FROM runs LEFT JOIN downloads ON n = last_n + 1"""
+
+
+def zone_version_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Total the pickups under the name and borough that their zone had on the day of the trip."""
+    return pickups_by_version(Dataset(spark, folder).trips(), zone_history(spark, folder))
+
+
+ZONE_VERSION_TRIPS_SQL = f"""
+SELECT pulocationid, version, valid_from, valid_to, borough, zone_name, count(*) AS trips, sum(total_amount) AS revenue
+FROM taxi_trips LEFT JOIN ({ZONE_HISTORY_SQL}) ON locationid = pulocationid
+    AND tpep_pickup_datetime >= valid_from AND tpep_pickup_datetime < coalesce(valid_to, 'infinity')
+GROUP BY ALL"""

@@ -7,10 +7,11 @@ from hailway import tables
 from hailway.functions.clock import CITY_TIME_ZONE
 from hailway.functions.weather import is_late
 from hailway.jobs import summary
-from hailway.jobs.facts import load_facts
-from hailway.jobs.marts import MARTS, build_enriched, refresh_marts
+from hailway.jobs.facts import load_facts, replace_months
+from hailway.jobs.marts import MARTS, build_enriched, refresh_marts, refresh_months
 from hailway.jobs.reconcile import table_totals
 from hailway.jobs.weather import append_weather
+from hailway.operators.groups import calendar_values
 from hailway.operators.joins import null_safe_join
 from hailway.plans import marts
 from hailway.plans.facts import trip_facts
@@ -54,7 +55,7 @@ def marts_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return table_totals(lake, MARTS).drop("rows_without_borough")
 
 
-MARTS_REFRESH_SQL = f"""{WITH_CITY}
+_MART_TOTALS = f"""
 SELECT 'trip_enriched' AS table_name, count(*) AS row_count, count(*) AS trips, sum(total_amount) AS amount
 FROM pairs
 UNION ALL SELECT 'trip_summary_per_hour', count(*), coalesce(sum(total_trips), 0)::BIGINT, NULL
@@ -62,6 +63,21 @@ FROM ({hourly_summary()})
 UNION ALL SELECT 'high_value_customers', count(*), coalesce(sum(total_trips), 0)::BIGINT, sum(total_spent)
 FROM ({HIGH_VALUE_GROUPS})"""
 
+MARTS_REFRESH_SQL = f"{WITH_CITY} {_MART_TOTALS}"
+
+
+def marts_month_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Build all three marts, then carry the reissued files into them without reading the other months."""
+    data = Dataset(spark, folder)
+    lake, reissue = _lake_with_sources(data), data.reissued_trips()
+    refresh_marts(lake)
+    replace_months(reissue, data.zones(), lake)
+    refresh_months(lake, calendar_values(reissue, "file_month"))
+    return table_totals(lake, MARTS).drop("rows_without_borough")
+
+
+MARTS_MONTH_REFRESH_SQL = f"WITH {city_terms(trips=CORRECTED_TRIPS)} {_MART_TOTALS}"
+
 
 def trip_summary_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Build the hourly mart, then update just the hours that the reissued files touch."""

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hailway.functions.clock import CITY_TIME_ZONE
 from hailway.jobs.cleaning import quarantine_trips, store_distinct_trips
 from hailway.plans import audits, cleaning, quality
 from hailway.plans.facts import trip_facts
 from hailway.queries.dataset import Dataset
 from hailway.queries.definitions import WITH_CITY
-from hailway.schemas import PICKUP, TRIP
+from hailway.schemas import CHARGES, PICKUP, TRIP
 from hailway.sources.lake import Lake
 
 
@@ -90,6 +91,33 @@ SELECT rule_name, count(value) AS checked,
 FROM rules LEFT JOIN metrics USING (rule_name) GROUP BY rule_name"""
 
 
+def dq_month_drift(spark: SparkSession, folder: str, allowed_shift: float = 0.1) -> DataFrame:
+    """Test that each monthly file's metrics are distributed like those of the month before."""
+    return quality.drift_tests(Dataset(spark, folder).trips(), allowed_shift)
+
+
+DQ_MONTH_DRIFT_SQL = f"""{WITH_CITY},
+binned AS (
+    SELECT file_month, metric, floor(sign(value) * ln(abs(value) + 1) * 8) AS bin
+    FROM (
+        SELECT file_month, duree_trajet AS duration, pourcentage_pourboire AS tip_percentage, trip_distance,
+            fare_amount, passenger_count, payment_type
+        FROM facts)
+    UNPIVOT INCLUDE NULLS (value FOR metric IN (COLUMNS(* EXCLUDE (file_month))))),
+bins AS (
+    SELECT file_month, metric, sum(own) AS n, sum(1 - own) AS m,
+        sum(n) OVER test AS trips, sum(m) OVER test AS trips_month_before
+    FROM (
+        SELECT *, 1 AS own FROM binned
+        UNION ALL SELECT (file_month + INTERVAL 1 MONTH)::DATE, metric, bin, 0 FROM binned)
+    GROUP BY file_month, metric, bin WINDOW test AS (PARTITION BY file_month, metric))
+SELECT *, shift <= 0.1 AS passed
+FROM (
+    SELECT file_month, metric, sum(n)::BIGINT AS trips, sum(m)::BIGINT AS trips_month_before,
+        sum(abs(n / trips - m / trips_month_before)) / 2 AS shift
+    FROM bins WHERE trips > 0 AND trips_month_before > 0 GROUP BY file_month, metric)"""
+
+
 def dq_zone_references(spark: SparkSession, folder: str) -> DataFrame:
     """List the zone ids that trips use but the lookup lacks."""
     data = Dataset(spark, folder)
@@ -119,6 +147,19 @@ FROM (SELECT file_month, date_trunc('month', tpep_pickup_datetime)::DATE AS pick
 GROUP BY file_month, pickup_month"""
 
 
+def trip_billing_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Show, per monthly file and vendor, the bills that aren't the sum of their charges."""
+    return audits.billing_audit(Dataset(spark, folder).trips())
+
+
+TRIP_BILLING_AUDIT_SQL = f"""
+SELECT file_month, vendorid, count(gap) AS bills,
+    count(*) FILTER (gap > 0.005) AS overbilled, count(*) FILTER (gap < -0.005) AS underbilled,
+    coalesce(sum(gap) FILTER (gap > 0.005), 0) AS overbilled_amount,
+    coalesce(-sum(gap) FILTER (gap < -0.005), 0) AS underbilled_amount
+FROM (SELECT *, total_amount - list_sum([0, {", ".join(CHARGES)}]) AS gap FROM taxi_trips) GROUP BY ALL"""
+
+
 def hour_join_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Show, hour by hour, where the weather join multiplies trips or finds no weather."""
     data = Dataset(spark, folder)
@@ -193,6 +234,45 @@ SELECT pickup_date, count(*) FILTER (NOT reversal) AS charges, count(*) FILTER (
 FROM matched GROUP BY pickup_date"""
 
 
+def trip_tip_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """List the trips that were delivered again with another tip."""
+    return cleaning.tip_corrections(Dataset(spark, folder).trips())
+
+
+TRIP_TIP_CORRECTIONS_SQL = """
+SELECT vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid, dolocationid, fare_amount,
+    count(*) AS records, min(tip_amount) AS lowest_tip, max(tip_amount) AS highest_tip,
+    sum(total_amount) - max(total_amount) AS overcounted_amount
+FROM taxi_trips WHERE tpep_pickup_datetime IS NOT NULL AND fare_amount > 0
+GROUP BY ALL HAVING count(DISTINCT tip_amount) > 1"""
+
+
+def trip_clock_changes(spark: SparkSession, folder: str, time_zone: str = CITY_TIME_ZONE) -> DataFrame:
+    """List the trips that a change of the clocks made an hour too long or short, with their true duration."""
+    return cleaning.clock_change_trips(Dataset(spark, folder).trips(), time_zone)
+
+
+TRIP_CLOCK_CHANGES_SQL = f"""{WITH_CITY},
+readings AS (
+    SELECT *, unnest([4, 4, 5, 5]) AS behind_at_pickup, unnest([4, 5, 4, 5]) AS behind_at_dropoff
+    FROM (SELECT *, row_number() OVER () AS trip, date_trunc('day', tpep_dropoff_datetime) AS midnight FROM facts)
+    WHERE epoch(timezone('America/New_York', midnight + INTERVAL 1 DAY))
+        - epoch(timezone('America/New_York', midnight)) <> 86400)
+SELECT * EXCLUDE (trip)
+FROM (
+    SELECT trip, vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid, dolocationid,
+        duree_trajet AS clock_minutes,
+        min(duree_trajet + 60 * (behind_at_dropoff - behind_at_pickup)) AS elapsed_minutes
+    FROM readings
+    WHERE timezone('America/New_York', timezone('UTC', tpep_pickup_datetime + to_hours(behind_at_pickup)))
+            = tpep_pickup_datetime
+        AND timezone('America/New_York', timezone('UTC', tpep_dropoff_datetime + to_hours(behind_at_dropoff)))
+            = tpep_dropoff_datetime
+        AND duree_trajet + 60 * (behind_at_dropoff - behind_at_pickup) >= 0
+    GROUP BY ALL)
+WHERE elapsed_minutes <> clock_minutes"""
+
+
 def trip_reissue_diff(spark: SparkSession, folder: str) -> DataFrame:
     """List the records that the reissued monthly files add, withdraw or repeat differently."""
     data = Dataset(spark, folder)

@@ -48,6 +48,18 @@ TRIP = (
     .add("file_month", DateType())
 )
 
+# What total_amount should add up.
+CHARGES = [
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "improvement_surcharge",
+    "congestion_surcharge",
+    "airport_fee",
+]
+
 # What the fact table and the marts are computed from. Any other trip column just passes through.
 REQUIRED_TRIP_COLUMNS = {
     PICKUP: TimestampNTZType,
@@ -65,8 +77,8 @@ REQUIRED_TRIP_COLUMNS = {
 ZONE_TEXTS = ["borough", "zone_name", "service_zone"]
 REQUIRED_ZONE_COLUMNS = {"locationid": IntegralType, **dict.fromkeys(ZONE_TEXTS, StringType)}
 
-# The id is read as text so that a bad one costs only itself.
-ZONE_CSV = "locationid STRING, borough STRING, zone_name STRING, service_zone STRING"
+# The fields as the header names them. The id is read as text so that a bad one costs only itself.
+ZONE_CSV = "locationid STRING, borough STRING, zone STRING, service_zone STRING"
 
 # The part of a weather document that is read.
 WEATHER_DOCUMENT = (

@@ -32,7 +32,7 @@ class Lake:
         self.location = files.qualified(spark, location)
         self.database = database
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_literal(self.location)}")
-        registered = files.qualified(spark, unquote(spark.catalog.getDatabase(f"`{database}`").locationUri))
+        registered = files.qualified(spark, unquote(spark.catalog.getDatabase(database).locationUri))
         if registered != self.location:
             raise ValueError(f"database {database} lies at {registered}; name another one for {self.location}")
 
@@ -84,9 +84,12 @@ class Lake:
         """
         self._require_layout(table, rows, partition_by)
         folder = self._write(table, rows, partition_by)
-        if not self.exists(table):
+        written = self._written(folder, partition_by)
+        if self.exists(table):
+            written = {new: path for new, path in written.items() if not self._has(table, _spec(partition_by, new))}
+        else:
             self._create(table, rows, partition_by, folder)
-        self._add(table, partition_by, self._written(folder, partition_by))
+        self._add(table, partition_by, written)
 
     def replace_partitions(
         self,
@@ -125,12 +128,15 @@ class Lake:
     def unused_folders(self, older_than: timedelta) -> list[str]:
         """The folders of data files that no table reads any more, for a retention job to remove.
 
-        Only writes that were complete ``older_than`` ago count, so a job that is about to switch is safe.
+        Only writes that were complete ``older_than`` ago count, so a job that is about to switch is safe. So is
+        a table that this catalog doesn't know: only folders next to those of a known table are considered.
         """
-        stored = [table.name for table in self.spark.catalog.listTables(self.database) if table.tableType == "EXTERNAL"]
-        read = {posixpath.dirname(file) for table in stored for file in self.read(table).inputFiles()}
+        known = [table.name for table in self.spark.catalog.listTables(self.database) if not table.isTemporary]
+        read = {posixpath.dirname(file) for table in known for file in self.read(table).inputFiles()}
         in_use = {files.qualified(self.spark, unquote(folder)) for folder in read}
-        pending, unused = self._complete_writes("*/*", older_than), []
+        inside = [folder for folder in in_use if folder.startswith(f"{self.location}/")]
+        homes = {folder.removeprefix(self.location).split("/")[1] for folder in inside}
+        pending, unused = [folder for home in homes for folder in self._complete_writes(f"{home}/*", older_than)], []
         while pending:
             folder = pending.pop()
             if partitions := files.find(self.spark, f"{folder}/*=*"):
@@ -160,6 +166,9 @@ class Lake:
         depth = len(partition_by)
         return {_values(path.split("/")[-depth:]): path for path in files.find(self.spark, folder + "/*=*" * depth)}
 
+    def _has(self, table: str, partition_spec: str) -> bool:
+        return bool(self.spark.sql(f"SHOW PARTITIONS {self.identifier(table)} {partition_spec}").collect())
+
     def _require_layout(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         if self.exists(table) and not self._fits(table, rows, partition_by):
             raise SchemaError(f"the rows don't have the columns and partitioning of table {table}")
@@ -200,7 +209,7 @@ class Lake:
     def _add(self, table: str, columns: Sequence[str], folders: Mapping[Partition, str]) -> None:
         located = [f"{_spec(columns, partition)} LOCATION {_literal(folder)}" for partition, folder in folders.items()]
         if located:
-            self._alter(table, f"ADD IF NOT EXISTS {' '.join(located)}")
+            self._alter(table, f"ADD {' '.join(located)}")
 
     def _alter(self, table: str, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.identifier(table)} {change}")

@@ -10,10 +10,10 @@ from hailway.sources.files import STREAM_OPTIONS
 def read_trips(spark: SparkSession, path: str) -> DataFrame:
     """The trip records under a Parquet file, folder or glob, refused if a required column is unusable.
 
-    Files come as published: names are put in lower case, and a file without a ``file_month`` column must
-    carry its month in its name, as in ``trips_2026-01.parquet``.
+    Files come as published: names are put in lower case, a column that only some months have is null in the
+    others, and files without a ``file_month`` column must be named like ``trips_2026-01.parquet``.
     """
-    trips = spark.read.parquet(path)
+    trips = spark.read.parquet(path, mergeSchema=True)
     names = [name.lower() for name in trips.columns]
     if "file_month" not in names:
         file_name = F.col("_metadata.file_name")

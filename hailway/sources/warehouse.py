@@ -1,13 +1,17 @@
 """Tables in a relational warehouse, reached through JDBC."""
 
 import os
+import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+SCRATCH_URL_SETTING = "spark.hailway.scratchWarehouseUrl"
+
 
 class ReconciliationError(RuntimeError):
     """The warehouse received another number of rows than was sent."""
@@ -32,7 +36,8 @@ class Warehouse:
     def from_environment(cls, spark: SparkSession) -> "Warehouse":
         """The warehouse at HAILWAY_JDBC_URL. Any other HAILWAY_JDBC_<NAME>, such as USER, becomes a property."""
         prefix = "HAILWAY_JDBC_"
-        settings = {name.removeprefix(prefix).lower(): os.environ[name] for name in os.environ if name.startswith(prefix)}
+        names = [name for name in os.environ if name.startswith(prefix)]
+        settings = {name.removeprefix(prefix).lower(): os.environ[name] for name in names}
         if "url" not in settings:
             raise KeyError(f"set {prefix}URL to the JDBC address of the warehouse")
         return cls(spark, settings.pop("url"), settings)
@@ -111,6 +116,28 @@ class Warehouse:
             connection.close()
 
 
+@contextmanager
+def scratch_warehouse(spark: SparkSession) -> Iterator[Warehouse]:
+    """A database to try jobs out on: the empty one at ``spark.hailway.scratchWarehouseUrl``, or a new one.
+
+    The new one is an in-memory Derby database that ends with the ``with`` block. It lives inside this JVM,
+    without a server, so only a session whose executors run in the same process can reach it.
+    """
+    if url := spark.conf.get(SCRATCH_URL_SETTING, None):
+        yield Warehouse(spark, url)
+        return
+    java = spark._jvm.java
+    java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    url = f"jdbc:derby:memory:warehouse_{uuid.uuid4().hex}"
+    java.sql.DriverManager.getConnection(f"{url};create=true").close()
+    try:
+        yield Warehouse(spark, url)
+    finally:
+        # Derby reports a successful drop as an exception.
+        with suppress(Py4JJavaError):
+            java.sql.DriverManager.getConnection(f"{url};drop=true")
+
+
 class _Transaction:
     """The few statements that Spark's JDBC source can't issue."""
 

@@ -15,7 +15,7 @@ _WELL_QUOTED_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 def read_zones(spark: SparkSession, path: str) -> DataFrame:
     """The typed lookup: from Parquet if ``path`` ends in .parquet, otherwise from CSV with a header."""
     if not path.rstrip("/").endswith(".parquet"):
-        return _with_typed_id(spark.read.schema(ZONE_CSV).options(header=True, **_CSV_DIALECT).csv(path))
+        return _typed(spark.read.schema(ZONE_CSV).options(header=True, **_CSV_DIALECT).csv(path))
     zones = spark.read.parquet(path)
     require_columns(zones, REQUIRED_ZONE_COLUMNS, f"zones at {path}")
     return zones
@@ -34,9 +34,9 @@ def parse_zone_lines(lines: DataFrame) -> DataFrame:
         F.inline(F.array(F.from_csv(text, ZONE_CSV, _CSV_DIALECT))),
         text.rlike(_WELL_QUOTED_RECORD).alias("well_quoted"),
     )
-    return _with_typed_id(records)
+    return _typed(records)
 
 
-def _with_typed_id(records: DataFrame) -> DataFrame:
+def _typed(records: DataFrame) -> DataFrame:
     digits = F.regexp_extract("locationid", r"\A *([+-]?[0-9]+) *\z", 1)
-    return records.withColumn("locationid", digits.try_cast("int"))
+    return records.withColumn("locationid", digits.try_cast("int")).withColumnRenamed("zone", "zone_name")

@@ -1,5 +1,4 @@
 import os
-import uuid
 
 import pytest
 
@@ -7,7 +6,7 @@ from hailway.operators.joins import BROADCAST_LIMIT_SETTING
 from hailway.queries.dataset import Dataset
 from hailway.session import build_session
 from hailway.sources.lake import Lake
-from hailway.sources.warehouse import Warehouse
+from hailway.sources.warehouse import scratch_warehouse
 from tests import samples
 
 
@@ -78,5 +77,5 @@ def dataset(spark, tmp_path_factory):
 
 @pytest.fixture
 def warehouse(spark):
-    """An in-memory Derby database inside the session's own JVM."""
-    return Warehouse(spark, f"jdbc:derby:memory:test_{uuid.uuid4().hex}", {"create": "true"})
+    with scratch_warehouse(spark) as database:
+        yield database

@@ -36,9 +36,9 @@ def run(spark, lake, tmp_path, monkeypatch):
 
 
 def test_a_day_from_landed_files_to_the_warehouse(run, lake, warehouse, monkeypatch, capsys):
-    monkeypatch.setenv("HAILWAY_JDBC_URL", f"{warehouse.url};create=true")
-    for command in (["load-weather"], ["run-daily"], ["check"], ["publish", tables.HIGH_VALUE], ["stream-to-warehouse"]):
-        assert run(*command) == 0
+    monkeypatch.setenv("HAILWAY_JDBC_URL", warehouse.url)
+    for command in ("load-weather", "run-daily", "check", f"publish {tables.HIGH_VALUE}", "stream-to-warehouse"):
+        assert run(*command.split()) == 0
     assert tuple(warehouse.read(tables.HIGH_VALUE).first()) == (1, 12, 360.0, 20.0)
     assert warehouse.read(tables.WEATHER).count() == lake.read(tables.DIM_WEATHER).count() == 1
     capsys.readouterr()
@@ -46,19 +46,29 @@ def test_a_day_from_landed_files_to_the_warehouse(run, lake, warehouse, monkeypa
     assert "Pluvieux" in capsys.readouterr().out
 
 
-def test_corrections_reach_the_hourly_mart(run, lake, tmp_path):
-    for command in (["stream-weather", "--quarantine"], ["backfill"], ["refresh-marts"]):
+@pytest.mark.parametrize("scope", [[], ["--hourly-only"]], ids=["all marts", "hourly only"])
+def test_corrections_reach_the_marts(run, lake, tmp_path, scope):
+    for command in (["stream-weather", "--quarantine"], ["backfill"], ["refresh-marts", *scope]):
         run(*command)
     write_table(tmp_path / "reissue.parquet", "taxi_trips", [trip()] * 5)
-    run("apply-reissue", f"--trips={tmp_path / 'reissue.parquet'}")
+    run("apply-reissue", f"--trips={tmp_path / 'reissue.parquet'}", *scope)
     (tmp_path / "feed" / "late.json").write_text(json.dumps(document(NOON, "Clear")))
     run("load-weather")
-    run("repair-summary", "--landed-since=2020-01-01T00:00")
+    run("apply-late-weather", "--landed-since=2020-01-01T00:00", *scope)
     counts = {row.weather_category: row.total_trips for row in lake.read(tables.SUMMARY).collect()}
     assert counts == {"Pluvieux": 5, "Clair": 5}
+    assert lake.exists(tables.ENRICHED) == (not scope)
     assert run("check") == 1
 
 
+def test_dates_are_extracted_and_replaced_copies_listed(spark, run, tmp_path, capsys):
+    for command in (["store-by-date"], ["store-by-date"], ["list-unused", "--days=0"]):
+        run(*command)
+    assert capsys.readouterr().out.count("/pickup_date=2026-01-05\n") == 1
+    run("extract-dates", "2026-01-05", "2026-01-05", f"--output={tmp_path / 'extract'}")
+    assert spark.read.parquet(str(tmp_path / "extract")).count() == 12
+
+
 @pytest.mark.parametrize(
     ("command", "table", "rows"),
     [

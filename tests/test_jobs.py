@@ -13,8 +13,9 @@ from hailway.jobs.zones import merge_zone_downloads
 from hailway.plans.facts import trip_facts
 from hailway.plans.marts import trip_summary_per_hour
 from hailway.plans.zones import zone_history
+from hailway.queries.definitions import CORRECTED_TRIPS, HIGH_VALUE_GROUPS, city_terms, hourly_summary
 from hailway.queries.marts import TRIP_SUMMARY_INCREMENTAL_SQL
-from hailway.sources.lake import MissingTableError
+from hailway.sources.lake import Lake, MissingTableError
 from tests.compare import assert_same_rows, run_sql
 from tests.failures import MESSAGE, fail_calls, failing
 from tests.samples import NOON, observation, trip
@@ -80,6 +81,41 @@ def test_marts_name_their_missing_source(awkward, lake):
         marts.refresh_marts(lake)
 
 
+def assert_marts_of(trips, data, lake):
+    terms = f"WITH {city_terms(trips)}"
+    enriched = run_sql(f"{terms} FROM pairs", data.folder)
+    assert_same_rows(lake.read(tables.ENRICHED).select(enriched.column_names), enriched)
+    assert_same_rows(summary.read_summary(lake), run_sql(f"{terms} {hourly_summary()}", data.folder))
+    assert_same_rows(lake.read(tables.HIGH_VALUE), run_sql(f"{terms} {HIGH_VALUE_GROUPS}", data.folder))
+
+
+def test_month_refresh_gives_the_marts_of_a_whole_one_also_after_a_failure(awkward, lake, monkeypatch):
+    append_weather(awkward.weather(), lake, batch_id=0)
+    run_daily(awkward, lake)
+    others = {path for path in files_of(lake, tables.ENRICHED) if "2025-12-01" not in path}
+    facts.replace_months(awkward.reissued_trips(), awkward.zones(), lake)
+    months = [date(2025, 12, 1), date(2026, 2, 1)]
+    fail_calls(monkeypatch, Lake, "replace_partitions", 2)
+    with pytest.raises(RuntimeError, match=MESSAGE):
+        marts.refresh_months(lake, months)
+    marts.refresh_months(lake, months)
+    assert_marts_of(CORRECTED_TRIPS, awkward, lake)
+    assert others < files_of(lake, tables.ENRICHED)
+
+
+def test_late_weather_refreshes_just_the_files_with_trips_in_its_hour(dataset, lake):
+    october = trip(datetime(2025, 10, 9), file_month=date(2025, 10, 1))
+    trips = [october, trip(), trip(file_month=date(2026, 2, 1))]
+    data = dataset(taxi_trips=trips, weather_obs=[observation(NOON, "Rain")])
+    append_weather(data.weather().limit(0), lake, batch_id=0)
+    run_daily(data, lake)
+    before = files_of(lake, tables.ENRICHED)
+    append_weather(data.weather(), lake, batch_id=1)
+    marts.refresh_for_weather(lake, data.weather())
+    assert_marts_of("taxi_trips", data, lake)
+    assert ["2025-10-01" in path for path in before & files_of(lake, tables.ENRICHED)] == [True]
+
+
 def test_daily_run_waits_for_both_inputs(awkward, lake, tmp_path):
     with pytest.raises(FileNotFoundError, match=tmp_path.name):
         daily.run_daily(awkward.path("taxi_trips"), str(tmp_path), lake)
@@ -113,7 +149,8 @@ def test_reissue_merges_into_a_fully_built_mart_any_number_of_times(awkward, lak
 
 def test_reissue_deletes_emptied_months_and_leaves_untouched_ones(dataset, lake):
     october = trip(datetime(2025, 10, 9), file_month=date(2025, 10, 1))
-    data = dataset(taxi_trips=[october, trip(datetime(2009, 1, 1)), trip(None), trip()], taxi_trips_reissue=[trip()] * 2)
+    trips = [october, trip(datetime(2009, 1, 1)), trip(None), trip()]
+    data = dataset(taxi_trips=trips, taxi_trips_reissue=[trip()] * 2)
     summary.build_summary(data.trips(), data.weather(), lake)
     before = files_of(lake, tables.SUMMARY)
     summary.merge_reissue(data.reissued_trips(), data.weather(), lake)

@@ -26,8 +26,8 @@ def select(data, sql):
 
 def test_duration_model_beats_the_median_on_later_trips(medium):
     predicted = models.trip_duration_model(medium.spark, medium.folder).toPandas()
-    median = select(medium, f"SELECT median(duree_trajet) FROM facts WHERE {PLAUSIBLE} AND NOT {HELD_OUT}")[0][0].as_py()
-    actual = predicted.actual_minutes
+    training = select(medium, f"SELECT median(duree_trajet) FROM facts WHERE {PLAUSIBLE} AND NOT {HELD_OUT}")
+    actual, median = predicted.actual_minutes, training[0][0].as_py()
     assert (actual - predicted.predicted_minutes).abs().mean() <= 0.45 * (actual - median).abs().mean()
 
 
@@ -68,9 +68,8 @@ def test_models_fall_back_on_their_priors_without_training_trips(spark, dataset)
 def test_features_ignore_how_the_trip_ended(awkward):
     trips = awkward.trips()
     blinded = trips.withColumns({name: F.lit(None) for name in (DROPOFF, "tip_amount", "total_amount", "fare_amount")})
-    assert_same_rows(
-        *(trip_models.trip_features(t, awkward.zones(), awkward.weather()).drop(*trips.columns) for t in (trips, blinded))
-    )
+    zones, weather = awkward.zones(), awkward.weather()
+    assert_same_rows(*(trip_models.trip_features(t, zones, weather).drop(*trips.columns) for t in (trips, blinded)))
 
 
 def test_forecast_beats_each_zones_mean(medium):
@@ -90,9 +89,8 @@ def test_forecast_draws_only_on_the_training_period(awkward):
     periods = Period(date(2025, 10, 10), date(2025, 12, 31)), Period(date(2026, 1, 1), date(2026, 1, 2))
     trips = awkward.trips()
     training = trips.where(F.col(PICKUP).cast("date").between(periods[0].first, periods[0].last))
-    assert_same_rows(
-        *(forecast_demand(t, awkward.zones(), awkward.weather(), *periods).drop("actual_trips") for t in (trips, training))
-    )
+    zones, weather = awkward.zones(), awkward.weather()
+    assert_same_rows(*(forecast_demand(t, zones, weather, *periods).drop("actual_trips") for t in (trips, training)))
 
 
 @pytest.mark.parametrize("inputs", ["small", "awkward"])

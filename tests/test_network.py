@@ -10,7 +10,8 @@ from tests.samples import trip, zone
 
 LISTED_TRIPS = f"""{WITH_CITY},
 listed AS (
-    FROM facts SEMI JOIN taxi_zones a ON a.locationid = pulocationid SEMI JOIN taxi_zones b ON b.locationid = dolocationid)"""
+    FROM facts
+    SEMI JOIN taxi_zones a ON a.locationid = pulocationid SEMI JOIN taxi_zones b ON b.locationid = dolocationid)"""
 
 
 @pytest.fixture(params=["small", "awkward", "chain"])

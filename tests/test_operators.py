@@ -13,7 +13,7 @@ from hailway.operators.groups import merge_intervals
 from hailway.operators.joins import measured_bytes
 from hailway.operators.quantiles import exact_quantiles, quantiles_of_counts, value_counts
 from hailway.plans.facts import with_pickup_zone
-from hailway.queries import marts, routes, streams, trips
+from hailway.queries import marts, routes, streams, trips, weather
 from hailway.queries.definitions import WITH_CITY
 from hailway.schemas import PICKUP
 from tests.compare import assert_same_rows, run_sql
@@ -26,6 +26,7 @@ from tests.samples import trip
         (marts.trip_enriched, marts.TRIP_ENRICHED_SQL),
         (marts.trip_weather_asof, marts.TRIP_WEATHER_ASOF_SQL),
         (routes.fare_outliers, routes.FARE_OUTLIERS_SQL),
+        (weather.speed_by_weather, weather.SPEED_BY_WEATHER_SQL),
         (streams.weather_stream_current, streams.WEATHER_STREAM_CURRENT_SQL),
         (streams.trip_stream_borough_demand, streams.TRIP_STREAM_BOROUGH_DEMAND_SQL),
     ],

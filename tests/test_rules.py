@@ -1,10 +1,10 @@
 """The business rules, on rows whose answers are written out by hand."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
-from hailway.plans import marts, quality, trip_reports, weather_effects
+from hailway.plans import cleaning, marts, quality, trip_reports, weather_effects
 from hailway.plans.facts import trip_facts, with_features
 from hailway.schemas import DROPOFF
 from tests.compare import assert_same_rows
@@ -132,3 +132,40 @@ def test_null_counts_and_preview_take_any_columns(spark):
     rows = spark.sql("FROM VALUES (2, ''), (NULL, NULL), (NULL, ' ') AS t(`a.b`, `durée (min)`)")
     assert quality.null_counts(rows).first().asDict() == {"a.b": 2, "durée (min)": 1}
     assert [tuple(row) for row in quality.preview(rows, 2).collect()] == [(1, 2, ""), (2, None, " ")]
+
+
+def test_preview_breaks_ties_at_its_last_row(spark):
+    rows = spark.sql("FROM VALUES (3, 0), (2, 9), (2, 7), (1, 5), (2, 8) AS t(a, b)")
+    assert [tuple(row) for row in quality.preview(rows, 2).collect()] == [(1, 1, 5), (2, 2, 7)]
+
+
+def test_drift_catches_a_file_in_other_units(dataset):
+    def file(month, unit):
+        return [trip(trip_distance=miles * unit, file_month=date(2025, month, 1)) for miles in (1.0, 3.0, 9.0)]
+
+    report = quality.drift_tests(dataset(taxi_trips=file(9, 1) + file(10, 1) * 2 + file(11, 1.609)).trips())
+    assert report.count() == 12
+    assert [row[:2] for row in report.where("NOT passed").collect()] == [(date(2025, 11, 1), "trip_distance")]
+
+
+def test_true_duration_across_a_change_of_the_clocks(dataset):
+    cases = {
+        ("2025-11-02 01:50", "2025-11-02 01:05"): 15,
+        ("2025-11-02 00:50", "2025-11-02 02:10"): 140,
+        ("2026-03-08 01:55", "2026-03-08 03:05"): 10,
+        ("2025-11-02 01:05", "2025-11-02 01:50"): None,
+        ("2025-11-02 01:50", "2025-11-02 02:10"): None,
+        ("2025-11-02 09:00", "2025-11-02 08:30"): None,
+        ("2026-03-08 02:30", "2026-03-08 04:00"): None,
+    }
+    trips = [trip(datetime.fromisoformat(start)) | {DROPOFF: datetime.fromisoformat(end)} for start, end in cases]
+    found = cleaning.clock_change_trips(dataset(taxi_trips=trips).trips()).collect()
+    assert [row.elapsed_minutes for row in found] == [minutes for minutes in cases.values() if minutes]
+
+
+def test_reissue_diff_sees_values_that_only_changed_places(dataset):
+    first = [trip(extra=1.0), trip(None, vendorid=1, tip_amount=1.0), trip(None, vendorid=2, tip_amount=3.0)]
+    second = [trip(mta_tax=1.0), trip(None, vendorid=1, tip_amount=3.0), trip(None, vendorid=2, tip_amount=1.0)]
+    data = dataset(taxi_trips=first, taxi_trips_reissue=second)
+    changes = [row.change for row in cleaning.reissue_diff(data.trips(), data.reissued_trips()).collect()]
+    assert sorted(changes) == ["added"] * 3 + ["removed"] * 3

@@ -26,7 +26,8 @@ from tests.samples import NOON, SCHEMAS, ZONE_HEADER, document, trip, weather_fi
 def published_trips() -> pa.Table:
     """Trips as they are published: mixed-case names, 32-bit ids, counts as doubles, no month column."""
     table = pa.Table.from_pylist([trip()], SCHEMAS["taxi_trips"]).drop_columns("file_month")
-    for name, kind in {"pulocationid": pa.int32(), "passenger_count": pa.float64(), "payment_type": pa.float64()}.items():
+    kinds = {"pulocationid": pa.int32(), "passenger_count": pa.float64(), "payment_type": pa.float64()}
+    for name, kind in kinds.items():
         table = table.set_column(table.column_names.index(name), name, table[name].cast(kind))
     return table.rename_columns({"pulocationid": "PULocationID"}).append_column("New_fee", [[0.75]])
 
@@ -51,7 +52,8 @@ def damaged_bodies() -> list[str]:
         body = chance.choice([text, text, text[: chance.randrange(1, len(text))]])
         for _ in range(chance.randint(1, 3)):
             at = chance.randrange(len(body) + 1)
-            body = body[:at] + chance.choice(["", *"{}[]\",:.-e1 '\\\n", "NaN", "null"]) + body[at + chance.randint(0, 2) :]
+            inserted = chance.choice(["", *"{}[]\",:.-e1 '\\\n", "NaN", "null"])
+            body = body[:at] + inserted + body[at + chance.randint(0, 2) :]
         bodies.append(body)
     return [*bodies, text + text, f"{text},{text}", text + ',"x":1', text + "}", f"[{text}]", "null", "5", "{}"]
 
@@ -68,6 +70,12 @@ def test_published_trip_files_load_as_they_are(spark, dataset, tmp_path):
     assert fact.type_paiement == "Credit card"
 
 
+def test_column_that_a_later_month_introduces_is_kept(spark, tmp_path):
+    pq.write_table(published_trips().drop_columns("New_fee"), tmp_path / "trips_2025-11.parquet")
+    pq.write_table(published_trips(), tmp_path / "trips_2025-12.parquet")
+    assert [row.new_fee for row in read_trips(spark, str(tmp_path)).orderBy("file_month").collect()] == [None, 0.75]
+
+
 def test_trip_file_must_tell_its_month(spark, tmp_path):
     pq.write_table(published_trips(), tmp_path / "trips.parquet")
     with pytest.raises(PySparkException, match="no month in the name of trip file trips.parquet"):
@@ -202,7 +210,8 @@ def test_broken_quoting_keeps_its_row_but_interrupts_the_history(dataset):
     downloads = zone_download(1, sound) + zone_download(2, '1,"North","Old Town') + zone_download(3, "1,South", sound)
     lines = dataset(zone_csv_lines=downloads).zone_lines()
     assert parse_zone_lines(lines).count() == 4
-    assert [(row.valid_from, row.valid_to, row.borough) for row in zone_history(lines).orderBy("version").collect()] == [
+    history = zone_history(lines).orderBy("version").collect()
+    assert [(row.valid_from, row.valid_to, row.borough) for row in history] == [
         (date(2026, 1, 1), date(2026, 1, 2), "North"),
         (date(2026, 1, 3), None, "North"),
     ]

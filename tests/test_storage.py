@@ -1,5 +1,7 @@
 """The lake, the shared folder and the warehouse."""
 
+from datetime import timedelta
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -90,6 +92,39 @@ def test_interrupted_switch_is_finished_without_applying_the_change_twice(spark,
     assert ids(lake.read("t")) == [100, 101, 102]
 
 
+def test_added_partitions_keep_their_first_rows(spark, lake):
+    lake.add_partitions("t", numbers(spark, 0, 2), ["part"])
+    lake.add_partitions("t", numbers(spark, 4, 6), ["part"])
+    assert ids(lake.read("t")) == [0, 1, 5]
+
+
+def test_split_replaces_every_table_even_one_without_rows(spark, lake):
+    destination, layouts = F.when(F.col("id") < 3, "low").otherwise("high"), {"low": ["id"], "high": ["id", "part"]}
+    lake.split(numbers(spark, 0, 5), destination, layouts)
+    assert_same_rows(lake.read("low"), spark.range(3))
+    assert_same_rows(lake.read("high"), numbers(spark, 3, 5))
+    lake.split(numbers(spark, 0, 2), destination, layouts)
+    assert (ids(lake.read("low")), ids(lake.read("high"))) == ([0, 1], [])
+
+
+def test_tables_need_nothing_in_the_unused_folders(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake é"), "retention")
+    for start in (0, 3):
+        lake.replace("plain", numbers(spark, start, start + 3))
+        lake.split(numbers(spark, start, start + 3), F.lit("all"), {"all": ["id"], "none": ["id"]})
+    lake.replace("parted", numbers(spark, 0, 3), ["part"])
+    lake.replace_partitions("parted", numbers(spark, 3, 4), ["part"])
+    lake.create_view("seen", "plain", ["id"])
+    assert lake.unused_folders(timedelta(hours=1)) == []
+    assert Lake(spark, lake.location, "wrong_database").unused_folders(timedelta(0)) == []
+
+    unused = lake.unused_folders(timedelta(0))
+    assert len(unused) == 3
+    for file in (file for folder in unused for file in Path(folder.removeprefix("file:")).rglob("*.parquet")):
+        file.write_bytes(b"deliberately corrupted for this test")
+    assert [ids(lake.read(table)) for table in ("plain", "all", "parted")] == [[3, 4, 5], [3, 4, 5], [1, 2, 3]]
+
+
 def test_facts_survive_the_round_trip_through_the_warehouse(spark, awkward, warehouse):
     warehouse.replace("fact_taxi_trips", spark.range(5))
     facts = trip_facts(awkward.trips(), awkward.zones())
