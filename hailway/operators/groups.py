@@ -1,6 +1,7 @@
 """Per-group reductions that aggregate before they shuffle."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,3 +52,14 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str], gap: int, **total
 def calendar_values(rows: DataFrame, column: str) -> list:
     """The distinct days or months in ``column``, in order, for use in a filter that prunes partitions."""
     return sorted(row[0] for row in rows.select(column).distinct().collect())
+
+
+def in_periods(column: str, periods: Iterable[date | str]) -> Column:
+    """Whether ``column`` is one of some ``calendar_values``."""
+    # As a plain literal, a date before the year 1000 is refused, and unset clocks produce such dates.
+    return F.col(column).isin([F.lit(str(day)).cast("date") if isinstance(day, date) else day for day in periods])
+
+
+def sharing_periods(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """The part of ``stored`` in the days or months that ``rows`` have in ``column``. No other partition is read."""
+    return stored.where(in_periods(column, calendar_values(rows, column)))

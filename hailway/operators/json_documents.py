@@ -16,7 +16,8 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 def parse_objects(rows: DataFrame, text: str, schema: StructType) -> DataFrame:
     """Add ``well_formed``, whether ``text`` is exactly one valid JSON object, and the fields of ``schema``.
 
-    A value of the wrong type is null by itself. If the text isn't well-formed, all fields are.
+    A value of the wrong type is null by itself, except that a string field takes any value as its JSON text.
+    If ``text`` isn't well-formed, all fields are null.
 
     ``from_json`` alone is too forgiving in two ways. It ignores what follows the first value, so the text is
     put in an envelope whose last field must be reached. And it reads on after an error inside a declared

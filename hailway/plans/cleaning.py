@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hailway.functions.clock import CITY_TIME_ZONE, clock_change_days, utc_seconds
 from hailway.functions.trips import duration_minutes, pickup_date, pickup_hour
-from hailway.operators.groups import calendar_values
+from hailway.operators.groups import sharing_periods
 from hailway.operators.joins import lookup_join
 from hailway.schemas import DROPOFF, PICKUP, TRIP_IDENTITY
 from hailway.session import materialize
@@ -100,7 +100,7 @@ def reissue_diff(trips: DataFrame, reissue: DataFrame) -> DataFrame:
     ``trips`` are read. A reissue leaves most hours as they were, so the two downloads are first compared by a
     64-bit checksum per pickup hour, and only the records of hours that differ are shuffled.
     """
-    first = trips.where(F.col("file_month").isin(calendar_values(reissue, "file_month")))
+    first = sharing_periods(trips, reissue, "file_month")
     both = first.withColumn("side", F.lit(-1)).unionByName(reissue.withColumn("side", F.lit(1)))
     side, hour = F.col("side"), F.zeroifnull(pickup_hour())
     # The hash skips nulls, so it has to be told where they are.

@@ -83,4 +83,8 @@ def city_hours(weather: DataFrame, time_zone: str = CITY_TIME_ZONE) -> DataFrame
 
 
 def _parsed(files: DataFrame) -> DataFrame:
-    return parse_objects(files.withColumn("body_chars", body_chars()), "body", WEATHER_DOCUMENT)
+    parsed = parse_objects(files.withColumn("body_chars", body_chars()), "body", WEATHER_DOCUMENT)
+    # Any entry that isn't an object makes the whole list null, although only the first entry matters.
+    leading = F.when(F.col("well_formed"), F.get_json_object("body", "$.weather[0].main"))
+    salvaged = F.array(F.struct(leading.alias("main"), F.lit(None).cast("int").alias("id")))
+    return parsed.withColumn("weather", F.coalesce("weather", salvaged))

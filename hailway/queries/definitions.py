@@ -83,7 +83,6 @@ def _json_value(path: str, json_types: str, sql_type: str) -> str:
 
 _INTEGERS = "'BIGINT', 'UBIGINT'"
 _NUMBERS = f"{_INTEGERS}, 'DOUBLE'"
-_TEXTS = "'VARCHAR'"
 
 WITH_CITY = f"WITH {city_terms()}"
 
@@ -94,7 +93,7 @@ documents AS (
         {_json_value("$.main.temp", _NUMBERS, "DOUBLE")} AS temperature,
         {_json_value("$.main.humidity", _INTEGERS, "INT")} AS humidity,
         {_json_value("$.wind.speed", _NUMBERS, "DOUBLE")} AS wind_speed,
-        {_json_value("$.weather[0].main", _TEXTS, "VARCHAR")} AS condition,
+        document ->> '$.weather[0].main' AS condition,
         make_timestamp({_json_value("$.dt", _INTEGERS, "INT")} * 1000000::BIGINT) AS timestamp
     FROM (SELECT *, if(try(json_type(body)) = 'OBJECT', body, NULL) AS document FROM weather_files)),
 feed AS (SELECT *, {_LABELS} FROM documents WHERE regexp_matches(body, '\S')),

@@ -3,9 +3,8 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from hailway.operators.groups import calendar_values
+from hailway.operators.groups import calendar_values, in_periods, sharing_periods
 from hailway.operators.joins import null_safe_join
 from hailway.session import cached
 from hailway.sources.lake import Lake
@@ -19,7 +18,7 @@ def replace_keys(lake: Lake, table: str, keys: DataFrame, rows: DataFrame, parti
     touched = []
     if lake.exists(table):
         touched = calendar_values(keys, partition)
-        stored = lake.read(table).where(F.col(partition).isin(touched))
+        stored = lake.read(table).where(in_periods(partition, touched))
         rows = rows.unionByName(null_safe_join(stored, keys, keys.columns, "left_anti"))
     covering = [(str(value),) for value in touched]
     lake.replace_partitions(table, rows.hint("rebalance", partition), [partition], covering=covering)
@@ -45,5 +44,5 @@ def fold_into(
         store(rows)
         return
     with cached(rows):
-        stored = lake.read(table).where(F.col(partition).isin(calendar_values(rows, partition)))
+        stored = sharing_periods(lake.read(table), rows, partition)
         store(rows.unionByName(stored.select(rows.columns)))

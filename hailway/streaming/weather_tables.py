@@ -8,7 +8,7 @@ from hailway import tables
 from hailway.functions.aggregates import mean_of
 from hailway.functions.clock import month_label, wall_time
 from hailway.functions.weather import is_wet, observed_on
-from hailway.operators.groups import calendar_values, latest_per_key, merge_intervals
+from hailway.operators.groups import latest_per_key, merge_intervals, sharing_periods
 from hailway.operators.joins import lookup_join, null_safe_join
 from hailway.plans.weather import observations
 from hailway.schemas import READINGS
@@ -29,7 +29,7 @@ def keep_distinct(files: DataFrame, lake: Lake, options: StreamOptions = StreamO
         with cached(batch.rows) as rows:
             unseen = rows.distinct()
             if lake.exists(table):
-                seen = lake.read(table).where(F.col("observed_on").isin(calendar_values(rows, "observed_on")))
+                seen = sharing_periods(lake.read(table), rows, "observed_on")
                 unseen = null_safe_join(unseen, seen, identity, "left_anti")
             added = unseen.hint("rebalance", "observed_on").withColumn("batch_id", F.lit(batch.number).cast("long"))
             lake.add_partitions(table, added, ["observed_on", "batch_id"])

@@ -61,6 +61,13 @@ def test_backfill_resumes_after_a_half_written_month(awkward, lake):
     assert_same_rows(facts.read_facts(lake), trip_facts(trips, zones))
 
 
+def test_backfill_takes_the_first_and_last_month_of_the_calendar(dataset, lake):
+    months = [date(1, 1, 1), date(9999, 12, 1)]
+    data = dataset(taxi_trips=[trip(file_month=month) for month in months])
+    assert [facts.backfill(data.trips(), data.zones(), lake) for _ in range(2)] == [months, []]
+    assert lake.read(tables.FACTS).count() == 2
+
+
 def test_date_range_never_opens_the_files_of_other_dates(dataset, lake):
     data = dataset(taxi_trips=[trip(None), *[trip(NOON + timedelta(days=days)) for days in range(4)]])
     facts.store_by_pickup_date(data.trips(), data.zones(), lake)

@@ -123,6 +123,8 @@ def test_first_applicable_status_is_given(dataset):
         ("bad_type", sound | {"wind": {"speed": True}}),
         ("bad_type", sound | {"main": {"temp": ""}}),
         ("no_condition", sound | {"weather": [None, {"main": "Rain"}]}),
+        ("no_condition", sound | {"weather": [7, {"main": "Rain"}]}),
+        ("ok", sound | {"weather": [{"main": "Rain"}, 7]}),
         ("ok", sound | {"main": {"temp": None}, "wind": None, "weather": [{"main": "", "id": "x"}], "new": 1}),
     ]
     files = dataset(weather_files=[weather_file(str(n), body) for n, (_, body) in enumerate(cases)]).weather_files()
