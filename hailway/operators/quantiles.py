@@ -13,37 +13,51 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailway.functions.aggregates import magnitude_band
+from hailway.operators.groups import add_up
 from hailway.operators.joins import lookup_join, null_safe_join
 from hailway.session import materialize
 
 # The values of one band differ by about 3%, at whatever magnitude.
 _BANDS_PER_LOG_UNIT = 32
 
+# A band with more rows than this isn't left to a single task.
+CROWDED_BAND = 100_000
 
-def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: Column, quantiles: Mapping[str, float]) -> DataFrame:
+
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: Column, quantiles: Mapping[str, float], copies: Column | int = 1
+) -> DataFrame:
     """One row per group with a non-null ``value``: their number, ``size``, and a column for each named quantile.
 
-    ``rows`` are read twice. In return only the band sizes and the values of the wanted bands are shuffled.
+    Each row stands for ``copies`` values. ``rows`` are read twice; in return only the band sizes and the
+    distinct values of the wanted bands are shuffled.
     """
-    values = _with_band(_values(rows, keys, value))
-    wanted = materialize(_wanted_bands(values.withColumn("copies", F.lit(1)), keys, quantiles))
-    inside = lookup_join(values, wanted, {name: name for name in [*keys, "band"]}, "inner", nulls_match=True)
-    return _picked(inside.groupBy(inside.columns).agg(F.count("*").alias("copies")), keys, quantiles)
+    values = _with_band(_values(rows, keys, value, copies))
+    wanted = materialize(_wanted_bands(values, keys, quantiles))
+    band = [*keys, "band"]
+    inside = lookup_join(values, wanted.drop("rows"), {name: name for name in band}, "inner", nulls_match=True)
+    counts = add_up(inside, *band, "size", "before", "value")
+    if not wanted.where(F.col("rows") > CROWDED_BAND).isEmpty():
+        counts = _in_even_pieces(counts, keys)
+    return _picked(counts, keys, quantiles)
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
     """How often (``copies``) each non-null ``value`` occurs in each group."""
-    return _values(rows, keys, value).groupBy(*keys, "value").agg(F.count("*").alias("copies"))
+    return add_up(_values(rows, keys, value), *keys, "value")
 
 
 def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
-    """``exact_quantiles`` from ``value_counts``: a single read, and the better way where values repeat a lot."""
+    """``exact_quantiles`` in a single plan, for the ``value_counts`` of values on a grid, such as whole seconds.
+
+    The grid limits how many distinct values a band can hold, so none has to be checked or split.
+    """
     counts = _with_band(counts)
     return _picked(null_safe_join(counts, _wanted_bands(counts, keys, quantiles), [*keys, "band"]), keys, quantiles)
 
 
-def _values(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    return rows.select(*keys, value.alias("value")).where(F.isnotnull("value"))
+def _values(rows: DataFrame, keys: Sequence[str], value: Column, copies: Column | int = 1) -> DataFrame:
+    return rows.select(*keys, value.alias("value"), F.lit(copies).alias("copies")).where(F.isnotnull("value"))
 
 
 def _with_band(values: DataFrame) -> DataFrame:
@@ -57,11 +71,23 @@ def _wanted_bands(counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str
     holds = [(before <= F.ceil(_position(p))) & (through > F.floor(_position(p))) for p in quantiles.values()]
     return (
         counts.groupBy(*keys, "band")
-        .agg(F.sum("copies").alias("in_band"))
+        .agg(F.sum("copies").alias("in_band"), F.count("*").alias("rows"))
         .withColumns({"size": F.sum("in_band").over(group), "through": F.sum("in_band").over(group.orderBy("band"))})
         .withColumn("before", through - F.col("in_band"))
         .where(reduce(operator.or_, holds))
-        .select(*keys, "band", "size", "before")
+        .select(*keys, "band", "rows", "size", "before")
+    )
+
+
+def _in_even_pieces(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut the bands wherever a distributed sort would, which is even however close the values lie."""
+    # The cuts come from a random sample, so they are written down once.
+    pieces = materialize(counts.repartitionByRange(*keys, "value").withColumn("piece", F.spark_partition_id()))
+    piece = [*keys, "band", "piece"]
+    earlier = F.sum("copies").over(Window.partitionBy(*keys, "band").orderBy("piece")) - F.col("copies")
+    offsets = add_up(pieces.select(*piece, "copies"), *piece).select(*piece, earlier.alias("offset"))
+    return null_safe_join(pieces, offsets, piece).withColumns(
+        {"band": F.struct("band", "piece"), "before": F.col("before") + F.col("offset")}
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hailway.functions.clock import month_start
 from hailway.functions.trips import distance_km, duration_minutes, has_route, pickup_date
 from hailway.operators.joins import lookup_join
-from hailway.operators.quantiles import exact_quantiles, quantiles_of_counts, value_counts
+from hailway.operators.quantiles import exact_quantiles, value_counts
 from hailway.schemas import PICKUP, ROUTE, TRIP_IDENTITY
 from hailway.session import materialize
 
@@ -41,8 +41,9 @@ def fare_outliers(trips: DataFrame, spreads: float = 3, min_trips: int = 5, marg
     """
     fare, q1, q3 = F.col("fare_amount"), F.col("route_q1"), F.col("route_q3")
     paid = trips.where(has_route() & (fare > 0)).select(*TRIP_IDENTITY, "fare_amount")
+    fares = materialize(value_counts(paid, ROUTE, fare))
     limits = (
-        quantiles_of_counts(value_counts(paid, ROUTE, fare), ROUTE, {"route_q1": 0.25, "route_q3": 0.75})
+        exact_quantiles(fares, ROUTE, F.col("value"), {"route_q1": 0.25, "route_q3": 0.75}, F.col("copies"))
         .where(F.col("size") >= min_trips)
         .withColumnRenamed("size", "route_trips")
         .withColumn("fare_limit", q3 + (q3 - q1) * spreads)

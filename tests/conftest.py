@@ -39,11 +39,15 @@ def lake(spark):
 
 
 @pytest.fixture
-def without_broadcasts(spark):
-    """Make every lookup too large to broadcast."""
-    settings = [BROADCAST_LIMIT_SETTING, "spark.sql.autoBroadcastJoinThreshold"]
-    for name in settings:
-        spark.conf.set(name, "-1")
+def as_if_large(spark):
+    """Make every lookup too large to broadcast, and no shuffle small enough for a single task."""
+    settings = {
+        BROADCAST_LIMIT_SETTING: "-1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     yield
     for name in settings:
         spark.conf.unset(name)

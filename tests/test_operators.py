@@ -32,17 +32,13 @@ from tests.samples import trip
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
-def test_salted_join_gives_the_same_rows(awkward, without_broadcasts, query, sql):
+def test_salted_join_gives_the_same_rows(awkward, as_if_large, query, sql):
     assert_same_rows(query(awkward.spark, awkward.folder), run_sql(sql, awkward.folder))
 
 
-def test_salted_join_spreads_identical_rows_over_tasks(spark, awkward, without_broadcasts):
+def test_salted_join_spreads_identical_rows_over_tasks(spark, awkward, as_if_large):
     copies = spark.range(0, 16_000, 1, 16).select(F.least(F.col("id") + 1, F.lit(1)).alias("pulocationid"))
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        tasks = with_pickup_zone(copies, awkward.zones()).groupBy(F.spark_partition_id()).count().collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    tasks = with_pickup_zone(copies, awkward.zones()).groupBy(F.spark_partition_id()).count().collect()
     assert max(row["count"] for row in tasks) <= 8000
 
 
@@ -52,7 +48,7 @@ def test_size_is_measured_on_the_values(spark):
     assert measured_bytes(spark.range(10).select(F.array_repeat("id", 5000).alias("list"))) > 100_000
 
 
-def test_quantiles_are_exact(spark):
+def test_quantiles_are_exact(spark, as_if_large, monkeypatch):
     chance = np.random.default_rng(0)
     groups = {
         "one": [4.5],
@@ -70,7 +66,9 @@ def test_quantiles_are_exact(spark):
     }
     from_rows = exact_quantiles(rows, ["key"], F.col("x"), wanted)
     from_counts = quantiles_of_counts(value_counts(rows, ["key"], F.col("x")), ["key"], wanted)
-    for found in (from_rows, from_counts):
+    monkeypatch.setattr("hailway.operators.quantiles.CROWDED_BAND", 100)
+    from_split_bands = exact_quantiles(rows, ["key"], F.col("x"), wanted)
+    for found in (from_rows, from_counts, from_split_bands):
         assert {row.key: list(row[1:]) for row in found.collect()} == expected
 
 

@@ -42,7 +42,7 @@ def test_trips_are_enriched_and_validated_without_a_shuffle(small, plan):
         assert "BuildLeft" not in plan(rows)
 
 
-def test_lookup_over_the_limit_is_not_broadcast(small, plan, without_broadcasts):
+def test_lookup_over_the_limit_is_not_broadcast(small, plan, as_if_large):
     assert "BroadcastExchange" not in operators(plan(trip_facts(small.trips(), small.zones())))
 
 
