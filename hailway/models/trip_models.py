@@ -28,14 +28,15 @@ from hailway.functions.weather import precipitation
 from hailway.operators.joins import lookup_join
 from hailway.plans.facts import with_pickup_zone
 from hailway.plans.marts import with_last_weather
-from hailway.schemas import PICKUP, ROUTE, TRIP_IDENTITY
+from hailway.schemas import PICKUP, TRIP_IDENTITY
 from hailway.session import materialize
 
 # Durations outside these limits, in minutes, are meter errors.
 SHORTEST_TRIP, LONGEST_TRIP = 1, 180
 
-_DURATION_CATEGORIES = [*ROUTE, "borough", "dropoff_borough", "time_slot", "precipitation"]
-_TIP_CATEGORIES = ["pulocationid", "vendorid", "borough", "dropoff_borough", "time_slot", "precipitation"]
+# The destination counts by its borough only: its zone would multiply the cells and adds little to the distance.
+_DURATION_CATEGORIES = ["pulocationid", "borough", "dropoff_borough", "time_slot", "precipitation"]
+_TIP_CATEGORIES = [*_DURATION_CATEGORIES, "vendorid"]
 _NUMBERS = ["log_distance", "log_distance_squared"]
 
 # A category is pulled towards no effect as if this many trips had shown none.

@@ -4,7 +4,7 @@ Each pass is written to the shared folder, so plans stay short and a lost execut
 Only a few totals per pass leave the cluster, to decide when to stop.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailway.session import materialize
@@ -26,7 +26,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     chances = links.join(outgoing, "source").select("source", "target", F.col("weight") / F.col("outgoing") * damping)
     # A loop that is never taken carries each node's own values from step to step, even if nothing leads to it.
     moves = materialize(chances.union(nodes.select("node", "node", F.lit(0.0))).toDF("node", "target", "chance"))
-    tasks = moves.count() // _LINKS_PER_TASK + 1
+    tasks = _tasks_for(moves)
 
     score, on_loop = F.col("score"), F.col("node") == F.col("target")
     state = moves.groupBy("node").agg((1 - F.sum("chance")).alias("jumps"))
@@ -85,20 +85,20 @@ def refine_communities(links: DataFrame, start: DataFrame, min_gain: float = 1e-
     All nodes that would gain move at once. Moves can spoil each other, so a pass is kept only if modularity
     rose; otherwise it is tried again with the better half of them, down to the single best move.
     """
+    # A loop without weight makes staying put one of every node's options.
+    loops = links.select("source").distinct().select("source", "source", F.lit(0))
+    links = materialize(links.select("source", "target", "weight").union(loops))
     double_weight = links.agg(F.sum("weight").cast("double")).first()[0] or 1.0
-    strengths = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("strength"))
-    would_gain = F.col("gain") > min_gain
+    tasks, would_gain = _tasks_for(links), F.col("gain") > min_gain
 
     def assess(grouping: DataFrame) -> tuple[DataFrame, float, int]:
-        assessed = materialize(_with_best_moves(links, grouping, double_weight))
+        assessed = materialize(_with_best_moves(links, grouping.repartition(tasks, "node"), double_weight))
         return assessed, *assessed.agg(F.zeroifnull(F.sum("contribution")), F.count_if(would_gain)).first()
 
-    current, modularity, movers = assess(materialize(strengths.join(start, "node")))
+    current, modularity, movers = assess(start.join(links, F.col("node") == F.col("source"), "left_semi"))
     while movers:
         moves = current.orderBy(F.desc("gain"), "node").limit(movers).select("node", F.col("best").alias("chosen"))
-        moved = current.join(moves, "node", "left").select(
-            "node", "strength", F.coalesce("chosen", "community").alias("community")
-        )
+        moved = current.join(moves, "node", "left").select("node", F.coalesce("chosen", "community").alias("community"))
         trial = assess(moved)
         if trial[1] > modularity + min_gain / 2:
             current, modularity, movers = trial
@@ -108,25 +108,26 @@ def refine_communities(links: DataFrame, start: DataFrame, min_gain: float = 1e-
 
 
 def _with_best_moves(links: DataFrame, grouping: DataFrame, double_weight: float) -> DataFrame:
-    """Add each node's ``contribution`` to modularity, its ``best`` community and the ``gain`` of going there."""
-    membership = grouping.select(F.col("node").alias("target"), F.col("community").alias("option"))
-    ties = links.join(membership, "target").select(F.col("source").alias("node"), "option", "weight")
-    staying = grouping.select("node", "community", F.lit(0))
-    volumes = grouping.groupBy(F.col("community").alias("option")).agg(F.sum("strength").alias("volume"))
+    """Each node's ``contribution`` to modularity, its ``best`` community and the ``gain`` of going there."""
     options = (
-        ties.union(staying)
-        .groupBy("node", "option")
-        .agg(F.sum("weight").alias("tie"))
-        .join(volumes, "option")
-        .join(grouping, "node")
+        grouping.select(F.col("node").alias("target"), F.col("community").alias("option"))
+        .join(links, "target", "left")
+        .groupBy(F.col("source").alias("node"), "option")
+        .agg(F.sum("weight").alias("tie"), F.bool_or(F.col("source") == F.col("target")).alias("own"))
+        .withColumn("volume", F.sum("tie").over(Window.partitionBy("option")))
+        .withColumn("strength", F.sum("tie").over(Window.partitionBy("node")))
     )
-    own = F.col("option") == F.col("community")
-    share = F.col("strength") / double_weight
+    own, share = F.col("own"), F.col("strength") / double_weight
     surplus = (F.col("tie") - share * F.col("volume")) / double_weight
     # The node's own strength is part of its community's volume, but doesn't push it away.
     pull = F.when(own, surplus + share * share).otherwise(surplus)
-    return options.groupBy("node", "strength", "community").agg(
+    return options.groupBy("node", "strength").agg(
+        F.max(F.when(own, F.col("option"))).alias("community"),
         F.max(F.when(own, surplus)).alias("contribution"),
         F.max_by("option", F.struct(pull, "option")).alias("best"),
         ((F.max(pull) - F.max(F.when(own, pull))) * 2).alias("gain"),
     )
+
+
+def _tasks_for(links: DataFrame) -> int:
+    return links.count() // _LINKS_PER_TASK + 1

@@ -99,7 +99,6 @@ class Lake:
         *,
         covering: Iterable[Partition] = (),
         write_id: str | None = None,
-        compression: str | None = None,
     ) -> None:
         """Add or replace the partitions that ``rows`` fall into, creating the table on first use.
 
@@ -109,14 +108,16 @@ class Lake:
         """
         self._require_layout(table, rows, partition_by)
         earlier = self._complete_writes(f"{table}/{write_id}-*") if write_id else []
-        folder = earlier[0] if earlier else self._write(table, rows, partition_by, write_id, compression)
+        folder = earlier[0] if earlier else self._write(table, rows, partition_by, write_id)
         if not self.exists(table):
             self._create(table, rows, partition_by, folder)
         self._switch_partitions(table, partition_by, folder, covering)
 
     def drop(self, table: str) -> None:
         """Take ``table`` out of the catalog, if it is there. Its files stay."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier(table)}")
+        if self.exists(table):
+            self._require_external(table)
+            self.spark.sql(f"DROP TABLE {self.identifier(table)}")
 
     def create_view(self, view: str, table: str, columns: Sequence[str]) -> None:
         """Expose some columns of ``table``, including its future rows, under another name."""
@@ -145,17 +146,10 @@ class Lake:
                 unused.append(folder)
         return sorted(unused)
 
-    def _write(
-        self,
-        table: str,
-        rows: DataFrame,
-        partition_by: Sequence[str],
-        write_id: str | None = None,
-        compression: str | None = None,
-    ) -> str:
+    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str], write_id: str | None = None) -> str:
         folder = f"{self.location}/{table}/{write_id or 'write'}-{uuid.uuid4().hex}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.partitionBy(*partition_by).parquet(folder, compression=compression)
+        writer.partitionBy(*partition_by).parquet(folder, compression="zstd")
         return folder
 
     def _complete_writes(self, pattern: str, older_than: timedelta | None = None) -> list[str]:
@@ -169,6 +163,11 @@ class Lake:
     def _has(self, table: str, partition_spec: str) -> bool:
         return bool(self.spark.sql(f"SHOW PARTITIONS {self.identifier(table)} {partition_spec}").collect())
 
+    def _require_external(self, table: str) -> None:
+        # Spark deletes the files of a managed table along with it or its partitions.
+        if self.spark.catalog.getTable(self.identifier(table)).tableType != "EXTERNAL":
+            raise ValueError(f"{table} in database {self.database} wasn't made by a lake and is left alone")
+
     def _require_layout(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         if self.exists(table) and not self._fits(table, rows, partition_by):
             raise SchemaError(f"the rows don't have the columns and partitioning of table {table}")
@@ -212,6 +211,7 @@ class Lake:
             self._alter(table, f"ADD {' '.join(located)}")
 
     def _alter(self, table: str, change: str) -> None:
+        self._require_external(table)
         self.spark.sql(f"ALTER TABLE {self.identifier(table)} {change}")
 
 

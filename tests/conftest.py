@@ -1,19 +1,26 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from hailway.operators.joins import BROADCAST_LIMIT_SETTING
 from hailway.queries.dataset import Dataset
-from hailway.session import build_session
+from hailway.queries.index import all_queries
+from hailway.session import build_session, materialize
 from hailway.sources.lake import Lake
 from hailway.sources.warehouse import scratch_warehouse
 from tests import samples
 
 
+def pytest_generate_tests(metafunc):
+    if marker := metafunc.definition.get_closest_marker("runs"):
+        metafunc.parametrize(("name", "inputs"), [(name, on) for name in marker.args for on in marker.kwargs["on"]])
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
-    java_options = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", f"-Dderby.system.home={home}"]
+    java_options = ["-XX:+UseParallelGC", "-XX:ReservedCodeCacheSize=512m", f"-Dderby.system.home={home}"]
     session = build_session(
         {
             "spark.master": "local[*]",
@@ -73,7 +80,7 @@ def empty(spark, tmp_path_factory):
     return Dataset(spark, samples.write_dataset(tmp_path_factory.mktemp("empty")))
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def dataset(spark, tmp_path_factory):
     """Builds a dataset from the rows that a test names; the other tables are empty."""
     return lambda **tables: Dataset(spark, samples.write_dataset(tmp_path_factory.mktemp("dataset"), **tables))
@@ -83,3 +90,27 @@ def dataset(spark, tmp_path_factory):
 def warehouse(spark):
     with scratch_warehouse(spark) as database:
         yield database
+
+
+@pytest.fixture(scope="module")
+def started(request, spark):
+    """Starts all queries that the module's tests ask for. On small inputs Spark mostly plans, so they share it."""
+
+    def run(name, folder):
+        return materialize(all_queries()[name](spark, folder))
+
+    tests = [test for test in request.session.items if test.module is request.module]
+    cases = dict.fromkeys(tuple(test.callspec.params.values()) for test in tests if test.get_closest_marker("runs"))
+    pool = ThreadPoolExecutor(6)
+    yield {(name, on): pool.submit(run, name, request.getfixturevalue(on).folder) for name, on in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def data(request, inputs):
+    return request.getfixturevalue(inputs)
+
+
+@pytest.fixture
+def result(started, name, inputs):
+    return started[name, inputs].result()

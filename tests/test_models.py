@@ -24,15 +24,17 @@ def select(data, sql):
     return run_sql(f"{WITH_CITY} {sql}", data.folder)
 
 
-def test_duration_model_beats_the_median_on_later_trips(medium):
-    predicted = models.trip_duration_model(medium.spark, medium.folder).toPandas()
+@pytest.mark.runs("trip_duration_model", on=["medium"])
+def test_duration_model_beats_the_median_on_later_trips(medium, result):
+    predicted = result.toPandas()
     training = select(medium, f"SELECT median(duree_trajet) FROM facts WHERE {PLAUSIBLE} AND NOT {HELD_OUT}")
     actual, median = predicted.actual_minutes, training[0][0].as_py()
     assert (actual - predicted.predicted_minutes).abs().mean() <= 0.45 * (actual - median).abs().mean()
 
 
-def test_tip_model_ranks_later_trips_and_is_calibrated(medium):
-    scored = models.generous_tip_model(medium.spark, medium.folder).toPandas()
+@pytest.mark.runs("generous_tip_model", on=["medium"])
+def test_tip_model_ranks_later_trips_and_is_calibrated(result):
+    scored = result.toPandas()
     generous, others = scored.generous.sum(), (~scored.generous).sum()
     area_under_curve = (scored.probability.rank()[scored.generous].mean() - (generous + 1) / 2) / others
     assert area_under_curve >= 0.68
@@ -47,22 +49,30 @@ def test_stored_tip_model_reproduces_the_share_it_was_trained_on(small, tmp_path
     assert scored.probability.mean() == pytest.approx(scored.generous.mean(), abs=0.003)
 
 
-def test_every_later_trip_gets_a_prediction_whatever_it_lacks(awkward):
-    durations = models.trip_duration_model(awkward.spark, awkward.folder).toArrow()
+@pytest.mark.runs("trip_duration_model", on=["awkward"])
+def test_every_later_trip_gets_a_duration_whatever_it_lacks(awkward, result):
+    durations = result.toArrow()
     later = f"SELECT {IDENTITY}, trip_distance, duree_trajet AS actual_minutes FROM facts WHERE {HELD_OUT}"
     assert_same_rows(durations.drop_columns("predicted_minutes"), select(awkward, f"{later} AND {PLAUSIBLE}"))
     assert all(1 <= minutes <= 180 for minutes in durations["predicted_minutes"].to_pylist())
 
-    tips = models.generous_tip_model(awkward.spark, awkward.folder).toArrow()
+
+@pytest.mark.runs("generous_tip_model", on=["awkward"])
+def test_every_later_card_trip_gets_a_chance_whatever_it_lacks(awkward, result):
+    tips = result.toArrow()
     later = f"SELECT {IDENTITY}, pourcentage_pourboire > 15 AS generous FROM facts WHERE {HELD_OUT}"
     assert_same_rows(tips.drop_columns("probability"), select(awkward, f"{later} AND {CARD_TIP}"))
     assert all(0 <= chance <= 1 for chance in tips["probability"].to_pylist())
 
 
-def test_models_fall_back_on_their_priors_without_training_trips(spark, dataset):
-    data = dataset(taxi_trips=[trip()])
-    assert models.trip_duration_model(spark, data.folder).first().predicted_minutes == pytest.approx(15)
-    assert models.generous_tip_model(spark, data.folder).first().probability == pytest.approx(0.5)
+@pytest.fixture(scope="module")
+def one_later_trip(dataset):
+    return dataset(taxi_trips=[trip()])
+
+
+@pytest.mark.runs("trip_duration_model", "generous_tip_model", on=["one_later_trip"])
+def test_models_fall_back_on_their_priors_without_training_trips(name, result):
+    assert result.first()[-1] == pytest.approx({"trip_duration_model": 15, "generous_tip_model": 0.5}[name])
 
 
 def test_features_ignore_how_the_trip_ended(awkward):
@@ -72,8 +82,9 @@ def test_features_ignore_how_the_trip_ended(awkward):
     assert_same_rows(*(trip_models.trip_features(t, zones, weather).drop(*trips.columns) for t in (trips, blinded)))
 
 
-def test_forecast_beats_each_zones_mean(medium):
-    forecast = models.hourly_demand_forecast(medium.spark, medium.folder).toPandas()
+@pytest.mark.runs("hourly_demand_forecast", on=["medium"])
+def test_forecast_beats_each_zones_mean(medium, result):
+    forecast = result.toPandas()
     sql = """SELECT locationid, count(*) FILTER (year(tpep_pickup_datetime) = 2025) / (92 * 24) AS mean,
             count(*) FILTER (date_trunc('month', tpep_pickup_datetime) = '2026-01-01') AS january
         FROM taxi_zones LEFT JOIN taxi_trips ON locationid = pulocationid GROUP BY ALL"""
@@ -93,13 +104,11 @@ def test_forecast_draws_only_on_the_training_period(awkward):
     assert_same_rows(*(forecast_demand(t, zones, weather, *periods).drop("actual_trips") for t in (trips, training)))
 
 
-@pytest.mark.parametrize("inputs", ["small", "awkward"])
-def test_clusters_are_tight_and_stable(request, inputs):
-    data = request.getfixturevalue(inputs)
+@pytest.mark.runs("zone_demand_clusters", on=["small", "awkward"])
+def test_clusters_are_tight_and_stable(data, result):
     sql = "SELECT locationid, heure_prisencharge FROM facts JOIN taxi_zones ON locationid = pulocationid"
     counts = select(data, sql).to_pandas().value_counts().unstack(fill_value=0).loc[lambda c: c.sum(axis=1) >= 24]
     profiles = counts.div(counts.sum(axis=1), axis=0)
-    result = models.zone_demand_clusters(data.spark, data.folder)
     found = result.toPandas().set_index("locationid").loc[profiles.index]
     centres = profiles.groupby(found.cluster_id).mean()
     distances = np.linalg.norm(profiles.to_numpy()[:, None] - centres.to_numpy(), axis=2)
@@ -120,10 +129,9 @@ def test_equal_profiles_share_a_cluster(spark, dataset):
     assert found == [(1, 24, 1, 0), (2, 48, 1, 0), (3, 24, 3, 0)]
 
 
-@pytest.mark.parametrize("inputs", ["small", "awkward"])
-def test_bootstrap_is_close_to_a_much_longer_one(request, inputs):
-    data = request.getfixturevalue(inputs)
-    intervals = models.tip_weather_bootstrap(data.spark, data.folder).collect()
+@pytest.mark.runs("tip_weather_bootstrap", on=["small", "awkward"])
+def test_bootstrap_is_close_to_a_much_longer_one(data, result):
+    intervals = result.collect()
     assert {row.wet for row in intervals} == {True, False}
     for row in intervals:
         sql = f"""SELECT count(*) AS trips, sum(pourcentage_pourboire) AS tips
@@ -135,15 +143,14 @@ def test_bootstrap_is_close_to_a_much_longer_one(request, inputs):
         assert (row.ci_low, row.ci_high) == pytest.approx((low, high), abs=0.1 * (high - low))
 
 
-@pytest.mark.parametrize("inputs", ["small", "awkward"])
-def test_regression_is_ordinary_least_squares(request, inputs):
-    data = request.getfixturevalue(inputs)
+@pytest.mark.runs("tip_weather_regression", on=["small", "awkward"])
+def test_regression_is_ordinary_least_squares(data, result):
     sql = f"""SELECT 1 AS intercept, trip_distance, temperature, wind_speed, wet::INT AS wet, pourcentage_pourboire
         FROM local_trips
         WHERE {CARD_TIP} AND tip_amount BETWEEN 0 AND fare_amount AND trip_distance > 0 AND trip_distance <= 200"""
     used = select(data, sql).to_pandas().dropna()
     tips = used.pop("pourcentage_pourboire")
-    fitted = models.tip_weather_regression(data.spark, data.folder).collect()
+    fitted = result.collect()
     expected = dict(zip(used.columns, np.linalg.lstsq(used.to_numpy(float), tips)[0]))
     assert {row.term: row.coefficient for row in fitted} == pytest.approx(expected, rel=1e-8)
     assert {row.trips for row in fitted} == {len(used)}

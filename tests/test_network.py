@@ -13,12 +13,12 @@ listed AS (
     FROM facts
     SEMI JOIN taxi_zones a ON a.locationid = pulocationid SEMI JOIN taxi_zones b ON b.locationid = dolocationid)"""
 
+CITIES = ["small", "awkward", "chain"]
 
-@pytest.fixture(params=["small", "awkward", "chain"])
-def city(request, dataset):
-    if request.param != "chain":
-        return request.getfixturevalue(request.param)
-    # A one-way street of eight zones with a slow shortcut and a dead end, and two zones that only swap taxis.
+
+@pytest.fixture(scope="module")
+def chain(dataset):
+    """A one-way street of eight zones with a slow shortcut and a dead end, and two zones that only swap taxis."""
     legs = {(n, n + 1): 1.5 for n in range(1, 8)} | {(1, 8): 60, (9, 10): 5, (10, 9): 7}
     trips = [trip(minutes=minutes, pulocationid=a, dolocationid=b) for (a, b), minutes in legs.items()] * 3
     return dataset(taxi_trips=trips, taxi_zones=[zone(n, f"Borough {n}") for n in range(1, 12)])
@@ -36,18 +36,20 @@ def matrix(data, value="count(*)", where="true", having="true", missing=0.0):
     return zones, cells
 
 
-def test_flow_rank_is_the_stationary_distribution(city):
-    zones, flows = matrix(city)
+@pytest.mark.runs("zone_flow_rank", on=CITIES)
+def test_flow_rank_is_the_stationary_distribution(data, result):
+    zones, flows = matrix(data)
     n, leaving = len(zones), flows.sum(axis=1, keepdims=True)
     steps = np.where(leaving > 0, 0.85 * flows / np.maximum(leaving, 1) + 0.15 / n, 1 / n)
-    ranks = routes.zone_flow_rank(city.spark, city.folder).orderBy("locationid").collect()
+    ranks = result.orderBy("locationid").collect()
     assert [(row.trips_out, row.trips_in) for row in ranks] == list(zip(flows.sum(axis=1), flows.sum(axis=0)))
     np.testing.assert_allclose([row.score for row in ranks], np.linalg.matrix_power(steps, 512)[0], rtol=1e-7)
 
 
-def test_travel_times_are_the_shortest_chains(city):
+@pytest.mark.runs("zone_travel_times", on=CITIES)
+def test_travel_times_are_the_shortest_chains(data, result):
     usable = "duree_trajet > 0 AND pulocationid <> dolocationid"
-    zones, direct = matrix(city, "median(duree_trajet)", usable, "count(*) >= 3", np.inf)
+    zones, direct = matrix(data, "median(duree_trajet)", usable, "count(*) >= 3", np.inf)
     best = direct.copy()
     for via in range(len(zones)):
         best = np.minimum(best, best[:, [via]] + best[[via], :])
@@ -58,11 +60,12 @@ def test_travel_times_are_the_shortest_chains(city):
         for a, b in np.argwhere(best < np.inf)
         if a != b
     }
-    assert {row[:2]: row[2:] for row in routes.zone_travel_times(city.spark, city.folder).collect()} == expected
+    assert {row[:2]: row[2:] for row in result.collect()} == expected
 
 
-def test_communities_beat_the_boroughs_and_every_single_move(city):
-    zones, flows = matrix(city, where="pulocationid <> dolocationid")
+@pytest.mark.runs("zone_communities", on=CITIES)
+def test_communities_beat_the_boroughs_and_every_single_move(data, result):
+    zones, flows = matrix(data, where="pulocationid <> dolocationid")
     linked = (flows + flows.T).any(axis=1)
     weights = (flows + flows.T)[np.ix_(linked, linked)]
     zones, strength = [row for row, has_link in zip(zones, linked) if has_link], weights.sum(axis=1)
@@ -71,7 +74,7 @@ def test_communities_beat_the_boroughs_and_every_single_move(city):
     def modularity(labels):
         return surplus[np.equal.outer(labels, labels)].sum()
 
-    found = routes.zone_communities(city.spark, city.folder).orderBy("locationid").collect()
+    found = result.orderBy("locationid").collect()
     ids, labels = np.array([row.locationid for row in found]), np.array([row.community for row in found])
     reached = modularity(labels)
     assert [row[:2] for row in found] == [(row["locationid"], total) for row, total in zip(zones, strength)]
@@ -82,5 +85,7 @@ def test_communities_beat_the_boroughs_and_every_single_move(city):
     assert max(map(modularity, moves)) <= reached + 1e-5
 
 
-def test_communities_are_repeatable(awkward):
-    assert_same_rows(*(routes.zone_communities(awkward.spark, awkward.folder) for _ in range(2)))
+@pytest.mark.runs("zone_flow_rank", "zone_communities", on=["awkward"])
+def test_rerun_on_more_tasks_gives_the_same_rows(name, data, result, monkeypatch):
+    monkeypatch.setattr("hailway.operators.graphs._LINKS_PER_TASK", 20)
+    assert_same_rows(getattr(routes, name)(data.spark, data.folder), result)

@@ -88,8 +88,7 @@ def test_intervals_merge_as_in_a_single_sweep(spark, gap):
 
 
 @pytest.mark.parametrize(("inputs", "percent"), [("medium", 1), ("awkward", 30), ("awkward", 100)])
-def test_sample_has_exact_sizes_and_follows_each_stratum(request, inputs, percent):
-    data = request.getfixturevalue(inputs)
+def test_sample_has_exact_sizes_and_follows_each_stratum(data, percent):
     sample = trips.trip_stratified_sample(data.spark, data.folder, rate=percent / 100)
     columns = sample.drop("weight").columns
     strata, drawn, weights = defaultdict(list), defaultdict(list), defaultdict(float)
@@ -121,8 +120,7 @@ def test_sample_draws_copies_independently_and_depends_only_on_the_seed(spark, d
 
 
 @pytest.mark.parametrize("inputs", ["medium", "awkward"])
-def test_estimated_quantiles_are_within_their_rank_error(request, inputs):
-    data = request.getfixturevalue(inputs)
+def test_estimated_quantiles_are_within_their_rank_error(data):
     sql = f"""{WITH_CITY} SELECT pulocationid, list(duree_trajet ORDER BY duree_trajet) AS minutes
         FROM facts WHERE duree_trajet IS NOT NULL GROUP BY ALL"""
     exact = {row["pulocationid"]: row["minutes"] for row in run_sql(sql, data.folder).to_pylist()}
@@ -135,8 +133,7 @@ def test_estimated_quantiles_are_within_their_rank_error(request, inputs):
 
 
 @pytest.mark.parametrize("inputs", ["medium", "awkward"])
-def test_estimated_route_counts_are_within_five_percent(request, inputs):
-    data = request.getfixturevalue(inputs)
+def test_estimated_route_counts_are_within_five_percent(data):
     sql = """SELECT grain, period_start, count(*) AS trips, count(DISTINCT (pulocationid, dolocationid)) AS routes
         FROM (
             SELECT *, unnest(['day', 'month', 'all']) AS grain,

@@ -1,7 +1,6 @@
 """Every query that has a SQL statement returns what the statement does."""
 
 import inspect
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -13,29 +12,11 @@ STATEMENTS = {name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", Non
 STATED = [name for name, sql in STATEMENTS.items() if sql]
 
 
-@pytest.fixture(scope="module")
-def results(request, spark):
-    """The future result of each selected case. On inputs this small Spark mostly plans, so they run side by side."""
+@pytest.mark.runs(*STATED, on=["small", "awkward", "empty"])
+def test_query_matches_its_sql(name, data, result):
+    assert_same_rows(result, run_sql(STATEMENTS[name], data.folder))
 
-    def run(name, folder):
-        return QUERIES[name](spark, folder).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    cases = [(case["name"], request.getfixturevalue(case["inputs"]).folder) for case in selected]
-    pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(run, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("inputs", ["small", "awkward", "empty"])
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(request, results, name, inputs):
-    folder = request.getfixturevalue(inputs).folder
-    assert_same_rows(results[name, folder].result(), run_sql(STATEMENTS[name], folder))
-
-
-@pytest.mark.parametrize("inputs", ["empty"])
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATED))
-def test_query_without_sql_copes_with_no_rows(request, results, name, inputs):
-    rows = results[name, request.getfixturevalue(inputs).folder].result()
-    assert len(rows) == (5 if name == "tip_weather_regression" else 0)
+@pytest.mark.runs(*sorted(QUERIES.keys() - STATED), on=["empty"])
+def test_query_without_sql_copes_with_no_rows(name, result):
+    assert result.count() == (5 if name == "tip_weather_regression" else 0)

@@ -46,6 +46,13 @@ def test_database_belongs_to_one_location(spark, lake, tmp_path):
         Lake(spark, str(tmp_path), lake.database)
 
 
+def test_managed_table_of_the_same_name_is_left_alone(spark, lake):
+    spark.range(3).write.saveAsTable(lake.identifier("t"))
+    with pytest.raises(ValueError, match="left alone"):
+        lake.drop("t")
+    assert ids(lake.read("t")) == [0, 1, 2]
+
+
 def test_locations_and_partition_values_may_hold_odd_characters(spark, tmp_path):
     lake = Lake(spark, str(tmp_path / "the team's lake é"), "odd_location")
     rows = spark.sql("FROM VALUES (1, 'a/b=c'), (2, \"it's 100%\"), (3, NULL) AS t(id, part)")
