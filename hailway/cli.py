@@ -187,7 +187,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 _LAKE = ["--lake", "--database"]
 _TRIPS = ["--trips", "--zones"]
-_MATCH = ["--time-zone", "--latest-only"]
+_MATCH = ["--time-zone", "--latest-only", "--place"]
 _FEED = ["--weather", "--landing-format"]
 _RESULT = ["--output", "--rows", "--vertical"]
 
@@ -230,6 +230,7 @@ def build_parser() -> ArgumentParser:
         "--landing-format": {"choices": LANDING_FORMATS, "default": "json"},
         "--time-zone": {"default": UTC, "help": "clock on which weather is matched to pickups (%(default)s)"},
         "--latest-only": {"action": "store_true", "help": "match only the last observation of each hour"},
+        "--place": {"type": int, "help": "match only this place's weather; files outside any subfolder have 0"},
         "--hourly-only": {"action": "store_true", "help": "keep only the hourly mart, which is far cheaper"},
         "--days": {"type": float, "default": 7, "help": "leave out what was written more recently (%(default)s)"},
         "--max-months": {"type": int, "help": "stop after this many monthly files"},
@@ -283,7 +284,7 @@ def _lake(spark: SparkSession, args: Namespace) -> Lake:
 
 
 def _match(args: Namespace) -> HourMatch:
-    return HourMatch(args.time_zone, args.latest_only)
+    return HourMatch(args.time_zone, args.latest_only, args.place)
 
 
 def _weather_stream(spark: SparkSession, args: Namespace) -> DataFrame:

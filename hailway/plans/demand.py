@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from hailway.functions.aggregates import share_within
 from hailway.functions.clock import (
-    HOURS_PER_DAY,
     HOURS_PER_WEEK,
     SECONDS_PER_HOUR,
     day_number,
@@ -18,6 +17,8 @@ from hailway.functions.clock import (
     weekday_name,
 )
 from hailway.functions.trips import pickup_hour
+from hailway.operators.groups import add_up
+from hailway.plans.facts import with_pickup_zone
 from hailway.plans.marts import HighValue, customer_hours
 from hailway.plans.pairs import trip_hours
 from hailway.schemas import DROPOFF, PICKUP
@@ -187,16 +188,17 @@ def demand_spikes(trips: DataFrame, threshold: float = 3.0, weeks: int = 4) -> D
     )
 
 
-def sliding_borough_demand(located_trips: DataFrame, length: str = "60 minutes", step: str = "15 minutes") -> DataFrame:
-    """Pickups and revenue per ``borough`` in overlapping windows of wall time. Works on streams as well."""
-    return (
-        located_trips.groupBy("borough", F.window(PICKUP, length, step))
-        .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"))
-        .select(
-            "borough",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "trips",
-            "revenue",
-        )
+def sliding_borough_demand(trips: DataFrame, zones: DataFrame, step_minutes: int = 15, steps: int = 4) -> DataFrame:
+    """Pickups and revenue per borough in windows of wall time that start at every step and last ``steps`` of them.
+
+    Trips are totalled per step first, so only the totals are repeated for the windows that overlap them.
+    """
+    totals = (
+        with_pickup_zone(trips.where(F.isnotnull(PICKUP)), zones, "borough")
+        .groupBy("borough", F.floor(second_number(PICKUP) / (step_minutes * 60)).alias("step"))
+        .agg(F.min(PICKUP).alias("moment"), F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"))
     )
+    window = F.window("moment", f"{step_minutes * steps} minutes", f"{step_minutes} minutes")
+    bounds = [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
+    windows = add_up(totals.select("borough", window, "trips", "revenue"), "borough", "window")
+    return windows.select("borough", *bounds, "trips", "revenue")

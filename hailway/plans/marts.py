@@ -24,14 +24,17 @@ class HourMatch:
 
     By default the trips' wall time is compared with UTC as it stands, and an hour's k observations give k
     copies of each trip. ``time_zone`` moves the weather to the trips' clock; ``latest_only`` keeps one
-    observation per hour, so that no trip is multiplied.
+    observation per hour, so that no trip is multiplied; ``place_id`` picks the city out of a feed of many places.
     """
 
     time_zone: str = UTC
     latest_only: bool = False
+    place_id: int | None = None
 
     def select(self, weather: DataFrame) -> DataFrame:
         """The observations that take part."""
+        if self.place_id is not None:
+            weather = weather.where(F.col("place_id") == self.place_id)
         return latest_per_hour(weather, self.time_zone) if self.latest_only else weather
 
 

@@ -1,23 +1,28 @@
-"""Path lookups on whichever file system or object store a path names. Access settings come from the session."""
+"""Files on whichever file system or object store a path names. Access settings come from the session."""
 
+import math
 import time
 from datetime import timedelta
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-# A stream works off a backlog in batches of bounded size. It also takes files that were copied in with an old
-# modification time, which Spark would otherwise skip in silence after a week.
-STREAM_OPTIONS = {"maxBytesPerTrigger": str(256 * 2**30), "maxFileAge": "3650d"}
+
+def file_stream(spark: SparkSession, small_files: bool = False) -> DataStreamReader:
+    """A reader that works off a backlog in batches, bounded in bytes or, for ``small_files``, in number.
+
+    It also takes files copied in with an old modification time, which Spark would otherwise skip in silence.
+    """
+    limit = {"maxFilesPerTrigger": 200_000} if small_files else {"maxBytesPerTrigger": 256 * 2**30}
+    return spark.readStream.options(maxFileAge="3650d", **limit)
 
 
 def find(spark: SparkSession, pattern: str, older_than: timedelta | None = None) -> list[str]:
-    """The full paths that match a path or glob, sorted; with ``older_than``, those unchanged for so long."""
+    """The full paths that match a path or glob, oldest first; with ``older_than``, those unchanged for so long."""
     file_system, path = _resolve(spark, pattern)
-    matches = file_system.globStatus(path) or []
-    if older_than is not None:
-        latest_millis = (time.time() - older_than.total_seconds()) * 1000
-        matches = [status for status in matches if status.getModificationTime() <= latest_millis]
-    return sorted(status.getPath().toString() for status in matches)
+    matches = [(hit.getModificationTime(), hit.getPath().toString()) for hit in file_system.globStatus(path) or []]
+    latest_millis = math.inf if older_than is None else (time.time() - older_than.total_seconds()) * 1000
+    return [name for millis, name in sorted(matches) if millis <= latest_millis]
 
 
 def has_landed(spark: SparkSession, pattern: str) -> bool:

@@ -129,22 +129,23 @@ class Lake:
     def unused_folders(self, older_than: timedelta) -> list[str]:
         """The folders of data files that no table reads any more, for a retention job to remove.
 
-        Only writes that were complete ``older_than`` ago count, so a job that is about to switch is safe. So is
-        a table that this catalog doesn't know: only folders next to those of a known table are considered.
+        Left out are writes younger than ``older_than`` and each table's last one, which a job may yet switch to,
+        and everything of tables that this catalog doesn't know.
         """
         known = [table.name for table in self.spark.catalog.listTables(self.database) if not table.isTemporary]
         read = {posixpath.dirname(file) for table in known for file in self.read(table).inputFiles()}
         in_use = {files.qualified(self.spark, unquote(folder)) for folder in read}
-        inside = [folder for folder in in_use if folder.startswith(f"{self.location}/")]
-        homes = {folder.removeprefix(self.location).split("/")[1] for folder in inside}
-        pending, unused = [folder for home in homes for folder in self._complete_writes(f"{home}/*", older_than)], []
-        while pending:
-            folder = pending.pop()
-            if partitions := files.find(self.spark, f"{folder}/*=*"):
-                pending += partitions
-            elif folder not in in_use and files.has_landed(self.spark, f"{folder}/*.parquet"):
-                unused.append(folder)
-        return sorted(unused)
+        root = f"{self.location}/"
+        settled = []
+        for home in {folder.removeprefix(root).split("/")[0] for folder in in_use if folder.startswith(root)}:
+            last = self._complete_writes(f"{home}/*")[-1:]
+            settled += [write for write in self._complete_writes(f"{home}/*", older_than) if write not in last]
+        return sorted({folder for write in settled for folder in self._data_folders(write)} - in_use)
+
+    def _data_folders(self, folder: str) -> list[str]:
+        if partitions := files.find(self.spark, f"{folder}/*=*"):
+            return [leaf for partition in partitions for leaf in self._data_folders(partition)]
+        return [folder] if files.has_landed(self.spark, f"{folder}/*.parquet") else []
 
     def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str], write_id: str | None = None) -> str:
         folder = f"{self.location}/{table}/{write_id or 'write'}-{uuid.uuid4().hex}"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailway.schemas import REQUIRED_TRIP_COLUMNS, TRIP, require_columns
-from hailway.sources.files import STREAM_OPTIONS
+from hailway.sources.files import file_stream
 
 
 def read_trips(spark: SparkSession, path: str) -> DataFrame:
@@ -27,4 +27,4 @@ def read_trips(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_trips(spark: SparkSession, path: str) -> DataFrame:
     """The records of each Parquet file that lands under ``path``, in the declared layout."""
-    return spark.readStream.schema(TRIP).options(**STREAM_OPTIONS).parquet(path)
+    return file_stream(spark).schema(TRIP).parquet(path)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from hailway.functions.clock import wall_time
 from hailway.schemas import PARSED_WEATHER_FILE, WEATHER_FILE
-from hailway.sources.files import STREAM_OPTIONS
+from hailway.sources.files import file_stream
 
 # 'json' is a folder of documents; 'parquet' holds the same files packed as rows.
 LANDING_FORMATS = ("json", "parquet")
@@ -28,12 +28,12 @@ def read_weather_files(spark: SparkSession, path: str, landing_format: str = "js
 
 def stream_weather_files(spark: SparkSession, path: str, landing_format: str = "json") -> DataFrame:
     """Each file that lands under ``path``, once."""
-    return _landed_files(spark.readStream.options(**STREAM_OPTIONS), path, landing_format)
+    return _landed_files(file_stream(spark, small_files=landing_format == "json"), path, landing_format)
 
 
 def stream_parsed_weather(spark: SparkSession, path: str) -> DataFrame:
     """The rows of each Parquet file of already parsed documents that lands under ``path``."""
-    return spark.readStream.schema(PARSED_WEATHER_FILE).options(**STREAM_OPTIONS).parquet(path)
+    return file_stream(spark).schema(PARSED_WEATHER_FILE).parquet(path)
 
 
 def _landed_files(reader: DataFrameReader | DataStreamReader, path: str, landing_format: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current as files land.
 
 Files can be days late and meters with unset clocks date trips years ahead, so no job uses a watermark: it
-would drop rows. Totals whose keys grow only with the calendar live in Spark's state store. Anything that
-grows with the feed lives in the table itself, and a batch rewrites only the partitions it touches.
+would drop rows. What a job has to remember therefore lives in its table, where a batch rewrites only the
+partitions that it touches. Spark's state store holds nothing but totals per hour of the calendar.
 """

@@ -1,8 +1,4 @@
-"""Streams that keep trip totals current.
-
-Running totals live in Spark's state store, with a few entries per hour of the calendar however many trips
-there are. A batch emits the new value of each total that changed, so storing it twice does no harm.
-"""
+"""Streams that keep trip totals current."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +10,13 @@ from hailway.functions.clock import UTC, month_label
 from hailway.functions.trips import duration_minutes, pickup_hour, tip_percentage
 from hailway.functions.weather import ALL_CATEGORIES, observed_hour
 from hailway.jobs.summary import replace_hours
+from hailway.operators.groups import add_up
 from hailway.plans.demand import sliding_borough_demand
-from hailway.plans.facts import with_pickup_zone
 from hailway.plans.marts import summary_rows
+from hailway.schemas import PICKUP
 from hailway.session import cached
 from hailway.sources.lake import Lake
-from hailway.sources.merges import replace_keys
+from hailway.sources.merges import fold_into
 from hailway.streaming.runner import Batch, StreamOptions, stream_into
 
 
@@ -29,12 +26,14 @@ def keep_borough_demand(
     """Keep pickups and revenue per borough in one-hour windows that start every quarter of an hour."""
     table = tables.BOROUGH_DEMAND
 
+    def combine(windows: DataFrame) -> DataFrame:
+        return add_up(windows, "month", "borough", "window_start", "window_end")
+
     def store(batch: Batch) -> None:
-        with cached(batch.rows.withColumn("month", month_label(F.col("window_start")))) as changed:
-            replace_keys(lake, table, changed.select("month", "borough", "window_start"), changed, "month")
+        windows = sliding_borough_demand(batch.rows, zones).withColumn("month", month_label(F.col("window_start")))
+        fold_into(lake, table, windows, "month", combine, batch.write_id)
 
-    windows = sliding_borough_demand(with_pickup_zone(trips, zones, "borough"))
-    return stream_into(windows, lake, table, store, options, "update")
+    return stream_into(trips.select(PICKUP, "pulocationid", "total_amount"), lake, table, store, options)
 
 
 def keep_hourly_summary(
@@ -42,8 +41,9 @@ def keep_hourly_summary(
 ) -> StreamingQuery:
     """Keep the hourly mart current while trips and flattened weather both arrive as streams.
 
-    A join of the two streams would have to remember every trip. Their union is totalled per hour instead,
-    and whenever either side changes an hour, that hour's rows of the mart are derived anew.
+    A join of the two streams would have to remember every trip. Their union is totalled instead, with one
+    entry of state per hour of the calendar. Whenever either side changes an hour, that hour's rows of the mart
+    are derived anew, so storing a batch twice does no harm.
     """
 
     def store(batch: Batch) -> None:

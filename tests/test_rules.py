@@ -6,9 +6,10 @@ import pytest
 
 from hailway.plans import cleaning, marts, quality, trip_reports, weather_effects
 from hailway.plans.facts import trip_facts, with_features
+from hailway.plans.weather import weather_rows
 from hailway.schemas import DROPOFF
 from tests.compare import assert_same_rows
-from tests.samples import NOON, observation, trip, zone
+from tests.samples import NOON, document, observation, trip, weather_file, zone
 
 
 def derived(dataset, column, trips):
@@ -78,6 +79,13 @@ def test_hour_match_decides_which_weather_a_trip_gets(dataset, match, conditions
     assert [row.condition for row in enriched.orderBy("condition").collect()] == conditions
 
 
+def test_other_places_weather_can_be_left_out(dataset):
+    files = [weather_file("here", document(NOON, "Rain"), 1), weather_file("there", document(NOON), 2)]
+    data = dataset(taxi_trips=[trip()], weather_files=files)
+    enriched = marts.trip_enriched(data.trips(), weather_rows(data.weather_files()), marts.HourMatch(place_id=1))
+    assert [row.condition for row in enriched.collect()] == ["Rain"]
+
+
 @pytest.mark.parametrize("match", [marts.HourMatch(), marts.HourMatch("America/New_York", latest_only=True)])
 def test_hourly_mart_is_the_same_from_totals_and_from_pairs(awkward, match):
     trips, weather = awkward.trips(), awkward.weather()
