@@ -5,8 +5,9 @@ categories and, roughly, in distance are trained on as one weighted cell. The op
 over a number of cells that stops growing with the trips.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -104,6 +105,19 @@ def predict_generous_tips(features: DataFrame, path: str) -> DataFrame:
     )
 
 
+class TripModel(NamedTuple):
+    """The two steps of a model. Each takes ``trip_features`` and the path of the stored model."""
+
+    train: Callable[[DataFrame, str], None]
+    predict: Callable[[DataFrame, str], DataFrame]
+
+
+MODELS = {
+    "duration": TripModel(train_duration_model, predict_durations),
+    "generous_tip": TripModel(train_tip_model, predict_generous_tips),
+}
+
+
 def _plausible(features: DataFrame) -> DataFrame:
     return features.where(duration_minutes().between(SHORTEST_TRIP, LONGEST_TRIP) & has_distance())
 

@@ -76,12 +76,12 @@ def key_test(rows: DataFrame, table_name: str, key: Sequence[str]) -> DataFrame:
     ).withColumn("passed", (F.col("null_key_rows") == 0) & (F.col("repeated_keys") == 0))
 
 
-def key_tests(trips: DataFrame, weather: DataFrame, zones: DataFrame) -> DataFrame:
+def key_tests(trips: DataFrame, weather: DataFrame, zone_records: DataFrame) -> DataFrame:
     """``key_test`` for the natural key of each input."""
     return (
         key_test(trips, "taxi_trips", TRIP_IDENTITY)
         .unionByName(key_test(weather, "weather_obs", ["timestamp"]))
-        .unionByName(key_test(zones, "taxi_zones", ["locationid"]))
+        .unionByName(key_test(zone_records, "taxi_zones", ["locationid"]))
     )
 
 

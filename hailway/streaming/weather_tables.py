@@ -1,6 +1,6 @@
 """Streams that condense the weather feed. Their tables don't depend on how files are batched or ordered."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -159,7 +159,16 @@ def keep_rain_episodes(
     return stream_into(stream, lake, table, store, options)
 
 
-def _position():
+KEEPERS = {
+    tables.WEATHER_DISTINCT: keep_distinct,
+    tables.WEATHER_REVISED: keep_latest_revision,
+    tables.WEATHER_DAILY: keep_daily_stats,
+    tables.WEATHER_CURRENT: keep_current_weather,
+    tables.RAIN_EPISODES: keep_rain_episodes,
+}
+
+
+def _position() -> Column:
     """Orders observations by time and file; the temperature rides along."""
     return F.struct("timestamp", "file_name", "temperature")
 

@@ -13,7 +13,7 @@ WEATHER = "weather"
 DIM_WEATHER = "dim_weather"
 WEATHER_REJECTS = "weather_rejects"
 WEATHER_ARCHIVE = "weather_archive"
-WEATHER_HOURLY = "weather_hourly"
+WEATHER_HOURLY = "weather_hourly_filled"
 WEATHER_DISTINCT = "weather_distinct"
 WEATHER_REVISED = "weather_revised"
 WEATHER_DAILY = "weather_daily"

@@ -29,7 +29,7 @@ def run(spark, lake, tmp_path, monkeypatch):
     }
 
     def run_command(command, *more):
-        taken = cli.COMMANDS[getattr(cli, command.replace("-", "_"))]
+        taken = next(names for job, names in cli.COMMANDS.items() if job.__name__ == command.replace("-", "_"))
         return cli.main([command, *[f"{name}={locations[name]}" for name in taken if name in locations], *more], spark)
 
     return run_command
@@ -54,7 +54,7 @@ def test_corrections_reach_the_marts(run, lake, tmp_path, scope):
     run("apply-reissue", f"--trips={tmp_path / 'reissue.parquet'}", *scope)
     (tmp_path / "feed" / "late.json").write_text(json.dumps(document(NOON, "Clear")))
     run("load-weather")
-    run("apply-late-weather", "--landed-since=2020-01-01T00:00", *scope)
+    run("apply-late-weather", "--loaded-since=2020-01-01T00:00", *scope)
     counts = {row.weather_category: row.total_trips for row in lake.read(tables.SUMMARY).collect()}
     assert counts == {"Pluvieux": 5, "Clair": 5}
     assert lake.exists(tables.ENRICHED) == (not scope)
@@ -85,6 +85,17 @@ def test_command_stores_its_table(run, lake, command, table, rows):
     assert lake.read(table).count() == rows
 
 
+def test_reports_and_models_run_on_the_stored_tables(spark, run, lake, tmp_path):
+    model, predictions = str(tmp_path / "model"), str(tmp_path / "predictions")
+    for command in ("load-weather", "load-facts", "report dashboard_cube --store", "forecast 2026-01-06 2026-01-07"):
+        run(*command.split())
+    run("train", "duration", model, "--cutoff=2026-01-06")
+    run("predict", "duration", model, "--cutoff=2026-01-01", f"--output={predictions}")
+    assert [row.trips for row in lake.read(tables.DASHBOARD).collect()] == [12] * 8
+    assert lake.read(tables.DEMAND_FORECAST).count() == 48
+    assert [round(row.predicted_minutes) for row in spark.read.parquet(predictions).collect()] == [10] * 12
+
+
 def test_query_writes_its_result(spark, run, small, tmp_path):
     run("query", "busiest_hours", small.folder, f"--output={tmp_path / 'result'}")
     assert spark.read.parquet(str(tmp_path / "result")).count() == 24
