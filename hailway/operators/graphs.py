@@ -7,7 +7,7 @@ Only a few totals per pass leave the cluster, to decide when to stop.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailway.session import materialize
+from hailway.session import materialize, shuffle_tasks
 
 _LINKS_PER_TASK = 250_000
 _WALK_STEPS_PER_PASS = 12
@@ -59,10 +59,9 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     loops = links.select("target").distinct().select("target", "target", F.lit(0))
     legs = materialize(links.select("source", "target", "weight").union(loops).toDF("target", "next", "leg"))
     paths = links.select("source", "target", "weight", F.lit(True).alias("improved"))
-    # A hop is far more work than its input's size suggests, so the number of tasks isn't left to Spark.
-    tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while not paths.where("improved").isEmpty():
-        paths = paths.repartition(tasks, "source")
+        # A hop is far more work than its input's size suggests, so the number of tasks isn't left to Spark.
+        paths = paths.repartition(shuffle_tasks(links.sparkSession), "source")
         for _ in range(_HOPS_PER_PASS):
             paths = (
                 paths.join(legs, "target")

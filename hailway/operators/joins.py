@@ -1,6 +1,6 @@
 """Joins of a very large table to a smaller one."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from hailway.functions.clock import second_number
+from hailway.session import materialize, shuffle_tasks
 
 BROADCAST_LIMIT_SETTING = "spark.hailway.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
-SALTS = 64
+
+# A key is split until no part of it is more than a quarter of an average task.
+_PARTS_PER_TASK = 4
 
 _ASOF_SLOT_SECONDS = 900
 
@@ -42,7 +45,7 @@ def lookup_join(
     a key like any other.
 
     The lookup is measured first. It is broadcast if it is within ``spark.hailway.broadcastLimitBytes``.
-    Otherwise both sides are shuffled and each key is spread over ``SALTS`` tasks.
+    Otherwise both sides are shuffled, and each frequent key is spread over tasks in proportion to its rows.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"a lookup join is 'left' or 'inner', not {how!r}")
@@ -52,10 +55,7 @@ def lookup_join(
     if measured_bytes(lookup) <= limit:
         lookup = F.broadcast(lookup)
     else:
-        # The input partition splits even identical rows, and a retried task arrives at the same salt.
-        rows = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-        salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
-        lookup = lookup.withColumn("_key_salt", salts).hint("merge")
+        rows, lookup = _salted(rows, lookup, keys)
         keys["_key_salt"] = F.col("_salt")
     conditions = [key.eqNullSafe(F.col(name)) if nulls_match else key == F.col(name) for name, key in keys.items()]
     if where is not None:
@@ -94,3 +94,25 @@ def asof_join(rows: DataFrame, at: str, series: DataFrame, since: str, tolerance
     holds = moment.between(start, start + reach) & (F.isnull("_until") | (moment < F.col("_until")))
     slot = F.floor(second_number(at) / _ASOF_SLOT_SECONDS)
     return lookup_join(rows, candidates, {"_slot": slot}, where=holds).drop("_until")
+
+
+def _salted(rows: DataFrame, lookup: DataFrame, keys: Mapping[str, Column]) -> tuple[DataFrame, DataFrame]:
+    """Give each row a ``_salt``, and repeat each lookup row for every ``_key_salt`` that its key can have."""
+    parts = shuffle_tasks(rows.sparkSession) * _PARTS_PER_TASK
+    names = [f"_hot{name}" for name in keys]
+    sizes = materialize(rows.groupBy(*keys.values()).count().toDF(*names, "rows"))
+    salts = F.ceil(F.col("rows") / sizes.agg(F.sum("rows")).scalar() * parts)
+    # Each of these keys has more than one part of the rows, so there are fewer of them than parts.
+    hot = F.broadcast(sizes.select(*names, salts.alias("_salts")).where(F.col("_salts") > 1))
+
+    def with_salts(side: DataFrame, side_keys: Iterable[Column]) -> DataFrame:
+        same_key = [key.eqNullSafe(F.col(name)) for key, name in zip(side_keys, names)]
+        return side.join(hot, same_key, "left").fillna(1, "_salts").drop(*names)
+
+    # The input partition splits even identical rows, and a retried task arrives at the same salt.
+    salt = F.spark_partition_id() % F.col("_salts")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    return (
+        with_salts(rows, keys.values()).withColumn("_salt", salt).drop("_salts"),
+        with_salts(lookup, map(F.col, keys)).withColumn("_key_salt", every_salt).drop("_salts").hint("merge"),
+    )

@@ -1,5 +1,6 @@
 """Tables in a relational warehouse, reached through JDBC."""
 
+import logging
 import os
 import uuid
 from collections.abc import Iterator, Mapping
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 SCRATCH_URL_SETTING = "spark.hailway.scratchWarehouseUrl"
 
+log = logging.getLogger(__name__)
+
 
 class ReconciliationError(RuntimeError):
     """The warehouse received another number of rows than was sent."""
@@ -32,6 +35,10 @@ class Warehouse:
     max_connections: int = 8
     rows_per_insert: int = 10_000
 
+    def __post_init__(self) -> None:
+        if not self.spark._jvm.java.time.ZoneId.systemDefault().getRules().isFixedOffset():
+            log.warning("JDBC shifts times around this machine's clock changes; run Spark with -Duser.timezone=UTC")
+
     @classmethod
     def from_environment(cls, spark: SparkSession) -> "Warehouse":
         """The warehouse at HAILWAY_JDBC_URL. Any other HAILWAY_JDBC_<NAME>, such as USER, becomes a property."""

@@ -43,7 +43,10 @@ def test_trips_are_enriched_and_validated_without_a_shuffle(small, plan):
 
 
 def test_lookup_over_the_limit_is_not_broadcast(small, plan, as_if_large):
-    assert "BroadcastExchange" not in operators(plan(trip_facts(small.trips(), small.zones())))
+    text = plan(trip_facts(small.trips(), small.zones()))
+    broadcast_columns = re.findall(r"BroadcastExchange\nInput.*: (.*)", text)
+    assert "SortMergeJoin" in operators(text)
+    assert set(re.findall(r"(\w+)#", "".join(broadcast_columns))) == {"_hot_key_locationid", "_salts"}
 
 
 def test_hourly_mart_reads_four_columns_and_reduces_them_before_the_shuffle(small, plan):
