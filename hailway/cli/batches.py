@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hailway import tables
 from hailway.cli.arguments import FEED, LAKE, MATCH, TRIPS, lake_of, match_of
 from hailway.functions.clock import wall_time
-from hailway.jobs import cleaning, daily, facts, marts, summary, weather, zones
+from hailway.jobs import cleaning, daily, facts, marts, retention, summary, weather, zones
 from hailway.operators.groups import calendar_values
 from hailway.sources.trips import read_trips
 from hailway.sources.warehouse import Warehouse
@@ -92,7 +92,7 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 def list_unused(spark: SparkSession, args: Namespace) -> None:
     """Print the folders of replaced data, which a retention job may remove."""
-    for folder in lake_of(spark, args).unused_folders(timedelta(days=args.days)):
+    for folder in retention.unused_folders(lake_of(spark, args), timedelta(days=args.days)):
         print(folder)
 
 

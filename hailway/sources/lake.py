@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from hailway.schemas import SchemaError
 from hailway.session import scratch_folder
 from hailway.sources import files
-
-Partition = tuple[str, ...]
+from hailway.sources.catalog import ExternalTable, Partition, partition_of, sql_literal
 
 
 class MissingTableError(LookupError):
@@ -22,16 +21,17 @@ class MissingTableError(LookupError):
 class Lake:
     """A catalog database whose tables lie under one location.
 
-    Every write goes to a folder of its own, and the catalog is pointed at that folder only once it is
-    complete. A failed job therefore leaves the old rows readable, a job may read the table it replaces, and
-    no file is ever deleted. The switch is atomic per table or, in a partitioned table, per partition.
+    Spark's own overwrite deletes the old files before it has written the new ones. Here every write goes to a
+    folder of its own, and the catalog is pointed at that folder only once it is complete. A failed job therefore
+    leaves the old rows readable, and a job may read the table it replaces. The switch is atomic per table or,
+    in a partitioned table, per partition.
     """
 
     def __init__(self, spark: SparkSession, location: str, database: str = "hailway") -> None:
         self.spark = spark
         self.location = files.qualified(spark, location)
         self.database = database
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_literal(self.location)}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {sql_literal(self.location)}")
         registered = files.qualified(spark, unquote(spark.catalog.getDatabase(database).locationUri))
         if registered != self.location:
             raise ValueError(f"database {database} lies at {registered}; name another one for {self.location}")
@@ -46,7 +46,7 @@ class Lake:
         return f"`{self.database}`.`{table}`"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.identifier(table))
+        return self._entry(table).exists()
 
     def read(self, table: str) -> DataFrame:
         """The current rows of a table or view, with partition columns last."""
@@ -56,15 +56,12 @@ class Lake:
         return self.spark.table(self.identifier(table))
 
     def partitions(self, table: str) -> set[Partition]:
-        """The values of each stored partition, as text; empty if the table doesn't exist."""
-        if not self.exists(table):
-            return set()
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.identifier(table)}").collect()
-        return {_values(row.partition.split("/")) for row in listed}
+        """The stored partitions; none if the table doesn't exist."""
+        return self._entry(table).partitions() if self.exists(table) else set()
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole content of ``table``, whatever its layout was, and read them back."""
-        self._switch_table(table, rows, partition_by, self._write(table, rows, partition_by))
+        _switch_table(self._entry(table, partition_by), rows, self._write(table, rows, partition_by))
         return self.read(table).select(rows.columns)
 
     def split(self, rows: DataFrame, destination: Column, layouts: Mapping[str, Sequence[str]]) -> None:
@@ -74,7 +71,7 @@ class Lake:
         """
         folder = self._write("-".join(layouts), rows.withColumn("destination", destination), ["destination"])
         for table, columns in layouts.items():
-            self._switch_table(table, rows.select(*columns), (), f"{folder}/destination={table}")
+            _switch_table(self._entry(table), rows.select(*columns), f"{folder}/destination={table}")
 
     def add_partitions(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Add the partitions that ``rows`` fall into, creating the table on first use.
@@ -82,14 +79,12 @@ class Lake:
         A partition that is stored already stays as it is, so a repeated call adds nothing. The cost doesn't
         depend on how many partitions the table has.
         """
-        self._require_layout(table, rows, partition_by)
+        entry = self._fitting_entry(table, rows, partition_by)
+        is_new = not entry.exists()
         folder = self._write(table, rows, partition_by)
-        written = self._written(folder, partition_by)
-        if self.exists(table):
-            written = {new: path for new, path in written.items() if not self._has(table, _spec(partition_by, new))}
-        else:
-            self._create(table, rows, partition_by, folder)
-        self._add(table, partition_by, written)
+        entry.create(rows, folder)
+        written = _partition_folders(entry, folder)
+        entry.add_partitions({new: path for new, path in written.items() if is_new or not entry.has_partition(new)})
 
     def replace_partitions(
         self,
@@ -106,18 +101,15 @@ class Lake:
         ``write_id`` of an earlier one reuses that call's files, if they are complete, and only finishes the
         switch. That makes a change safe to repeat even if ``rows`` are computed from the table itself.
         """
-        self._require_layout(table, rows, partition_by)
-        earlier = self._complete_writes(f"{table}/{write_id}-*") if write_id else []
+        entry = self._fitting_entry(table, rows, partition_by)
+        earlier = self.complete_writes(f"{table}/{write_id}-*") if write_id else []
         folder = earlier[0] if earlier else self._write(table, rows, partition_by, write_id)
-        if not self.exists(table):
-            self._create(table, rows, partition_by, folder)
-        self._switch_partitions(table, partition_by, folder, covering)
+        entry.create(rows, folder)
+        _switch_partitions(entry, folder, covering)
 
     def drop(self, table: str) -> None:
         """Take ``table`` out of the catalog, if it is there. Its files stay."""
-        if self.exists(table):
-            self._require_external(table)
-            self.spark.sql(f"DROP TABLE {self.identifier(table)}")
+        self._entry(table).drop()
 
     def create_view(self, view: str, table: str, columns: Sequence[str]) -> None:
         """Expose some columns of ``table``, including its future rows, under another name."""
@@ -126,26 +118,19 @@ class Lake:
             f"CREATE OR REPLACE VIEW {self.identifier(view)} AS SELECT {selected} FROM {self.identifier(table)}"
         )
 
-    def unused_folders(self, older_than: timedelta) -> list[str]:
-        """The folders of data files that no table reads any more, for a retention job to remove.
+    def complete_writes(self, pattern: str, older_than: timedelta | None = None) -> list[str]:
+        """The folders of finished writes that match a glob such as ``weather/*``, oldest first."""
+        markers = files.find(self.spark, f"{self.location}/{pattern}/_SUCCESS", older_than)
+        return [posixpath.dirname(marker) for marker in markers]
 
-        Left out are writes younger than ``older_than`` and each table's last one, which a job may yet switch to,
-        and everything of tables that this catalog doesn't know.
-        """
-        known = [table.name for table in self.spark.catalog.listTables(self.database) if not table.isTemporary]
-        read = {posixpath.dirname(file) for table in known for file in self.read(table).inputFiles()}
-        in_use = {files.qualified(self.spark, unquote(folder)) for folder in read}
-        root = f"{self.location}/"
-        settled = []
-        for home in {folder.removeprefix(root).split("/")[0] for folder in in_use if folder.startswith(root)}:
-            last = self._complete_writes(f"{home}/*")[-1:]
-            settled += [write for write in self._complete_writes(f"{home}/*", older_than) if write not in last]
-        return sorted({folder for write in settled for folder in self._data_folders(write)} - in_use)
-
-    def _data_folders(self, folder: str) -> list[str]:
-        if partitions := files.find(self.spark, f"{folder}/*=*"):
-            return [leaf for partition in partitions for leaf in self._data_folders(partition)]
-        return [folder] if files.has_landed(self.spark, f"{folder}/*.parquet") else []
+    def _entry(self, table: str, partition_by: Sequence[str] = ()) -> ExternalTable:
+        return ExternalTable(self.spark, self.identifier(table), partition_by)
+
+    def _fitting_entry(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> ExternalTable:
+        entry = self._entry(table, partition_by)
+        if entry.exists() and not entry.fits(rows):
+            raise SchemaError(f"the rows don't have the columns and partitioning of table {table}")
+        return entry
 
     def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str], write_id: str | None = None) -> str:
         folder = f"{self.location}/{table}/{write_id or 'write'}-{uuid.uuid4().hex}"
@@ -153,78 +138,25 @@ class Lake:
         writer.partitionBy(*partition_by).parquet(folder, compression="zstd")
         return folder
 
-    def _complete_writes(self, pattern: str, older_than: timedelta | None = None) -> list[str]:
-        markers = files.find(self.spark, f"{self.location}/{pattern}/_SUCCESS", older_than)
-        return [posixpath.dirname(marker) for marker in markers]
-
-    def _written(self, folder: str, partition_by: Sequence[str]) -> dict[Partition, str]:
-        depth = len(partition_by)
-        return {_values(path.split("/")[-depth:]): path for path in files.find(self.spark, folder + "/*=*" * depth)}
-
-    def _has(self, table: str, partition_spec: str) -> bool:
-        return bool(self.spark.sql(f"SHOW PARTITIONS {self.identifier(table)} {partition_spec}").collect())
-
-    def _require_external(self, table: str) -> None:
-        # Spark deletes the files of a managed table along with it or its partitions.
-        if self.spark.catalog.getTable(self.identifier(table)).tableType != "EXTERNAL":
-            raise ValueError(f"{table} in database {self.database} wasn't made by a lake and is left alone")
-
-    def _require_layout(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
-        if self.exists(table) and not self._fits(table, rows, partition_by):
-            raise SchemaError(f"the rows don't have the columns and partitioning of table {table}")
-
-    def _fits(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> bool:
-        # DESCRIBE lists all columns and then, under headings that start with #, the partition columns again.
-        described = self.spark.sql(f"DESCRIBE {self.identifier(table)}").collect()
-        stored = [(row.col_name, row.data_type) for row in described if not row.col_name.startswith("#")]
-        return sorted(stored) == sorted(rows.dtypes + [column for column in rows.dtypes if column[0] in partition_by])
-
-    def _create(self, table: str, rows: DataFrame, partition_by: Sequence[str], folder: str) -> None:
-        columns = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
-        partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE {self.identifier(table)} ({columns}) USING parquet {partitioning} "
-            f"LOCATION {_literal(folder)}"
-        )
-
-    def _switch_table(self, table: str, rows: DataFrame, partition_by: Sequence[str], folder: str) -> None:
-        if self.exists(table) and self._fits(table, rows, partition_by):
-            self._alter(table, f"SET LOCATION {_literal(folder)}")
-        else:
-            self.drop(table)
-            self._create(table, rows, partition_by, folder)
-        if partition_by:
-            self._switch_partitions(table, partition_by, folder, self.partitions(table))
-
-    def _switch_partitions(
-        self, table: str, columns: Sequence[str], folder: str, covering: Iterable[Partition]
-    ) -> None:
-        written, stored = self._written(folder, columns), self.partitions(table)
-        self._add(table, columns, {partition: written[partition] for partition in written.keys() - stored})
-        for partition in written.keys() & stored:
-            self._alter(table, f"{_spec(columns, partition)} SET LOCATION {_literal(written[partition])}")
-        if emptied := stored.intersection(covering) - written.keys():
-            self._alter(table, "DROP " + ", ".join(_spec(columns, partition) for partition in emptied))
-
-    def _add(self, table: str, columns: Sequence[str], folders: Mapping[Partition, str]) -> None:
-        located = [f"{_spec(columns, partition)} LOCATION {_literal(folder)}" for partition, folder in folders.items()]
-        if located:
-            self._alter(table, f"ADD {' '.join(located)}")
-
-    def _alter(self, table: str, change: str) -> None:
-        self._require_external(table)
-        self.spark.sql(f"ALTER TABLE {self.identifier(table)} {change}")
-
 
-def _literal(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
+def _switch_table(entry: ExternalTable, rows: DataFrame, folder: str) -> None:
+    if entry.exists() and entry.fits(rows):
+        entry.point_to(folder)
+    else:
+        entry.drop()
+        entry.create(rows, folder)
+    if entry.partition_by:
+        _switch_partitions(entry, folder, covering=entry.partitions())
 
 
-def _values(folder_names: Iterable[str]) -> Partition:
-    return tuple(unquote(name.partition("=")[2]) for name in folder_names)
+def _switch_partitions(entry: ExternalTable, folder: str, covering: Iterable[Partition]) -> None:
+    written, stored = _partition_folders(entry, folder), entry.partitions()
+    entry.add_partitions({partition: written[partition] for partition in written.keys() - stored})
+    for partition in written.keys() & stored:
+        entry.point_partition_to(partition, written[partition])
+    entry.drop_partitions(stored.intersection(covering) - written.keys())
 
 
-def _spec(columns: Sequence[str], partition: Partition) -> str:
-    values = ["NULL" if value == "__HIVE_DEFAULT_PARTITION__" else _literal(value) for value in partition]
-    return f"PARTITION ({', '.join(f'{column} = {value}' for column, value in zip(columns, values))})"
+def _partition_folders(entry: ExternalTable, folder: str) -> dict[Partition, str]:
+    depth = len(entry.partition_by)
+    return {partition_of(path.split("/")[-depth:]): path for path in files.find(entry.spark, folder + "/*=*" * depth)}

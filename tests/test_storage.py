@@ -9,9 +9,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hailway.jobs.facts import publish_facts
+from hailway.jobs.retention import unused_folders
 from hailway.plans.facts import trip_facts
 from hailway.schemas import SchemaError
 from hailway.session import materialize, scratch_folder
+from hailway.sources.catalog import ExternalTable
 from hailway.sources.lake import Lake, MissingTableError
 from hailway.sources.warehouse import ReconciliationError, Warehouse
 from tests.compare import assert_same_rows
@@ -91,7 +93,7 @@ def test_interrupted_switch_is_finished_without_applying_the_change_twice(spark,
         lake.replace_partitions("t", lake.read("t").withColumn("id", F.col("id") + 100), ["part"], write_id="once")
 
     lake.replace("t", numbers(spark, 0, 3), ["part"])
-    fail_calls(monkeypatch, Lake, "_alter", 2)
+    fail_calls(monkeypatch, ExternalTable, "_alter", 2)
     with pytest.raises(RuntimeError, match=MESSAGE):
         add_hundred()
     add_hundred()
@@ -122,10 +124,10 @@ def test_tables_need_nothing_in_the_unused_folders(spark, tmp_path):
     lake.replace("parted", numbers(spark, 0, 3), ["part"])
     lake.replace_partitions("parted", numbers(spark, 3, 4), ["part"])
     lake.create_view("seen", "plain", ["id"])
-    assert lake.unused_folders(timedelta(hours=1)) == []
-    assert Lake(spark, lake.location, "wrong_database").unused_folders(timedelta(0)) == []
+    assert unused_folders(lake, timedelta(hours=1)) == []
+    assert unused_folders(Lake(spark, lake.location, "wrong_database"), timedelta(0)) == []
 
-    unused = lake.unused_folders(timedelta(0))
+    unused = unused_folders(lake, timedelta(0))
     assert len(unused) == 3
     for file in (file for folder in unused for file in Path(folder.removeprefix("file:")).rglob("*.parquet")):
         file.write_bytes(b"deliberately corrupted for this test")

@@ -12,7 +12,7 @@ from hailway import tables
 from hailway.jobs.summary import read_summary
 from hailway.plans.weather import flatten
 from hailway.queries import streams
-from hailway.sources.lake import Lake
+from hailway.sources.catalog import ExternalTable
 from hailway.sources.trips import stream_trips
 from hailway.sources.weather import stream_parsed_weather, stream_weather_files
 from hailway.streaming import trip_tables, weather_load, weather_tables
@@ -166,7 +166,7 @@ def test_late_file_joins_episodes_across_a_month_end(lake, landing, files):
 
 
 def test_scheduled_run_is_retried_once(lake, landing, files, monkeypatch):
-    fail_calls(monkeypatch, Lake, "_alter", 1, 3, 4)
+    fail_calls(monkeypatch, ExternalTable, "_alter", 1, 3, 4)
     landing.deliver([weather_file("a", document(NOON))])
     weather_load.run_scheduled_load(files, lake, run_no=1)
     landing.deliver([weather_file("b", document(NOON))])
