@@ -151,11 +151,17 @@ def drift_tests(trips: DataFrame, allowed_shift: float = 0.1) -> DataFrame:
         .count()
         .withColumn("share", share_within("count", "file_month", "metric"))
     )
-    this_month = shares.withColumnRenamed("count", "trips")
-    month_before = shares.withColumnRenamed("count", "trips_month_before").withColumns(
-        {"file_month": F.add_months("file_month", 1), "share": -F.col("share")}
+    # Each bin takes part in the test of its own month and, with the opposite sign, in that of the next.
+    own, count, share = F.col("ahead") == 0, F.col("count"), F.col("share")
+    terms = shares.withColumn("ahead", F.explode(F.lit([0, 1]))).select(
+        F.add_months("file_month", "ahead").alias("file_month"),
+        "metric",
+        "bin",
+        F.when(own, count).alias("trips"),
+        F.when(~own, count).alias("trips_month_before"),
+        F.when(own, share).otherwise(-share).alias("share"),
     )
-    differences = add_up(this_month.unionByName(month_before, allowMissingColumns=True), "file_month", "metric", "bin")
+    differences = add_up(terms, "file_month", "metric", "bin")
     return (
         add_up(differences.withColumn("shift", F.abs("share") / 2).drop("bin", "share"), "file_month", "metric")
         .dropna()

@@ -60,6 +60,7 @@ def test_hourly_mart_reads_four_columns_and_reduces_them_before_the_shuffle(smal
     [
         quality.dq_nulls,
         quality.dq_metric_ranges,
+        quality.dq_month_drift,
         quality.dq_zone_references,
         quality.hour_join_audit,
         trips.concurrent_trips,
