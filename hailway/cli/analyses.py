@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hailway import tables
 from hailway.cli.arguments import LAKE, RESULT, deliver, lake_of
-from hailway.jobs.facts import read_pickup_dates
+from hailway.jobs.facts import read_pickup_dates, stored_trips
 from hailway.jobs.reports import StoredInputs, run_report
+from hailway.jobs.weather import restore_files
 from hailway.models.forecast import Period, forecast_demand
 from hailway.models.trip_models import MODELS, split_at, trip_features
 from hailway.plans import quality
+from hailway.plans.cleaning import reissue_diff
 from hailway.queries.index import all_queries
+from hailway.sources.trips import read_trips
 
 _INPUTS = [*LAKE, "--zones", "--place"]
 
@@ -37,6 +40,16 @@ def extract_dates(spark: SparkSession, args: Namespace) -> None:
     deliver(read_pickup_dates(lake_of(spark, args), args.first, args.last), args)
 
 
+def restore_weather(spark: SparkSession, args: Namespace) -> None:
+    """Print or write the archived weather files that landed in a range of dates, packed as rows."""
+    deliver(restore_files(lake_of(spark, args), args.first, args.last), args)
+
+
+def diff_reissue(spark: SparkSession, args: Namespace) -> None:
+    """Print or write the records in which reissued monthly files differ from the stored ones."""
+    deliver(reissue_diff(stored_trips(lake_of(spark, args)), read_trips(spark, args.trips)), args)
+
+
 def report(spark: SparkSession, args: Namespace) -> None:
     """Print, write or store a report on the stored tables."""
     inputs = _inputs(spark, args)
@@ -82,6 +95,8 @@ COMMANDS = {
     check: _INPUTS,
     show: ["table", *LAKE, *RESULT],
     extract_dates: ["first", "last", *LAKE, *RESULT],
+    restore_weather: ["first", "last", *LAKE, *RESULT],
+    diff_reissue: ["--trips", *LAKE, *RESULT],
     report: ["report", *_INPUTS, "--store", *RESULT],
     forecast: ["first", "last", *_INPUTS, "--history-days"],
     train: ["model", "model_path", *_INPUTS, "--cutoff"],

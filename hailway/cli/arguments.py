@@ -30,7 +30,7 @@ def argument_definitions() -> dict[str, dict]:
         "--database": {"default": "hailway", "help": "catalog database of the tables (%(default)s)"},
         "--trips": {"required": True, "help": "Parquet file, folder or glob of trips"},
         "--zones": {"required": True, "help": "zone lookup: CSV with a header, or .parquet"},
-        "--zone-lines": {"required": True, "help": "Parquet of downloaded_on, line_no and line_text"},
+        "--downloaded-on": {"required": True, "type": date.fromisoformat, "help": "date that names the download"},
         "--weather": {"default": landing_folder, "help": "landing folder (%(default)s)"},
         "--landing-format": {"choices": LANDING_FORMATS, "default": "json"},
         "--time-zone": {"default": UTC, "help": "clock on which weather is matched to pickups (%(default)s)"},

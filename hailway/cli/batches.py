@@ -14,7 +14,7 @@ from hailway.operators.groups import calendar_values
 from hailway.sources.trips import read_trips
 from hailway.sources.warehouse import Warehouse
 from hailway.sources.weather import read_weather_files
-from hailway.sources.zones import read_zones
+from hailway.sources.zones import read_zone_lines, read_zones
 
 
 def run_daily(spark: SparkSession, args: Namespace) -> None:
@@ -76,8 +76,8 @@ def clean_trips(spark: SparkSession, args: Namespace) -> None:
 
 
 def merge_zones(spark: SparkSession, args: Namespace) -> None:
-    """Merge downloads of the zone lookup into its history."""
-    zones.merge_zone_downloads(spark.read.parquet(args.zone_lines), lake_of(spark, args))
+    """Merge a CSV download of the zone lookup into its history."""
+    zones.merge_zone_downloads(read_zone_lines(spark, args.zones, args.downloaded_on), lake_of(spark, args))
 
 
 def archive_weather(spark: SparkSession, args: Namespace) -> None:
@@ -105,7 +105,7 @@ COMMANDS = {
     apply_late_weather: ["--loaded-since", *LAKE, *MATCH, "--hourly-only"],
     store_by_date: [*TRIPS, *LAKE],
     clean_trips: [*TRIPS, *LAKE, "--rows"],
-    merge_zones: ["--zone-lines", *LAKE],
+    merge_zones: ["--zones", "--downloaded-on", *LAKE],
     archive_weather: [*FEED, *LAKE],
     publish: ["table", *LAKE],
     list_unused: [*LAKE, "--days"],

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailway import tables
-from hailway.jobs.facts import read_facts
+from hailway.jobs.facts import read_facts, stored_trips
 from hailway.models import tipping, weather_effect, zone_clusters
 from hailway.operators.groups import latest_per_key
 from hailway.plans import (
@@ -92,9 +92,7 @@ class StoredInputs:
         return read_facts(self.lake)
 
     def trips(self) -> DataFrame:
-        """The facts without the columns that the load has added."""
-        facts = self.facts()
-        return facts.select(facts.columns[: facts.columns.index("borough")])
+        return stored_trips(self.lake)
 
     def zone_records(self) -> DataFrame:
         """The lookup as the file has it, with any bad or repeated ids."""

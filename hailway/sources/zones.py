@@ -1,5 +1,7 @@
 """Readers of the zone lookup."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,14 @@ def read_zones(spark: SparkSession, path: str) -> DataFrame:
     return zones
 
 
+def read_zone_lines(spark: SparkSession, path: str, downloaded_on: date) -> DataFrame:
+    """One downloaded CSV file, line by line, in the layout that ``parse_zone_lines`` takes."""
+    lines = F.posexplode(F.split("value", r"\r?\n")).alias("position", "line_text")
+    line_no = F.col("position").cast("long") + 1
+    numbered = spark.read.text(path, wholetext=True).select(lines)
+    return numbered.select(F.lit(downloaded_on).alias("downloaded_on"), line_no.alias("line_no"), "line_text")
+
+
 def parse_zone_lines(lines: DataFrame) -> DataFrame:
     """The records of downloads that are kept line by line (downloaded_on, line_no, line_text).
 

@@ -85,6 +85,31 @@ def test_command_stores_its_table(run, lake, command, table, rows):
     assert lake.read(table).count() == rows
 
 
+def test_zone_history_follows_the_downloaded_files(run, lake, tmp_path):
+    run("merge-zones", "--downloaded-on=2026-01-01")
+    (tmp_path / "zones.csv").write_bytes(f"{ZONE_HEADER}\r\n1,South,Old Town,Core\r\n".encode())
+    run("merge-zones", "--downloaded-on=2026-01-09")
+    history = lake.read(tables.ZONE_HISTORY).orderBy("version").collect()
+    assert [(row.valid_from.day, row.borough, row.service_zone) for row in history] == [
+        (1, "North", "Core"),
+        (9, "South", "Core"),
+    ]
+
+
+def test_restored_files_can_be_loaded_again(run, lake, tmp_path):
+    run("archive-weather")
+    run("restore-weather", "2000-01-01", "2999-01-01", f"--output={tmp_path / 'restored'}")
+    run("load-weather", f"--weather={tmp_path / 'restored'}", "--landing-format=parquet")
+    assert [(row.file_name, row.condition) for row in lake.read(tables.WEATHER).collect()] == [("noon.json", "Rain")]
+
+
+def test_reissue_is_compared_with_the_stored_trips(spark, run, tmp_path):
+    run("load-facts")
+    write_table(tmp_path / "reissue.parquet", "taxi_trips", [trip(total_amount=30.0)])
+    run("diff-reissue", f"--trips={tmp_path / 'reissue.parquet'}", f"--output={tmp_path / 'diff'}")
+    assert [row.change for row in spark.read.parquet(str(tmp_path / "diff")).collect()] == ["removed"] * 11
+
+
 def test_reports_and_models_run_on_the_stored_tables(spark, run, lake, tmp_path):
     model, predictions = str(tmp_path / "model"), str(tmp_path / "predictions")
     for command in ("load-weather", "load-facts", "report dashboard_cube --store", "forecast 2026-01-06 2026-01-07"):
