@@ -1,3 +1 @@
 """Taxi trip and weather pipelines, marts and analyses on Apache Spark."""
-
-__version__ = "0.1.0"

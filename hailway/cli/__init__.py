@@ -1,13 +1,15 @@
 """The command line: one command per job, for a scheduler or a person to call. A failed job exits non-zero."""
 
 import logging
-from argparse import ArgumentParser
-from collections.abc import Sequence
+from argparse import ArgumentParser, RawDescriptionHelpFormatter
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import SparkSession
 
 from hailway.cli import analyses, batches, streams
 from hailway.cli.arguments import argument_definitions
+from hailway.jobs.reports import REPORTS
+from hailway.queries.index import all_queries
 from hailway.session import build_session
 
 COMMANDS = batches.COMMANDS | streams.COMMANDS | analyses.COMMANDS
@@ -24,6 +26,8 @@ def build_parser() -> ArgumentParser:
         command.set_defaults(job=job)
         for name in names:
             command.add_argument(name, **definitions[name])
+    _list_purposes(commands.choices["query"], all_queries())
+    _list_purposes(commands.choices["report"], REPORTS)
     return parser
 
 
@@ -37,3 +41,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         settings = {"spark.sql.catalogImplementation": "hive"} if "lake" in args else {}
         spark = build_session(settings | dict(setting.split("=", 1) for setting in args.conf))
     return args.job(spark, args) or 0
+
+
+def _list_purposes(command: ArgumentParser, names: Iterable[str]) -> None:
+    queries = all_queries()
+    command.formatter_class = RawDescriptionHelpFormatter
+    command.epilog = "\n".join(f"{name:30}{queries[name].__doc__}" for name in names)

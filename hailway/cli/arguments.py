@@ -56,8 +56,8 @@ def argument_definitions() -> dict[str, dict]:
         "weather_table": {"choices": list(KEEPERS)},
         "model": {"choices": list(MODELS)},
         "model_path": {"help": "folder of the stored model"},
-        "report": {"choices": list(REPORTS), "metavar": "report", "help": "one of: %(choices)s"},
-        "query": {"choices": list(all_queries()), "metavar": "query", "help": "one of: %(choices)s"},
+        "report": {"choices": list(REPORTS), "metavar": "report", "help": "one of those below"},
+        "query": {"choices": list(all_queries()), "metavar": "query", "help": "one of those below"},
         "folder": {"help": "folder that holds the input tables"},
     }
 

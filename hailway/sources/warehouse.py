@@ -41,13 +41,17 @@ class Warehouse:
 
     @classmethod
     def from_environment(cls, spark: SparkSession) -> "Warehouse":
-        """The warehouse at HAILWAY_JDBC_URL. Any other HAILWAY_JDBC_<NAME>, such as USER, becomes a property."""
+        """The warehouse at HAILWAY_JDBC_URL, used over at most HAILWAY_JDBC_CONNECTIONS connections.
+
+        Any other HAILWAY_JDBC_<NAME>, such as USER, becomes a property.
+        """
         prefix = "HAILWAY_JDBC_"
         names = [name for name in os.environ if name.startswith(prefix)]
         settings = {name.removeprefix(prefix).lower(): os.environ[name] for name in names}
         if "url" not in settings:
             raise KeyError(f"set {prefix}URL to the JDBC address of the warehouse")
-        return cls(spark, settings.pop("url"), settings)
+        url, connections = settings.pop("url"), int(settings.pop("connections", cls.max_connections))
+        return cls(spark, url, settings, connections)
 
     def read(self, table: str, split_on_hour: str | None = None, wall_times: bool = False) -> DataFrame:
         """The rows of ``table``, over several connections if ``split_on_hour`` names a column from 0 to 23.

@@ -49,13 +49,16 @@ def test_failed_reissue_keeps_the_old_month(awkward, lake):
     assert_same_rows(facts.read_facts(lake), before)
 
 
-def test_backfill_resumes_after_a_half_written_month(awkward, lake):
+@pytest.mark.parametrize(
+    ("at_once", "unfinished"), [(1, [date(2025, 12, 1), date(2026, 1, 1)]), (4, [date(2025, 12, 1)])]
+)
+def test_backfill_resumes_after_a_half_written_month(awkward, lake, at_once, unfinished):
     trips, zones = awkward.trips(), awkward.zones()
     in_december = (F.col("file_month") == date(2025, 12, 1)) & (F.col("payment_type") == 6)
     with pytest.raises(Exception, match=MESSAGE):
-        facts.backfill(failing(trips, "extra", in_december), zones, lake)
+        facts.backfill(failing(trips, "extra", in_december), zones, lake, at_once=at_once)
     finished = files_of(lake, tables.FACTS)
-    assert facts.backfill(trips, zones, lake) == [date(2025, 12, 1), date(2026, 1, 1)]
+    assert facts.backfill(trips, zones, lake) == unfinished
     assert facts.backfill(trips, zones, lake) == []
     assert finished < files_of(lake, tables.FACTS)
     assert_same_rows(facts.read_facts(lake), trip_facts(trips, zones))

@@ -172,6 +172,8 @@ def test_connection_settings_come_from_the_environment_and_are_not_printed(spark
     # Both values are made up for this test.
     monkeypatch.setenv("HAILWAY_JDBC_URL", "jdbc:example://host.invalid/db")
     monkeypatch.setenv("HAILWAY_JDBC_PASSWORD", "not-a-password")
+    monkeypatch.setenv("HAILWAY_JDBC_CONNECTIONS", "32")
     warehouse = Warehouse.from_environment(spark)
+    assert warehouse.max_connections == 32
     assert warehouse.properties == {"password": "not-a-password"}
     assert "not-a-password" not in repr(warehouse)
