@@ -56,16 +56,17 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     partitioned by where they start, so as long as the links can be broadcast, the hops need no shuffle.
     """
     weight, stays = F.col("weight"), F.col("leg") == 0
-    loops = links.select("target").distinct().select("target", "target", F.lit(0))
-    legs = materialize(links.select("source", "target", "weight").union(loops).toDF("target", "next", "leg"))
     paths = links.select("source", "target", "weight", F.lit(True).alias("improved"))
+    # Every path can stay where it is, over a loop without weight; only an improved one meets the links.
+    loops = links.select("target").distinct().select("target", "target", F.lit(0), F.explode(F.lit([False, True])))
+    legs = materialize(paths.union(loops).toDF("target", "next", "leg", "improved"))
     while not paths.where("improved").isEmpty():
         # A hop is far more work than its input's size suggests, so the number of tasks isn't left to Spark.
         paths = paths.repartition(shuffle_tasks(links.sparkSession), "source")
         for _ in range(_HOPS_PER_PASS):
             paths = (
-                paths.join(legs, "target")
-                .where(stays | (F.col("improved") & (F.col("source") != F.col("next"))))
+                paths.join(legs, ["target", "improved"])
+                .where(F.col("source") != F.col("next"))
                 .select("source", F.col("next").alias("target"), "leg", (weight + F.col("leg")).alias("weight"))
                 .groupBy("source", "target")
                 .agg(F.min(weight).alias("weight"), F.min(F.when(stays, weight)).alias("known"))
