@@ -19,15 +19,25 @@ from hailway.sources.trips import read_trips
 
 _INPUTS = [*LAKE, "--zones", "--place"]
 
+# The reports that are data tests, each with the column that names what a row has tested.
+_TESTS = {
+    "dq_duplicate_keys": "table_name",
+    "dq_nulls": "column_name",
+    "dq_metric_ranges": "rule_name",
+    "dq_month_drift": "metric",
+}
+
 
 def check(spark: SparkSession, args: Namespace) -> int:
-    """Run all data tests on the stored tables; exit with 1 if any fails."""
-    inputs, passed = _inputs(spark, args), True
-    for name in ("dq_duplicate_keys", "dq_nulls", "dq_metric_ranges", "dq_month_drift"):
-        findings = run_report(name, inputs).toPandas()
+    """Run all data tests on the stored tables; exit with 1 if any fails that isn't tolerated."""
+    inputs, failed = _inputs(spark, args), set()
+    for name, subject in _TESTS.items():
+        findings = run_report(name, inputs).toPandas().sort_values(subject)
         print(name, findings.to_string(index=False), sep="\n", end="\n\n")
-        passed &= findings["passed"].all()
-    return 0 if passed else 1
+        failed |= {f"{name}.{test[subject]}" for test in findings.to_dict("records") if not test["passed"]}
+    for test in sorted(failed):
+        print("tolerated:" if test in args.tolerate else "failed:", test)
+    return 1 if failed - set(args.tolerate) else 0
 
 
 def show(spark: SparkSession, args: Namespace) -> None:
@@ -92,7 +102,7 @@ def _features(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFram
 
 
 COMMANDS = {
-    check: _INPUTS,
+    check: [*_INPUTS, "--tolerate"],
     show: ["table", *LAKE, *RESULT],
     extract_dates: ["first", "last", *LAKE, *RESULT],
     restore_weather: ["first", "last", *LAKE, *RESULT],

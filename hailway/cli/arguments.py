@@ -44,11 +44,12 @@ def argument_definitions() -> dict[str, dict]:
         "--every": {"help": "keep looking for files at this interval, such as '1 minute'"},
         "--quarantine": {"action": "store_true", "help": "send unusable files to the rejects table"},
         "--checkpoint": {"required": True, "help": "durable folder for the stream's progress"},
+        "--tolerate": {"nargs": "*", "default": [], "help": "tests that may fail, such as dq_nulls.passenger_count"},
         "--store": {"action": "store_true", "help": "also replace the table of the report's name"},
         "--cutoff": {"required": True, "type": date.fromisoformat, "help": "first pickup date that isn't learnt from"},
         "--history-days": {"type": int, "default": 91, "help": "days before the first to learn from (%(default)s)"},
         "--output": {"help": "new folder to write the result to"},
-        "--rows": {"type": int, "default": 20, "help": "rows to print (%(default)s)"},
+        "--rows": {"type": int, "default": 50, "help": "rows to print (%(default)s)"},
         "--vertical": {"action": "store_true", "help": "print one value per line"},
         "first": {"type": date.fromisoformat, "help": "first date, such as 2026-01-01"},
         "last": {"type": date.fromisoformat, "help": "last date, included"},
@@ -73,8 +74,8 @@ def match_of(args: Namespace) -> HourMatch:
 
 
 def deliver(result: DataFrame, args: Namespace) -> None:
-    """Write or print ``result``, as the ``RESULT`` arguments ask."""
+    """Write ``result`` or print its first rows in order, as the ``RESULT`` arguments ask."""
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(args.rows, truncate=False, vertical=args.vertical)
+        result.orderBy(*range(1, len(result.columns) + 1)).show(args.rows, truncate=False, vertical=args.vertical)

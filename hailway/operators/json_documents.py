@@ -63,7 +63,16 @@ def json_shape(text: str) -> Column:
     def refuse(constant: str):
         raise ValueError(f"{constant} isn't JSON")
 
-    def fields_of(document: dict) -> frozenset[tuple[str, str]]:
+    def outline(document: dict) -> tuple:
+        """Keys, list lengths and types, level by level. Far cheaper than the paths, which it determines."""
+        parts, values = [], [document]
+        for value in values:
+            kind = type(value)
+            parts.append(tuple(value) if kind is dict else len(value) if kind is list else kind)
+            values += value.values() if kind is dict else value if kind is list else ()
+        return tuple(parts)
+
+    def describe(document: dict) -> str:
         fields, pending = set(), list(document.items())
         while pending:
             path, value = pending.pop()
@@ -72,13 +81,13 @@ def json_shape(text: str) -> Column:
                 pending += [(f"{path}.{key}", child) for key, child in value.items()]
             elif isinstance(value, list):
                 pending += [(f"{path}[]", child) for child in value]
-        return frozenset(fields)
+        return json.dumps([{"path": path, "json_type": kind} for path, kind in sorted(fields)])
 
     @F.pandas_udf("string")
     def shapes(bodies: pd.Series) -> pd.Series:
         # Only the type of a number matters, and Python refuses to convert very long integers.
         decoder = json.JSONDecoder(parse_int=len, parse_constant=refuse)
-        written = {}
+        described = {}
 
         def shape(body: str) -> str | None:
             try:
@@ -87,10 +96,10 @@ def json_shape(text: str) -> Column:
                 return None
             if not isinstance(document, dict):
                 return None
-            fields = fields_of(document)
-            if fields not in written:
-                written[fields] = json.dumps([{"path": path, "json_type": kind} for path, kind in sorted(fields)])
-            return written[fields]
+            key = outline(document)
+            if key not in described:
+                described[key] = describe(document)
+            return described[key]
 
         return bodies.map(shape, na_action="ignore")
 

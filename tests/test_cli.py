@@ -58,7 +58,8 @@ def test_corrections_reach_the_marts(run, lake, tmp_path, scope):
     counts = {row.weather_category: row.total_trips for row in lake.read(tables.SUMMARY).collect()}
     assert counts == {"Pluvieux": 5, "Clair": 5}
     assert lake.exists(tables.ENRICHED) == (not scope)
-    assert run("check") == 1
+    assert run("check", "--tolerate", "dq_duplicate_keys.taxi_trips") == 1
+    assert run("check", "--tolerate", "dq_duplicate_keys.taxi_trips", "dq_duplicate_keys.weather_obs") == 0
 
 
 def test_dates_are_extracted_and_replaced_copies_listed(spark, run, tmp_path, capsys):
