@@ -43,6 +43,7 @@ REPORTS = {
     "trip_clock_changes": cleaning.clock_change_trips,
     "weather_feed_gaps": feed.feed_gaps,
     "weather_feed_latency": feed.feed_latency,
+    "weather_reading_spikes": feed.reading_spikes,
     "weather_hourly_filled": feed.hourly_filled,
     "dashboard_cube": marts.dashboard_cube,
     "duration_distribution": trip_reports.duration_distribution,

@@ -16,6 +16,7 @@ from hailway.functions.clock import CITY_TIME_ZONE, HOURS_PER_DAY, hour_of_day,
 from hailway.functions.trips import pickup_hour
 from hailway.functions.weather import precipitation
 from hailway.models.factors import Factor, fit_factors
+from hailway.operators.groups import add_up
 from hailway.plans.pairs import trip_hours
 from hailway.plans.weather import city_hours
 from hailway.session import materialize
@@ -73,6 +74,31 @@ def forecast_demand(
     )
 
 
+def forecast_accuracy(forecast: DataFrame, zones: DataFrame) -> DataFrame:
+    """How well a forecast whose hours have passed did in each borough.
+
+    ``explained`` is the part of the zones' hour-to-hour variance that it caught. Even a perfect forecast of
+    counts misses by chance; ``dispersion`` is the squared error relative to that, so near 1 little is left to gain.
+    """
+    actual, predicted = F.col("actual_trips"), F.col("predicted_trips")
+    per_zone = forecast.groupBy("locationid").agg(
+        F.count("*").alias("hours"),
+        F.sum(actual).alias("actual_trips"),
+        F.sum(predicted).alias("predicted_trips"),
+        F.sum((actual - predicted) ** 2).alias("squared_error"),
+        (F.var_pop(actual) * F.count("*")).alias("variation"),
+    )
+    boroughs = add_up(per_zone.join(zones.select("locationid", "borough"), "locationid").drop("locationid"), "borough")
+    return boroughs.select(
+        "borough",
+        actual,
+        predicted,
+        F.sqrt(F.col("squared_error") / F.col("hours")).alias("rmse"),
+        (1 - F.try_divide("squared_error", "variation")).alias("explained"),
+        F.try_divide("squared_error", actual).alias("dispersion"),
+    )
+
+
 def _calendar(weather: DataFrame, training: Period, horizon: Period, time_zone: str) -> DataFrame:
     def hours_of(period: Period, is_training: bool) -> DataFrame:
         hours = weather.sparkSession.range(period.hours.start, period.hours.stop).toDF("hour")

@@ -4,7 +4,9 @@ A place's files are reduced to one row per hour before any window, so its ordere
 that a 32-bit ``dt`` can name, however often it was polled.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hailway.functions.clock import hour_start, second_number
@@ -15,6 +17,9 @@ from hailway.operators.quantiles import quantiles_of_counts
 from hailway.schemas import READINGS, WEATHER_DOCUMENT
 from hailway.session import materialize
 
+# More than a reading goes up and down again in a few hours: in degrees, percent and metres per second.
+IMPLAUSIBLE_JUMPS = {"temperature": 10, "humidity": 60, "wind_speed": 20}
+
 
 def feed_gaps(observations: DataFrame) -> DataFrame:
     """Each run of UTC hours without an observation that lies between two observed hours of a place."""
@@ -50,9 +55,8 @@ def feed_latency(observations: DataFrame) -> DataFrame:
 
 def hourly_filled(observations: DataFrame) -> DataFrame:
     """Every UTC hour of each place's history, with the last readings known at its end and their age."""
-    timed = observations.select("place_id", observed_hour().alias("hour"), "timestamp", "file_name", *READINGS)
     return (
-        latest_per_key(timed, ["place_id", "hour"], ["timestamp", "file_name"])
+        _last_of_each_hour(observations)
         .withColumn("gap", F.zeroifnull(_next_observed_hour() - F.col("hour") - 1))
         .withColumn("hours_stale", F.explode(F.sequence(F.lit(0), "gap")))
         .select(
@@ -61,6 +65,37 @@ def hourly_filled(observations: DataFrame) -> DataFrame:
     )
 
 
+def reading_spikes(
+    observations: DataFrame, jumps: Mapping[str, float] = IMPLAUSIBLE_JUMPS, reach_hours: int = 3
+) -> DataFrame:
+    """The hourly readings that lie further than a jump above, or below, both the one before and the one after.
+
+    Weather that turns stays turned for a while, so these are faults, even where the value as such is possible.
+    An hour is judged only if the place was observed within ``reach_hours`` on both sides.
+    """
+    in_order, hour = _place_in_order(), F.col("hour")
+    series = [
+        F.struct(
+            F.lit(name).alias("measure"),
+            F.lag(name).over(in_order).cast("double").alias("before"),
+            F.col(name).cast("double").alias("reading"),
+            F.lead(name).over(in_order).cast("double").alias("after"),
+            F.lit(float(jump)).alias("jump"),
+        )
+        for name, jump in jumps.items()
+    ]
+    farthest = F.greatest(hour - F.lag(hour).over(in_order), F.lead(hour).over(in_order) - hour)
+    rise, fall, jump = F.col("reading") - F.col("before"), F.col("reading") - F.col("after"), F.col("jump")
+    return (
+        _last_of_each_hour(observations)
+        .withColumns({"series": F.array(*series), "farthest": farthest})
+        .where(F.col("farthest") <= reach_hours)
+        .select("place_id", "timestamp", "file_name", F.inline("series"))
+        .where(((rise > jump) & (fall > jump)) | ((rise < -jump) & (fall < -jump)))
+        .drop("jump")
+    )
+
+
 def schema_drift(files: DataFrame) -> DataFrame:
     """Every path and JSON type in the landed documents: in how many files, when, and whether it is declared.
 
@@ -96,5 +131,14 @@ def archive_inventory(archive: DataFrame) -> DataFrame:
     )
 
 
+def _last_of_each_hour(observations: DataFrame) -> DataFrame:
+    timed = observations.select("place_id", observed_hour().alias("hour"), "timestamp", "file_name", *READINGS)
+    return latest_per_key(timed, ["place_id", "hour"], ["timestamp", "file_name"])
+
+
+def _place_in_order() -> WindowSpec:
+    return Window.partitionBy("place_id").orderBy("hour")
+
+
 def _next_observed_hour() -> Column:
-    return F.lead("hour").over(Window.partitionBy("place_id").orderBy("hour"))
+    return F.lead("hour").over(_place_in_order())

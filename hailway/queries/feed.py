@@ -51,6 +51,25 @@ SELECT grid.place_id, weather_hour, temperature, humidity, wind_speed, condition
 FROM grid ASOF JOIN winners ON grid.place_id = winners.place_id AND weather_hour + INTERVAL 1 HOUR > timestamp"""
 
 
+def weather_reading_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the readings that jump away from the hours on both sides, which points to a faulty sensor."""
+    return feed.reading_spikes(observations(Dataset(spark, folder).weather_files()))
+
+
+WEATHER_READING_SPIKES_SQL = f"""{WITH_FEED},
+hourly AS (
+    SELECT place_id, timestamp, file_name, date_trunc('hour', timestamp) AS top, temperature, humidity, wind_speed
+    FROM observations
+    QUALIFY row_number() OVER (PARTITION BY place_id, top ORDER BY timestamp DESC, file_name DESC) = 1)
+SELECT place_id, timestamp, file_name, measure,
+    lag(reading) OVER series AS before, reading, lead(reading) OVER series AS after
+FROM hourly UNPIVOT INCLUDE NULLS (reading FOR measure IN (temperature, humidity, wind_speed))
+JOIN (VALUES ('temperature', 10), ('humidity', 60), ('wind_speed', 20)) jumps(measure, jump) USING (measure)
+WINDOW series AS (PARTITION BY place_id, measure ORDER BY top)
+QUALIFY lag(top) OVER series >= top - INTERVAL 3 HOUR AND lead(top) OVER series <= top + INTERVAL 3 HOUR
+    AND abs(reading - before) > jump AND abs(reading - after) > jump AND (reading > before) = (reading > after)"""
+
+
 def weather_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Take stock of the fields and types in the landed documents, against the declared schema."""
     return feed.schema_drift(Dataset(spark, folder).weather_files())

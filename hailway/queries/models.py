@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hailway import tables
 from hailway.models import tipping, trip_models, zone_clusters
-from hailway.models.forecast import Period, forecast_demand
+from hailway.models.forecast import Period, forecast_accuracy, forecast_demand
 from hailway.models.weather_effect import weather_effect
 from hailway.queries.dataset import Dataset
 from hailway.session import scratch_folder
@@ -42,6 +42,11 @@ def hourly_demand_forecast(
     return Lake.scratch(spark).replace(tables.DEMAND_FORECAST, forecast)
 
 
+def demand_forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the demand forecast against the month that it didn't see, borough by borough."""
+    return forecast_accuracy(hourly_demand_forecast(spark, folder), Dataset(spark, folder).zones())
+
+
 def zone_demand_clusters(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Group the zones by the shape of their day, such as commuter, nightlife or airport zones."""
     data = Dataset(spark, folder)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hailway.models import trip_models
-from hailway.models.forecast import Period, forecast_demand
+from hailway.models.forecast import Period, forecast_accuracy, forecast_demand
 from hailway.queries import models
 from hailway.queries.definitions import WITH_CITY
 from hailway.schemas import DROPOFF, PICKUP
@@ -96,6 +96,18 @@ def test_forecast_beats_each_zones_mean(medium, result):
     assert ((forecast.actual_trips - forecast.predicted_trips) ** 2).sum() <= 0.97 * baseline
 
 
+def test_accuracy_pools_the_zones_of_a_borough(spark, dataset):
+    zones = dataset(taxi_zones=[zone(1), zone(2), zone(3, None)]).zones()
+    forecast = spark.sql(
+        """FROM VALUES (1, 0, 1e0), (1, 4, 3e0), (2, 10, 10e0), (2, 6, 8e0), (3, 0, 0e0)
+        AS t(locationid, actual_trips, predicted_trips)"""
+    )
+    assert {row.borough: row[1:] for row in forecast_accuracy(forecast, zones).collect()} == {
+        "North": pytest.approx((20, 22, (6 / 4) ** 0.5, 1 - 6 / 16, 6 / 20)),
+        None: (0, 0, 0, None, None),
+    }
+
+
 def test_forecast_draws_only_on_the_training_period(awkward):
     periods = Period(date(2025, 10, 10), date(2025, 12, 31)), Period(date(2026, 1, 1), date(2026, 1, 2))
     trips = awkward.trips()

@@ -4,7 +4,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from hailway.plans import cleaning, marts, quality, trip_reports, weather_effects
+from hailway.plans import cleaning, feed, marts, quality, trip_reports, weather_effects
 from hailway.plans.facts import trip_facts, with_features
 from hailway.plans.weather import weather_rows
 from hailway.schemas import DROPOFF
@@ -177,3 +177,10 @@ def test_reissue_diff_sees_values_that_only_changed_places(dataset):
     data = dataset(taxi_trips=first, taxi_trips_reissue=second)
     changes = [row.change for row in cleaning.reissue_diff(data.trips(), data.reissued_trips()).collect()]
     assert sorted(changes) == ["added"] * 3 + ["removed"] * 3
+
+
+def test_a_spike_is_a_fault_but_a_lasting_change_is_weather(dataset):
+    temperatures = {0: 5.0, 1: 30.0, 2: 6.0, 3: 5.0, 4: -9.0, 5: -8.0, 9: 20.0, 10: -8.0, 11: None, 12: 9.0, 13: -8.0}
+    files = [weather_file(f"{h}", document(NOON + timedelta(hours=h), temp=temp)) for h, temp in temperatures.items()]
+    spikes = feed.reading_spikes(weather_rows(dataset(weather_files=files).weather_files()))
+    assert [row[2:] for row in spikes.collect()] == [("1", "temperature", 5.0, 30.0, 6.0)]
