@@ -51,7 +51,9 @@ def _daily_profiles(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def _k_means(profiles: DataFrame, k: int, seeds: range) -> DataFrame:
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
+    # A seeding step may find just one new centre if a few profiles lie far from the rest, so it takes k steps.
+    k_means = KMeans(k=k, initSteps=k, tol=0, maxIter=500, predictionCol="cluster")
     with cached(points.repartition(_PARTITIONS, "locationid").sortWithinPartitions("locationid")) as ordered:
-        models = [KMeans(k=k, seed=seed, tol=0, maxIter=500, predictionCol="cluster").fit(ordered) for seed in seeds]
+        models = [k_means.setSeed(seed).fit(ordered) for seed in seeds]
         best = min(models, key=lambda run: (run.summary.clusterSizes.count(0), round(run.summary.trainingCost, 9)))
     return best.transform(points).drop("features")

@@ -141,6 +141,15 @@ def test_equal_profiles_share_a_cluster(spark, dataset):
     assert found == [(1, 24, 1, 0), (2, 48, 1, 0), (3, 24, 3, 0)]
 
 
+def test_all_clusters_are_filled_however_unevenly_the_profiles_lie(spark, dataset):
+    trips = []
+    for number, late in enumerate([0, 1, 2, 30, 900, 27_000]):
+        trips += [trip(NOON.replace(hour=8), pulocationid=number)] * (27_000 - late)
+        trips += [trip(NOON.replace(hour=9), pulocationid=number)] * late
+    data = dataset(taxi_trips=trips, taxi_zones=[zone(n) for n in range(6)])
+    assert len({row.cluster_id for row in models.zone_demand_clusters(spark, data.folder).collect()}) == 5
+
+
 @pytest.mark.runs("tip_weather_bootstrap", on=["small", "awkward"])
 def test_bootstrap_is_close_to_a_much_longer_one(data, result):
     intervals = result.collect()
