@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hailway import tables
 from hailway.cli.arguments import LAKE, RESULT, deliver, lake_of
-from hailway.jobs.facts import read_pickup_dates, stored_trips
+from hailway.jobs.facts import read_pickup_dates, stored_dates, stored_trips
 from hailway.jobs.reports import StoredInputs, run_report
 from hailway.jobs.weather import restore_files
 from hailway.models.forecast import Period, forecast_demand
@@ -70,7 +70,10 @@ def report(spark: SparkSession, args: Namespace) -> None:
 def forecast(spark: SparkSession, args: Namespace) -> None:
     """Replace the forecast of every zone's hourly pickups by one for a range of dates."""
     inputs = _inputs(spark, args)
-    training = Period(args.first - timedelta(args.history_days), args.first - timedelta(1))
+    # Days that haven't been loaded mustn't pass for days without demand.
+    oldest, newest = stored_dates(inputs.lake)
+    last = min(newest, args.first - timedelta(1))
+    training = Period(max(oldest, last - timedelta(args.history_days - 1)), last)
     rows = forecast_demand(inputs.trips(), inputs.zones(), inputs.weather(), training, Period(args.first, args.last))
     inputs.lake.replace(tables.DEMAND_FORECAST, rows)
 

@@ -47,7 +47,7 @@ def argument_definitions() -> dict[str, dict]:
         "--tolerate": {"nargs": "*", "default": [], "help": "tests that may fail, such as dq_nulls.passenger_count"},
         "--store": {"action": "store_true", "help": "also replace the table of the report's name"},
         "--cutoff": {"required": True, "type": date.fromisoformat, "help": "first pickup date that isn't learnt from"},
-        "--history-days": {"type": int, "default": 91, "help": "days before the first to learn from (%(default)s)"},
+        "--history-days": {"type": int, "default": 91, "help": "most stored days to learn from (%(default)s)"},
         "--output": {"help": "new folder to write the result to"},
         "--rows": {"type": int, "default": 50, "help": "rows to print (%(default)s)"},
         "--vertical": {"action": "store_true", "help": "print one value per line"},

@@ -118,7 +118,10 @@ def test_reports_and_models_run_on_the_stored_tables(spark, run, lake, tmp_path)
     run("train", "duration", model, "--cutoff=2026-01-06")
     run("predict", "duration", model, "--cutoff=2026-01-01", f"--output={predictions}")
     assert [row.trips for row in lake.read(tables.DASHBOARD).collect()] == [12] * 8
-    assert lake.read(tables.DEMAND_FORECAST).count() == 48
+    forecast = [row.predicted_trips for row in lake.read(tables.DEMAND_FORECAST).collect()]
+    assert len(forecast) == 48
+    # The stored month has had twelve trips in two working days, and two more working days are forecast.
+    assert sum(forecast) == pytest.approx(12)
     assert [round(row.predicted_minutes) for row in spark.read.parquet(predictions).collect()] == [10] * 12
 
 
