@@ -45,6 +45,11 @@ def hour_start(hour: Column | str) -> Column:
     return F.expr(_EPOCH) + F.expr("INTERVAL 1 HOUR") * (F.col(hour) if isinstance(hour, str) else hour)
 
 
+def midnight(day: date) -> Column:
+    """The wall time at which ``day`` begins, as a literal that a filter can hand to the scan."""
+    return F.lit(day.isoformat()).cast("timestamp_ntz")
+
+
 def day_number(hour: str) -> Column:
     """The number of the day that holds a numbered hour."""
     return F.floor(F.col(hour) / HOURS_PER_DAY)
@@ -81,7 +86,7 @@ def utc_seconds(column: str, time_zone: str) -> Column:
     return F.filter(candidates, lambda instant: instant + offset_at(instant) == shown)
 
 
-def clock_change_days(time_zone: str, first: date = date(1970, 1, 1), last: date = date(2100, 1, 1)) -> list[date]:
+def clock_change_days(time_zone: str, first: date, last: date) -> list[date]:
     """The dates that end under another UTC offset than the day before did."""
     zone = ZoneInfo(time_zone)
     evenings = [datetime.combine(first + timedelta(days), time.max, zone) for days in range((last - first).days + 1)]

@@ -4,9 +4,11 @@ The cells are hours of the calendar or time slots of zones, so their number does
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,3 +39,30 @@ def fit_factors(cells: DataFrame, factors: Sequence[Factor]) -> DataFrame:
         cells = cells.withColumn(name, F.zeroifnull(F.try_divide(observed, expected)))
         fitted[name] = F.col(name)
     return cells.withColumn("rate", product())
+
+
+def settle_factors(cells: DataFrame, factors: Mapping[str, str], tolerance: float) -> DataFrame:
+    """Add each named factor, one value per value of its key column, so that their product fits ``trips``.
+
+    The factors are swept until a sweep moves less than the share ``tolerance`` of the trips between cells. Sparse
+    counts take thousands of sweeps, so one task does them in memory: a century of hours is under a million cells.
+    """
+
+    def settle(table: pa.Table) -> pa.Table:
+        trips = table["trips"].fill_null(0).to_numpy()
+        groups = {
+            name: table[key].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+            for name, key in factors.items()
+        }
+        values = {name: np.ones(len(table)) for name in factors}
+        fitted, before = np.ones(len(table)), np.zeros(len(table))
+        while np.abs(fitted - before).sum() > tolerance * trips.sum():
+            before = fitted
+            for name, group in groups.items():
+                observed, expected = np.bincount(group, trips), np.bincount(group, fitted)
+                step = (observed / np.where(expected > 0, expected, 1))[group]
+                values[name], fitted = values[name] * step, fitted * step
+        return pa.table(dict(zip(table.column_names, table.columns)) | values)
+
+    schema = cells.withColumns({name: F.lit(0.0) for name in factors}).schema
+    return cells.groupBy().applyInArrow(settle, schema.toNullable())

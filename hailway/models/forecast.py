@@ -7,18 +7,18 @@ fitting is done on the calendar and on zones times 48 time slots.
 """
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailway.functions.clock import CITY_TIME_ZONE, HOURS_PER_DAY, hour_of_day, hour_start, is_holiday
-from hailway.functions.trips import pickup_hour
+from hailway.functions.clock import CITY_TIME_ZONE, HOURS_PER_DAY, hour_of_day, hour_start, is_holiday, midnight
 from hailway.functions.weather import precipitation
 from hailway.models.factors import Factor, fit_factors
 from hailway.operators.groups import add_up
 from hailway.plans.pairs import trip_hours
 from hailway.plans.weather import city_hours
+from hailway.schemas import PICKUP
 from hailway.session import materialize
 
 # How many trips it takes to move a factor halfway from 1 to what they show.
@@ -45,6 +45,10 @@ class Period:
         """Whether a numbered hour lies in the period."""
         return hour.between(self.hours.start, self.hours.stop - 1)
 
+    def covers(self, wall: Column) -> Column:
+        """Whether a wall time lies in the period, in a form that reaches the scan."""
+        return (wall >= midnight(self.first)) & (wall < midnight(self.last + timedelta(days=1)))
+
 
 def forecast_demand(
     trips: DataFrame,
@@ -55,7 +59,7 @@ def forecast_demand(
     time_zone: str = CITY_TIME_ZONE,
 ) -> DataFrame:
     """Predicted and actual pickups of every zone in every hour of ``horizon``, learnt from ``training`` only."""
-    needed = trips.where(training.holds(pickup_hour()) | horizon.holds(pickup_hour()))
+    needed = trips.where(training.covers(F.col(PICKUP)) | horizon.covers(F.col(PICKUP)))
     demand = materialize(trip_hours(needed, F.col("pulocationid").alias("locationid")))
     history = demand.where(training.holds(F.col("hour")))
     city = materialize(_city_volume(history, _calendar(weather, training, horizon, time_zone)))

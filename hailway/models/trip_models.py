@@ -44,6 +44,13 @@ _NUMBERS = ["log_distance", "log_distance_squared"]
 _PRIOR_TRIPS = 10
 _TYPICAL_MINUTES = 15
 
+# The tolerance ends a fit, usually after some dozens of iterations. One that takes this many fails.
+MOST_ITERATIONS = 2000
+
+
+class NotConvergedError(RuntimeError):
+    """A fit has used up its iterations before it met its tolerance."""
+
 
 def trip_features(trips: DataFrame, zones: DataFrame, weather: DataFrame) -> DataFrame:
     """Add what both models draw on. All of it is known at pickup, given the destination and the distance."""
@@ -139,5 +146,8 @@ def _fit(estimator: Estimator, cells: DataFrame, prior: DataFrame, categories: S
     hasher = FeatureHasher(
         inputCols=[*categories, *_NUMBERS], categoricalCols=list(categories), outputCol="features", numFeatures=2**14
     )
-    estimator.setParams(weightCol="trips", regParam=_PRIOR_TRIPS / trips, standardization=False, maxIter=30, tol=1e-4)
-    return Pipeline(stages=[hasher, estimator]).fit(cells)
+    estimator.setParams(weightCol="trips", regParam=_PRIOR_TRIPS / trips, standardization=False, tol=1e-4)
+    model = Pipeline(stages=[hasher, estimator.setMaxIter(MOST_ITERATIONS)]).fit(cells)
+    if model.stages[-1].summary.totalIterations >= MOST_ITERATIONS:
+        raise NotConvergedError(f"the fit hasn't settled after {MOST_ITERATIONS} iterations")
+    return model

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hailway.functions.clock import CITY_TIME_ZONE, HOURS_PER_WEEK, hour_of_week
 from hailway.functions.weather import precipitation
-from hailway.models.factors import Factor, fit_factors
+from hailway.models.factors import settle_factors
 from hailway.plans.facts import with_pickup_zone
 from hailway.plans.pairs import trip_hours
 from hailway.plans.weather import city_hours
@@ -25,12 +25,11 @@ SHIFT_HOURS, FIRST_SHIFT_STARTS = 12, 5
 # The kinds of bad weather that are reported, and the precipitation that each covers.
 BAD_WEATHER = {"rain": ["rain"], "snow": ["snow"], "storm": ["storm"], "any": ["rain", "snow", "storm"]}
 
-_SWEEPS = 3
 _Z_95 = 1.96
 
 
 def weather_effect(
-    trips: DataFrame, zones: DataFrame, weather: DataFrame, time_zone: str = CITY_TIME_ZONE
+    trips: DataFrame, zones: DataFrame, weather: DataFrame, time_zone: str = CITY_TIME_ZONE, tolerance: float = 1e-8
 ) -> DataFrame:
     """One row per area (the city or a borough), kind of bad weather and measure (trips or revenue).
 
@@ -38,9 +37,11 @@ def weather_effect(
     is the part of ``observed`` that fair weather wouldn't have brought, negative for a loss, within the 95%
     interval from ``effect_low`` to ``effect_high``. ``shifts`` counts those that had both kinds of hours;
     without any the estimates are null. The interval needs two, and more than a week of weather.
+
+    The usual levels are fitted until a further sweep moves less than the share ``tolerance`` of the trips.
     """
     counts = materialize(trip_hours(with_pickup_zone(trips, zones, "borough"), "borough", amount="total_amount"))
-    hours = materialize(_with_weekly_rhythm(city_hours(weather, time_zone), counts))
+    hours = materialize(_with_weekly_rhythm(city_hours(weather, time_zone), counts, tolerance))
     group = ["scope", "borough", "weather", "measure"]
     usual_bad, usual_fair = F.col("usual_bad"), F.col("usual_fair")
     terms = _shift_totals(counts, hours).withColumns(
@@ -77,7 +78,7 @@ def weather_effect(
     )
 
 
-def _with_weekly_rhythm(hours: DataFrame, counts: DataFrame) -> DataFrame:
+def _with_weekly_rhythm(hours: DataFrame, counts: DataFrame, tolerance: float) -> DataFrame:
     """Each observed hour's ``shift``, ``sky`` and ``usual`` level.
 
     The rhythm is fitted together with the shifts and the weather. A plain mean per hour of the week would
@@ -88,11 +89,10 @@ def _with_weekly_rhythm(hours: DataFrame, counts: DataFrame) -> DataFrame:
         "trips",
         precipitation().alias("sky"),
         F.floor((F.col("hour") - FIRST_SHIFT_STARTS) / SHIFT_HOURS).alias("shift"),
-        F.lit(1).alias("exposure"),
+        hour_of_week("hour").alias("slot"),
     )
-    rhythm = Factor("usual", [hour_of_week("hour")])
-    sweep = [Factor("by_shift", ["shift"]), Factor("by_sky", ["sky"]), rhythm]
-    return fit_factors(cells, [rhythm, *sweep * _SWEEPS]).select("hour", "shift", "sky", "usual")
+    factors = {"usual": "slot", "by_shift": "shift", "by_sky": "sky"}
+    return settle_factors(cells, factors, tolerance).select("hour", "shift", "sky", "usual")
 
 
 def _shift_totals(counts: DataFrame, hours: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailway.operators.joins import lookup_join
-from hailway.session import materialize
+from hailway.session import materialize, shuffle_tasks
 
 _BAND_BITS = 12
 
@@ -64,7 +64,9 @@ def bootstrap_draws(units: DataFrame, group: str, order: str, resamples: int, se
         {"_unit": F.row_number().over(members.orderBy(order)) - 1, "_units": F.count("*").over(members)}
     )
     drawn = F.pmod(F.xxhash64(F.lit(seed), group, "resample", "_unit"), "_units")
-    draws = numbered.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples)))).select(
+    # The window leaves each group in one task, so the units are dealt out before they are multiplied.
+    spread = numbered.repartition(shuffle_tasks(units.sparkSession), group, "_unit")
+    draws = spread.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples)))).select(
         group, "resample", drawn.alias("_unit")
     )
     return draws.join(numbered, [group, "_unit"]).select("resample", *units.columns)

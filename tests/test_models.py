@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hailway.models import trip_models
 from hailway.models.forecast import Period, forecast_accuracy, forecast_demand
+from hailway.models.weather_effect import weather_effect
 from hailway.queries import models
 from hailway.queries.definitions import WITH_CITY
 from hailway.schemas import DROPOFF, PICKUP
@@ -75,6 +76,22 @@ def test_models_fall_back_on_their_priors_without_training_trips(name, result):
     assert result.first()[-1] == pytest.approx({"trip_duration_model": 15, "generous_tip_model": 0.5}[name])
 
 
+def test_fit_that_runs_out_of_iterations_fails(small, tmp_path, monkeypatch):
+    monkeypatch.setattr(trip_models, "MOST_ITERATIONS", 2)
+    features = trip_models.trip_features(small.trips(), small.zones(), small.weather())
+    with pytest.raises(trip_models.NotConvergedError):
+        trip_models.train_duration_model(features, str(tmp_path / "model"))
+
+
+def test_further_sweeps_leave_the_weather_effect_as_it_is(medium):
+    inputs = medium.trips(), medium.zones(), medium.weather()
+    settled, swept_on = (
+        weather_effect(*inputs, **more).where("scope = 'city' AND weather = 'any' AND measure = 'trips'").first().effect
+        for more in ({}, {"tolerance": 1e-10})
+    )
+    assert settled == pytest.approx(swept_on, rel=1e-5)
+
+
 def test_features_ignore_how_the_trip_ended(awkward):
     trips = awkward.trips()
     blinded = trips.withColumns({name: F.lit(None) for name in (DROPOFF, "tip_amount", "total_amount", "fare_amount")})
