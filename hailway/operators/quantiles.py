@@ -33,13 +33,21 @@ def exact_quantiles(
     distinct values of the wanted bands are shuffled.
     """
     values = _with_band(_values(rows, keys, value, copies))
-    wanted = materialize(_wanted_bands(values, keys, quantiles))
-    band = [*keys, "band"]
-    inside = lookup_join(values, wanted.drop("rows"), {name: name for name in band}, "inner", nulls_match=True)
-    counts = add_up(inside, *band, "size", "before", "value")
-    if not wanted.where(F.col("rows") > CROWDED_BAND).isEmpty():
-        counts = _in_even_pieces(counts, keys)
-    return _picked(counts, keys, quantiles)
+    return _from_wanted_bands(values, _band_sizes(values, keys), keys, quantiles)
+
+
+def quantiles_and_totals(
+    rows: DataFrame, keys: Sequence[str], value: Column, quantiles: Mapping[str, float], totals: Sequence[Column]
+) -> DataFrame:
+    """Every group with its ``totals``, which are named sums or counts, and its quantiles, if it has a ``value``.
+
+    The totals are taken along with the band sizes, so ``rows`` are still read only twice.
+    """
+    banded = _with_band(rows.withColumns({"value": value, "copies": F.lit(1)}))
+    sizes = materialize(_band_sizes(banded, keys, *totals))
+    values = _with_band(_values(rows, keys, value))
+    picked = _from_wanted_bands(values, sizes.where(F.isnotnull("band")), keys, quantiles)
+    return null_safe_join(add_up(sizes.drop("band", "in_band", "rows"), *keys), picked, keys, "left")
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
@@ -53,7 +61,20 @@ def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], quantiles: Mappi
     The grid limits how many distinct values a band can hold, so none has to be checked or split.
     """
     counts = _with_band(counts)
-    return _picked(null_safe_join(counts, _wanted_bands(counts, keys, quantiles), [*keys, "band"]), keys, quantiles)
+    wanted = _wanted_bands(_band_sizes(counts, keys), keys, quantiles)
+    return _picked(null_safe_join(counts, wanted, [*keys, "band"]), keys, quantiles)
+
+
+def _from_wanted_bands(
+    values: DataFrame, sizes: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]
+) -> DataFrame:
+    wanted = materialize(_wanted_bands(sizes, keys, quantiles))
+    band = [*keys, "band"]
+    inside = lookup_join(values, wanted.drop("rows"), {name: name for name in band}, "inner", nulls_match=True)
+    counts = add_up(inside, *band, "size", "before", "value")
+    if not wanted.where(F.col("rows") > CROWDED_BAND).isEmpty():
+        counts = _in_even_pieces(counts, keys)
+    return _picked(counts, keys, quantiles)
 
 
 def _values(rows: DataFrame, keys: Sequence[str], value: Column, copies: Column | int = 1) -> DataFrame:
@@ -64,15 +85,18 @@ def _with_band(values: DataFrame) -> DataFrame:
     return values.withColumn("band", magnitude_band(F.col("value"), _BANDS_PER_LOG_UNIT))
 
 
-def _wanted_bands(counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+def _band_sizes(values: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    return values.groupBy(*keys, "band").agg(F.sum("copies").alias("in_band"), F.count("*").alias("rows"), *totals)
+
+
+def _wanted_bands(sizes: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
     """The bands that hold a wanted position, with the group's ``size`` and the number of values ``before``."""
     group = Window.partitionBy(*keys)
     before, through = F.col("before"), F.col("through")
     holds = [(before <= F.ceil(_position(p))) & (through > F.floor(_position(p))) for p in quantiles.values()]
     return (
-        counts.groupBy(*keys, "band")
-        .agg(F.sum("copies").alias("in_band"), F.count("*").alias("rows"))
-        .withColumns({"size": F.sum("in_band").over(group), "through": F.sum("in_band").over(group.orderBy("band"))})
+        sizes.withColumn("size", F.sum("in_band").over(group))
+        .withColumn("through", F.sum("in_band").over(group.orderBy("band")))
         .withColumn("before", through - F.col("in_band"))
         .where(reduce(operator.or_, holds))
         .select(*keys, "band", "rows", "size", "before")

@@ -1,15 +1,21 @@
 """Validation, repeats, reversals and corrections in the raw trip records."""
 
-from pyspark.sql import DataFrame
+import operator
+from datetime import MAXYEAR, MINYEAR, date, timedelta
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailway.functions.clock import CITY_TIME_ZONE, clock_change_days, utc_seconds
+from hailway.functions.clock import CITY_TIME_ZONE, clock_change_days, midnight, utc_seconds
 from hailway.functions.trips import duration_minutes, pickup_date, pickup_hour
 from hailway.operators.groups import sharing_periods
 from hailway.operators.joins import lookup_join
 from hailway.schemas import DROPOFF, PICKUP, TRIP_IDENTITY
 from hailway.session import materialize
 
+_MOST_YEARS_OF_RANGES = 40
+
 
 def with_trip_status(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Add ``status``: 'ok' or the first reason to reject the record."""
@@ -60,25 +66,41 @@ def net_of_reversals(trips: DataFrame) -> DataFrame:
 
 
 def tip_corrections(trips: DataFrame) -> DataFrame:
-    """The paid trips that were delivered again with another tip, and that the marts count more than once.
+    """The paid trips that were delivered again with another tip, a missing tip being one like any other.
 
-    Nothing says which record is the correction, so ``overcounted_amount`` assumes that the highest bill holds.
+    Each reversal first cancels a charge of the same amount. Nothing says which of the charges that are left is the
+    correction, so ``overcounted_amount`` assumes that the highest holds and the marts count the others in excess.
     """
+    amount, tip, standing = F.col("amount"), F.col("tip_amount"), F.col("standing")
+    reversal = (F.col("total_amount") < 0).eqNullSafe(True)
+    bills = (
+        trips.where(F.isnotnull(PICKUP) & ((F.col("fare_amount") > 0) | reversal))
+        .groupBy(*TRIP_IDENTITY, F.abs("fare_amount").alias("fare_amount"), F.abs("total_amount").alias("amount"))
+        .agg(
+            F.count_if(~reversal).alias("charges"),
+            F.greatest(F.count_if(~reversal) - F.count_if(reversal), F.lit(0)).alias("standing"),
+            F.min(F.when(~reversal, tip)).alias("lowest_tip"),
+            F.max(F.when(~reversal, tip)).alias("highest_tip"),
+            F.some(~reversal & tip.isNull()).alias("untipped"),
+        )
+    )
+    excess = F.sum(standing * amount) - F.max(F.when(standing > 0, amount))
     return (
-        trips.where(F.isnotnull(PICKUP) & (F.col("fare_amount") > 0))
-        .groupBy(*TRIP_IDENTITY, "fare_amount")
+        bills.groupBy(*TRIP_IDENTITY, "fare_amount")
         .agg(
-            F.count("*").alias("records"),
-            F.min("tip_amount").alias("lowest_tip"),
-            F.max("tip_amount").alias("highest_tip"),
-            (F.sum("total_amount") - F.max("total_amount")).alias("overcounted_amount"),
+            F.sum("charges").alias("records"),
+            F.min("lowest_tip").alias("lowest_tip"),
+            F.max("highest_tip").alias("highest_tip"),
+            F.zeroifnull(excess).alias("overcounted_amount"),
+            F.some("untipped").alias("untipped"),
         )
-        .where(F.col("lowest_tip") < F.col("highest_tip"))
+        .where((F.col("lowest_tip") < F.col("highest_tip")) | (F.col("untipped") & F.isnotnull("highest_tip")))
+        .drop("untipped")
     )
 
 
 def clock_change_trips(trips: DataFrame, time_zone: str = CITY_TIME_ZONE) -> DataFrame:
-    """The trips whose duration is off because the clocks changed on the day that they ended, with the true one.
+    """The trips whose duration is off because the clocks changed while they lasted, with the true one.
 
     A time in the repeated hour can mean two instants; the shortest duration that isn't negative is taken.
     """
@@ -86,7 +108,7 @@ def clock_change_trips(trips: DataFrame, time_zone: str = CITY_TIME_ZONE) -> Dat
     durations = F.flatten(F.transform("starts", lambda start: F.transform("ends", lambda end: end - start)))
     elapsed = F.array_min(F.filter(durations, lambda seconds: seconds >= 0)) / 60
     return (
-        trips.where(F.col(DROPOFF).cast("date").isin(clock_change_days(time_zone)))
+        trips.where(_may_meet_a_clock_change(trips, time_zone))
         .withColumns({"starts": starts, "ends": ends})
         .select(*TRIP_IDENTITY, duration_minutes().alias("clock_minutes"), elapsed.alias("elapsed_minutes"))
         .where(F.col("elapsed_minutes") != F.col("clock_minutes"))
@@ -116,3 +138,15 @@ def reissue_diff(trips: DataFrame, reissue: DataFrame) -> DataFrame:
         .where(old != new)
         .withColumn("change", F.when(old == 0, "added").when(new == 0, "removed").otherwise("recounted"))
     )
+
+
+def _may_meet_a_clock_change(trips: DataFrame, time_zone: str) -> Column:
+    """Ranges that reach the scan: one around each change in the files' years, and all times outside those years."""
+    newest, oldest = trips.agg(F.max(F.year("file_month")), F.min(F.year("file_month"))).first()
+    if newest is None or not MINYEAR + _MOST_YEARS_OF_RANGES < newest < MAXYEAR:
+        return F.lit(True)
+    first, end = date(max(oldest, newest - _MOST_YEARS_OF_RANGES), 1, 1), date(newest + 1, 1, 1)
+    pickup, dropoff, day = F.col(PICKUP), F.col(DROPOFF), timedelta(days=1)
+    changes = clock_change_days(time_zone, first - 2 * day, end + 2 * day)
+    near = [(pickup < midnight(change + 2 * day)) & (dropoff >= midnight(change - day)) for change in changes]
+    return reduce(operator.or_, near, (pickup < midnight(first)) | (dropoff >= midnight(end)))

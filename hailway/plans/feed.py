@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hailway.functions.clock import hour_start, second_number
 from hailway.functions.weather import is_late, observed_hour
 from hailway.operators.groups import latest_per_key
+from hailway.operators.joins import lookup_join
 from hailway.operators.json_documents import declared_paths, json_shape, shape_fields
 from hailway.operators.quantiles import quantiles_of_counts
 from hailway.schemas import READINGS, WEATHER_DOCUMENT
@@ -68,29 +69,34 @@ def hourly_filled(observations: DataFrame) -> DataFrame:
 def reading_spikes(
     observations: DataFrame, jumps: Mapping[str, float] = IMPLAUSIBLE_JUMPS, reach_hours: int = 3
 ) -> DataFrame:
-    """The hourly readings that lie further than a jump above, or below, both the one before and the one after.
+    """The readings that lie further than a jump above, or below, both the hour before and the hour after theirs.
 
     Weather that turns stays turned for a while, so these are faults, even where the value as such is possible.
-    An hour is judged only if the place was observed within ``reach_hours`` on both sides.
+    Every observation is judged, against the last one of the nearest observed hour on each side, provided that both
+    are within ``reach_hours``.
     """
-    in_order, hour = _place_in_order(), F.col("hour")
+    in_order, hour, readings = _place_in_order(), F.col("hour"), F.struct(*jumps)
+    observations = materialize(observations.select("place_id", "timestamp", "file_name", *READINGS))
+    sides = _last_of_each_hour(observations).select(
+        "place_id",
+        "hour",
+        F.when(hour - F.lag(hour).over(in_order) <= reach_hours, F.lag(readings).over(in_order)).alias("earlier"),
+        F.when(F.lead(hour).over(in_order) - hour <= reach_hours, F.lead(readings).over(in_order)).alias("later"),
+    )
     series = [
         F.struct(
             F.lit(name).alias("measure"),
-            F.lag(name).over(in_order).cast("double").alias("before"),
+            F.col("earlier")[name].cast("double").alias("before"),
             F.col(name).cast("double").alias("reading"),
-            F.lead(name).over(in_order).cast("double").alias("after"),
+            F.col("later")[name].cast("double").alias("after"),
             F.lit(float(jump)).alias("jump"),
         )
         for name, jump in jumps.items()
     ]
-    farthest = F.greatest(hour - F.lag(hour).over(in_order), F.lead(hour).over(in_order) - hour)
     rise, fall, jump = F.col("reading") - F.col("before"), F.col("reading") - F.col("after"), F.col("jump")
     return (
-        _last_of_each_hour(observations)
-        .withColumns({"series": F.array(*series), "farthest": farthest})
-        .where(F.col("farthest") <= reach_hours)
-        .select("place_id", "timestamp", "file_name", F.inline("series"))
+        lookup_join(observations, materialize(sides), {"place_id": "place_id", "hour": observed_hour()}, "inner")
+        .select("place_id", "timestamp", "file_name", F.inline(F.array(*series)))
         .where(((rise > jump) & (fall > jump)) | ((rise < -jump) & (fall < -jump)))
         .drop("jump")
     )

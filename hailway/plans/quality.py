@@ -8,6 +8,7 @@ from math import inf
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, StringType, TimestampNTZType
 
 from hailway.functions.aggregates import magnitude_band, share_within
 from hailway.functions.trips import duration_minutes, tip_percentage
@@ -47,12 +48,16 @@ _DRIFT_BINS_PER_LOG_UNIT = 8
 def preview(rows: DataFrame, n: int = 10, order_by: Sequence[str] = ()) -> DataFrame:
     """The first ``n`` rows, numbered. The other columns break ties, so the input's order doesn't matter.
 
-    A pass over the leading column alone finds its n-th value, so that few rows have to be put together.
+    A pass over the leading column alone finds its n-th value, so that the scan of whole rows can skip the rest.
     """
     columns = [F.col(_quoted(name)) for name in dict.fromkeys([*order_by, *rows.columns])]
     leading, order = columns[0], [column.asc_nulls_last() for column in columns]
     first_values = rows.select(leading).orderBy(order[0]).limit(n)
-    cutoff = first_values.agg(F.when(F.count(leading) == n, F.max(leading))).scalar()
+    last_value = first_values.agg(F.when(F.count(leading) == n, F.max(leading)).alias("value"))
+    cutoff, kind = last_value.scalar(), last_value.schema["value"].dataType
+    # Only a literal reaches the scan, and only these types are sure to survive the way there as text.
+    if isinstance(kind, NumericType | DateType | TimestampNTZType | StringType):
+        cutoff = F.lit(last_value.select(F.col("value").cast("string")).first()[0]).cast(kind)
     first = rows.where(cutoff.isNull() | (leading <= cutoff)).orderBy(order).limit(n)
     return first.select(F.row_number().over(Window.orderBy(order)).alias("row_no"), "*")
 
@@ -137,7 +142,7 @@ def range_tests(trips: DataFrame, weather: DataFrame, **overrides: Range) -> Dat
 
 
 def drift_tests(trips: DataFrame, allowed_shift: float = 0.1) -> DataFrame:
-    """Whether each monthly file's metrics are distributed like those of the month before.
+    """Whether each monthly file's metrics are distributed like those of the last month before it that has a file.
 
     A changed unit or code table keeps every value within its range, but shows here. ``shift`` is the total
     variation distance: the share of trips that would have to move to another bin, null being one, to make
@@ -150,11 +155,13 @@ def drift_tests(trips: DataFrame, allowed_shift: float = 0.1) -> DataFrame:
         .groupBy("file_month", "metric", "bin")
         .count()
         .withColumn("share", share_within("count", "file_month", "metric"))
+        .withColumn("file_no", F.dense_rank().over(Window.partitionBy("metric").orderBy("file_month")))
     )
-    # Each bin takes part in the test of its own month and, with the opposite sign, in that of the next.
+    # Each bin takes part in the test of its own file and, with the opposite sign, in that of the next.
     own, count, share = F.col("ahead") == 0, F.col("count"), F.col("share")
+    test = Window.partitionBy("metric", F.col("file_no") + F.col("ahead"))
     terms = shares.withColumn("ahead", F.explode(F.lit([0, 1]))).select(
-        F.add_months("file_month", "ahead").alias("file_month"),
+        F.max(F.when(own, F.col("file_month"))).over(test).alias("file_month"),
         "metric",
         "bin",
         F.when(own, count).alias("trips"),

@@ -5,10 +5,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hailway.functions.aggregates import mean_of, sums_and_counts
 from hailway.functions.clock import month_start
 from hailway.functions.trips import distance_km, duration_minutes, has_route, pickup_date
 from hailway.operators.joins import lookup_join
-from hailway.operators.quantiles import exact_quantiles, value_counts
+from hailway.operators.quantiles import exact_quantiles, quantiles_and_totals, value_counts
 from hailway.schemas import PICKUP, ROUTE, TRIP_IDENTITY
 from hailway.session import materialize
 
@@ -18,18 +19,15 @@ _SKETCH_BITS = 14
 
 def route_stats(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips, exact median and 90% travel time, mean distance and mean fare of every route."""
-    routed = trips.where(has_route())
-    minutes = duration_minutes()
-    times = exact_quantiles(routed.where(minutes > 0), ROUTE, minutes, {"median_minutes": 0.5, "p90_minutes": 0.9})
-    totals = routed.groupBy(ROUTE).agg(
-        F.count("*").alias("trips"), F.avg(distance_km()).alias("avg_km"), F.avg("fare_amount").alias("avg_fare")
-    )
+    minutes, quantiles = duration_minutes(), {"median_minutes": 0.5, "p90_minutes": 0.9}
+    totals = [F.count("*").alias("trips"), *sums_and_counts(km=distance_km(), fare="fare_amount")]
+    routes = quantiles_and_totals(trips.where(has_route()), ROUTE, F.when(minutes > 0, minutes), quantiles, totals)
     names = zones.select("locationid", "zone_name")
     return (
-        totals.join(times, ROUTE, "left")
-        .join(names.toDF("pulocationid", "pickup_zone"), "pulocationid", "left")
+        routes.join(names.toDF("pulocationid", "pickup_zone"), "pulocationid", "left")
         .join(names.toDF("dolocationid", "dropoff_zone"), "dolocationid", "left")
-        .select(*ROUTE, "pickup_zone", "dropoff_zone", "trips", "median_minutes", "p90_minutes", "avg_km", "avg_fare")
+        .withColumns({"avg_km": mean_of("km"), "avg_fare": mean_of("fare")})
+        .select(*ROUTE, "pickup_zone", "dropoff_zone", "trips", *quantiles, "avg_km", "avg_fare")
     )
 
 

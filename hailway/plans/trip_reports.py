@@ -115,9 +115,9 @@ def exploration_sample(trips: DataFrame, zones: DataFrame, rate: float = 0.01, s
     """A weighted sample that covers every monthly file and borough.
 
     ``trips`` must come straight from Parquet files: a row's position in its file is what lets the copies of
-    a repeated record be drawn independently. The same files and seed give the same sample.
+    a repeated record be drawn independently. The same files, under any names, and seed give the same sample.
     """
-    located = trips.select("file_month", *SAMPLE_COLUMNS, "_metadata.file_name", "_metadata.row_index")
-    strata, identity = ["file_month", "borough"], ["file_name", "row_index", PICKUP]
+    located = trips.select("file_month", *SAMPLE_COLUMNS, "_metadata.row_index")
+    strata, identity = ["file_month", "borough"], ["row_index", *SAMPLE_COLUMNS]
     sample = stratified_sample(with_pickup_zone(located, zones, "borough"), strata, identity, rate, seed)
     return sample.select(*strata, "weight", *SAMPLE_COLUMNS)

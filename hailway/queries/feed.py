@@ -57,17 +57,22 @@ def weather_reading_spikes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 WEATHER_READING_SPIKES_SQL = f"""{WITH_FEED},
+readings AS (
+    FROM (
+        SELECT place_id, timestamp, file_name, date_trunc('hour', timestamp) AS top, temperature, humidity, wind_speed
+        FROM observations)
+    UNPIVOT INCLUDE NULLS (reading FOR measure IN (temperature, humidity, wind_speed))),
 hourly AS (
-    SELECT place_id, timestamp, file_name, date_trunc('hour', timestamp) AS top, temperature, humidity, wind_speed
-    FROM observations
-    QUALIFY row_number() OVER (PARTITION BY place_id, top ORDER BY timestamp DESC, file_name DESC) = 1)
-SELECT place_id, timestamp, file_name, measure,
-    lag(reading) OVER series AS before, reading, lead(reading) OVER series AS after
-FROM hourly UNPIVOT INCLUDE NULLS (reading FOR measure IN (temperature, humidity, wind_speed))
+    FROM readings
+    QUALIFY row_number() OVER (PARTITION BY place_id, measure, top ORDER BY timestamp DESC, file_name DESC) = 1),
+sides AS (
+    SELECT place_id, measure, top, lag(reading) OVER series AS before, lead(reading) OVER series AS after
+    FROM hourly WINDOW series AS (PARTITION BY place_id, measure ORDER BY top)
+    QUALIFY lag(top) OVER series >= top - INTERVAL 3 HOUR AND lead(top) OVER series <= top + INTERVAL 3 HOUR)
+SELECT place_id, timestamp, file_name, measure, before, reading, after
+FROM readings JOIN sides USING (place_id, measure, top)
 JOIN (VALUES ('temperature', 10), ('humidity', 60), ('wind_speed', 20)) jumps(measure, jump) USING (measure)
-WINDOW series AS (PARTITION BY place_id, measure ORDER BY top)
-QUALIFY lag(top) OVER series >= top - INTERVAL 3 HOUR AND lead(top) OVER series <= top + INTERVAL 3 HOUR
-    AND abs(reading - before) > jump AND abs(reading - after) > jump AND (reading > before) = (reading > after)"""
+WHERE abs(reading - before) > jump AND abs(reading - after) > jump AND (reading > before) = (reading > after)"""
 
 
 def weather_schema_drift(spark: SparkSession, folder: str) -> DataFrame:

@@ -92,7 +92,7 @@ FROM rules LEFT JOIN metrics USING (rule_name) GROUP BY rule_name"""
 
 
 def dq_month_drift(spark: SparkSession, folder: str, allowed_shift: float = 0.1) -> DataFrame:
-    """Test that each monthly file's metrics are distributed like those of the month before."""
+    """Test that each monthly file's metrics are distributed like those of the file before."""
     return quality.drift_tests(Dataset(spark, folder).trips(), allowed_shift)
 
 
@@ -109,7 +109,8 @@ bins AS (
         sum(n) OVER test AS trips, sum(m) OVER test AS trips_month_before
     FROM (
         SELECT *, 1 AS own FROM binned
-        UNION ALL SELECT (file_month + INTERVAL 1 MONTH)::DATE, metric, bin, 0 FROM binned)
+        UNION ALL SELECT (SELECT min(file_month) FROM taxi_trips WHERE file_month > binned.file_month), metric, bin, 0
+        FROM binned)
     GROUP BY file_month, metric, bin WINDOW test AS (PARTITION BY file_month, metric))
 SELECT *, shift <= 0.1 AS passed
 FROM (
@@ -239,12 +240,20 @@ def trip_tip_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.tip_corrections(Dataset(spark, folder).trips())
 
 
-TRIP_TIP_CORRECTIONS_SQL = """
+TRIP_TIP_CORRECTIONS_SQL = """WITH
+records AS (
+    SELECT * REPLACE (abs(fare_amount) AS fare_amount), coalesce(total_amount < 0, false) AS reversal,
+        (vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid, dolocationid,
+         abs(fare_amount), abs(total_amount)) AS bill
+    FROM taxi_trips WHERE tpep_pickup_datetime IS NOT NULL AND (fare_amount > 0 OR total_amount < 0)),
+matched AS (
+    SELECT *, row_number() OVER (PARTITION BY bill, reversal) > sum(reversal::INT) OVER (PARTITION BY bill) AS stands
+    FROM records)
 SELECT vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid, dolocationid, fare_amount,
     count(*) AS records, min(tip_amount) AS lowest_tip, max(tip_amount) AS highest_tip,
-    sum(total_amount) - max(total_amount) AS overcounted_amount
-FROM taxi_trips WHERE tpep_pickup_datetime IS NOT NULL AND fare_amount > 0
-GROUP BY ALL HAVING count(DISTINCT tip_amount) > 1"""
+    coalesce(sum(total_amount) FILTER (stands) - max(total_amount) FILTER (stands), 0) AS overcounted_amount
+FROM matched WHERE NOT reversal
+GROUP BY ALL HAVING count(DISTINCT [tip_amount]) > 1"""
 
 
 def trip_clock_changes(spark: SparkSession, folder: str, time_zone: str = CITY_TIME_ZONE) -> DataFrame:
@@ -255,9 +264,7 @@ def trip_clock_changes(spark: SparkSession, folder: str, time_zone: str = CITY_T
 TRIP_CLOCK_CHANGES_SQL = f"""{WITH_CITY},
 readings AS (
     SELECT *, unnest([4, 4, 5, 5]) AS behind_at_pickup, unnest([4, 5, 4, 5]) AS behind_at_dropoff
-    FROM (SELECT *, row_number() OVER () AS trip, date_trunc('day', tpep_dropoff_datetime) AS midnight FROM facts)
-    WHERE epoch(timezone('America/New_York', midnight + INTERVAL 1 DAY))
-        - epoch(timezone('America/New_York', midnight)) <> 86400)
+    FROM (SELECT *, row_number() OVER () AS trip FROM facts))
 SELECT * EXCLUDE (trip)
 FROM (
     SELECT trip, vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid, dolocationid,

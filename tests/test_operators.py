@@ -2,6 +2,7 @@
 
 import math
 import random
+import shutil
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -13,6 +14,7 @@ from hailway.operators.groups import merge_intervals
 from hailway.operators.joins import measured_bytes
 from hailway.operators.quantiles import exact_quantiles, quantiles_of_counts, value_counts
 from hailway.plans.facts import with_pickup_zone
+from hailway.plans.trip_reports import exploration_sample
 from hailway.queries import marts, routes, streams, trips, weather
 from hailway.queries.definitions import WITH_CITY
 from hailway.schemas import PICKUP
@@ -117,6 +119,8 @@ def test_sample_draws_copies_independently_and_depends_only_on_the_seed(spark, d
     assert 300 < first.where("vendorid = 2").count() < 400
     assert_same_rows(first, again)
     assert not first.exceptAll(other).isEmpty()
+    renamed = shutil.copy(data.path("taxi_trips"), data.path("another_name"))
+    assert_same_rows(exploration_sample(spark.read.parquet(renamed), data.zones(), 0.07, 1), first)
 
 
 @pytest.mark.parametrize("inputs", ["medium", "awkward"])

@@ -4,11 +4,14 @@ import re
 
 import pytest
 
+from hailway import session
+from hailway.models import forecast
+from hailway.operators import quantiles
 from hailway.plans import marts
 from hailway.plans.cleaning import with_trip_status
 from hailway.plans.facts import trip_facts
 from hailway.plans.weather import with_file_status
-from hailway.queries import quality, routes, trips, weather
+from hailway.queries import models, quality, routes, trips, weather
 from hailway.schemas import DROPOFF, PICKUP
 
 
@@ -88,6 +91,32 @@ def test_filters_reach_the_parquet_scan(small, plan):
     assert re.search(r"PushedFilters: .*GreaterThan\(fare_amount", text)
 
 
+@pytest.fixture
+def stored_plans(plan, monkeypatch):
+    """Collects the plans of the steps that a module writes to the shared folder."""
+
+    def watch(module):
+        plans = []
+        monkeypatch.setattr(module, "materialize", lambda rows: plans.append(plan(rows)) or session.materialize(rows))
+        return plans
+
+    return watch
+
+
+def test_time_ranges_reach_the_parquet_scan(small, plan, stored_plans):
+    steps = stored_plans(forecast)
+    models.hourly_demand_forecast(small.spark, small.folder)
+    for text in (steps[0], plan(quality.trip_clock_changes(small.spark, small.folder))):
+        assert re.search(rf"PushedFilters: .*LessThan\({PICKUP}", text)
+    assert f"LessThanOrEqual({PICKUP}" in plan(quality.trip_preview(small.spark, small.folder))
+
+
+def test_route_statistics_read_the_trips_twice(small, plan, stored_plans):
+    steps = stored_plans(quantiles)
+    steps.append(plan(routes.route_stats(small.spark, small.folder)))
+    assert len(trip_columns_read("".join(steps))) == 2
+
+
 def test_weather_files_are_parsed_without_python_or_a_shuffle(small, plan):
     steps = operators(plan(with_file_status(small.weather_files())))
     assert set(steps) <= {"Scan", "ColumnarToRow", "Project", "Generate"}
