@@ -4,6 +4,7 @@ A path joins object keys with dots and marks the elements of an array with [], a
 """
 
 import json
+import uuid
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,9 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, Stru
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
 
+# A key that no document can guess, so that none can close the envelope around it and forge the seal.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+
 
 def parse_objects(rows: DataFrame, text: str, schema: StructType) -> DataFrame:
     """Add ``well_formed``, whether ``text`` is exactly one valid JSON object, and the fields of ``schema``.
@@ -20,16 +24,17 @@ def parse_objects(rows: DataFrame, text: str, schema: StructType) -> DataFrame:
     If ``text`` isn't well-formed, all fields are null.
 
     ``from_json`` alone is too forgiving in two ways. It ignores what follows the first value, so the text is
-    put in an envelope whose last field must be reached. And it reads on after an error inside a declared
+    put in a list whose second element, a seal, must be reached. And it reads on after an error inside a declared
     field, so the few documents with any error are checked again under a schema that declares nothing.
     """
-    enveloped = F.concat(F.lit('{"documents":['), text, F.lit('],"complete":true}'))
-    seal = StructType().add("complete", BooleanType())
-    envelope = StructType([*seal]).add("documents", ArrayType(schema)).add("flawed", StringType())
+    enveloped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    seal = StructType().add(_SEAL, BooleanType())
+    envelope = StructType().add(_SEAL, ArrayType(StructType([*schema, *seal]))).add("flawed", StringType())
     # Filters can't be pushed below a generator, so each text is parsed once whatever follows.
     parsed = rows.select("*", F.inline_outer(F.array(F.from_json(enveloped, envelope, _STRICT))))
-    complete = F.when(F.isnull("flawed"), F.col("complete")).otherwise(F.from_json(enveloped, seal, _STRICT).complete)
-    document = F.when(complete & (F.size("documents") == 1), F.get("documents", 0))
+    reread = F.from_json(enveloped, StructType().add(_SEAL, ArrayType(seal)), _STRICT)
+    seals = F.when(F.isnull("flawed"), F.col(_SEAL)[_SEAL]).otherwise(reread[_SEAL][_SEAL])
+    document = F.when(seals == F.lit([None, True]), F.get(_SEAL, 0).dropFields(_SEAL))
     return parsed.withColumn("document", document).select(
         *rows.columns, F.isnotnull("document").alias("well_formed"), "document.*"
     )
