@@ -1,8 +1,6 @@
 """Finding the files that replacements have left behind in a lake. Removing them is up to its owner."""
 
-import posixpath
 from datetime import timedelta
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -18,8 +16,7 @@ def unused_folders(lake: Lake, older_than: timedelta) -> list[str]:
     """
     spark, root = lake.spark, f"{lake.location}/"
     known = [table.name for table in spark.catalog.listTables(lake.database) if not table.isTemporary]
-    read = {posixpath.dirname(file) for table in known for file in lake.read(table).inputFiles()}
-    in_use = {files.qualified(spark, unquote(folder)) for folder in read}
+    in_use = {folder for table in known for folder in lake.data_folders(table)}
     settled = []
     for home in {folder.removeprefix(root).split("/")[0] for folder in in_use if folder.startswith(root)}:
         last = lake.complete_writes(f"{home}/*")[-1:]

@@ -1,6 +1,5 @@
 """Spark session defaults, and the shared folder that holds intermediate results."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -38,15 +37,14 @@ def shuffle_tasks(spark: SparkSession) -> int:
 def scratch_folder(spark: SparkSession) -> str:
     """A new path inside the folder that ``spark.checkpoint.dir`` names, which every executor can reach.
 
-    Only a session that runs on one machine may leave the setting out.
+    Only a session that runs on one machine may leave the setting out; it then uses its warehouse folder.
     """
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if shared is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="hailway-"))
-        shared = context.getCheckpointDir()
+        shared = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/scratch"
     return f"{shared.rstrip('/')}/hailway-{uuid.uuid4().hex}"
 
 

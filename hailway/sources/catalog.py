@@ -35,9 +35,6 @@ class ExternalTable:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()
         return {partition_of(row.partition.split("/")) for row in listed}
 
-    def has_partition(self, partition: Partition) -> bool:
-        return bool(self.spark.sql(f"SHOW PARTITIONS {self.identifier} {self._spec(partition)}").collect())
-
     def create(self, like: DataFrame, folder: str) -> None:
         """Register the table unless it exists. If it is partitioned, it starts without partitions."""
         columns = ", ".join(f"`{name}` {kind}" for name, kind in like.dtypes)
@@ -50,6 +47,9 @@ class ExternalTable:
     def point_to(self, folder: str) -> None:
         self._alter(f"SET LOCATION {sql_literal(folder)}")
 
+    def rename_to(self, other: "ExternalTable") -> None:
+        self._alter(f"RENAME TO {other.identifier}")
+
     def add_partitions(self, folders: Mapping[Partition, str]) -> None:
         if located := [f"{self._spec(new)} LOCATION {sql_literal(folder)}" for new, folder in folders.items()]:
             self._alter(f"ADD {' '.join(located)}")

@@ -1,20 +1,57 @@
 """Files on whichever file system or object store a path names. Access settings come from the session."""
 
+import json
 import math
 import time
 from datetime import timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from hailway.session import scratch_folder
+
+_FOREVER = f"{2**62}ms"
+
 
 def file_stream(spark: SparkSession, small_files: bool = False) -> DataStreamReader:
     """A reader that works off a backlog in batches, bounded in bytes or, for ``small_files``, in number.
 
-    It also takes files copied in with an old modification time, which Spark would otherwise skip in silence.
+    It takes files of any modification time; Spark would skip in silence those over a week older than the newest.
     """
     limit = {"maxFilesPerTrigger": 200_000} if small_files else {"maxBytesPerTrigger": 256 * 2**30}
-    return spark.readStream.options(maxFileAge="3650d", **limit)
+    return spark.readStream.options(maxFileAge=_FOREVER, **limit)
+
+
+def files_of_batch(spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame:
+    """The encoded ``path`` and ``modified`` time of each file that a stream of one file source took in a batch.
+
+    No scan shows a file of zero bytes, but the stream's log lists it. Tasks read that log like any JSON file.
+    """
+    first, last = _log_offset(spark, checkpoint, batch_id - 1) + 1, _log_offset(spark, checkpoint, batch_id)
+    # Now and then an entry of the log is a .compact file, which repeats all earlier ones.
+    patterns = [f"{checkpoint}/sources/0/{{{entry},{entry}.compact}}" for entry in range(first, last + 1)]
+    logs = [log for pattern in patterns for log in find(spark, pattern)]
+    entries = spark.read.json(logs, "path STRING, timestamp LONG, batchId LONG")
+    return entries.where(F.col("batchId").between(first, last)).select(
+        "path", F.timestamp_millis("timestamp").alias("modified")
+    )
+
+
+def listing(spark: SparkSession, folder: str, names: str) -> DataFrame:
+    """``path`` and ``modified`` of all files under ``folder`` that match the glob ``names``. None is opened."""
+    checkpoint = scratch_folder(spark)
+    found = spark.readStream.option("maxFileAge", _FOREVER).text(folder, recursiveFileLookup=True, pathGlobFilter=names)
+    unread = found.writeStream.foreachBatch(lambda rows, batch_id: None).option("checkpointLocation", checkpoint)
+    unread.trigger(availableNow=True).start().awaitTermination()
+    return files_of_batch(spark, checkpoint, 0)
+
+
+def parquet_layout(spark: SparkSession, file: str) -> str:
+    """The names and types in a Parquet file's footer, as text."""
+    file_system, path = _resolve(spark, file)
+    footer = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter(file_system.getConf(), path)
+    return footer.getFileMetaData().getSchema().toString()
 
 
 def find(spark: SparkSession, pattern: str, older_than: timedelta | None = None) -> list[str]:
@@ -38,6 +75,12 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def _log_offset(spark: SparkSession, checkpoint: str, batch_id: int) -> int:
+    """How far a batch has read in its file source's log; -1 if there is no such batch."""
+    offsets = find(spark, f"{checkpoint}/offsets/{batch_id}")
+    return json.loads(spark.read.text(offsets).collect()[-1].value)["logOffset"] if offsets else -1
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

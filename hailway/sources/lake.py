@@ -13,6 +13,8 @@ from hailway.session import scratch_folder
 from hailway.sources import files
 from hailway.sources.catalog import ExternalTable, Partition, partition_of, sql_literal
 
+_INCOMING, _OUTGOING = "__incoming", "__outgoing"
+
 
 class MissingTableError(LookupError):
     """A job needs a table that hasn't been stored."""
@@ -23,8 +25,10 @@ class Lake:
 
     Spark's own overwrite deletes the old files before it has written the new ones. Here every write goes to a
     folder of its own, and the catalog is pointed at that folder only once it is complete. A failed job therefore
-    leaves the old rows readable, and a job may read the table it replaces. The switch is atomic per table or,
-    in a partitioned table, per partition.
+    leaves the old rows readable, and a job may read the table it replaces.
+
+    A partitioned table that is replaced is first registered in full under a spare name, and then the two trade
+    names, so a reader gets all old rows or all new ones. ``replace_partitions`` switches each partition by itself.
     """
 
     def __init__(self, spark: SparkSession, location: str, database: str = "hailway") -> None:
@@ -46,22 +50,29 @@ class Lake:
         return f"`{self.database}`.`{table}`"
 
     def exists(self, table: str) -> bool:
-        return self._entry(table).exists()
+        return self._stored(table) is not None
 
     def read(self, table: str) -> DataFrame:
         """The current rows of a table or view, with partition columns last."""
-        if not self.exists(table):
+        entry = self._stored(table)
+        if entry is None:
             raise MissingTableError(f"table {table} doesn't exist in database {self.database}")
-        self.spark.catalog.refreshTable(self.identifier(table))
-        return self.spark.table(self.identifier(table))
+        self.spark.catalog.refreshTable(entry.identifier)
+        return self.spark.table(entry.identifier)
 
     def partitions(self, table: str) -> set[Partition]:
         """The stored partitions; none if the table doesn't exist."""
-        return self._entry(table).partitions() if self.exists(table) else set()
+        entry = self._stored(table)
+        return entry.partitions() if entry else set()
+
+    def data_folders(self, table: str) -> set[str]:
+        """The folders that hold the table's files."""
+        folders = {posixpath.dirname(file) for file in self.read(table).inputFiles()}
+        return {files.qualified(self.spark, unquote(folder)) for folder in folders}
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole content of ``table``, whatever its layout was, and read them back."""
-        _switch_table(self._entry(table, partition_by), rows, self._write(table, rows, partition_by))
+        self._switch(table, rows, partition_by, self._write(table, rows, partition_by))
         return self.read(table).select(rows.columns)
 
     def split(self, rows: DataFrame, destination: Column, layouts: Mapping[str, Sequence[str]]) -> None:
@@ -71,20 +82,28 @@ class Lake:
         """
         folder = self._write("-".join(layouts), rows.withColumn("destination", destination), ["destination"])
         for table, columns in layouts.items():
-            _switch_table(self._entry(table), rows.select(*columns), f"{folder}/destination={table}")
+            self._switch(table, rows.select(*columns), (), f"{folder}/destination={table}")
+
+    def exchange_partitions(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str], outgoing: Iterable[Partition]
+    ) -> None:
+        """Put ``rows`` in the place of the ``outgoing`` partitions, all at once. The others keep their files."""
+        staying = {_partition_in(folder, partition_by): folder for folder in self.data_folders(table)}
+        for partition in outgoing:
+            del staying[partition]
+        self._switch(table, rows, partition_by, self._write(table, rows, partition_by), staying)
 
     def add_partitions(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Add the partitions that ``rows`` fall into, creating the table on first use.
 
-        A partition that is stored already stays as it is, so a repeated call adds nothing. The cost doesn't
-        depend on how many partitions the table has.
+        A partition that is stored already stays as it is, so a repeated call adds nothing.
         """
         entry = self._fitting_entry(table, rows, partition_by)
-        is_new = not entry.exists()
+        stored = entry.partitions() if entry.exists() else set()
         folder = self._write(table, rows, partition_by)
         entry.create(rows, folder)
         written = _partition_folders(entry, folder)
-        entry.add_partitions({new: path for new, path in written.items() if is_new or not entry.has_partition(new)})
+        entry.add_partitions({partition: path for partition, path in written.items() if partition not in stored})
 
     def replace_partitions(
         self,
@@ -109,6 +128,7 @@ class Lake:
 
     def drop(self, table: str) -> None:
         """Take ``table`` out of the catalog, if it is there. Its files stay."""
+        self._entry(table + _OUTGOING).drop()
         self._entry(table).drop()
 
     def create_view(self, view: str, table: str, columns: Sequence[str]) -> None:
@@ -127,10 +147,48 @@ class Lake:
         return ExternalTable(self.spark, self.identifier(table), partition_by)
 
     def _fitting_entry(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> ExternalTable:
-        entry = self._entry(table, partition_by)
-        if entry.exists() and not entry.fits(rows):
+        entry = self._stored(table, partition_by)
+        if entry and not entry.fits(rows):
             raise SchemaError(f"the rows don't have the columns and partitioning of table {table}")
-        return entry
+        return entry or self._entry(table, partition_by)
+
+    def _stored(self, table: str, partition_by: Sequence[str] = ()) -> ExternalTable | None:
+        """The table's entry, which has the outgoing name if a job died between its two renames."""
+        entries = (self._entry(name, partition_by) for name in (table, table + _OUTGOING))
+        return next((entry for entry in entries if entry.exists()), None)
+
+    def _switch(
+        self,
+        table: str,
+        like: DataFrame,
+        partition_by: Sequence[str],
+        folder: str,
+        staying: Mapping[Partition, str] | None = None,
+    ) -> None:
+        """Make ``folder`` and the ``staying`` partitions the whole table."""
+        entry, old = self._entry(table, partition_by), self._stored(table, partition_by)
+        if old == entry and not partition_by and entry.fits(like):
+            entry.point_to(folder)
+            return
+        if old is None and not partition_by:
+            entry.create(like, folder)
+            return
+        incoming, outgoing = (self._entry(table + suffix, partition_by) for suffix in (_INCOMING, _OUTGOING))
+        incoming.drop()
+        incoming.create(like, folder)
+        if partition_by:
+            incoming.add_partitions({**(staying or {}), **_partition_folders(incoming, folder)})
+        if old == entry:
+            outgoing.drop()
+            entry.rename_to(outgoing)
+        try:
+            incoming.rename_to(entry)
+        except Exception:
+            if old and not entry.exists():
+                outgoing.rename_to(entry)
+            raise
+        if old:
+            outgoing.drop()
 
     def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str], write_id: str | None = None) -> str:
         folder = f"{self.location}/{table}/{write_id or 'write'}-{uuid.uuid4().hex}"
@@ -139,16 +197,6 @@ class Lake:
         return folder
 
 
-def _switch_table(entry: ExternalTable, rows: DataFrame, folder: str) -> None:
-    if entry.exists() and entry.fits(rows):
-        entry.point_to(folder)
-    else:
-        entry.drop()
-        entry.create(rows, folder)
-    if entry.partition_by:
-        _switch_partitions(entry, folder, covering=entry.partitions())
-
-
 def _switch_partitions(entry: ExternalTable, folder: str, covering: Iterable[Partition]) -> None:
     written, stored = _partition_folders(entry, folder), entry.partitions()
     entry.add_partitions({partition: written[partition] for partition in written.keys() - stored})
@@ -158,5 +206,9 @@ def _switch_partitions(entry: ExternalTable, folder: str, covering: Iterable[Par
 
 
 def _partition_folders(entry: ExternalTable, folder: str) -> dict[Partition, str]:
-    depth = len(entry.partition_by)
-    return {partition_of(path.split("/")[-depth:]): path for path in files.find(entry.spark, folder + "/*=*" * depth)}
+    paths = files.find(entry.spark, folder + "/*=*" * len(entry.partition_by))
+    return {_partition_in(path, entry.partition_by): path for path in paths}
+
+
+def _partition_in(folder: str, partition_by: Sequence[str]) -> Partition:
+    return partition_of(folder.split("/")[-len(partition_by) :])

@@ -5,14 +5,14 @@ named after the numeric id of the place. Readers return the files as rows (file_
 body) and leave parsing to ``plans.weather``, so that a bad file can still be quarantined or archived whole.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from hailway.functions.clock import wall_time
 from hailway.schemas import PARSED_WEATHER_FILE, WEATHER_FILE
-from hailway.sources.files import file_stream
+from hailway.sources.files import file_stream, listing
 
 # 'json' is a folder of documents; 'parquet' holds the same files packed as rows.
 LANDING_FORMATS = ("json", "parquet")
@@ -20,17 +20,29 @@ LANDING_FORMATS = ("json", "parquet")
 # The place of files that lie in no place's folder.
 HOME_PLACE = 0
 
+_DOCUMENT_SUFFIX = ".json"
+
 
 def read_weather_files(spark: SparkSession, path: str, landing_format: str = "json") -> DataFrame:
-    """All files that have landed under ``path``."""
-    return _landed_files(spark.read, path, landing_format)
+    """All files that have landed under ``path``, those of zero bytes too."""
+    # The listing comes first, so that a file that lands meanwhile isn't taken for an empty one.
+    listed = listing(spark, path, f"*{_DOCUMENT_SUFFIX}") if landing_format == "json" else None
+    files = _landed_files(spark.read, path, landing_format)
+    return files if listed is None else with_empty_files(files, listed)
 
 
 def stream_weather_files(spark: SparkSession, path: str, landing_format: str = "json") -> DataFrame:
-    """Each file that lands under ``path``, once."""
+    """Each file that lands under ``path``, once. One of zero bytes has no row; see ``with_empty_files``."""
     return _landed_files(file_stream(spark, small_files=landing_format == "json"), path, landing_format)
 
 
+def with_empty_files(files: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add a row with an empty body for each ``listed`` document (path, modified) that gave none."""
+    documents = listed.where(F.col("path").endswith(_DOCUMENT_SUFFIX))
+    described = documents.select(*_described("path", "modified"), F.lit("").alias("body"))
+    return files.unionByName(described.join(files, "file_name", "left_anti"))
+
+
 def stream_parsed_weather(spark: SparkSession, path: str) -> DataFrame:
     """The rows of each Parquet file of already parsed documents that lands under ``path``."""
     return file_stream(spark).schema(PARSED_WEATHER_FILE).parquet(path)
@@ -41,11 +53,17 @@ def _landed_files(reader: DataFrameReader | DataStreamReader, path: str, landing
         raise ValueError(f"landing_format must be one of {LANDING_FORMATS}, not {landing_format!r}")
     if landing_format == "parquet":
         return reader.schema(WEATHER_FILE).parquet(path)
-    texts = reader.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
-    place = F.regexp_extract("_metadata.file_path", r"/([0-9]+)/[^/]+$", 1).try_cast("long")
-    return texts.select(
-        F.concat_ws("/", place, "_metadata.file_name").alias("file_name"),
-        F.coalesce(place, F.lit(HOME_PLACE)).alias("place_id"),
-        wall_time("_metadata.file_modification_time").alias("landed_at"),
-        F.col("value").alias("body"),
-    )
+    texts = reader.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter=f"*{_DOCUMENT_SUFFIX}")
+    described = _described("_metadata.file_path", "_metadata.file_modification_time")
+    return texts.select(*described, F.col("value").alias("body"))
+
+
+def _described(encoded_path: str, modified: str) -> list[Column]:
+    folder = F.nullif(F.regexp_extract(encoded_path, r"/(-?[0-9]+)/[^/]+$", 1), F.lit(""))
+    # Unlike in a form, a plus sign in a path stands for itself.
+    name = F.url_decode(F.replace(F.substring_index(encoded_path, "/", -1), F.lit("+"), F.lit("%2B")))
+    return [
+        F.concat_ws("/", folder, name).alias("file_name"),
+        F.coalesce(folder.try_cast("long"), F.lit(HOME_PLACE)).alias("place_id"),
+        wall_time(modified).alias("landed_at"),
+    ]

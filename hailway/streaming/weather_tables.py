@@ -13,6 +13,7 @@ from hailway.operators.joins import lookup_join, null_safe_join
 from hailway.plans.weather import observations
 from hailway.schemas import READINGS
 from hailway.session import cached
+from hailway.sources.batches import THROUGH_BATCH, compact, compaction_is_due
 from hailway.sources.lake import Lake
 from hailway.sources.merges import fold_into
 from hailway.streaming.runner import Batch, StreamOptions, stream_into
@@ -31,8 +32,10 @@ def keep_distinct(files: DataFrame, lake: Lake, options: StreamOptions = StreamO
             if lake.exists(table):
                 seen = sharing_periods(lake.read(table), rows, "observed_on")
                 unseen = null_safe_join(unseen, seen, identity, "left_anti")
-            added = unseen.hint("rebalance", "observed_on").withColumn("batch_id", F.lit(batch.number).cast("long"))
-            lake.add_partitions(table, added, ["observed_on", "batch_id"])
+            added = unseen.hint("rebalance", "observed_on").withColumn(THROUGH_BATCH, F.lit(batch.number).cast("long"))
+            lake.add_partitions(table, added, ["observed_on", THROUGH_BATCH])
+        if compaction_is_due(batch.number):
+            compact(lake, table, ["observed_on"])
 
     stream = observations(files).select(*identity, observed_on().alias("observed_on"))
     return stream_into(stream, lake, table, store, options)

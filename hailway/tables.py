@@ -1,5 +1,6 @@
 """Names of the stored tables."""
 
+MERGED_TRIPS = "trips_merged"
 FACTS = "fact_taxi_trips"
 FACTS_BY_DATE = "fact_taxi_trips_by_date"
 VALID_TRIPS = "trips_validated"
@@ -12,6 +13,7 @@ ZONE_HISTORY = "zone_history"
 WEATHER = "weather"
 DIM_WEATHER = "dim_weather"
 WEATHER_REJECTS = "weather_rejects"
+WEATHER_SKIPPED = "weather_skipped"
 WEATHER_ARCHIVE = "weather_archive"
 WEATHER_HOURLY = "weather_hourly_filled"
 WEATHER_DISTINCT = "weather_distinct"
