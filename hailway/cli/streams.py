@@ -1,6 +1,7 @@
 """Commands that run a stream: until the landed files are used up or, with ``--every``, until it is stopped."""
 
 from argparse import Namespace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,14 +20,15 @@ from hailway.streaming.runner import StreamOptions, log_batch
 
 def load_weather(spark: SparkSession, args: Namespace) -> None:
     """Load the newly landed weather files into weather and dim_weather, retrying once, and end."""
-    lake = lake_of(spark, args)
-    weather_load.run_scheduled_load(_landed_files(spark, args), lake, args.run_no, _exposing_dimension(lake))
+    files, lake = _landed_files(spark, args), lake_of(spark, args)
+    weather_load.run_scheduled_load(files, lake, args.run_no, _exposing_dimension(lake), record_skipped=True)
 
 
 def stream_weather(spark: SparkSession, args: Namespace) -> None:
     """Stream weather files into weather and dim_weather."""
     lake = lake_of(spark, args)
-    load = weather_load.load_weather_with_quarantine if args.quarantine else weather_load.load_weather
+    plain = partial(weather_load.load_weather, record_skipped=True)
+    load = weather_load.load_weather_with_quarantine if args.quarantine else plain
     load(_landed_files(spark, args), lake, _exposing_dimension(lake, args.every)).awaitTermination()
 
 
@@ -45,8 +47,8 @@ def stream_demand(spark: SparkSession, args: Namespace) -> None:
 def stream_summary(spark: SparkSession, args: Namespace) -> None:
     """Keep the hourly mart current from streams of trips and weather, instead of rebuilding it."""
     trips, weather = stream_trips(spark, args.trips), weather_rows(_landed_files(spark, args))
-    options = StreamOptions(args.every)
-    trip_tables.keep_hourly_summary(trips, weather, lake_of(spark, args), options, args.time_zone).awaitTermination()
+    lake, options = lake_of(spark, args), StreamOptions(args.every)
+    trip_tables.keep_hourly_summary(trips, weather, lake, options, args.time_zone, args.place).awaitTermination()
 
 
 def stream_to_warehouse(spark: SparkSession, args: Namespace) -> None:
@@ -76,6 +78,6 @@ COMMANDS = {
     stream_weather: [*FEED, *LAKE, "--every", "--quarantine"],
     stream_weather_table: ["weather_table", *FEED, *LAKE, "--every"],
     stream_demand: [*TRIPS, *LAKE, "--every"],
-    stream_summary: ["--trips", *FEED, *LAKE, "--every", "--time-zone"],
+    stream_summary: ["--trips", *FEED, *LAKE, "--every", "--time-zone", "--place"],
     stream_to_warehouse: [*FEED, "--checkpoint", "--every"],
 }

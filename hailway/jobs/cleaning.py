@@ -1,4 +1,4 @@
-"""Storing validated and deduplicated trips."""
+"""Storing trips in one layout, validated and deduplicated."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,12 @@ from pyspark.sql import functions as F
 from hailway import tables
 from hailway.plans.cleaning import distinct_trips, with_trip_status
 from hailway.sources.lake import Lake
+from hailway.sources.trips import read_mixed_trips
+
+
+def merge_layouts(trips_path: str, lake: Lake) -> DataFrame:
+    """Replace the table of merged trips by the files under ``trips_path``, whatever their layouts; return it."""
+    return lake.replace(tables.MERGED_TRIPS, read_mixed_trips(lake.spark, trips_path), ["file_month"])
 
 
 def quarantine_trips(trips: DataFrame, zones: DataFrame, lake: Lake) -> DataFrame:

@@ -23,6 +23,7 @@ from hailway.plans import (
     weather_effects,
     weather_reports,
 )
+from hailway.plans.weather import of_one_place
 from hailway.schemas import ZONE_TEXTS
 from hailway.sources.lake import Lake
 from hailway.sources.zones import read_zones
@@ -104,10 +105,13 @@ class StoredInputs:
         return latest_per_key(self.zone_records().where(F.isnotnull("locationid")), ["locationid"], ZONE_TEXTS)
 
     def weather(self) -> DataFrame:
-        return marts.HourMatch(place_id=self.place_id).select(self.lake.read(tables.WEATHER))
+        """The city's weather. A feed of several places is refused unless one is named."""
+        return of_one_place(self.lake.read(tables.WEATHER), self.place_id)
 
     def observations(self) -> DataFrame:
-        return self.weather().where(F.isnotnull("timestamp"))
+        """The timed rows of the named place, or of all places."""
+        rows = self.lake.read(tables.WEATHER) if self.place_id is None else self.weather()
+        return rows.where(F.isnotnull("timestamp"))
 
 
 def run_report(name: str, inputs: StoredInputs) -> DataFrame:

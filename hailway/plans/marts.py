@@ -14,7 +14,7 @@ from hailway.operators.groups import add_up, latest_per_key
 from hailway.operators.joins import asof_join, lookup_join
 from hailway.plans.facts import with_pickup_zone
 from hailway.plans.pairs import pair_hours, trip_hours, weather_hours
-from hailway.plans.weather import city_hours, latest_per_hour
+from hailway.plans.weather import city_hours, latest_per_hour, of_one_place
 from hailway.schemas import PICKUP, READINGS
 
 
@@ -32,9 +32,8 @@ class HourMatch:
     place_id: int | None = None
 
     def select(self, weather: DataFrame) -> DataFrame:
-        """The observations that take part."""
-        if self.place_id is not None:
-            weather = weather.where(F.col("place_id") == self.place_id)
+        """The observations that take part. A feed of several places is refused unless one is named."""
+        weather = of_one_place(weather, self.place_id)
         return latest_per_hour(weather, self.time_zone) if self.latest_only else weather
 
 

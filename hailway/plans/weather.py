@@ -69,6 +69,17 @@ def with_file_status(files: DataFrame) -> DataFrame:
     return rows.withColumn("status", status).drop("written", "well_formed")
 
 
+def of_one_place(weather: DataFrame, place_id: int | None) -> DataFrame:
+    """The rows of ``place_id``. Without one, all rows, provided that they come from a single place."""
+    if place_id is not None:
+        return weather.where(F.col("place_id") == place_id)
+    if "place_id" in weather.columns:
+        lowest, highest = weather.agg(F.min("place_id"), F.max("place_id")).first()
+        if lowest != highest:
+            raise ValueError(f"the weather is that of several places, such as {lowest} and {highest}; name the city's")
+    return weather
+
+
 def latest_per_hour(weather: DataFrame, time_zone: str) -> DataFrame:
     """The last observation of each clock ``hour`` in ``time_zone``; the later file wins a tie."""
     timed = weather.where(F.isnotnull("timestamp")).select(

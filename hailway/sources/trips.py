@@ -1,30 +1,89 @@
 """Readers of the monthly trip files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
+from urllib.parse import unquote
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType
 
 from hailway.schemas import REQUIRED_TRIP_COLUMNS, TRIP, require_columns
-from hailway.sources.files import file_stream
+from hailway.sources.files import file_stream, parquet_layout
+
+_FOOTERS_AT_ONCE = 32
 
 
 def read_trips(spark: SparkSession, path: str) -> DataFrame:
     """The trip records under a Parquet file, folder or glob, refused if a required column is unusable.
 
     Files come as published: names are put in lower case, a column that only some months have is null in the
-    others, and files without a ``file_month`` column must be named like ``trips_2026-01.parquet``.
+    others, and files without a ``file_month`` column must be named like ``trips_2026-01.parquet``. Files that
+    disagree on a column's type are read by ``read_mixed_trips``.
     """
-    trips = spark.read.parquet(path, mergeSchema=True)
-    names = [name.lower() for name in trips.columns]
-    if "file_month" not in names:
-        file_name = F.col("_metadata.file_name")
-        month = F.regexp_extract(file_name, r"\d{4}-\d{2}", 0).try_cast("date")
-        complaint = F.raise_error(F.concat(F.lit("no month in the name of trip file "), file_name))
-        trips = trips.withColumn("file_month", F.coalesce(month, complaint))
-        names.append("file_month")
+    try:
+        trips = spark.read.parquet(path, mergeSchema=True)
+    except (Py4JJavaError, PySparkException) as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        return read_mixed_trips(spark, path)
+    trips = _in_lower_case(_with_file_month(trips))
     require_columns(trips, REQUIRED_TRIP_COLUMNS, f"trips at {path}")
-    return trips if names == trips.columns else trips.toDF(*names)
+    return trips
+
+
+def read_mixed_trips(spark: SparkSession, path: str) -> DataFrame:
+    """Trip files of any layouts under the declared names and types; further columns follow.
+
+    Columns are matched by name, whatever its case or position, and one that a file lacks is null in its rows. A file
+    is refused, with its name and the column's, if it lacks a required column or a value can't be converted exactly.
+    Only the footers are read beforehand; the files of one layout are then one scan.
+    """
+    files = sorted(map(unquote, spark.read.schema(TRIP).parquet(path).inputFiles()))
+    by_layout = defaultdict(list)
+    with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
+        for file, layout in zip(files, pool.map(partial(parquet_layout, spark), files)):
+            by_layout[layout].append(file)
+    in_month_folders = any("/file_month=" in file for file in files)
+    scans = [spark.createDataFrame([], TRIP).limit(0)]
+    for group in by_layout.values():
+        trips = spark.read.options(**({"basePath": path} if in_month_folders else {})).parquet(*group)
+        trips = _with_file_month(trips)
+        require_columns(trips, REQUIRED_TRIP_COLUMNS | {"pulocationid": NumericType}, f"trips in {group[0]}")
+        scans.append(trips.select([_declared(field.name, field.dataType) for field in trips.schema]))
+    return reduce(lambda merged, scan: merged.unionByName(scan, allowMissingColumns=True), scans)
 
 
 def stream_trips(spark: SparkSession, path: str) -> DataFrame:
     """The records of each Parquet file that lands under ``path``, in the declared layout."""
     return file_stream(spark).schema(TRIP).parquet(path)
+
+
+def _with_file_month(trips: DataFrame) -> DataFrame:
+    if "file_month" in map(str.lower, trips.columns):
+        return trips
+    file_name = F.col("_metadata.file_name")
+    month = F.regexp_extract(file_name, r"\d{4}-\d{2}", 0).try_cast("date")
+    complaint = F.raise_error(F.concat(F.lit("no month in the name of trip file "), file_name))
+    return trips.withColumn("file_month", F.coalesce(month, complaint))
+
+
+def _in_lower_case(trips: DataFrame) -> DataFrame:
+    names = [name.lower() for name in trips.columns]
+    return trips if names == trips.columns else trips.toDF(*names)
+
+
+def _declared(name: str, kind: DataType) -> Column:
+    value, name = F.col(f"`{name}`"), name.lower()
+    if name not in TRIP.names or TRIP[name].dataType == kind:
+        return value.alias(name)
+    converted = value.try_cast(TRIP[name].dataType)
+    complaint = F.format_string(
+        f"%s has the value %s in {name}, which isn't exactly a {TRIP[name].dataType.simpleString()}",
+        "_metadata.file_path",
+        value.cast("string"),
+    )
+    return F.when(converted.try_cast(kind).eqNullSafe(value), converted).otherwise(F.raise_error(complaint)).alias(name)

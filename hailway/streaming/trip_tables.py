@@ -13,6 +13,7 @@ from hailway.jobs.summary import replace_hours
 from hailway.operators.groups import add_up
 from hailway.plans.demand import sliding_borough_demand
 from hailway.plans.marts import summary_rows
+from hailway.plans.weather import of_one_place
 from hailway.schemas import PICKUP
 from hailway.session import cached
 from hailway.sources.lake import Lake
@@ -37,17 +38,28 @@ def keep_borough_demand(
 
 
 def keep_hourly_summary(
-    trips: DataFrame, weather: DataFrame, lake: Lake, options: StreamOptions = StreamOptions(), time_zone: str = UTC
+    trips: DataFrame,
+    weather: DataFrame,
+    lake: Lake,
+    options: StreamOptions = StreamOptions(),
+    time_zone: str = UTC,
+    place_id: int | None = None,
 ) -> StreamingQuery:
     """Keep the hourly mart current while trips and flattened weather both arrive as streams.
 
     A join of the two streams would have to remember every trip. Their union is totalled instead, with one
     entry of state per hour of the calendar. Whenever either side changes an hour, that hour's rows of the mart
     are derived anew, so storing a batch twice does no harm.
+
+    ``place_id`` picks the city out of a feed of many places. Without it, a batch in which two places meet fails.
     """
+    if place_id is not None:
+        weather = of_one_place(weather, place_id)
+    place = F.col("place_id") if "place_id" in weather.columns else F.lit(None).cast("long")
 
     def store(batch: Batch) -> None:
         with cached(batch.rows) as hours:
+            of_one_place(hours.select(F.explode("places").alias("place_id")), place_id)
             counts = F.map_from_arrays(F.lit(ALL_CATEGORIES), F.array(*ALL_CATEGORIES))
             observed = F.explode_outer(F.map_filter(counts, lambda _, count: count > 0))
             pairs = (
@@ -61,7 +73,7 @@ def keep_hourly_summary(
         pickup_hour().alias("hour"), duration_minutes().alias("minutes"), tip_percentage().alias("tip")
     )
     weather_events = weather.where(F.isnotnull("timestamp")).select(
-        observed_hour(time_zone).alias("hour"), "weather_category"
+        observed_hour(time_zone).alias("hour"), "weather_category", place.alias("place")
     )
     category = F.col("weather_category")
     totals = (
@@ -69,6 +81,7 @@ def keep_hourly_summary(
         .groupBy("hour")
         .agg(
             F.count_if(category.isNull()).alias("trips"),
+            F.array(F.min("place"), F.max("place")).alias("places"),
             *sums_and_counts(minutes="minutes", tip="tip"),
             *[F.count_if(category == name).alias(name) for name in ALL_CATEGORIES],
         )

@@ -13,10 +13,10 @@ from pyspark.errors import PySparkException
 
 from hailway.plans.facts import trip_facts
 from hailway.plans.feed import schema_drift
-from hailway.plans.weather import weather_rows, with_file_status
+from hailway.plans.weather import with_file_status
 from hailway.plans.zones import zone_history
-from hailway.schemas import SchemaError
-from hailway.sources.trips import read_trips
+from hailway.schemas import TRIP, SchemaError
+from hailway.sources.trips import read_mixed_trips, read_trips
 from hailway.sources.weather import read_weather_files
 from hailway.sources.zones import parse_zone_lines, read_zones
 from tests.compare import assert_same_rows
@@ -55,6 +55,7 @@ def damaged_bodies() -> list[str]:
             inserted = chance.choice(["", *"{}[]\",:.-e1 '\\\n", "NaN", "null"])
             body = body[:at] + inserted + body[at + chance.randint(0, 2) :]
         bodies.append(body)
+    bodies += [text + '],"x":[1', text + '],"complete":true}', text + ',{"complete":true}]}', '{"x":[1']
     return [*bodies, text + text, f"{text},{text}", text + ',"x":1', text + "}", f"[{text}]", "null", "5", "{}"]
 
 
@@ -76,6 +77,29 @@ def test_column_that_a_later_month_introduces_is_kept(spark, tmp_path):
     assert [row.new_fee for row in read_trips(spark, str(tmp_path)).orderBy("file_month").collect()] == [None, 0.75]
 
 
+def test_months_that_disagree_on_types_load_together(spark, tmp_path):
+    pq.write_table(published_trips(), tmp_path / "trips 2025-12.parquet")
+    wide = pa.Table.from_pylist([trip(pulocationid=2**40)], SCHEMAS["taxi_trips"])
+    pq.write_table(wide.select(wide.column_names[::-1]), tmp_path / "trips 2026-01.parquet")
+    trips = read_trips(spark, str(tmp_path))
+    assert trips.dtypes == [*[(field.name, field.dataType.simpleString()) for field in TRIP], ("new_fee", "double")]
+    assert sorted(trips.select("file_month", "pulocationid", "passenger_count", "new_fee").collect()) == [
+        (date(2025, 12, 1), 1, 1, 0.75),
+        (date(2026, 1, 1), 2**40, 1, None),
+    ]
+
+
+def test_file_that_cannot_be_merged_is_named_with_its_column(spark, tmp_path):
+    pq.write_table(published_trips(), tmp_path / "trips_2025-11.parquet")
+    lacking = published_trips().drop_columns("passenger_count")
+    pq.write_table(lacking, tmp_path / "trips_2025-12.parquet")
+    with pytest.raises(SchemaError, match="trips_2025-12.parquet: passenger_count is missing"):
+        read_mixed_trips(spark, str(tmp_path))
+    pq.write_table(lacking.append_column("passenger_count", [[1.5]]), tmp_path / "trips_2025-12.parquet")
+    with pytest.raises(PySparkException, match="trips_2025-12.parquet has the value 1.5 in passenger_count"):
+        read_mixed_trips(spark, str(tmp_path)).collect()
+
+
 def test_trip_file_must_tell_its_month(spark, tmp_path):
     pq.write_table(published_trips(), tmp_path / "trips.parquet")
     with pytest.raises(PySparkException, match="no month in the name of trip file trips.parquet"):
@@ -125,6 +149,7 @@ def test_first_applicable_status_is_given(dataset):
         ("no_condition", sound | {"weather": [None, {"main": "Rain"}]}),
         ("no_condition", sound | {"weather": [7, {"main": "Rain"}]}),
         ("ok", sound | {"weather": [{"main": "Rain"}, 7]}),
+        ("ok", sound | {"weather": [{"main": 5}]}),
         ("ok", sound | {"main": {"temp": None}, "wind": None, "weather": [{"main": "", "id": "x"}], "new": 1}),
     ]
     files = dataset(weather_files=[weather_file(str(n), body) for n, (_, body) in enumerate(cases)]).weather_files()
@@ -176,12 +201,13 @@ def test_schema_drift_matches_a_plain_walk_of_damaged_documents(dataset):
 
 
 def test_json_folder_gives_the_rows_of_the_packed_files(spark, awkward, tmp_path):
-    packed = awkward.weather_files().where("place_id > 0")
+    packed = awkward.weather_files()
     for file in packed.collect():
         (tmp_path / file.file_name).parent.mkdir(exist_ok=True)
         (tmp_path / file.file_name).write_text(file.body, encoding="utf-8")
     landed = read_weather_files(spark, str(tmp_path))
-    assert_same_rows(weather_rows(landed).drop("landed_at"), weather_rows(packed).drop("landed_at"))
+    assert not packed.where("body = ''").isEmpty()
+    assert_same_rows(landed.drop("landed_at"), packed.drop("landed_at"))
 
 
 def test_zone_ids_must_be_32_bit_integers(dataset):
