@@ -35,7 +35,9 @@ def argument_definitions() -> dict[str, dict]:
         "--landing-format": {"choices": LANDING_FORMATS, "default": "json"},
         "--time-zone": {"default": UTC, "help": "clock on which weather is matched to pickups (%(default)s)"},
         "--latest-only": {"action": "store_true", "help": "match only the last observation of each hour"},
-        "--place": {"type": int, "help": "use only this place's weather; files outside any subfolder have 0"},
+        "--place": {"type": int, "help": "the city, in a feed of several places; files in no subfolder have 0"},
+        "--publish": {"action": "store_true", "help": "also replace the four tables in the warehouse"},
+        "--warehouse-weather": {"action": "store_true", "help": "take the weather from the warehouse's table"},
         "--hourly-only": {"action": "store_true", "help": "keep only the hourly mart, which is far cheaper"},
         "--max-months": {"type": int, "help": "stop after this many monthly files"},
         "--loaded-since": {"required": True, "type": datetime.fromisoformat, "help": "a time in UTC"},

@@ -19,7 +19,9 @@ from hailway.sources.zones import read_zone_lines, read_zones
 
 def run_daily(spark: SparkSession, args: Namespace) -> None:
     """Replace the fact table and then the three marts, retrying a failed step once."""
-    daily.run_daily(args.trips, args.zones, lake_of(spark, args), match_of(args)).show(truncate=False)
+    uses = {"publish_to": args.publish, "weather_from": args.warehouse_weather}
+    warehouses = {use: Warehouse.from_environment(spark) for use, wanted in uses.items() if wanted}
+    daily.run_daily(args.trips, args.zones, lake_of(spark, args), match_of(args), **warehouses).show(truncate=False)
 
 
 def load_facts(spark: SparkSession, args: Namespace) -> None:
@@ -68,6 +70,11 @@ def store_by_date(spark: SparkSession, args: Namespace) -> None:
     facts.store_by_pickup_date(read_trips(spark, args.trips), read_zones(spark, args.zones), lake_of(spark, args))
 
 
+def merge_layouts(spark: SparkSession, args: Namespace) -> None:
+    """Store trip files whose names, types and columns differ as one table in the declared layout."""
+    cleaning.merge_layouts(args.trips, lake_of(spark, args))
+
+
 def clean_trips(spark: SparkSession, args: Namespace) -> None:
     """Store the valid and the rejected trips, and each valid record once."""
     lake = lake_of(spark, args)
@@ -85,6 +92,11 @@ def archive_weather(spark: SparkSession, args: Namespace) -> None:
     weather.archive_files(read_weather_files(spark, args.weather, args.landing_format), lake_of(spark, args))
 
 
+def compact_weather(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small batches of the weather tables, between runs of their streams."""
+    weather.compact_weather(lake_of(spark, args))
+
+
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Replace a table in the warehouse by the stored table of the same name."""
     Warehouse.from_environment(spark).replace(args.table, lake_of(spark, args).read(args.table))
@@ -97,16 +109,18 @@ def list_unused(spark: SparkSession, args: Namespace) -> None:
 
 
 COMMANDS = {
-    run_daily: [*TRIPS, *LAKE, *MATCH],
+    run_daily: [*TRIPS, *LAKE, *MATCH, "--publish", "--warehouse-weather"],
     load_facts: [*TRIPS, *LAKE],
     refresh_marts: [*LAKE, *MATCH, "--hourly-only"],
     backfill: [*TRIPS, *LAKE, "--max-months"],
     apply_reissue: [*TRIPS, *LAKE, *MATCH, "--hourly-only"],
     apply_late_weather: ["--loaded-since", *LAKE, *MATCH, "--hourly-only"],
     store_by_date: [*TRIPS, *LAKE],
+    merge_layouts: ["--trips", *LAKE],
     clean_trips: [*TRIPS, *LAKE, "--rows"],
     merge_zones: ["--zones", "--downloaded-on", *LAKE],
     archive_weather: [*FEED, *LAKE],
+    compact_weather: LAKE,
     publish: ["table", *LAKE],
     list_unused: [*LAKE, "--days"],
 }

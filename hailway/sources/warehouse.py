@@ -11,8 +11,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hailway.session import materialize
+
 SCRATCH_URL_SETTING = "spark.hailway.scratchWarehouseUrl"
 
+# An indexed column of every written table. It deals short stretches of rows into even slices, whatever their values.
+SLICE = "load_slice"
+_SLICES, _STRETCH_BITS = 1024, 7
+
 log = logging.getLogger(__name__)
 
 
@@ -25,8 +31,8 @@ class Warehouse:
     """A database with transactional DDL, such as PostgreSQL. ``properties`` carry the caller's credentials.
 
     Spark commits each partition by itself, so a failed job leaves some rows behind and a retried task can
-    deliver its rows twice. Rows therefore go to a staging table, are counted there, and reach their table in
-    a single transaction.
+    deliver its rows twice. Rows therefore go to a staging table of their own, are counted there, and reach their
+    table in a single transaction.
     """
 
     spark: SparkSession
@@ -53,24 +59,23 @@ class Warehouse:
         url, connections = settings.pop("url"), int(settings.pop("connections", cls.max_connections))
         return cls(spark, url, settings, connections)
 
-    def read(self, table: str, split_on_hour: str | None = None, wall_times: bool = False) -> DataFrame:
-        """The rows of ``table``, over several connections if ``split_on_hour`` names a column from 0 to 23.
+    def read(self, table: str, wall_times: bool = False) -> DataFrame:
+        """The rows of ``table``; over several connections, each with an even share, if it was written from here.
 
         ``wall_times`` reads timestamps as TIMESTAMP_NTZ, which is what trip times were written as.
         """
         reader = self.spark.read.options(preferTimestampNTZ=wall_times, fetchsize=self.rows_per_insert)
-        if split_on_hour:
+        if SLICE in reader.jdbc(self.url, table, properties=dict(self.properties)).columns:
             reader = reader.options(
-                partitionColumn=split_on_hour, lowerBound=0, upperBound=24, numPartitions=self.max_connections
+                partitionColumn=SLICE, lowerBound=0, upperBound=_SLICES, numPartitions=self.max_connections
             )
-        return reader.jdbc(self.url, table, properties=dict(self.properties))
+        return reader.jdbc(self.url, table, properties=dict(self.properties)).drop(SLICE)
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``table``. After a failure the old content is still there."""
-        staging = self._stage(table, rows)
-        with self._transaction() as database:
-            if database.has_table(table):
-                database.execute(f"DROP TABLE {table}")
+        with self._staged(table, rows) as staging, self._transaction() as database:
+            database.execute(_index(staging, "slices", [SLICE]))
+            database.drop_table(table)
             database.execute(self._rename(staging, table))
 
     def append(self, table: str, rows: DataFrame, delivery: Mapping[str, int]) -> None:
@@ -80,20 +85,32 @@ class Warehouse:
         take the place of the earlier ones.
         """
         marked = rows.withColumns({name: F.lit(value).cast("long") for name, value in delivery.items()})
-        staging = self._stage(table, marked)
-        with self._transaction() as database:
+        with self._staged(table, marked) as staging, self._transaction() as database:
             if database.has_table(table):
                 earlier = " AND ".join(f'"{name}" = {int(value)}' for name, value in delivery.items())
-                columns = _column_list(marked.columns)
+                columns = _column_list([*marked.columns, SLICE])
                 database.execute(f"DELETE FROM {table} WHERE {earlier}")
                 database.execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
-                database.execute(f"DROP TABLE {staging}")
             else:
+                database.execute(_index(staging, "slices", [SLICE]))
+                database.execute(_index(staging, "delivery", delivery))
                 database.execute(self._rename(staging, table))
-                database.execute(f"CREATE INDEX {_unqualified(table)}_delivery ON {table} ({_column_list(delivery)})")
 
-    def _stage(self, table: str, rows: DataFrame, attempts: int = 2) -> str:
-        staging = f"{table}_staging"
+    @contextmanager
+    def _staged(self, table: str, rows: DataFrame) -> Iterator[str]:
+        """A new table that holds exactly ``rows``. It is gone after the ``with`` block, renamed or dropped."""
+        # The rows are computed by the whole cluster; only their stored copy is squeezed through the connections.
+        stretch = F.shiftright(F.monotonically_increasing_id(), _STRETCH_BITS)
+        copy = materialize(rows.withColumn(SLICE, F.pmod(F.xxhash64(stretch), F.lit(_SLICES)).cast("int")))
+        staging = f"{table}_{uuid.uuid4().hex[:12]}"
+        try:
+            self._send(copy, staging)
+            yield staging
+        finally:
+            with self._transaction() as database:
+                database.drop_table(staging)
+
+    def _send(self, rows: DataFrame, staging: str, attempts: int = 2) -> None:
         writer = rows.write.options(numPartitions=self.max_connections, batchsize=self.rows_per_insert)
         sent = rows.count()
         for _ in range(attempts):
@@ -101,7 +118,7 @@ class Warehouse:
             with self._transaction() as database:
                 arrived = database.count_rows(staging)
             if arrived == sent:
-                return staging
+                return
         raise ReconciliationError(f"{sent} rows were sent to {staging}, but {arrived} arrived")
 
     def _rename(self, old: str, new: str) -> str:
@@ -163,6 +180,10 @@ class _Transaction:
         result.next()
         return result.getLong(1)
 
+    def drop_table(self, table: str) -> None:
+        if self.has_table(table):
+            self.execute(f"DROP TABLE {table}")
+
     def has_table(self, table: str) -> bool:
         catalog = self._connection.getMetaData()
         folded = table.upper() if catalog.storesUpperCaseIdentifiers() else table.lower()
@@ -170,6 +191,10 @@ class _Transaction:
         return catalog.getTables(None, schema or self._connection.getSchema(), name, None).next()
 
 
+def _index(table: str, purpose: str, columns) -> str:
+    return f"CREATE INDEX {_unqualified(table)}_{purpose} ON {table} ({_column_list(columns)})"
+
+
 def _column_list(names) -> str:
     return ", ".join(f'"{name}"' for name in names)
 

@@ -12,6 +12,12 @@ from hailway.sources.warehouse import scratch_warehouse
 from tests import samples
 
 
+def given_dataset(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the dataset {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def pytest_generate_tests(metafunc):
     if marker := metafunc.definition.get_closest_marker("runs"):
         metafunc.parametrize(("name", "inputs"), [(name, on) for name in marker.args for on in marker.kwargs["on"]])
@@ -62,12 +68,12 @@ def as_if_large(spark):
 
 @pytest.fixture(scope="session")
 def small(spark):
-    return Dataset(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return Dataset(spark, given_dataset("sf0.001"))
 
 
 @pytest.fixture(scope="session")
 def medium(spark):
-    return Dataset(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return Dataset(spark, given_dataset("sf0.01"))
 
 
 @pytest.fixture(scope="session")

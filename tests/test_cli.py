@@ -6,6 +6,8 @@ from datetime import timedelta
 import pytest
 
 from hailway import cli, tables
+from hailway.sources.warehouse import Warehouse
+from tests.failures import MESSAGE, fail_calls
 from tests.samples import NOON, ZONE_HEADER, document, trip, write_table
 
 
@@ -54,6 +56,7 @@ def test_corrections_reach_the_marts(run, lake, tmp_path, scope):
     run("apply-reissue", f"--trips={tmp_path / 'reissue.parquet'}", *scope)
     (tmp_path / "feed" / "late.json").write_text(json.dumps(document(NOON, "Clear")))
     run("load-weather")
+    run("compact-weather")
     run("apply-late-weather", "--loaded-since=2020-01-01T00:00", *scope)
     counts = {row.weather_category: row.total_trips for row in lake.read(tables.SUMMARY).collect()}
     assert counts == {"Pluvieux": 5, "Clair": 5}
@@ -74,6 +77,7 @@ def test_dates_are_extracted_and_replaced_copies_listed(spark, run, tmp_path, ca
     ("command", "table", "rows"),
     [
         (["load-facts"], tables.FACTS, 12),
+        (["merge-layouts"], tables.MERGED_TRIPS, 12),
         (["clean-trips"], tables.DISTINCT_TRIPS, 12),
         (["archive-weather"], tables.WEATHER_ARCHIVE, 1),
         (["stream-weather-table", tables.RAIN_EPISODES], tables.RAIN_EPISODES, 1),
@@ -104,6 +108,38 @@ def test_restored_files_can_be_loaded_again(run, lake, tmp_path):
     assert [(row.file_name, row.condition) for row in lake.read(tables.WEATHER).collect()] == [("noon.json", "Rain")]
 
 
+def test_file_of_zero_bytes_is_rejected_and_archived(spark, run, lake, tmp_path):
+    (tmp_path / "feed" / "nothing.json").touch()
+    run("stream-weather", "--quarantine")
+    run("archive-weather")
+    run("restore-weather", "2000-01-01", "2999-01-01", f"--output={tmp_path / 'restored'}")
+    assert lake.read(tables.WEATHER_REJECTS).select("file_name", "status").collect() == [("nothing.json", "empty")]
+    assert ("nothing.json", "") in spark.read.parquet(str(tmp_path / "restored")).select("file_name", "body").collect()
+
+
+@pytest.mark.parametrize("command", ["run-daily", "stream-summary"])
+def test_feed_of_two_places_needs_the_city_named(run, lake, tmp_path, command):
+    (tmp_path / "feed" / "7").mkdir()
+    (tmp_path / "feed" / "7" / "noon.json").write_text(json.dumps(document(NOON, "Clear")))
+    run("load-weather")
+    with pytest.raises(Exception, match="several places, such as 0 and 7"):
+        run(command)
+    run(command, "--place=7")
+    assert lake.read(tables.SUMMARY).select("weather_category", "total_trips").collect() == [("Clair", 12)]
+
+
+def test_daily_run_publishes_with_one_retry_per_table(run, warehouse, monkeypatch):
+    monkeypatch.setenv("HAILWAY_JDBC_URL", warehouse.url)
+    run("stream-to-warehouse")
+    calls = fail_calls(monkeypatch, Warehouse, "replace", 1, 2, 4)
+    with pytest.raises(RuntimeError, match=MESSAGE):
+        run("run-daily", "--publish", "--warehouse-weather")
+    run("run-daily", "--publish", "--warehouse-weather")
+    published = [tables.FACTS] * 3 + [tables.ENRICHED] * 2 + [tables.SUMMARY, tables.HIGH_VALUE]
+    assert [call[1] for call in calls] == published
+    assert warehouse.read(tables.SUMMARY).select("weather_category", "total_trips").collect() == [("Pluvieux", 12)]
+
+
 def test_reissue_is_compared_with_the_stored_trips(spark, run, tmp_path):
     run("load-facts")
     write_table(tmp_path / "reissue.parquet", "taxi_trips", [trip(total_amount=30.0)])

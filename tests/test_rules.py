@@ -3,10 +3,13 @@
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from hailway.plans import cleaning, feed, marts, quality, trip_reports, weather_effects
+from hailway.jobs import reconcile
+from hailway.plans import audits, cleaning, feed, marts, quality, trip_reports, weather_effects
 from hailway.plans.facts import trip_facts, with_features
 from hailway.plans.weather import weather_rows
+from hailway.plans.zones import pickups_by_version
 from hailway.schemas import DROPOFF
 from tests.compare import assert_same_rows
 from tests.samples import NOON, document, observation, trip, weather_file, zone
@@ -161,6 +164,11 @@ def test_true_duration_across_a_change_of_the_clocks(dataset):
         ("2025-11-02 01:50", "2025-11-02 01:05"): 15,
         ("2025-11-02 00:50", "2025-11-02 02:10"): 140,
         ("2026-03-08 01:55", "2026-03-08 03:05"): 10,
+        ("2025-11-02 00:30", "2025-11-03 00:15"): 1485,
+        ("2025-10-28 12:00", "2025-11-07 12:00"): 14_460,
+        ("1968-10-27 00:50", "1968-10-27 02:10"): 140,
+        ("2101-03-13 01:55", "2101-03-13 03:05"): 10,
+        ("2025-10-28 12:00", "2026-04-01 12:00"): None,
         ("2025-11-02 01:05", "2025-11-02 01:50"): None,
         ("2025-11-02 01:50", "2025-11-02 02:10"): None,
         ("2025-11-02 09:00", "2025-11-02 08:30"): None,
@@ -184,3 +192,71 @@ def test_a_spike_is_a_fault_but_a_lasting_change_is_weather(dataset):
     files = [weather_file(f"{h}", document(NOON + timedelta(hours=h), temp=temp)) for h, temp in temperatures.items()]
     spikes = feed.reading_spikes(weather_rows(dataset(weather_files=files).weather_files()))
     assert [row[2:] for row in spikes.collect()] == [("1", "temperature", 5.0, 30.0, 6.0)]
+
+
+def test_a_spike_is_found_although_a_sound_reading_follows_in_its_hour(dataset):
+    temperatures = {0: 5.0, 70: 55.0, 100: 5.5, 120: 6.0}
+    files = [weather_file(f"{m}", document(NOON + timedelta(minutes=m), temp=temp)) for m, temp in temperatures.items()]
+    spikes = feed.reading_spikes(weather_rows(dataset(weather_files=files).weather_files()))
+    assert [row[2:] for row in spikes.collect()] == [("70", "temperature", 5.0, 55.0, 6.0)]
+
+
+def test_drift_tests_a_file_that_follows_a_missing_month(dataset):
+    trips = [trip(file_month=date(2025, 9, 1))] * 2 + [trip(trip_distance=9.0, file_month=date(2025, 12, 1))]
+    failed = quality.drift_tests(dataset(taxi_trips=trips).trips()).where("NOT passed")
+    assert [tuple(row) for row in failed.collect()] == [(date(2025, 12, 1), "trip_distance", 1, 2, 1.0, False)]
+
+
+def test_tip_corrections_net_reversals_and_see_a_missing_tip(dataset):
+    charge, corrected = {"tip_amount": 2.0, "total_amount": 12.0}, {"tip_amount": 3.0, "total_amount": 13.0}
+    reversal = {"fare_amount": -10.0, "tip_amount": -2.0, "total_amount": -12.0}
+    records = {
+        1: [charge, reversal, corrected],
+        2: [charge, corrected],
+        3: [{"tip_amount": None, "total_amount": 10.0}, corrected],
+        4: [charge, charge, reversal],
+    }
+    trips = [trip(vendorid=vendor, **record) for vendor in records for record in records[vendor]]
+    found = cleaning.tip_corrections(dataset(taxi_trips=trips).trips())
+    assert {row.vendorid: row[-4:] for row in found.collect()} == {
+        1: (2, 2.0, 3.0, 0.0),
+        2: (2, 2.0, 3.0, 12.0),
+        3: (2, 3.0, 3.0, 10.0),
+    }
+
+
+def test_billing_audit_adds_up_each_direction(dataset):
+    totals = [12.0, 12.004, 13.5, 14.0, 11.0, None]
+    audit = audits.billing_audit(dataset(taxi_trips=[trip(total_amount=total) for total in totals]).trips())
+    assert [row[2:] for row in audit.collect()] == [(5, 2, 1, 3.5, 1.0)]
+
+
+def test_a_zone_version_holds_from_its_first_day_until_the_next(spark, dataset):
+    history = spark.sql(
+        """FROM VALUES (1, DATE '2026-01-02', DATE '2026-01-05', 1, 'North', 'Old'),
+                       (1, DATE '2026-01-05', NULL, 2, 'South', 'New')
+           AS t(locationid, valid_from, valid_to, version, borough, zone_name)"""
+    )
+    pickups = [datetime(2026, 1, 1), datetime(2026, 1, 4, 23, 59), datetime(2026, 1, 5), datetime(2027, 1, 1)]
+    totals = pickups_by_version(dataset(taxi_trips=[trip(pickup) for pickup in pickups]).trips(), history)
+    assert {row.borough: row[-2:] for row in totals.collect()} == {None: (1, 12), "North": (1, 12), "South": (2, 24)}
+
+
+def test_feed_latency_in_minutes(dataset):
+    files = [weather_file(f"{m}", document(NOON), landed_at=NOON + timedelta(minutes=m)) for m in (2, 60, 160)]
+    row = feed.feed_latency(weather_rows(dataset(weather_files=files).weather_files())).first()
+    assert tuple(row) == (1, 3, 60, pytest.approx(158), 160, 1, NOON + timedelta(minutes=160))
+
+
+def test_control_totals_by_borough_and_by_run(dataset):
+    later = NOON + timedelta(hours=2)
+    data = dataset(
+        taxi_trips=[trip(), trip(later, passenger_count=None), trip(pulocationid=9, total_amount=None)],
+        taxi_zones=[zone(1)],
+        weather_obs=[observation(NOON), observation(later), observation(later, "Rain")],
+    )
+    boroughs = reconcile.facts_by_borough(trip_facts(data.trips(), data.zones()))
+    assert {row[1:] for row in boroughs.collect()} == {("North", 2, 1, 24, NOON, later), (None, 1, 0, None, NOON, NOON)}
+    runs = reconcile.weather_by_run(data.weather().withColumn("run_no", F.lit(7))).collect()
+    spans = {(*row[:3], row.last_observed - row.first_observed) for row in runs}
+    assert spans == {(7, "Clair", 2, timedelta(hours=2)), (7, "Pluvieux", 1, timedelta(0))}

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from hailway.jobs.facts import publish_facts
+from hailway.jobs.facts import load_facts, publish_facts
 from hailway.jobs.retention import unused_folders
 from hailway.plans.facts import trip_facts
 from hailway.schemas import SchemaError
 from hailway.session import materialize, scratch_folder
+from hailway.sources.batches import THROUGH_BATCH, append_batch, compact
 from hailway.sources.catalog import ExternalTable
 from hailway.sources.lake import Lake, MissingTableError
 from hailway.sources.warehouse import ReconciliationError, Warehouse
@@ -38,6 +39,12 @@ def test_cluster_must_name_a_shared_folder():
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_single_machine_falls_back_on_its_warehouse_folder():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/data/tables/"})
+    assert scratch_folder(session).startswith("file:/data/tables/scratch/")
+
+
 def test_missing_table_is_named(lake):
     with pytest.raises(MissingTableError, match="absent"):
         lake.read("absent")
@@ -79,6 +86,44 @@ def test_failed_replace_keeps_the_old_rows(spark, lake, partition_by):
     assert ids(lake.read("t")) == [0, 1, 2]
 
 
+@pytest.mark.parametrize("failures", [[1], [2], [3], [3, 4]], ids=["register", "step aside", "step in", "step back"])
+def test_failed_switch_leaves_all_old_rows_and_the_next_one_all_new(spark, lake, monkeypatch, failures):
+    lake.replace("t", numbers(spark, 0, 3), ["part"])
+    fail_calls(monkeypatch, ExternalTable, "_alter", *failures)
+    with pytest.raises(RuntimeError, match=MESSAGE):
+        lake.replace("t", numbers(spark, 10, 13), ["part"])
+    assert ids(lake.read("t")) == [0, 1, 2]
+    assert spark.catalog.tableExists(lake.identifier("t")) == (len(failures) == 1)
+    assert ids(lake.replace("t", numbers(spark, 10, 13), ["part"])) == [10, 11, 12]
+    assert [table.name for table in spark.catalog.listTables(lake.database) if not table.isTemporary] == ["t"]
+
+
+def test_compaction_merges_small_batches_and_leaves_full_ones(spark, lake, monkeypatch):
+    for batch_id, size in enumerate([2, 20, 3, 0, 4]):
+        append_batch(lake, "t", spark.range(100 * batch_id, 100 * batch_id + size), batch_id)
+    before = lake.read("t").drop(THROUGH_BATCH).toArrow()
+    full = {folder for folder in lake.data_folders("t") if folder.endswith("=1")}
+    fail_calls(monkeypatch, ExternalTable, "_alter", 3)
+    with pytest.raises(RuntimeError, match=MESSAGE):
+        compact(lake, "t", rows_per_file=10)
+    assert_same_rows(lake.read("t").drop(THROUGH_BATCH), before)
+    compact(lake, "t", rows_per_file=10)
+    append_batch(lake, "t", spark.range(200, 203), 2)
+    assert_same_rows(lake.read("t").drop(THROUGH_BATCH), before)
+    assert lake.partitions("t") == {("1",), ("4",)} and full < lake.data_folders("t")
+    assert sum(f"{THROUGH_BATCH}=4" in file for file in lake.read("t").inputFiles()) == 1
+
+
+def test_load_runs_on_a_file_system_that_only_hadoop_knows(spark, small, tmp_path):
+    spark.conf.set("fs.viewfs.mounttable.store.link./landing", f"file://{small.folder}")
+    spark.conf.set("fs.viewfs.mounttable.store.link./tables", tmp_path.as_uri())
+    lake = Lake(spark, "viewfs://store/tables/lake", "mounted")
+    for _ in range(2):
+        facts = load_facts(*[f"viewfs://store/landing/{name}.parquet" for name in ("taxi_trips", "taxi_zones")], lake)
+    assert all(file.startswith("viewfs:") for file in facts.inputFiles())
+    assert_same_rows(facts, trip_facts(small.trips(), small.zones()))
+
+
 def test_only_a_whole_replacement_may_change_the_layout(spark, lake):
     lake.replace("t", numbers(spark, 0, 3), ["part"])
     wider = numbers(spark, 5, 7).withColumn("note", F.lit("x"))
@@ -153,6 +198,26 @@ def test_repeated_delivery_is_stored_once(spark, warehouse):
     assert ids(warehouse.read("t")) == [0, 1, 2, 3]
 
 
+def test_deliveries_that_overlap_keep_their_own_rows_and_leave_no_staging(spark, warehouse, monkeypatch):
+    send, others = DataFrameWriter.jdbc, [2]
+
+    def send_and_be_overtaken(*args):
+        send(*args)
+        if others:
+            warehouse.append("t", spark.range(10, 12), {"stream_id": others.pop()})
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", send_and_be_overtaken)
+    warehouse.append("t", spark.range(2), {"stream_id": 1})
+    assert ids(warehouse.read("t")) == [0, 1, 10, 11]
+    assert warehouse.read("(SELECT tablename FROM sys.systables WHERE tabletype = 'T') AS own").collect() == [("T",)]
+
+
+def test_equal_rows_are_read_back_in_even_shares(spark, warehouse):
+    warehouse.replace("t", spark.range(40_000).select(F.lit(7).alias("hour")))
+    shares = warehouse.read("t").groupBy(F.spark_partition_id()).count()
+    assert shares.count() == 8 and shares.agg(F.max("count")).first()[0] < 8000
+
+
 def test_rows_that_a_retried_task_sent_twice_never_reach_the_table(spark, warehouse, monkeypatch):
     send, doubled = DataFrameWriter.jdbc, iter([True, False, True, True])
 

@@ -1,6 +1,7 @@
 """The streams under out-of-order deliveries, stops and crashes."""
 
 import json
+import os
 import queue
 import random
 from datetime import datetime, timedelta
@@ -12,6 +13,7 @@ from hailway import tables
 from hailway.jobs.summary import read_summary
 from hailway.plans.weather import flatten
 from hailway.queries import streams
+from hailway.sources import batches
 from hailway.sources.catalog import ExternalTable
 from hailway.sources.trips import stream_trips
 from hailway.sources.weather import stream_parsed_weather, stream_weather_files
@@ -97,6 +99,39 @@ def test_weather_table_is_that_of_an_unbroken_run(awkward, lake, landing, files,
     assert_stated(lake.read(table), sql, awkward)
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "sql"),
+    [
+        (weather_load.load_weather, tables.WEATHER, streams.WEATHER_STREAM_LOAD_SQL),
+        (weather_tables.keep_distinct, tables.WEATHER_DISTINCT, streams.WEATHER_STREAM_DEDUP_SQL),
+    ],
+    ids=["load", "distinct"],
+)
+def test_stream_compacts_its_table_as_it_goes(awkward, lake, landing, files, monkeypatch, job, table, sql):
+    monkeypatch.setattr(batches, "BATCHES_BETWEEN_COMPACTIONS", 1)
+    run_roughly(lambda options: job(files, lake, options), landing)
+    assert_stated(lake.read(table), sql, awkward)
+    assert len(lake.read(table).inputFiles()) == len({partition[:-1] for partition in lake.partitions(table)})
+
+
+def test_files_from_1970_and_files_of_zero_bytes_are_accounted_for(spark, lake, tmp_path):
+    # The second batch's entry in the stream's log repeats the first one's.
+    spark.conf.set("spark.sql.streaming.fileSource.log.compactInterval", "2")
+    (tmp_path / "7").mkdir()
+    landed = stream_weather_files(spark, str(tmp_path))
+    for prefix, modified in [("7/a +%", None), ("old", (0, 0))]:
+        for name, body in {"sound": json.dumps(document(NOON)), "blank": " ", "empty": ""}.items():
+            (tmp_path / f"{prefix}{name}.json").write_text(body)
+            os.utime(tmp_path / f"{prefix}{name}.json", modified)
+        weather_load.load_weather(landed, lake, record_skipped=True).awaitTermination()
+    spark.conf.unset("spark.sql.streaming.fileSource.log.compactInterval")
+    assert sorted(weather_load.loaded_and_skipped(lake).select("file_name", "place_id", "loaded").collect()) == [
+        (f"{prefix}{name}.json", place, name == "sound")
+        for prefix, place in [("7/a +%", 7), ("old", 0)]
+        for name in ("blank", "empty", "sound")
+    ]
+
+
 def test_quarantine_doubles_no_file_and_keeps_rejected_bodies(awkward, lake, landing, files):
     run_roughly(lambda options: weather_load.load_weather_with_quarantine(files, lake, options), landing)
     assert_stated(weather_load.file_ledger(lake), streams.WEATHER_FILE_QUARANTINE_SQL, awkward)
@@ -107,7 +142,7 @@ def test_quarantine_doubles_no_file_and_keeps_rejected_bodies(awkward, lake, lan
 def test_warehouse_gets_each_file_once(awkward, warehouse, landing, files, tmp_path):
     checkpoint = str(tmp_path / "checkpoint")
     run_roughly(lambda options: weather_load.load_weather_to_warehouse(files, warehouse, checkpoint, options), landing)
-    stored = warehouse.read(tables.WEATHER, "observation_hour")
+    stored = warehouse.read(tables.WEATHER)
     assert_stated(stored, streams.WEATHER_STREAM_LOAD_SQL, awkward)
     assert stored.select("batch_id", "loaded_at").distinct().count() == 3
 
