@@ -16,7 +16,7 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailway.llm.frames import let, or_empty
+from hailway.llm.frames import char_slice, let, or_empty
 
 
 @dataclass(frozen=True)
@@ -72,7 +72,8 @@ class ChatTemplate:
 
     def unescape(self, content: Column) -> Column:
         """A role or text as it was before it was rendered."""
-        return F.when(content.contains("\\"), F.regexp_replace(content, rf"({self._initial})\\", "$1")).otherwise(content)
+        unescaped = F.regexp_replace(content, rf"({self._initial})\\", "$1")
+        return F.when(content.contains("\\"), unescaped).otherwise(content)
 
     def masked_texts(self, formatted: Column, loss_spans: Column) -> Column:
         """The unescaped text under each span of a loss mask."""
@@ -80,12 +81,11 @@ class ChatTemplate:
         def texts(chars: Column) -> Column:
             def cut(span: Column) -> Column:
                 # The decoder takes a leading byte order mark away, so it gets one that isn't part of the text.
-                piece = F.substring(chars, (span["start"] * 4 + 1).cast("int"), (span["length"] * 4).cast("int"))
-                return let(F.decode(F.concat(F.encode(F.lit("﻿"), "UTF-32"), piece), "UTF-32"), self.unescape)
+                piece = char_slice(chars, span["start"].cast("int"), span["length"].cast("int"))
+                return let(F.decode(F.concat(F.encode(F.lit("\ufeff"), "UTF-32"), piece), "UTF-32"), self.unescape)
 
             return F.transform(loss_spans, cut)
 
-        # In UTF-32 a span is found without a scan from the start.
         return let(F.encode(formatted, "UTF-32"), texts)
 
     @property

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hailway.llm.frames import let
+from hailway.llm.frames import char_count, char_slice, let
 
 MOST_EDITS = 4
 
@@ -24,14 +24,13 @@ def edit_distance(left: Column, right: Column, limit: int) -> Column:
         raise ValueError(f"the band fits one machine word for 0 to {MOST_EDITS} edits, not {limit}")
 
     def without_common_start(pair: Column) -> Column:
-        common = _longest(pair, lambda text, count: _chars(text, F.lit(0), count))
-        return let(common, lambda count: _each(pair, lambda text: _chars(text, count, _length(text))))
+        common = _longest(pair, lambda text, count: char_slice(text, F.lit(0), count))
+        return let(common, lambda count: _each(pair, lambda text: char_slice(text, count, char_count(text))))
 
     def without_common_end(pair: Column) -> Column:
-        common = _longest(pair, lambda text, count: _chars(text, _length(text) - count, count))
-        return let(common, lambda count: _each(pair, lambda text: _chars(text, F.lit(0), _length(text) - count)))
+        common = _longest(pair, lambda text, count: char_slice(text, char_count(text) - count, count))
+        return let(common, lambda count: _each(pair, lambda text: char_slice(text, F.lit(0), char_count(text) - count)))
 
-    # In UTF-32 any character is found without a scan from the start.
     encoded = F.array(F.encode(left, "UTF-32"), F.encode(right, "UTF-32"))
     cores = let(let(encoded, without_common_start), without_common_end)
     return let(cores, lambda pair: _banded_distance(pair[0], pair[1], limit))
@@ -49,32 +48,31 @@ def _banded_distance(left: Column, right: Column, limit: int) -> Column:
 
     def read_char(state: Column, place: Column) -> Column:
         def advanced(reached: Column) -> Column:
-            char = _chars(left, place, F.lit(1))
-            equal = [
-                F.when(char == _chars(right, place + diagonal, F.lit(1)), each_field << limit + diagonal).otherwise(0)
-                for diagonal in range(-limit, limit + 1)
-            ]
+            char = char_slice(left, place, F.lit(1))
+            facing = [char_slice(right, place + diagonal, F.lit(1)) for diagonal in range(-limit, limit + 1)]
+            equal = [F.when(char == other, each_field << bit).otherwise(0) for bit, other in enumerate(facing)]
             substituted, deleted = F.shiftleft(reached, width), F.shiftleft(reached, width - 1)
             return _union([reached.bitwiseAND(_union(equal)), substituted, deleted]).bitwiseAND(band)
 
         return F.when(state == 0, zero).otherwise(let(with_insertions(state), advanced))
 
     def read_stretch(state: Column, first: Column) -> Column:
-        places = F.sequence(first, F.least(first + _CHARS_BETWEEN_EXITS, _length(left)) - 1)
-        return F.when((state == 0) | (first == _length(left)), state).otherwise(F.aggregate(places, state, read_char))
+        places = F.sequence(first, F.least(first + _CHARS_BETWEEN_EXITS, char_count(left)) - 1)
+        finished = (state == 0) | (first == char_count(left))
+        return F.when(finished, state).otherwise(F.aggregate(places, state, read_char))
 
     def fewest_edits(state: Column) -> Column:
-        diagonal = _length(right) - _length(left)
+        diagonal = char_count(right) - char_count(left)
         ends = [F.getbit(with_insertions(state), diagonal + (edits * width + limit)) for edits in range(limit + 1)]
         return F.when(F.abs(diagonal) <= limit, F.coalesce(*[F.when(end == 1, n) for n, end in enumerate(ends)]))
 
-    stretches = F.sequence(F.lit(0), _length(left), F.lit(_CHARS_BETWEEN_EXITS))
+    stretches = F.sequence(F.lit(0), char_count(left), F.lit(_CHARS_BETWEEN_EXITS))
     return F.aggregate(stretches, F.shiftleft(one, limit), read_stretch, fewest_edits)
 
 
 def _longest(pair: Column, part: Callable[[Column, Column], Column]) -> Column:
     """The largest count for which ``part(text, count)`` is the same in both texts, by bisection."""
-    shortest = F.least(_length(pair[0]), _length(pair[1]))
+    shortest = F.least(char_count(pair[0]), char_count(pair[1]))
 
     def extended(count: Column, step: Column) -> Column:
         longer = count + step
@@ -87,13 +85,5 @@ def _each(pair: Column, change: Callable[[Column], Column]) -> Column:
     return F.array(change(pair[0]), change(pair[1]))
 
 
-def _chars(text: Column, first: Column, count: Column) -> Column:
-    return F.substring(text, first * 4 + 1, count * 4)
-
-
-def _length(text: Column) -> Column:
-    return F.shiftright(F.octet_length(text), 2)
-
-
 def _union(bit_sets: list[Column]) -> Column:
     return reduce(lambda found, more: found.bitwiseOR(more), bit_sets)

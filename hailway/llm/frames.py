@@ -28,6 +28,16 @@ def digest(text: Column) -> Column:
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
 
 
+def char_count(utf32: Column) -> Column:
+    """The code points of a text that is encoded in UTF-32."""
+    return F.shiftright(F.octet_length(utf32), 2)
+
+
+def char_slice(utf32: Column, first: Column, count: Column) -> Column:
+    """Some code points of a text in UTF-32, counted from 0. Unlike in a string, no scan from the start finds them."""
+    return F.substring(utf32, first * 4 + 1, count * 4)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once. Spark would compute it at each use inside a lambda or a CASE."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

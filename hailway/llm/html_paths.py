@@ -117,7 +117,7 @@ class Page:
     def _add_text(self, text: str) -> None:
         if text and not self._widgets:
             if "&" in text:
-                text = unescape(_ENDLESS_NUMBER.sub("�", text))
+                text = unescape(_ENDLESS_NUMBER.sub("\ufffd", text))
             self._texts.append(text)
             self._link_chars += len(text.strip()) if self._in_link else 0
 

@@ -47,7 +47,7 @@ def odd_documents():
         (5, "b", prose(2, 70)),
         (6, "a", prose(3, 60)),
         (6, None, prose(4, 60)),
-        (7, "é", "Größe   naïve 😀😀\r\n\x0b終 " + "x" * 3000),
+        (7, "é", "Größe \u00a0 naïve 😀😀\r\n\x0b終 " + "x" * 3000),
         (8, "a", prose(5, 60_000, vocabulary=10**6)),
     ]
 

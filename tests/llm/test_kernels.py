@@ -21,7 +21,7 @@ from hailway.llm.packing import RoundRobin
 from hailway.llm.tokens import Encoder, vocabulary_file
 from tests.llm.corpus import shingles, words
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\r\n", "\x0b", "\x1c", "\x00", " ", " ", "　", "\x85", "a", "Word"]
+FRAGMENTS = [" ", "  ", "\n", "\t", "\r\n", "\x0b", "\x1c", "\x00", "\u00a0", "\u2003", "\u3000", "\x85", "a", "Word"]
 FRAGMENTS += ["'s", "'", ".", ",", "...", "7", "é", "終", "😀", "abcdefgh", "<|endoftext|>", "“", "»"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=6)
 
