@@ -1,5 +1,6 @@
 """Spark session defaults, and the shared folder that holds intermediate results."""
 
+import os
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -7,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SCRATCH_VARIABLE = "HAILWAY_SCRATCH_DIR"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -37,14 +39,15 @@ def shuffle_tasks(spark: SparkSession) -> int:
 def scratch_folder(spark: SparkSession) -> str:
     """A new path inside the folder that ``spark.checkpoint.dir`` names, which every executor can reach.
 
-    Only a session that runs on one machine may leave the setting out; it then uses its warehouse folder.
+    Only a session that runs on one machine may leave the setting out. It then uses the folder that the variable
+    HAILWAY_SCRATCH_DIR names, or one in its warehouse.
     """
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if shared is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        shared = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/scratch"
+        shared = os.environ.get(SCRATCH_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/scratch"
     return f"{shared.rstrip('/')}/hailway-{uuid.uuid4().hex}"
 
 

@@ -39,9 +39,12 @@ def test_cluster_must_name_a_shared_folder():
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_single_machine_falls_back_on_its_warehouse_folder():
+def test_single_machine_falls_back_on_a_named_folder_or_its_warehouse(monkeypatch):
     context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
     session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/data/tables/"})
+    monkeypatch.setenv("HAILWAY_SCRATCH_DIR", "/data/scratch")
+    assert scratch_folder(session).startswith("/data/scratch/")
+    monkeypatch.delenv("HAILWAY_SCRATCH_DIR")
     assert scratch_folder(session).startswith("file:/data/tables/scratch/")
 
 
