@@ -5,13 +5,13 @@ of the documents travel to the shards, and a sum for each document comes back. N
 lexicon is broadcast, and it has fewer than 2**21 entries.
 """
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailway.llm.arrays import from_binary, offsets_of, runs, scramble, to_binary
@@ -20,8 +20,9 @@ from hailway.llm.ngrams import parcels
 from hailway.llm.ngrams.parcels import PARCELS
 from hailway.llm.ngrams.trie import ANY, ID_BITS, LOG_UNIT, Trie, in_log_units, trigram_keys
 from hailway.llm.ngrams.vocabulary import END, PSEUDO_COUNT, TEXT_BYTES_AT_ONCE, Lexicon, count_words, tokens
-from hailway.llm.tasks import Batches, map_batches, shared_folder, sliced
+from hailway.llm.tasks import Batches, created, map_batches, opened, shared_folder, sliced
 from hailway.operators.joins import lookup_join
+from hailway.sources.files import qualified
 
 _ID_BYTES_AT_ONCE = 4 * 2**20
 _ROWS_PER_SUM = 4096
@@ -47,6 +48,16 @@ class Layout:
         part = np.floor(scramble(contexts) * 2.0**-64 * parts)
         return np.repeat(((self._mass_before[words] + masses * part / parts) / self.shard_tokens).astype(int), sizes)
 
+    def save(self, location: str) -> None:
+        with created(location) as sink:
+            np.savez(sink, shard_tokens=self.shard_tokens, **asdict(self.lexicon))
+
+    @classmethod
+    def load(cls, location: str) -> "Layout":
+        with opened(location) as source, np.load(source) as saved:
+            lexicon = Lexicon(saved["common"], saved["masses"], int(saved["n_tokens"]), int(saved["n_words"]))
+            return cls(lexicon, int(saved["shard_tokens"]))
+
     @cached_property
     def _mass_before(self) -> np.ndarray:
         return np.cumsum(self.lexicon.masses) - self.lexicon.masses
@@ -54,17 +65,23 @@ class Layout:
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """The broadcast ``layout``, the counts of the ``rare_words``, and the ``file`` of each ``shard``."""
+    """The ``folder`` of the trie, its broadcast ``layout``, the counts of ``rare_words``, and its ``shards``."""
 
+    folder: str
     layout: Broadcast
     rare_words: DataFrame
     shards: DataFrame
 
     @classmethod
     def train(
-        cls, docs: DataFrame, own_ids: int = 2**20, shared_ids: int = 2**20 - 1, shard_tokens: int = 2**20
+        cls,
+        docs: DataFrame,
+        own_ids: int = 2**20,
+        shared_ids: int = 2**20 - 1,
+        shard_tokens: int = 2**20,
+        save_to: str | None = None,
     ) -> "TrigramModel":
-        """Learn from every whole ``text``, and keep the shards in the session's shared folder.
+        """Learn from every whole ``text``. With a new folder to ``save_to``, ``load`` can open the model later.
 
         Tokens are the words, with A to Z in lower case, and an end. Up to ``own_ids`` of the most frequent words are
         told apart in n-grams. The others share ``shared_ids`` ids there, and divide an id's probability by their exact
@@ -80,8 +97,22 @@ class TrigramModel:
         # Counts meet by the hash of the whole trigram first, so a shard gets each one once, however hot its context.
         counted = map_batches(texts, partial(_count_trigrams, layout), PARCELS)
         merged = map_batches(parcels.gathered(counted), partial(_send_to_shards, layout), PARCELS)
-        build = partial(_build_shards, layout, shared_folder(spark))
-        return cls(layout, rare_words, store(map_batches(parcels.gathered(merged), build, "shard long, file string")))
+        folder = qualified(spark, save_to) if save_to else shared_folder(spark)
+        shards = map_batches(parcels.gathered(merged), partial(_build_shards, layout, folder), "shard long")
+        if not save_to:
+            return cls(folder, layout, rare_words, store(shards))
+        # The first write refuses a folder that has a model, and the last one completes this one.
+        rare_words.write.parquet(f"{folder}/rare_words")
+        layout.value.save(f"{folder}/layout.npz")
+        shards.write.parquet(f"{folder}/shards")
+        return cls.load(spark, folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "TrigramModel":
+        """The model that ``train`` has saved to ``folder``."""
+        folder = qualified(spark, folder)
+        layout = spark.sparkContext.broadcast(Layout.load(f"{folder}/layout.npz"))
+        return cls(folder, layout, *[spark.read.parquet(f"{folder}/{table}") for table in ("rare_words", "shards")])
 
     @property
     def train_tokens(self) -> int:
@@ -103,7 +134,7 @@ class TrigramModel:
 
         questions = map_batches(encoded.select("row", "ids"), partial(_ask, self.layout), PARCELS)
         questions = parcels.balanced(lookup_join(questions, self.shards, {"shard": "shard"}, "inner"))
-        answers = map_batches(questions, partial(_answer, self.layout), PARCELS)
+        answers = map_batches(questions, partial(_answer, self.layout, self.folder), PARCELS)
         gains = store(map_batches(parcels.gathered(answers), _total_gains, "row long, gain long"))
 
         rare = encoded.select("row", F.explode("rare").alias("word")).join(self.rare_words, "word")
@@ -148,9 +179,12 @@ def _send_to_shards(layout: Broadcast, batches: Batches) -> Batches:
 
 def _build_shards(layout: Broadcast, folder: str, batches: Batches) -> Batches:
     for shard, trigrams, counts in parcels.totals(batches):
-        file = f"{folder}/shard-{shard}.arrow"
-        Trie.estimate(trigrams, counts, layout.value.lexicon.probabilities).save(file)
-        yield pa.record_batch({"shard": [shard], "file": [file]})
+        Trie.estimate(trigrams, counts, layout.value.lexicon.probabilities).save(_shard_file(folder, shard))
+        yield pa.record_batch({"shard": [shard]})
+
+
+def _shard_file(folder: str, shard: int) -> str:
+    return f"{folder}/trie/shard-{shard}.arrow"
 
 
 def _encode(layout: Broadcast, batches: Batches) -> Batches:
@@ -184,20 +218,18 @@ def _ask(layout: Broadcast, batches: Batches) -> Batches:
         yield parcels.pack(layout.value.shards(trigrams), trigrams, rows)
 
 
-def _answer(layout: Broadcast, batches: Batches) -> Batches:
+def _answer(layout: Broadcast, folder: str, batches: Batches) -> Batches:
     """For each document that asked, how much its trigrams in a shard gain over their single words."""
-    for batch in batches:
-        files = dict(zip(batch["shard"].to_pylist(), batch["file"].to_pylist()))
-        for shard, asked, rows in parcels.unpack([batch]):
-            order = np.argsort(asked, kind="stable")
-            starts, repeats = runs(asked[order])
-            trigrams = asked[order[starts]]
-            alone = in_log_units(layout.value.lexicon.probabilities[trigrams & ANY])
-            gains = Trie.mapped(files[shard]).log_probabilities(trigrams, alone) - alone
-            sums = pa.table({"row": rows[order], "gain": np.repeat(gains, repeats)})
-            sums = sums.group_by("row", use_threads=False).aggregate([("gain", "sum")]).sort_by("row")
-            rows = sums["row"].to_numpy()
-            yield parcels.pack(rows // _ROWS_PER_SUM, rows, sums["gain_sum"].to_numpy())
+    for shard, asked, rows in parcels.unpack(batches):
+        order = np.argsort(asked, kind="stable")
+        starts, repeats = runs(asked[order])
+        trigrams = asked[order[starts]]
+        alone = in_log_units(layout.value.lexicon.probabilities[trigrams & ANY])
+        gains = Trie.mapped(_shard_file(folder, shard)).log_probabilities(trigrams, alone) - alone
+        sums = pa.table({"row": rows[order], "gain": np.repeat(gains, repeats)})
+        sums = sums.group_by("row", use_threads=False).aggregate([("gain", "sum")]).sort_by("row")
+        rows = sums["row"].to_numpy()
+        yield parcels.pack(rows // _ROWS_PER_SUM, rows, sums["gain_sum"].to_numpy())
 
 
 def _total_gains(batches: Batches) -> Batches:

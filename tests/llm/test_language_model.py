@@ -45,12 +45,13 @@ def interpolated(counts, shorter):
     return probability
 
 
-def test_scores_are_those_of_kneser_ney_up_to_quantisation(spark):
+def test_saved_model_scores_as_kneser_ney_does_up_to_quantisation(spark, tmp_path):
     training = [prose(seed % 150, 40, vocabulary=30) for seed in range(200)] + ["", "One Word"]
     asked = [prose(seed, 40, vocabulary=33) for seed in range(140, 160)] + [None, "one word", "never seen"]
     counts = Counter(gram for text in training for gram in trigrams(text))
     probability = interpolated(counts, interpolated(Counter(gram[1:] for gram in counts), single_words(training)[1]))
-    model = TrigramModel.train(frame(spark, [(0, "a", text) for text in training]))
+    TrigramModel.train(frame(spark, [(0, "a", text) for text in training]), save_to=str(tmp_path))
+    model = TrigramModel.load(spark, str(tmp_path))
     rows = model.score(frame(spark, [(number, "a", text) for number, text in enumerate(asked)])).collect()
     assert len(rows) == len(asked)
     for row in rows:
