@@ -24,9 +24,12 @@ _FURNITURE_NAMES = frozenset(
     "pagination popup promo related replies share sidebar social sponsor sponsored subscribe".split()
 )
 _ARTICLE_TAGS = ("article", "main")
+_ARTICLE_NAMES = frozenset("article entry post story".split())
 _PUNCTUATION = re.compile("[.,;:!?。，、；：！？،؟।]")
 
 _OUTSIDE_ARTICLE = 0.02
+_AWAY_FROM_TITLE = 0.1
+_PROSE_SHARE_OF_BEST = 0.3
 _DECAY_PER_LEVEL = 0.4
 
 
@@ -60,6 +63,8 @@ def main_text(html: str, threshold: float = 0.5) -> str:
         for path, blocks in by_path.items()
         if not _is_link_list(blocks) or path.tag == "h1" and path in articles
     }
+    story = _around_title(page, scores)
+    scores = {path: score * (1 if path in story else _AWAY_FROM_TITLE) for path, score in scores.items()}
     smoothed = _smoothed(page, scores, articles)
     least = threshold * max(scores.values(), default=0)
     return " ".join(block.text for block in page.blocks if block.path in scores and smoothed[block.path] >= least)
@@ -76,6 +81,30 @@ def _is_link_list(blocks: list[Block]) -> bool:
     return 4 * sum(block.link_chars for block in blocks) > 3 * sum(len(block.text) for block in blocks)
 
 
+def _around_title(page: Page, scores: dict[TagPath, float]) -> set[TagPath]:
+    """The paths in the smallest elements that hold both a title and prose; all paths if there is no title.
+
+    This tells an article from comments and teasers that are as wordy and that no name gives away.
+    """
+    best, titles = max(scores.values(), default=0), {path for path in scores if path.tag == "h1"}
+    # A single paragraph beside a title may be just its summary.
+    prose = {path for path in scores if scores[path] >= best * (_PROSE_SHARE_OF_BEST if path.elements > 1 else 1)}
+    both = _with_ancestors(page, prose - titles) & _with_ancestors(page, titles)
+    inside = both - {path.parent for path in both} or {page.paths[0]}
+    for path in page.paths:
+        if path.parent in inside:
+            inside.add(path)
+    return inside
+
+
+def _with_ancestors(page: Page, paths: set[TagPath]) -> set[TagPath]:
+    found = set(paths)
+    for path in reversed(page.paths[1:]):
+        if path in found:
+            found.add(path.parent)
+    return found
+
+
 def _smoothed(page: Page, scores: dict[TagPath, float], articles: dict[TagPath, str]) -> dict[TagPath, float]:
     """Spread each score to everything in the element that holds the prose, and fading, to the elements around it.
 
@@ -110,22 +139,21 @@ def _furniture(page: Page, articles: dict[TagPath, str]) -> set[TagPath]:
     A mark is ignored on a wrapper of the page's title and most of its text, such as <div class="with-sidebar">. Of
     an article's own header, the headings stay.
     """
-    chars, titled = Counter(), {path for path in page.paths if path.tag in ("h1", "main")}
+    chars, titled = Counter(), _with_ancestors(page, {path for path in page.paths if path.tag in ("h1", "main")})
     for block in page.blocks:
         chars[block.path] += len(block.text)
     for path in reversed(page.paths[1:]):
         chars[path.parent] += chars[path]
-        if path in titled:
-            titled.add(path.parent)
 
     marked, own_headers = set(), set()
     for path in page.paths[1:]:
         marks = path.names & _FURNITURE_NAMES | {path.tag} & _FURNITURE_TAGS
         landmark = path.tag in _FURNITURE_TAGS and path.tag != "form"
-        wraps = not landmark and path in titled and 2 * chars[path] > chars[page.paths[0]]
+        central = path.tag in _ARTICLE_TAGS or 2 * chars[path] > chars[page.paths[0]]
+        wraps, in_article = central and path in titled and not landmark, path in articles or path.names & _ARTICLE_NAMES
         if path.parent in marked:
             marked.add(path)
-        elif marks == {"header"} and path in articles or path.parent in own_headers and not marks:
+        elif marks == {"header"} and in_article or path.parent in own_headers and not marks:
             own_headers.add(path)
         elif marks and not wraps:
             marked.add(path)

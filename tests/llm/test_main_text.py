@@ -25,6 +25,8 @@ LAYOUTS = {
     "meaningless names": f"""<div class="q"><div>{MENU}</div><p>We use cookies, sorry.</p></div>
         <div class="r"><div class="s"><h1>Title</h1>{STORY}<div class="t">{MENU}</div></div>
         <div class="u"><p>Buy now, save more!</p><p>Only today.</p></div></div><div>All rights reserved.</div>""",
+    "unnamed comments": f"""<div class="a"><div class="entry-header"><h1>Title</h1></div><div>{STORY}</div></div>
+        <div class="b"><h3>Four replies</h3>{f"<div><b>Someone</b><p>{ASIDE} {ASIDE}</p></div>" * 4}</div>""",
     "tables": f"""<form><table><tr><td>{MENU}<td class=x><h1>Title</h1>{ONE}<br>Part two<br>{TWO} first second {THREE}
         <tr><td>Contact us.</table></form>""",
 }
