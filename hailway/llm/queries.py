@@ -30,7 +30,7 @@ def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's class of exact and near copies, and whether it is the one to keep."""
     classes = near_dedup.near_duplicates(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
     kept = F.col("doc_id").eqNullSafe(F.col("class_id"))
-    return classes.select("doc_id", "class_id", "class_size", kept.alias("kept"))
+    return classes.select("doc_id", "class_id", kept.alias("kept"))
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
