@@ -2,9 +2,10 @@
 
 Exact copies count as one text. Texts that agree on a band of their signatures share a bucket, and the buckets with
 the same lowest text form a neighbourhood. A task checks a bounded tile of a neighbourhood exactly and returns one
-link per text, never the pairs. A neighbourhood that needs several tiles is first checked tile by tile; only the
-texts that this leaves outside its largest class are then checked against all the others. So a large group of close
-copies costs linear work, and no pair that shares a band is left unchecked unless it is already connected.
+link per text, never the pairs. A neighbourhood that needs several tiles is first checked tile by tile, with its
+most central text in each; only the texts that this leaves outside its largest class are then checked against all
+the others. So any number of near copies of one text cost linear work, and no pair that shares a band is left
+unchecked unless it is already connected.
 """
 
 from functools import partial
@@ -76,13 +77,14 @@ def _classes(docs: DataFrame, sketch: Sketch, threshold: float, tile_bytes: int)
         .groupBy("digest")
         .agg(F.min(doc_order("digest", "rows")).alias("keeper"), F.sum("rows").alias("class_size"), *sketched)
     )
-    members = _neighbourhoods(texts)
-    wanted = store(members.select("doc_id", "digest").distinct())
+    candidates = _candidates(texts)
+    wanted = candidates.select("doc_id", "digest")
     bodies = lookup_join(rows, wanted, {"doc_id": "doc_id", "digest": "digest"}, "inner", nulls_match=True)
     verify = partial(_verified_links, store(bodies.select("digest", "text").distinct()), sketch, threshold)
 
-    members = _in_blocks(members, tile_bytes)
-    components = connected_components(verify(members.withColumn("tile", F.col("block"))))
+    members = _in_blocks(candidates.withColumn("neighbourhood", F.explode("neighbourhoods")), tile_bytes)
+    own_tiles = F.when(F.col("digest") == F.col("centre"), _up_to("blocks")).otherwise(F.array("block"))
+    components = connected_components(verify(members.withColumn("tile", F.explode(own_tiles))))
     spread = members.where(F.col("blocks") > 1)
     if not spread.isEmpty():
         more = verify(_remaining_tiles(spread, components, tile_bytes))
@@ -105,18 +107,27 @@ def _sign(sketch: Sketch, batches: Batches) -> Batches:
         yield pa.record_batch({"doc_id": batch["doc_id"], "digest": batch["digest"], "size": size, "buckets": buckets})
 
 
-def _neighbourhoods(texts: DataFrame) -> DataFrame:
-    """Each text that shares a bucket, once for each ``neighbourhood`` that it is in."""
+def _candidates(texts: DataFrame) -> DataFrame:
+    """Each text that shares a bucket, with its ``neighbourhoods`` and the ``company`` that it has in all buckets."""
     weight = F.greatest("size", F.lit(_LEAST_TEXT_BYTES)).alias("weight")
     entries = texts.select("digest", "keeper.doc_id", weight, F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min(F.xxhash64("digest")).alias("neighbourhood"), F.count("*").alias("n"))
-    shared = store(buckets.where(F.col("n") > 1).drop("n"))
-    return store(lookup_join(entries, shared, {"bucket": "bucket"}, "inner").drop("bucket").distinct())
+    return store(
+        lookup_join(entries, store(buckets.where(F.col("n") > 1)), {"bucket": "bucket"}, "inner")
+        .groupBy("digest", "doc_id", "weight")
+        .agg(F.collect_set("neighbourhood").alias("neighbourhoods"), F.sum("n").alias("company"))
+    )
 
 
 def _in_blocks(members: DataFrame, tile_bytes: int) -> DataFrame:
-    """Deal each neighbourhood's texts into ``blocks`` of about ``tile_bytes``, and give each text its ``block``."""
-    counts = members.groupBy("neighbourhood").agg(F.ceil(F.sum("weight") / tile_bytes).alias("blocks"))
+    """Deal each neighbourhood's texts into ``blocks`` of about ``tile_bytes``, and give each text its ``block``.
+
+    Where there are several, ``centre`` is the text with the most company: among copies, the original.
+    """
+    counts = members.groupBy("neighbourhood").agg(
+        F.ceil(F.sum("weight") / tile_bytes).alias("blocks"),
+        F.max(F.struct("company", "digest"))["digest"].alias("centre"),
+    )
     large = store(counts.where(F.col("blocks") > 1))
     members = lookup_join(members, large, {"neighbourhood": "neighbourhood"}).fillna(1, "blocks")
     return members.withColumn("block", F.pmod(F.xxhash64("neighbourhood", "digest"), "blocks"))
@@ -125,24 +136,24 @@ def _in_blocks(members: DataFrame, tile_bytes: int) -> DataFrame:
 def _remaining_tiles(members: DataFrame, components: DataFrame, tile_bytes: int) -> DataFrame:
     """Tiles that bring each text outside its neighbourhood's largest class together with every block."""
     members = members.join(components, F.col("digest") == F.col("node"), "left")
-    members = store(members.withColumn("component", F.coalesce("component", "digest")))
+    members = store(members.withColumn("component", F.coalesce("component", "digest")).drop("neighbourhoods", "centre"))
     sizes = members.groupBy("neighbourhood", "component").count()
     largest = sizes.groupBy("neighbourhood").agg(F.max_by("component", "count").alias("largest"))
     outsiders = lookup_join(members, store(largest), {"neighbourhood": "neighbourhood"})
     outsiders = outsiders.where(F.col("component") != F.col("largest"))
     outsiders = _in_blocks(outsiders.withColumnRenamed("blocks", "columns"), tile_bytes)
     heights = store(outsiders.select("neighbourhood", F.col("blocks").alias("rows")).distinct())
-
-    def each_below(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-    along_rows = outsiders.withColumns({"row": F.col("block"), "column": each_below("columns")})
+    along_rows = outsiders.withColumns({"row": F.col("block"), "column": F.explode(_up_to("columns"))})
     along_columns = lookup_join(members, heights, {"neighbourhood": "neighbourhood"}, "inner")
-    along_columns = along_columns.withColumns({"row": each_below("rows"), "column": F.col("block")})
+    along_columns = along_columns.withColumns({"row": F.explode(_up_to("rows")), "column": F.col("block")})
     placed = ["neighbourhood", F.xxhash64("row", "column").alias("tile"), "digest"]
     return along_rows.select(placed).union(along_columns.select(placed)).distinct()
 
 
+def _up_to(count: str) -> Column:
+    return F.sequence(F.lit(0), F.col(count) - 1)
+
+
 def _verified_links(bodies: DataFrame, sketch: Sketch, threshold: float, tiles: DataFrame) -> DataFrame:
     def link(tile: pa.Table) -> pa.Table:
         owners, members = sketch.members(tile["text"].combine_chunks())

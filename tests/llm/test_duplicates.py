@@ -29,6 +29,17 @@ def test_classes_are_those_of_all_pairs_even_in_tiles_of_two_texts(spark, sketch
     assert max(sizes.values()) > 10
 
 
+def test_many_copies_that_resemble_only_their_original_cost_linear_work(spark, monkeypatch):
+    draw, original = random.Random(0), prose(0, 300)
+    texts = [original, *(corpus.with_words_replaced(original, draw.sample(range(300), 6)) for _ in range(400))]
+    verify, placed = banding._verified_links, []
+    monkeypatch.setattr(banding, "_verified_links", lambda *args: placed.append(args[-1].count()) or verify(*args))
+    docs = frame(spark, [(number, "a", text) for number, text in enumerate(texts)])
+    classes = banding.duplicate_classes(docs, DartMinHash(), 0.8, tile_bytes=10 * 4096)
+    assert classes.select("class_id", "class_size").distinct().collect() == [(0, 401)]
+    assert placed[0] < 15 * len(texts) and placed[1] == 0
+
+
 def test_classes_of_a_dataset_are_those_of_all_pairs(spark, small):
     docs = read_table(spark, small.folder, "documents").select("doc_id", "source", "text").collect()
     found = near_duplicate_classes(spark, small.folder).collect()
