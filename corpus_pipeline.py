@@ -4,6 +4,8 @@ Each stage takes the session, what the stage before it kept, and the dataset fol
 columns of ``documents``.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from hailway.llm import line_dedup, mixing, near_dedup, packing, quality
 from hailway.llm.frames import store
 from hailway.llm.queries import END_ID, SOURCE_WEIGHTS, VOCABULARY, read_table
 from hailway.llm.tokens import vocabulary_file
+from hailway.session import build_session
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +59,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("folder", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the sequences, one row each")
+    args = parser.parse_args()
+    packing.assemble_sequences(run(build_session(), args.folder), pad_id=END_ID).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
