@@ -1,6 +1,5 @@
 """MinHash fingerprints of texts (Broder, 1997), their likeness, and the classes of documents that they find."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -55,11 +54,10 @@ def fingerprint(text: Column, sketch: MinHash = MinHash()) -> Column:
     supply_package(SparkSession.active())
 
     @F.arrow_udf("string")
-    def minhash(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in columns:
-            slices = sliced([pa.record_batch({"text": texts})], "text", _TEXT_BYTES_AT_ONCE)
-            signatures = (row for part in slices for row in sketch.signatures(part["text"]).astype(">u4"))
-            yield pa.array([signature.tobytes().hex() for signature in signatures], pa.string())
+    def minhash(texts: pa.Array) -> pa.Array:
+        slices = sliced([pa.record_batch({"text": texts})], "text", _TEXT_BYTES_AT_ONCE)
+        signatures = (row for part in slices for row in sketch.signatures(part["text"]).astype(">u4"))
+        return pa.array([signature.tobytes().hex() for signature in signatures], pa.string())
 
     return minhash(F.coalesce(text, F.lit("")))
 
