@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate lines and documents, mix and pack.
 
 Each stage takes the session, what the stage before it kept, and the dataset folder. All but the last return the
-columns of ``documents``.
+columns of ``documents``, and pass any further ones through whatever their names. A null id or source is a value like
+any other, texts of any length are handled whole, and no rows give no rows.
 """
 
 from argparse import ArgumentParser
@@ -17,12 +18,15 @@ from hailway.session import build_session
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass every quality rule."""
+    """Keep the documents that pass every quality rule. Null and empty texts go; repeated rows are judged alike."""
     return quality.keep_good(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that repeat an earlier one, and the documents that this leaves without a word."""
+    """Remove the lines that repeat an earlier one, and the documents that this leaves without a word.
+
+    ``n_chars`` is counted anew. Texts that were null or blank stay, and rows with the same id and text fare alike.
+    """
     cleaned = line_dedup.dedup_lines(docs.select("doc_id", "text", F.struct("*").alias("original")))
     left = cleaned.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S"))
     rows = left.select(F.col("original").withField("text", F.col("text")).alias("row")).select("row.*")
@@ -30,17 +34,26 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of exact and near copies."""
+    """Keep the document with the lowest id of each group of exact and near copies.
+
+    Null and blank texts are one group, a null id comes last, and of repeated rows one stays.
+    """
     return near_dedup.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until the sources have their weights. A copy keeps its document's id."""
+    """Leave out or repeat documents until the sources have their weights. A copy keeps its document's id.
+
+    Texts without a word go, and repeated rows each count towards their source.
+    """
     return mixing.mix(docs, SOURCE_WEIGHTS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of sequences of 2048 tokens, each with its ids and their checksum."""
+    """The pieces of sequences of 2048 tokens, each with its ids and their checksum.
+
+    A null or empty text is just the end id, and each repeated row is packed again.
+    """
     return packing.pack_documents(docs, vocabulary_file(VOCABULARY), END_ID).withColumn("ids_crc32", F.crc32("ids"))
 
 
