@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailway.llm.edit_distance import edit_distance
-from hailway.llm.frames import WORD, boxed, digest, doc_order, let, store
+from hailway.llm.frames import WORD, boxed, char_count, char_slice, digest, doc_order, let, store
 from hailway.operators.joins import lookup_join
+from hailway.session import shuffle_tasks
 
 
 def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20, tile_lines: int = 256) -> DataFrame:
@@ -35,15 +36,17 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20, tile_l
     # The hash in front spares the sort behind this aggregate from comparing texts.
     by_line = lines.groupBy(F.xxhash64("line").alias("line_hash"), "line")
     distinct = store(by_line.agg(F.min("order").alias("first"), F.count("*").alias("copies")))
-    echoes = _near_an_earlier_line(distinct, max_edits, min_chars, tile_lines)
+    long_enough = distinct.where(F.substring("line", min_chars, 1) != "")
+    echoes = _near_an_earlier_line(_shared_keys(long_enough, max_edits), max_edits, tile_lines)
     copied = distinct.where(F.col("copies") > 1).select(digest(F.col("line")).alias("line_digest"), "first")
     surplus = (
         copied.unionByName(echoes, allowMissingColumns=True)
         .groupBy("line_digest")
         .agg(F.when(F.every(F.isnotnull("first")), F.min("first")).alias("stays_at"))
     )
+    occurrences = lines.withColumn("line_digest", digest(F.col("line")))
     removals = (
-        lookup_join(lines, store(surplus), {"line_digest": digest(F.col("line"))}, "inner")
+        lookup_join(occurrences, store(surplus), {"line_digest": "line_digest"}, "inner")
         .where(~F.col("order").eqNullSafe(F.col("stays_at")))
         .groupBy("doc_id", "digest")
         .agg(F.collect_set("place").alias("removed"))
@@ -58,20 +61,34 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20, tile_l
     return marked.select(cleaned.alias("row")).select("row.*")
 
 
-def _near_an_earlier_line(distinct: DataFrame, max_edits: int, min_chars: int, tile_lines: int) -> DataFrame:
-    """The ``line_digest`` of each line within ``max_edits`` of another whose ``first`` occurrence is earlier."""
-    lines = distinct.withColumn("chars", F.length("line")).where(F.col("chars") >= min_chars)
-    keyed = lines.select("*", F.inline(_segment_keys(max_edits)))
+def _shared_keys(lines: DataFrame, max_edits: int) -> DataFrame:
+    """Each line under each ``key`` of its own that is in the index and that ``n_lines`` lines have, two or more."""
+    keyed = (
+        lines.withColumn("utf32", F.encode("line", "UTF-32"))
+        .select("line_hash", F.posexplode(_segment_keys(F.col("utf32"), max_edits)).alias("number", "key"))
+        .withColumn("indexed", F.col("number") <= max_edits)
+    )
     counts = keyed.groupBy("key").agg(F.count("*").alias("n_lines"), F.some("indexed").alias("in_index"))
-    hits = store(counts.where(F.col("in_index") & (F.col("n_lines") > 1)).drop("in_index"))
-    entries = lookup_join(keyed, hits, {"key": "key"}, "inner")
-    entries = store(entries.withColumn("bigrams", _bigram_parities(F.col("line"))))
+    shared = store(counts.where(F.col("in_index") & (F.col("n_lines") > 1)).drop("in_index"))
+    hits = lookup_join(keyed, shared, {"key": "key"}, "inner")
+    hits = store(hits.groupBy("line_hash").agg(F.collect_list(F.struct("key", "indexed", "n_lines")).alias("hits")))
+    involved = lookup_join(lines, hits, {"line_hash": "line_hash"}, "inner")
+    bigrams = let(F.encode("line", "UTF-32"), _bigram_parities)
+    return store(involved.withColumn("bigrams", bigrams)).select("*", F.inline("hits"))
+
 
-    tiles = F.ceil(F.col("n_lines") / tile_lines)
+def _near_an_earlier_line(entries: DataFrame, max_edits: int, tile_lines: int) -> DataFrame:
+    """The ``line_digest`` of each line within ``max_edits`` of another whose ``first`` occurrence is earlier."""
+    tiles, tile = F.ceil(F.col("n_lines") / tile_lines), ["key", "row", "column"]
     own_tile, every_tile = F.pmod("line_hash", tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
-    entry = F.struct("line", "first", "indexed", "bigrams")
-    later = entries.select("key", own_tile.alias("row"), every_tile.alias("column"), entry.alias("later"))
-    earlier = entries.select("key", every_tile.alias("row"), own_tile.alias("column"), entry.alias("earlier"))
+
+    def side(name: str, row: Column, column: Column) -> DataFrame:
+        entry = F.struct("line", "first", "indexed", "bigrams").alias(name)
+        placed = entries.select("key", row.alias("row"), column.alias("column"), entry)
+        # A tile is far more work than its size suggests, so the number of tasks isn't left to Spark.
+        return placed.repartition(shuffle_tasks(entries.sparkSession), *tile)
+
+    later, earlier = side("later", own_tile, every_tile), side("earlier", every_tile, own_tile)
     # An edit takes at most two bigrams out of a line and puts two in.
     plausible = (
         (F.bit_count(F.col("later.bigrams").bitwiseXOR(F.col("earlier.bigrams"))) <= 4 * max_edits)
@@ -79,43 +96,44 @@ def _near_an_earlier_line(distinct: DataFrame, max_edits: int, min_chars: int, t
         & (F.col("earlier.first") < F.col("later.first"))
     )
     close = F.when(plausible, edit_distance(F.col("later.line"), F.col("earlier.line"), max_edits)).isNotNull()
-    same_tile = [F.col(f"l.{name}") == F.col(f"e.{name}") for name in ("key", "row", "column")]
+    same_tile = [F.col(f"l.{name}") == F.col(f"e.{name}") for name in tile]
     # A semi join stops at a line's first match and never lists pairs.
     matched = later.alias("l").join(earlier.alias("e").hint("merge"), [*same_tile, close], "left_semi")
     return matched.select(digest(F.col("later.line")).alias("line_digest"))
 
 
-def _segment_keys(max_edits: int) -> Column:
-    """The ``key`` of each segment that ``line`` is ``indexed`` under, and of each substring that it looks up.
+def _segment_keys(utf32: Column, max_edits: int) -> Column:
+    """The keys of the segments that a line is indexed under, and then those of the other substrings it looks up.
 
     A key names the length of the indexed line and the number of the segment. A line looks for lines up to
     ``max_edits`` shorter. Some intact segment i has at most i edits before it and ``max_edits`` - i after it,
     which leaves only a few places to look.
     """
-    keys, segments = [], max_edits + 1
-    for shorter_by in range(segments):
-        chars = F.col("chars") - shorter_by
-        for segment in range(segments):
-            start, end = (F.floor(chars.cast("long") * edge / segments) for edge in (segment, segment + 1))
-            edits_after = max_edits - segment
-            for shift in range(max(-segment, shorter_by - edits_after), min(segment, shorter_by + edits_after) + 1):
-                key = F.xxhash64(chars, F.lit(segment), F.substring("line", start + (shift + 1), end - start))
-                keys.append(F.struct(key.alias("key"), F.lit(shorter_by == shift == 0).alias("indexed")))
-    return F.array(*keys)
-
-
-def _bigram_parities(line: Column) -> Column:
-    """For each of 64 hash classes, whether the line has an odd number of character pairs of that class."""
-
-    def folded(chars: Column) -> Column:
-        def toggled(bits: Column, start: Column) -> Column:
-            bit = F.hash(F.substring(chars, start, F.lit(8)))
-            return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
-
-        starts = F.sequence(F.lit(1), F.octet_length(chars), F.lit(4))
-        return F.aggregate(starts, F.lit(0).cast("long"), toggled)
-
-    return let(F.encode(line, "UTF-32"), folded)
+    segments = range(max_edits + 1)
+
+    def key(shorter_by: int, segment: int, shift: int) -> Column:
+        chars = char_count(utf32) - shorter_by
+        start, end = ((chars * edge / len(segments)).cast("int") for edge in (segment, segment + 1))
+        return F.xxhash64(chars, F.lit(segment), char_slice(utf32, start + shift, end - start))
+
+    looked_up = [
+        key(shorter_by, segment, shift)
+        for shorter_by in segments
+        for segment in segments
+        for shift in range(-segment, segment + 1)
+        if abs(shorter_by - shift) <= max_edits - segment and (shorter_by, shift) != (0, 0)
+    ]
+    return F.array(*[key(0, segment, 0) for segment in segments], *looked_up)
+
+
+def _bigram_parities(utf32: Column) -> Column:
+    """For each of 64 hash classes, whether a line has an odd number of character pairs of that class."""
+
+    def toggled(bits: Column, start: Column) -> Column:
+        bit = F.hash(char_slice(utf32, start, F.lit(2)))
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+
+    return F.aggregate(F.sequence(F.lit(0), char_count(utf32) - 1), F.lit(0).cast("long"), toggled)
 
 
 def _without_lines(text: Column, places: Column) -> Column:
