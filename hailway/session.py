@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Weather files are tiny. At the default cost of 4 MB each, every 32 of them would make a task and an output file.
     "spark.sql.files.openCostInBytes": "256k",
+    # Likewise, Spark would look at each landed file in a task of its own, up to 10,000 tasks.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
     # Sketches are kept for a few hundred zones or days at a time; above this many keys Spark sorts instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Recording the Python call site of every column costs more than planning most queries.
