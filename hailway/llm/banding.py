@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from hailway.llm.arrays import offsets_of, runs, scramble
 from hailway.llm.components import connected_components, smallest_connected
-from hailway.llm.frames import boxed, doc_order, drop_repeats, or_empty, store
+from hailway.llm.frames import boxed, doc_order, drop_repeats, or_empty, store, store_findings
 from hailway.llm.tasks import Batches, map_batches, sliced
 from hailway.operators.joins import lookup_join
 
@@ -94,7 +94,8 @@ def _classes(docs: DataFrame, sketch: Sketch, threshold: float, tile_bytes: int)
     texts = texts.where(F.isnotnull("component") | (F.col("class_size") > 1))
     texts = texts.withColumn("component", F.coalesce("component", "digest"))
     totals = texts.groupBy("component").agg(F.min("keeper").alias("keeper"), F.sum("class_size").alias("class_size"))
-    return store(lookup_join(texts.select("digest", "component"), store(totals), {"component": "component"}))
+    classes = lookup_join(texts.select("digest", "component"), store_findings(totals), {"component": "component"})
+    return store_findings(classes)
 
 
 def _sign(sketch: Sketch, batches: Batches) -> Batches:
@@ -112,8 +113,8 @@ def _candidates(texts: DataFrame) -> DataFrame:
     weight = F.greatest("size", F.lit(_LEAST_TEXT_BYTES)).alias("weight")
     entries = texts.select("digest", "keeper.doc_id", weight, F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min(F.xxhash64("digest")).alias("neighbourhood"), F.count("*").alias("n"))
-    return store(
-        lookup_join(entries, store(buckets.where(F.col("n") > 1)), {"bucket": "bucket"}, "inner")
+    return store_findings(
+        lookup_join(entries, store_findings(buckets.where(F.col("n") > 1)), {"bucket": "bucket"}, "inner")
         .groupBy("digest", "doc_id", "weight")
         .agg(F.collect_set("neighbourhood").alias("neighbourhoods"), F.sum("n").alias("company"))
     )
@@ -128,21 +129,21 @@ def _in_blocks(members: DataFrame, tile_bytes: int) -> DataFrame:
         F.ceil(F.sum("weight") / tile_bytes).alias("blocks"),
         F.max(F.struct("company", "digest"))["digest"].alias("centre"),
     )
-    large = store(counts.where(F.col("blocks") > 1))
+    large = store_findings(counts.where(F.col("blocks") > 1))
     members = lookup_join(members, large, {"neighbourhood": "neighbourhood"}).fillna(1, "blocks")
     return members.withColumn("block", F.pmod(F.xxhash64("neighbourhood", "digest"), "blocks"))
 
 
 def _remaining_tiles(members: DataFrame, components: DataFrame, tile_bytes: int) -> DataFrame:
     """Tiles that bring each text outside its neighbourhood's largest class together with every block."""
-    members = members.join(components, F.col("digest") == F.col("node"), "left")
-    members = store(members.withColumn("component", F.coalesce("component", "digest")).drop("neighbourhoods", "centre"))
+    members = members.drop("neighbourhoods", "centre").join(components, F.col("digest") == F.col("node"), "left")
+    members = store_findings(members.withColumn("component", F.coalesce("component", "digest")))
     sizes = members.groupBy("neighbourhood", "component").count()
     largest = sizes.groupBy("neighbourhood").agg(F.max_by("component", "count").alias("largest"))
-    outsiders = lookup_join(members, store(largest), {"neighbourhood": "neighbourhood"})
+    outsiders = lookup_join(members, store_findings(largest), {"neighbourhood": "neighbourhood"})
     outsiders = outsiders.where(F.col("component") != F.col("largest"))
     outsiders = _in_blocks(outsiders.withColumnRenamed("blocks", "columns"), tile_bytes)
-    heights = store(outsiders.select("neighbourhood", F.col("blocks").alias("rows")).distinct())
+    heights = store_findings(outsiders.select("neighbourhood", F.col("blocks").alias("rows")).distinct())
     along_rows = outsiders.withColumns({"row": F.col("block"), "column": F.explode(_up_to("columns"))})
     along_columns = lookup_join(members, heights, {"neighbourhood": "neighbourhood"}, "inner")
     along_columns = along_columns.withColumns({"row": F.explode(_up_to("rows")), "column": F.col("block")})

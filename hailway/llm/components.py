@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailway.llm.frames import store
+from hailway.llm.frames import store, store_findings
 from hailway.llm.tasks import Batches, map_batches
 from hailway.operators.joins import lookup_join
 
@@ -16,7 +16,7 @@ def connected_components(links: DataFrame, links_per_task: int = 500_000) -> Dat
     In each pass every node moves to the neighbour that draws the lowest number, which shrinks the graph by a
     constant factor on average, even along a chain. A remainder within ``links_per_task`` is finished in one task.
     """
-    return _contracted(store(links.select("node", "other")), links_per_task, 0)
+    return _contracted(store_findings(links.select("node", "other")), links_per_task, 0)
 
 
 def smallest_connected(size: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:

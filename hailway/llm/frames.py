@@ -82,3 +82,8 @@ def store(rows: DataFrame) -> DataFrame:
     finally:
         spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def store_findings(rows: DataFrame) -> DataFrame:
+    """``store`` for the little that a large shuffle leaves: a file per core instead of a tiny one per task."""
+    return store(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailway.llm.edit_distance import edit_distance
-from hailway.llm.frames import WORD, boxed, char_count, char_slice, digest, doc_order, let, store
+from hailway.llm.frames import WORD, boxed, char_count, char_slice, digest, doc_order, let, store, store_findings
 from hailway.operators.joins import lookup_join
 from hailway.session import shuffle_tasks
 
@@ -46,12 +46,12 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20, tile_l
     )
     occurrences = lines.withColumn("line_digest", digest(F.col("line")))
     removals = (
-        lookup_join(occurrences, store(surplus), {"line_digest": "line_digest"}, "inner")
+        lookup_join(occurrences, store_findings(surplus), {"line_digest": "line_digest"}, "inner")
         .where(~F.col("order").eqNullSafe(F.col("stays_at")))
         .groupBy("doc_id", "digest")
         .agg(F.collect_set("place").alias("removed"))
     )
-    marked = lookup_join(rows, store(removals), {"doc_id": "doc_id", "digest": "digest"}, nulls_match=True)
+    marked = lookup_join(rows, store_findings(removals), {"doc_id": "doc_id", "digest": "digest"}, nulls_match=True)
     text, removed = F.col("row.text"), F.col("removed")
     cleaned = (
         F.col("row")
@@ -69,9 +69,9 @@ def _shared_keys(lines: DataFrame, max_edits: int) -> DataFrame:
         .withColumn("indexed", F.col("number") <= max_edits)
     )
     counts = keyed.groupBy("key").agg(F.count("*").alias("n_lines"), F.some("indexed").alias("in_index"))
-    shared = store(counts.where(F.col("in_index") & (F.col("n_lines") > 1)).drop("in_index"))
-    hits = lookup_join(keyed, shared, {"key": "key"}, "inner")
-    hits = store(hits.groupBy("line_hash").agg(F.collect_list(F.struct("key", "indexed", "n_lines")).alias("hits")))
+    shared = store_findings(counts.where(F.col("in_index") & (F.col("n_lines") > 1)).drop("in_index"))
+    hits = lookup_join(keyed, shared, {"key": "key"}, "inner").groupBy("line_hash")
+    hits = store_findings(hits.agg(F.collect_list(F.struct("key", "indexed", "n_lines")).alias("hits")))
     involved = lookup_join(lines, hits, {"line_hash": "line_hash"}, "inner")
     bigrams = let(F.encode("line", "UTF-32"), _bigram_parities)
     return store(involved.withColumn("bigrams", bigrams)).select("*", F.inline("hits"))
