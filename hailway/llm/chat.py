@@ -110,17 +110,15 @@ def format_conversations(
     """
     role, text = or_empty("role"), or_empty("text")
     part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
-    order = [F.asc_nulls_last("turn"), "role", "text"]
-    rendered = (
-        turns.select("conv_id", part.alias("part"), "turn", role.alias("role"), text.alias("text"))
-        .repartition("conv_id", "part")
-        .select("*", F.inline(F.array(template.render(F.col("role"), F.col("text")))))
-        .withColumn("piece", F.concat("head", "body", F.lit(template.closing)))
-    )
+    order = [F.asc_nulls_last("turn"), "role", "body"]
+    filled = turns.select("conv_id", part.alias("part"), "turn", role.alias("role"), text.alias("text"))
+    rendered = filled.select("*", F.inline(F.array(template.render(F.col("role"), F.col("text")))))
+    piece = F.concat("head", "body", F.lit(template.closing))
     earlier = Window.partitionBy("conv_id", "part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    start = F.zeroifnull(F.sum(F.length("piece")).over(earlier)) + F.length("head")
+    start = F.zeroifnull(F.sum(F.length(piece)).over(earlier)) + F.length("head")
     span = F.struct(start.alias("start"), F.length("body").cast("long").alias("length"))
-    placed = F.struct(span.alias("span"), F.col("role").isin(list(trained_roles)).alias("trained"), "piece")
+    trained = F.col("role").isin(list(trained_roles))
+    placed = F.struct(span.alias("span"), trained.alias("trained"), piece.alias("piece"))
     return (
         rendered.select("conv_id", "part", placed.alias("turn"))
         .groupBy("conv_id", "part")

@@ -40,7 +40,7 @@ def supply_package(spark: SparkSession) -> None:
     with created(archive) as sink, zipfile.ZipFile(sink, "w") as bundle:
         for module in package.rglob("*.py"):
             bundle.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    spark.sparkContext.addPyFile(archive)
+    spark.sparkContext.addPyFile(quote(archive, safe=":/@"))
     _supplied_contexts.add(spark.sparkContext)
 
 

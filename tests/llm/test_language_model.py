@@ -59,7 +59,7 @@ def test_saved_model_scores_as_kneser_ney_does_up_to_quantisation(spark, tmp_pat
         assert row.score == pytest.approx(exact, abs=0.02 * math.sqrt(row.n_tokens))
 
 
-def test_split_contexts_and_shared_ids_still_give_a_distribution(spark):
+def test_split_contexts_and_shared_ids_still_give_a_distribution(spark, as_if_large):
     """Texts of up to two of these words, or of an unknown one, are nearly all that the model can expect."""
     vocabulary = [f"w{number}" for number in range(12)]
     training = [f"w0 {word}" for rank, word in enumerate(vocabulary) for _ in range(200 + 10 * rank)]

@@ -9,7 +9,7 @@ from hailway.llm.frames import store
 from tests.llm.corpus import frame, odd_documents, prose, with_clashing_columns, with_words_replaced
 
 
-def test_every_stage_takes_effect_and_keeps_the_clean_documents(spark):
+def test_every_stage_takes_effect_and_keeps_the_clean_documents(spark, as_if_large):
     footer = "All rights reserved by the made-up publisher."
     clean = [(100 + n, "abc"[n % 3], f"{prose(100 + n, 200)}\n{footer}") for n in range(30)]
     planted = [

@@ -35,7 +35,7 @@ def test_odd_pages_come_back_with_one_response_per_payload(spark, tmp_path):
     assert {"about:blank", "http://a.example/a%20b%0D%0AWARC-Type:%20forged"} < {record.url for record in records}
 
 
-def test_revisits_are_described_by_their_response(spark, tmp_path):
+def test_revisits_are_described_by_their_response(spark, tmp_path, as_if_large):
     frame(spark, ODD_PAGES[:2] + ODD_PAGES[4:6], PAGES).write.parquet(str(tmp_path / "pages.parquet"))
     rows = sorted(archived_pages(spark, str(tmp_path)).collect())
     assert [(row.page_id, row.payload_bytes, row.record_type, row.refers_to) for row in rows] == [
