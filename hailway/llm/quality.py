@@ -42,22 +42,39 @@ def _duplicate_lines(text: Column) -> Column:
 
 
 def _repeated_words(all_words: Column) -> Column:
-    """The words inside 3-word windows that occur more than once. Sorting puts equal windows side by side."""
+    """The words inside 3-word windows that occur more than once.
+
+    Sorting puts equal windows side by side. All windows are sorted as plain numbers, a hash above the window's
+    start; only the few whose hash repeats are then sorted and compared as text.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [all_words[start + step] for step in range(3)]
+
+    def numbered(start: Column) -> Column:
+        return F.shiftleft(F.hash(*window(start)).cast("long"), 32) + start
+
+    def spelled_out(number: Column) -> Column:
+        start = number.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
+
+    numbers = F.transform(F.sequence(F.lit(0), F.size(all_words) - 3), numbered)
+    suspects = _repeated(numbers, lambda number: F.shiftright(number, 32))
+    repeats = _repeated(F.transform(suspects, spelled_out), lambda suspect: suspect["text"])
+    covered = F.flatten(F.transform(repeats, lambda repeat: F.sequence(repeat["start"], repeat["start"] + 2)))
+    return F.when(F.size(all_words) > 3, F.size(F.array_distinct(covered))).otherwise(0)
 
-    def covered(windows: Column) -> Column:
-        def words_of_pair(index: Column) -> Column:
-            return F.concat(*[F.sequence(windows[at]["start"], windows[at]["start"] + 2) for at in (index - 1, index)])
 
-        later = F.sequence(F.lit(1), F.size(windows) - 1)
-        repeats = F.filter(later, lambda index: windows[index]["window"] == windows[index - 1]["window"])
-        return F.size(F.array_distinct(F.flatten(F.transform(repeats, words_of_pair))))
+def _repeated(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose ``key``, which must lead their sort order, is also that of another item."""
 
-    def window(start: Column) -> Column:
-        joined = F.concat_ws(" ", all_words[start], all_words[start + 1], all_words[start + 2])
-        return F.struct(joined.alias("window"), start.alias("start"))
+    def beside_an_equal(in_order: Column) -> Column:
+        later = F.sequence(F.lit(1), F.size(in_order) - 1)
+        seconds = F.filter(later, lambda at: key(in_order[at]) == key(in_order[at - 1]))
+        places = let(seconds, lambda found: F.array_union(found, F.transform(found, lambda at: at - 1)))
+        return F.when(F.size(in_order) > 1, F.transform(places, lambda at: in_order[at])).otherwise(F.array())
 
-    in_order = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(all_words) - 3), window))
-    return F.when(F.size(all_words) > 3, let(in_order, covered)).otherwise(0)
+    return let(F.sort_array(items), beside_an_equal)
 
 
 MEASURES: dict[str, Callable[[Column, Column], Column]] = {
