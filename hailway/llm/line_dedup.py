@@ -63,9 +63,10 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20, tile_l
 
 def _shared_keys(lines: DataFrame, max_edits: int) -> DataFrame:
     """Each line under each ``key`` of its own that is in the index and that ``n_lines`` lines have, two or more."""
+    encoded = lines.withColumn("utf32", F.encode("line", "UTF-32"))
     keyed = (
-        lines.withColumn("utf32", F.encode("line", "UTF-32"))
-        .select("line_hash", F.posexplode(_segment_keys(F.col("utf32"), max_edits)).alias("number", "key"))
+        store(encoded.select("line_hash", _segment_keys(F.col("utf32"), max_edits).alias("keys")))
+        .select("line_hash", F.posexplode("keys").alias("number", "key"))
         .withColumn("indexed", F.col("number") <= max_edits)
     )
     counts = keyed.groupBy("key").agg(F.count("*").alias("n_lines"), F.some("indexed").alias("in_index"))
