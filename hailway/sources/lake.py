@@ -28,7 +28,8 @@ class Lake:
     leaves the old rows readable, and a job may read the table it replaces.
 
     A partitioned table that is replaced is first registered in full under a spare name, and then the two trade
-    names, so a reader gets all old rows or all new ones. ``replace_partitions`` switches each partition by itself.
+    names, so a reader gets all old rows or all new ones. ``exchange_partitions`` does the same for some partitions.
+    ``replace_partitions`` switches each by itself, and so costs nothing for those that stay.
     """
 
     def __init__(self, spark: SparkSession, location: str, database: str = "hailway") -> None:
@@ -85,12 +86,16 @@ class Lake:
             self._switch(table, rows.select(*columns), (), f"{folder}/destination={table}")
 
     def exchange_partitions(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str], outgoing: Iterable[Partition]
+        self, table: str, rows: DataFrame, partition_by: Sequence[str], outgoing: Iterable[Partition] = ()
     ) -> None:
-        """Put ``rows`` in the place of the ``outgoing`` partitions, all at once. The others keep their files."""
-        staying = {_partition_in(folder, partition_by): folder for folder in self.data_folders(table)}
+        """Add or replace the partitions that ``rows`` fall into and drop the other ``outgoing`` ones, all at once.
+
+        The remaining partitions keep their files. The table is created on first use.
+        """
+        folders = self.data_folders(table) if self._fitting_entry(table, rows, partition_by).exists() else ()
+        staying = {_partition_in(folder, partition_by): folder for folder in folders}
         for partition in outgoing:
-            del staying[partition]
+            staying.pop(partition, None)
         self._switch(table, rows, partition_by, self._write(table, rows, partition_by), staying)
 
     def add_partitions(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:

@@ -101,6 +101,19 @@ def test_failed_switch_leaves_all_old_rows_and_the_next_one_all_new(spark, lake,
     assert [table.name for table in spark.catalog.listTables(lake.database) if not table.isTemporary] == ["t"]
 
 
+@pytest.mark.parametrize("failures", [[1], [2], [3], [3, 4]], ids=["register", "step aside", "step in", "step back"])
+def test_several_partitions_are_exchanged_together_or_not_at_all(spark, lake, monkeypatch, failures):
+    lake.exchange_partitions("t", numbers(spark, 0, 3), ["part"])
+    untouched = {folder for folder in lake.data_folders("t") if folder.endswith("=2")}
+    fail_calls(monkeypatch, ExternalTable, "_alter", *failures)
+    with pytest.raises(RuntimeError, match=MESSAGE):
+        lake.exchange_partitions("t", numbers(spark, 9, 11), ["part"])
+    assert ids(lake.read("t")) == [0, 1, 2]
+    lake.exchange_partitions("t", numbers(spark, 9, 11), ["part"])
+    assert ids(lake.read("t")) == [2, 9, 10]
+    assert untouched and untouched < lake.data_folders("t")
+
+
 def test_compaction_merges_small_batches_and_leaves_full_ones(spark, lake, monkeypatch):
     for batch_id, size in enumerate([2, 20, 3, 0, 4]):
         append_batch(lake, "t", spark.range(100 * batch_id, 100 * batch_id + size), batch_id)
