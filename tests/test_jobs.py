@@ -105,7 +105,7 @@ def test_month_refresh_gives_the_marts_of_a_whole_one_also_after_a_failure(awkwa
     others = {path for path in files_of(lake, tables.ENRICHED) if "2025-12-01" not in path}
     facts.replace_months(awkward.reissued_trips(), awkward.zones(), lake)
     months = [date(2025, 12, 1), date(2026, 2, 1)]
-    fail_calls(monkeypatch, Lake, "replace_partitions", 2)
+    fail_calls(monkeypatch, Lake, "exchange_partitions", 2)
     with pytest.raises(RuntimeError, match=MESSAGE):
         marts.refresh_months(lake, months)
     marts.refresh_months(lake, months)
