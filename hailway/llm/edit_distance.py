@@ -24,18 +24,35 @@ def edit_distance(left: Column, right: Column, limit: int) -> Column:
         raise ValueError(f"the band fits one machine word for 0 to {MOST_EDITS} edits, not {limit}")
 
     def without_common_start(pair: Column) -> Column:
-        common = _longest(pair, lambda text, count: char_slice(text, F.lit(0), count))
+        common = _common_start(pair)
         return let(common, lambda count: _each(pair, lambda text: char_slice(text, count, char_count(text))))
 
     def without_common_end(pair: Column) -> Column:
         common = _longest(pair, lambda text, count: char_slice(text, char_count(text) - count, count))
         return let(common, lambda count: _each(pair, lambda text: char_slice(text, F.lit(0), char_count(text) - count)))
 
-    encoded = F.array(F.encode(left, "UTF-32"), F.encode(right, "UTF-32"))
-    cores = let(let(encoded, without_common_start), without_common_end)
+    cores = let(let(_encoded(left, right), without_common_start), without_common_end)
     return let(cores, lambda pair: _banded_distance(pair[0], pair[1], limit))
 
 
+def common_start(left: Column, right: Column) -> Column:
+    """How many code points two texts start with alike."""
+    return let(_encoded(left, right), _common_start)
+
+
+def bigram_parities(text: Column) -> Column:
+    """For each of 64 hash classes, whether a text has an odd number of character pairs of that class."""
+
+    def parities(utf32: Column) -> Column:
+        def toggled(bits: Column, start: Column) -> Column:
+            bit = F.hash(char_slice(utf32, start, F.lit(2)))
+            return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+
+        return F.aggregate(F.sequence(F.lit(0), char_count(utf32) - 1), F.lit(0).cast("long"), toggled)
+
+    return let(F.encode(text, "UTF-32"), parities)
+
+
 def _banded_distance(left: Column, right: Column, limit: int) -> Column:
     """Bit ``limit + d`` of field e is set while e edits turn the i characters read into the first i + d of right."""
     width = 2 * limit + 2
@@ -70,6 +87,14 @@ def _banded_distance(left: Column, right: Column, limit: int) -> Column:
     return F.aggregate(stretches, F.shiftleft(one, limit), read_stretch, fewest_edits)
 
 
+def _encoded(left: Column, right: Column) -> Column:
+    return F.array(F.encode(left, "UTF-32"), F.encode(right, "UTF-32"))
+
+
+def _common_start(pair: Column) -> Column:
+    return _longest(pair, lambda text, count: char_slice(text, F.lit(0), count))
+
+
 def _longest(pair: Column, part: Callable[[Column, Column], Column]) -> Column:
     """The largest count for which ``part(text, count)`` is the same in both texts, by bisection."""
     shortest = F.least(char_count(pair[0]), char_count(pair[1]))

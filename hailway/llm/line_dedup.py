@@ -1,26 +1,29 @@
 """Removing repeated and nearly repeated lines with a segment-partition edit join, in DataFrame functions only.
 
-A line cut into k + 1 segments keeps one of them intact through any k edits. So each distinct line is indexed under
-its segments and looks up those of its substrings that could be such a segment of a line of about its length (Li,
-Deng, Wang and Feng, "Pass-Join", 2011). Only hashes are shuffled for that; texts follow where a lookup hit.
+Exact copies are found by grouping. Of the distinct lines, ``segment_index`` brings together those that may be close,
+and a banded bit-parallel edit distance decides.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailway.llm.edit_distance import edit_distance
-from hailway.llm.frames import WORD, boxed, char_count, char_slice, digest, doc_order, let, store, store_findings
+from hailway.llm.frames import WORD, boxed, digest, doc_order, let, store, store_findings
+from hailway.llm.segment_index import candidate_groups
 from hailway.operators.joins import lookup_join
 from hailway.session import shuffle_tasks
 
+# Up to so many tiles a side, copying a line to its tiles costs less than indexing it again.
+_TILES_BEFORE_SPLIT = 4
+
 
 def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20, tile_lines: int = 256) -> DataFrame:
     """Remove from each ``text`` the lines that are within ``max_edits`` edits of an earlier line of the corpus.
 
     Lines end at a line feed and are ordered by ``doc_id``, null last, then by their place. A line of fewer than
     ``min_chars`` code points would be close to too many others, so it matches only its exact copies. Lines without
-    a word always stay. Lines that share a segment are compared in tiles of about ``tile_lines`` a side, so no task
-    holds a crowded segment; the comparisons still grow with the square of the different lines that share it.
+    a word always stay. A crowd of lines that share a segment is split by the rest of their text, as far as that saves
+    comparisons. Each group is then compared in tiles of about ``tile_lines`` a side, so no task holds a large one.
 
     Every row is returned, with the new ``text`` and the number of ``removed_lines``; other columns pass through,
     and one of that name is replaced. Null and empty texts stay as they are, and a text that loses all lines is
@@ -37,7 +40,8 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20, tile_l
     by_line = lines.groupBy(F.xxhash64("line").alias("line_hash"), "line")
     distinct = store(by_line.agg(F.min("order").alias("first"), F.count("*").alias("copies")))
     long_enough = distinct.where(F.substring("line", min_chars, 1) != "")
-    echoes = _near_an_earlier_line(_shared_keys(long_enough, max_edits), max_edits, tile_lines)
+    groups = candidate_groups(long_enough, max_edits, _TILES_BEFORE_SPLIT * tile_lines)
+    echoes = _near_an_earlier_line(groups, max_edits, tile_lines)
     copied = distinct.where(F.col("copies") > 1).select(digest(F.col("line")).alias("line_digest"), "first")
     surplus = (
         copied.unionByName(echoes, allowMissingColumns=True)
@@ -61,23 +65,6 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20, tile_l
     return marked.select(cleaned.alias("row")).select("row.*")
 
 
-def _shared_keys(lines: DataFrame, max_edits: int) -> DataFrame:
-    """Each line under each ``key`` of its own that is in the index and that ``n_lines`` lines have, two or more."""
-    encoded = lines.withColumn("utf32", F.encode("line", "UTF-32"))
-    keyed = (
-        store(encoded.select("line_hash", _segment_keys(F.col("utf32"), max_edits).alias("keys")))
-        .select("line_hash", F.posexplode("keys").alias("number", "key"))
-        .withColumn("indexed", F.col("number") <= max_edits)
-    )
-    counts = keyed.groupBy("key").agg(F.count("*").alias("n_lines"), F.some("indexed").alias("in_index"))
-    shared = store_findings(counts.where(F.col("in_index") & (F.col("n_lines") > 1)).drop("in_index"))
-    hits = lookup_join(keyed, shared, {"key": "key"}, "inner").groupBy("line_hash")
-    hits = store_findings(hits.agg(F.collect_list(F.struct("key", "indexed", "n_lines")).alias("hits")))
-    involved = lookup_join(lines, hits, {"line_hash": "line_hash"}, "inner")
-    bigrams = let(F.encode("line", "UTF-32"), _bigram_parities)
-    return store(involved.withColumn("bigrams", bigrams)).select("*", F.inline("hits"))
-
-
 def _near_an_earlier_line(entries: DataFrame, max_edits: int, tile_lines: int) -> DataFrame:
     """The ``line_digest`` of each line within ``max_edits`` of another whose ``first`` occurrence is earlier."""
     tiles, tile = F.ceil(F.col("n_lines") / tile_lines), ["key", "row", "column"]
@@ -103,40 +90,6 @@ def _near_an_earlier_line(entries: DataFrame, max_edits: int, tile_lines: int) -
     return matched.select(digest(F.col("later.line")).alias("line_digest"))
 
 
-def _segment_keys(utf32: Column, max_edits: int) -> Column:
-    """The keys of the segments that a line is indexed under, and then those of the other substrings it looks up.
-
-    A key names the length of the indexed line and the number of the segment. A line looks for lines up to
-    ``max_edits`` shorter. Some intact segment i has at most i edits before it and ``max_edits`` - i after it,
-    which leaves only a few places to look.
-    """
-    segments = range(max_edits + 1)
-
-    def key(shorter_by: int, segment: int, shift: int) -> Column:
-        chars = char_count(utf32) - shorter_by
-        start, end = ((chars * edge / len(segments)).cast("int") for edge in (segment, segment + 1))
-        return F.xxhash64(chars, F.lit(segment), char_slice(utf32, start + shift, end - start))
-
-    looked_up = [
-        key(shorter_by, segment, shift)
-        for shorter_by in segments
-        for segment in segments
-        for shift in range(-segment, segment + 1)
-        if abs(shorter_by - shift) <= max_edits - segment and (shorter_by, shift) != (0, 0)
-    ]
-    return F.array(*[key(0, segment, 0) for segment in segments], *looked_up)
-
-
-def _bigram_parities(utf32: Column) -> Column:
-    """For each of 64 hash classes, whether a line has an odd number of character pairs of that class."""
-
-    def toggled(bits: Column, start: Column) -> Column:
-        bit = F.hash(char_slice(utf32, start, F.lit(2)))
-        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
-
-    return F.aggregate(F.sequence(F.lit(0), char_count(utf32) - 1), F.lit(0).cast("long"), toggled)
-
-
 def _without_lines(text: Column, places: Column) -> Column:
     def joined(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hailway.llm.edit_distance import edit_distance
 from hailway.llm.line_dedup import dedup_lines
+from hailway.llm.segment_index import candidate_groups
 from tests.llm.corpus import CLASHING, frame, odd_documents, prose, with_clashing_columns, words
 
 
@@ -44,6 +45,31 @@ def test_a_line_goes_exactly_if_an_earlier_one_is_close(spark, as_if_large, max_
     assert found == {number: ("\n".join(doc), 8 - len(doc)) for number, doc in enumerate(kept)}
 
 
+def templated_lines(count):
+    """Made-up notices that differ in one or two fields; every tenth is an earlier one with a few edits anywhere."""
+    draw, lines = random.Random(0), []
+    templates = ["Your order is on its way 😀, its code is {}{}", "Ticket {} was closed by our désk, see {} for more"]
+    for number in range(count):
+        fields = ["".join(draw.choices("abcdefghijklmnoé", k=draw.choice([6, 6, 6, 7]))) for _ in range(2)]
+        fresh = draw.choice(templates).format(*fields)
+        lines.append(edited(draw, draw.choice(lines), draw.randrange(1, 4), "xyé") if number % 10 == 9 else fresh)
+    return lines
+
+
+def test_splitting_a_crowded_segment_loses_no_close_line(spark):
+    rows = frame(spark, [(number, "a", line) for number, line in enumerate(templated_lines(800))])
+    close = (F.col("a.doc_id") > F.col("b.doc_id")) & (F.levenshtein("a.text", "b.text", 2) >= 0)
+    gone = {row.doc_id for row in rows.alias("a").join(rows.alias("b"), close, "left_semi").collect()}
+    assert len(gone) > 50
+    assert {row.doc_id for row in dedup_lines(rows, tile_lines=40).collect() if row.removed_lines} == gone
+
+
+def test_lines_of_one_template_end_up_in_small_groups(spark):
+    lines = spark.createDataFrame(enumerate(dict.fromkeys(templated_lines(3000))), "first long, line string")
+    groups = candidate_groups(lines.withColumn("line_hash", F.xxhash64("line")), max_edits=2, crowd=200)
+    assert groups.groupBy("key").count().agg(F.max("count")).first()[0] <= 200
+
+
 def test_odd_rows_and_clashing_columns(spark):
     odd = odd_documents()
     longest, unnamed = odd[-1][2], odd[3][2]
