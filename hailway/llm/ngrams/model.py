@@ -14,11 +14,23 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailway.llm.arrays import from_binary, offsets_of, runs, scramble, to_binary
+from hailway.llm.arrays import from_binary, offsets_of, run_starts, scramble, to_binary
 from hailway.llm.frames import or_empty, store
 from hailway.llm.ngrams import parcels
 from hailway.llm.ngrams.parcels import PARCELS
-from hailway.llm.ngrams.trie import ANY, ID_BITS, LOG_UNIT, Trie, in_log_units, trigram_keys
+from hailway.llm.ngrams.trie import (
+    ANY,
+    LOG_UNIT,
+    MANY,
+    Smoothing,
+    Trie,
+    bigram_keys,
+    discounts,
+    distinct,
+    in_log_units,
+    trigram_keys,
+    words_of,
+)
 from hailway.llm.ngrams.vocabulary import END, PSEUDO_COUNT, TEXT_BYTES_AT_ONCE, Lexicon, count_words, tokens
 from hailway.llm.tasks import Batches, created, map_batches, opened, shared_folder, sliced
 from hailway.operators.joins import lookup_join
@@ -27,26 +39,39 @@ from hailway.sources.files import qualified
 _ID_BYTES_AT_ONCE = 4 * 2**20
 _ROWS_PER_SUM = 4096
 
+# How many n-grams of a family have a count, and its total over them. The bigrams of a split word go by its id.
+_TALLIES = "family long, count long, ngrams long, total long"
+_OTHER_BIGRAMS, _TRIGRAMS = -1, -2
+
 
 @dataclass(frozen=True)
 class Layout:
-    """Which shard holds a trigram. Each shard takes the contexts of about ``shard_tokens`` training tokens.
+    """Which shard holds an n-gram. Each shard takes the contexts of about ``shard_tokens`` training tokens.
 
-    The contexts that end in one word stay together, unless that word alone is too frequent for a shard. It is then
-    split by the word before it, and each part backs off to the bigrams of its own contexts.
+    The contexts that end in one word stay together, unless that word alone is too frequent for a shard. Its
+    trigrams are then split by the word before it, and its bigrams by the word after it. No count depends on that.
     """
 
     lexicon: Lexicon
     shard_tokens: int
 
-    def shards(self, trigrams: np.ndarray) -> np.ndarray:
-        starts, sizes = runs(trigrams >> ID_BITS)
-        contexts = trigrams[starts] >> ID_BITS
-        words = contexts >> ID_BITS
-        masses = self.lexicon.masses[words]
+    @cached_property
+    def n_split(self) -> int:
+        """How many words are split. They have the lowest ids."""
+        return int(np.sum(self.lexicon.masses[: len(self.lexicon.common)] > self.shard_tokens))
+
+    def is_split(self, ngrams: np.ndarray) -> np.ndarray:
+        return words_of(ngrams)[1] < self.n_split
+
+    def shards(self, ngrams: np.ndarray) -> np.ndarray:
+        places, split = self._mass_before[words_of(ngrams)[1]], self.is_split(ngrams)
+        first, second, third = words_of(ngrams[split])
+        masses = self.lexicon.masses[second]
         parts = np.ceil(masses / self.shard_tokens)
-        part = np.floor(scramble(contexts) * 2.0**-64 * parts)
-        return np.repeat(((self._mass_before[words] + masses * part / parts) / self.shard_tokens).astype(int), sizes)
+        neighbours = np.where(first == ANY, third, first)
+        part = scramble(scramble(second).view(np.int64) + neighbours) % parts.astype(np.uint64)
+        places[split] += masses * part / parts
+        return (places / self.shard_tokens).astype(int)
 
     def save(self, location: str) -> None:
         with created(location) as sink:
@@ -65,10 +90,11 @@ class Layout:
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """The ``folder`` of the trie, its broadcast ``layout``, the counts of ``rare_words``, and its ``shards``."""
+    """The ``folder`` of the trie, its broadcast ``layout``, ``smoothing``, counts of ``rare_words`` and ``shards``."""
 
     folder: str
     layout: Broadcast
+    smoothing: Smoothing
     rare_words: DataFrame
     shards: DataFrame
 
@@ -94,15 +120,22 @@ class TrigramModel:
         texts = docs.select(or_empty("text").alias("text"))
         lexicon, rare_words = count_words(texts, own_ids, shared_ids)
         layout = spark.sparkContext.broadcast(Layout(lexicon, shard_tokens))
-        # Counts meet by the hash of the whole trigram first, so a shard gets each one once, however hot its context.
+        # Counts meet by their last two words first. That gives each bigram its continuation count in the whole corpus,
+        # and a shard gets each trigram once, however hot its context.
         counted = map_batches(texts, partial(_count_trigrams, layout), PARCELS)
-        merged = map_batches(parcels.gathered(counted), partial(_send_to_shards, layout), PARCELS)
+        merge = partial(_send_to_shards, layout)
+        merged = store(map_batches(parcels.gathered(counted), merge, f"{PARCELS}, {_TALLIES}"))
+        tallies = merged.where(F.isnull("shard")).groupBy("family", "count")
+        tallies = tallies.agg(F.sum("ngrams").alias("ngrams"), F.sum("total").alias("total"))
+        smoothing = _smoothing(tallies, layout.value.n_split)
         folder = qualified(spark, save_to) if save_to else shared_folder(spark)
-        shards = map_batches(parcels.gathered(merged), partial(_build_shards, layout, folder), "shard long")
+        sent = parcels.gathered(merged.where(F.isnotnull("shard")).select(counted.columns))
+        shards = map_batches(sent, partial(_build_shards, layout, smoothing, folder), "shard long")
         if not save_to:
-            return cls(folder, layout, rare_words, store(shards))
+            return cls(folder, layout, smoothing, rare_words, store(shards))
         # The first write refuses a folder that has a model, and the last one completes this one.
         rare_words.write.parquet(f"{folder}/rare_words")
+        tallies.write.parquet(f"{folder}/tallies")
         layout.value.save(f"{folder}/layout.npz")
         shards.write.parquet(f"{folder}/shards")
         return cls.load(spark, folder)
@@ -112,7 +145,8 @@ class TrigramModel:
         """The model that ``train`` has saved to ``folder``."""
         folder = qualified(spark, folder)
         layout = spark.sparkContext.broadcast(Layout.load(f"{folder}/layout.npz"))
-        return cls(folder, layout, *[spark.read.parquet(f"{folder}/{table}") for table in ("rare_words", "shards")])
+        tallies, *tables = (spark.read.parquet(f"{folder}/{table}") for table in ("tallies", "rare_words", "shards"))
+        return cls(folder, layout, _smoothing(tallies, layout.value.n_split), *tables)
 
     @property
     def train_tokens(self) -> int:
@@ -128,8 +162,8 @@ class TrigramModel:
         Other columns are ignored. No rows give no rows.
         """
         texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-        columns = "doc_id long, n_tokens long, n_known long, base_score double, rare array<long>, ids binary"
-        encoded = map_batches(texts, partial(_encode, self.layout), columns)
+        columns = "doc_id long, n_tokens long, n_known long, base_score double, backoff long, rare array<long>, ids binary"
+        encoded = map_batches(texts, partial(_encode, self.layout, self.smoothing), columns)
         encoded = store(encoded.withColumn("row", F.monotonically_increasing_id()))
 
         questions = map_batches(encoded.select("row", "ids"), partial(_ask, self.layout), PARCELS)
@@ -149,7 +183,7 @@ class TrigramModel:
                 "n_tokens",
                 (F.col("n_known") + F.zeroifnull("n_rare")).alias("n_known"),
                 base.alias("base_score"),
-                (base + F.zeroifnull("gain") * LOG_UNIT).alias("score"),
+                (base + (F.col("backoff") + F.zeroifnull("gain")) * LOG_UNIT).alias("score"),
             )
         )
 
@@ -168,18 +202,57 @@ def _count_trigrams(layout: Broadcast, batches: Batches) -> Batches:
     n_bins = np.uint64(lexicon.n_tokens // layout.value.shard_tokens + 1)
     for batch in sliced(batches, "text", TEXT_BYTES_AT_ONCE):
         words, sizes = tokens(batch["text"])
-        trigrams, counts = np.unique(_trigrams(lexicon.ids(words), sizes, lexicon), return_counts=True)
-        yield parcels.pack(scramble(trigrams) % n_bins, trigrams, counts)
+        trigrams, _, counts = distinct(_trigrams(lexicon.ids(words), sizes, lexicon))
+        yield parcels.pack(scramble(bigram_keys(trigrams)) % n_bins, trigrams, counts)
 
 
 def _send_to_shards(layout: Broadcast, batches: Batches) -> Batches:
+    """Parcels of the counts that each shard needs, and rows of tallies, which have no shard."""
     for _, trigrams, counts in parcels.totals(batches):
-        yield parcels.pack(layout.value.shards(trigrams), trigrams, counts)
-
-
-def _build_shards(layout: Broadcast, folder: str, batches: Batches) -> Batches:
-    for shard, trigrams, counts in parcels.totals(batches):
-        Trie.estimate(trigrams, counts, layout.value.lexicon.probabilities).save(_shard_file(folder, shard))
+        bigrams, shortened, predecessors = distinct(bigram_keys(trigrams))
+        split = layout.value.is_split(bigrams)
+        ngrams = np.concatenate([trigrams, bigrams[split]])
+        shards, shortened = layout.value.shards(ngrams), np.append(shortened, np.flatnonzero(split))
+        loads = [(shards[: len(trigrams)], trigrams, counts), _copies(shards, shortened, split, bigrams, predecessors)]
+        sent = pa.table(parcels.pack_ngrams(*map(np.concatenate, zip(*loads))))
+        families = np.append(np.where(split, words_of(bigrams)[1], _OTHER_BIGRAMS), np.full(len(counts), _TRIGRAMS))
+        tallies = _tallies(families, np.append(predecessors, counts))
+        yield from pa.concat_tables([sent, tallies], promote_options="default").to_batches()
+
+
+def _copies(
+    shards: np.ndarray, places: np.ndarray, wanted: np.ndarray, ngrams: np.ndarray, counts: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """The shard, key and count of each ``wanted`` n-gram, once for each of the ``shards`` that names its place."""
+    needed, span = wanted[places], shards.max() + 1
+    pairs = np.sort(places[needed] * span + shards[needed])
+    places, shards = np.divmod(pairs[run_starts(pairs)], span)
+    return shards, ngrams[places], counts[places]
+
+
+def _tallies(families: np.ndarray, counts: np.ndarray) -> pa.Table:
+    cells = (families - _TRIGRAMS) * MANY + np.minimum(counts, MANY) - 1
+    ngrams, totals = np.bincount(cells), np.bincount(cells, counts).astype(np.int64)
+    filled = np.flatnonzero(ngrams)
+    columns = filled // MANY + _TRIGRAMS, filled % MANY + 1, ngrams[filled], totals[filled]
+    return pa.table(list(columns), names=["family", "count", "ngrams", "total"])
+
+
+def _smoothing(tallies: DataFrame, n_split: int) -> Smoothing:
+    """From the tallies of the whole corpus, which have at most five rows for each split word."""
+    table = tallies.toArrow().sort_by([("family", "ascending"), ("count", "ascending")])
+    families, counts, ngrams, totals = (table[name].to_numpy() for name in ("family", "count", "ngrams", "total"))
+    long, short = (discounts(counts[rows], ngrams[rows]) for rows in (families == _TRIGRAMS, families != _TRIGRAMS))
+    split, taken = families >= 0, ngrams * short[np.minimum(counts, 3) - 1]
+    totals, taken = (np.bincount(families[split], values[split], n_split) for values in (totals, taken))
+    return Smoothing(long, short, totals, taken / totals)
+
+
+def _build_shards(layout: Broadcast, smoothing: Smoothing, folder: str, batches: Batches) -> Batches:
+    for shard, ngrams, counts in parcels.totals(batches):
+        unigrams = layout.value.lexicon.probabilities
+        lent = layout.value.shards(ngrams) != shard
+        Trie.estimate(ngrams, counts, unigrams, smoothing, lent).save(_shard_file(folder, shard))
         yield pa.record_batch({"shard": [shard]})
 
 
@@ -187,9 +260,13 @@ def _shard_file(folder: str, shard: int) -> str:
     return f"{folder}/trie/shard-{shard}.arrow"
 
 
-def _encode(layout: Broadcast, batches: Batches) -> Batches:
-    """Each text's ids and base score, with the ``rare`` words taken for unknown until their counts are looked up."""
+def _encode(layout: Broadcast, smoothing: Smoothing, batches: Batches) -> Batches:
+    """Each text's ids and base score, with the ``rare`` words taken for unknown until their counts are looked up.
+
+    ``backoff`` adds up the weights of the split words. Each token precedes another one, and the end the first.
+    """
     lexicon = layout.value.lexicon
+    backoffs = np.append(in_log_units(smoothing.backoffs), 0)
     for batch in sliced(batches, "text", TEXT_BYTES_AT_ONCE):
         words, sizes = tokens(batch["text"])
         ids, edges = lexicon.ids(words), offsets_of(sizes)
@@ -202,6 +279,7 @@ def _encode(layout: Broadcast, batches: Batches) -> Batches:
                 "n_tokens": sizes,
                 "n_known": sizes - np.diff(rare_edges),
                 "base_score": np.add.reduceat(logs, edges[:-1]),
+                "backoff": np.add.reduceat(backoffs[np.minimum(ids, len(backoffs) - 1)], edges[:-1]),
                 "rare": pa.ListArray.from_arrays(rare_edges, words[rare]),
                 "ids": to_binary(edges, ids.astype("<i4")),
             }
@@ -213,20 +291,18 @@ def _ask(layout: Broadcast, batches: Batches) -> Batches:
         edges, ids = from_binary(batch["ids"])
         sizes = np.diff(edges) // 4
         trigrams = _trigrams(ids.view("<i4").astype(np.int64), sizes, layout.value.lexicon)
-        order = np.argsort(trigrams)
-        trigrams, rows = trigrams[order], np.repeat(batch["row"].to_numpy(), sizes)[order]
-        yield parcels.pack(layout.value.shards(trigrams), trigrams, rows)
+        rows, split = np.repeat(batch["row"].to_numpy(), sizes), layout.value.is_split(trigrams)
+        ngrams = np.concatenate([trigrams, bigram_keys(trigrams[split])])
+        yield parcels.pack_ngrams(layout.value.shards(ngrams), ngrams, np.append(rows, rows[split]))
 
 
 def _answer(layout: Broadcast, folder: str, batches: Batches) -> Batches:
-    """For each document that asked, how much its trigrams in a shard gain over their single words."""
+    """For each document that asked, what its n-grams in a shard gain. Only a split word's bigrams come on their own."""
     for shard, asked, rows in parcels.unpack(batches):
-        order = np.argsort(asked, kind="stable")
-        starts, repeats = runs(asked[order])
-        trigrams = asked[order[starts]]
-        alone = in_log_units(layout.value.lexicon.probabilities[trigrams & ANY])
-        gains = Trie.mapped(_shard_file(folder, shard)).log_probabilities(trigrams, alone) - alone
-        sums = pa.table({"row": rows[order], "gain": np.repeat(gains, repeats)})
+        trie, whole = Trie.mapped(_shard_file(folder, shard)), ~layout.value.is_split(asked)
+        gains = trie.gains(asked)
+        gains[whole] += trie.gains(bigram_keys(asked[whole]))
+        sums = pa.table({"row": rows, "gain": gains})
         sums = sums.group_by("row", use_threads=False).aggregate([("gain", "sum")]).sort_by("row")
         rows = sums["row"].to_numpy()
         yield parcels.pack(rows // _ROWS_PER_SUM, rows, sums["gain_sum"].to_numpy())

@@ -46,6 +46,12 @@ def pack(shards: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.RecordB
     )
 
 
+def pack_ngrams(shards: np.ndarray, ngrams: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """``pack`` for the keys of n-grams, in any order."""
+    order = np.argsort(ngrams)
+    return pack(shards[order], ngrams[order], values[order])
+
+
 def gathered(parcels: DataFrame) -> DataFrame:
     """All parcels of a shard in one task, one after the other."""
     return parcels.repartition("shard").sortWithinPartitions("shard")

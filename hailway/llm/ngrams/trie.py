@@ -1,7 +1,7 @@
 """One shard of the model: smoothed trigram probabilities in an Elias-Fano trie (Pibiri and Venturini, 2017).
 
-The path to the probability of w after u v is v, u, w. The context that it backs off to is a sibling: v, ANY, w. So
-everything that a prediction needs lies under the word before it, in one shard.
+The path of w after u v is v, u, w, and that of the bigram that it backs off to is v, ANY, w. Each holds its gain: how
+much likelier w is there than after one word less. Gains multiply, so the two paths can lie in different shards.
 """
 
 from dataclasses import dataclass
@@ -19,6 +19,9 @@ ANY = 2**ID_BITS - 1
 # Logarithms are whole multiples of this unit, so that their sums don't depend on the order of the terms.
 LOG_UNIT = 2.0**-16
 
+# Discounts don't tell counts apart from this one on.
+MANY = 5
+
 _CODES = 256
 
 
@@ -27,10 +30,38 @@ def trigram_keys(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np
     return (second << ID_BITS | first) << ID_BITS | third
 
 
+def words_of(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first, second and third id of each key."""
+    return ngrams >> ID_BITS & ANY, ngrams >> 2 * ID_BITS, ngrams & ANY
+
+
+def bigram_keys(ngrams: np.ndarray) -> np.ndarray:
+    return trigram_keys(ANY, *words_of(ngrams)[1:])
+
+
+def distinct(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in order, the place of each key among them, and how often each occurs."""
+    return np.unique(ngrams, return_inverse=True, return_counts=True)
+
+
 def in_log_units(probabilities: np.ndarray) -> np.ndarray:
     return np.rint(np.log10(probabilities) / LOG_UNIT).astype(np.int64)
 
 
+@dataclass(frozen=True)
+class Smoothing:
+    """What a shard can't tell from its own counts.
+
+    That is the discounts of the whole corpus and, for the lowest ids, whose bigrams are split over shards, the
+    ``totals`` of their continuation counts and their ``backoffs`` to single words.
+    """
+
+    trigram_discounts: np.ndarray
+    bigram_discounts: np.ndarray
+    totals: np.ndarray
+    backoffs: np.ndarray
+
+
 @dataclass(frozen=True)
 class Level:
     """The nodes at one depth, ordered by parent and then by id, each with a logarithm quantised to a byte.
@@ -45,13 +76,13 @@ class Level:
     codebook: np.ndarray
 
     @classmethod
-    def of(cls, paths: np.ndarray, probabilities: np.ndarray) -> "Level":
+    def of(cls, paths: np.ndarray, factors: np.ndarray) -> "Level":
         """The level of some distinct ``paths`` in rising order."""
         starts, sizes = runs(paths >> ID_BITS)
         steps = (paths & ANY) + 1
         ids = steps + np.repeat(offsets_of(steps[starts + sizes - 1])[:-1], sizes)
-        logs = in_log_units(probabilities)
-        codes = (logs * (_CODES - 1) // logs.min(initial=-1)).astype(np.uint8)
+        logs = in_log_units(factors)
+        codes = ((logs - logs.min()) * (_CODES - 1) // max(np.ptp(logs), 1)).astype(np.uint8)
         means = np.bincount(codes, logs, _CODES) / np.maximum(np.bincount(codes, minlength=_CODES), 1)
         return cls(EliasFano.of(offsets_of(sizes)), EliasFano.of(np.append(0, ids)), codes, means.astype(np.int64))
 
@@ -77,41 +108,66 @@ class Level:
 
 @dataclass(frozen=True)
 class Trie:
-    """``contexts`` hold back-off weights and ``successors`` probabilities."""
+    """``contexts`` hold back-off weights and ``successors`` gains."""
 
     words: Level
     contexts: Level
     successors: Level
 
     @classmethod
-    def estimate(cls, trigrams: np.ndarray, counts: np.ndarray, unigrams: np.ndarray) -> "Trie":
-        """Smooth the counts of distinct, sorted trigram keys by interpolated Kneser-Ney, down to ``unigrams``."""
-        bigrams, shortened, predecessors = np.unique(trigrams | ANY << ID_BITS, return_inverse=True, return_counts=True)
-        short = _interpolated(bigrams, predecessors, unigrams[bigrams & ANY])
-        long = _interpolated(trigrams, counts, short[0][shortened])
-        paths = np.concatenate([trigrams, bigrams])
+    def estimate(
+        cls,
+        ngrams: np.ndarray,
+        counts: np.ndarray,
+        unigrams: np.ndarray,
+        smoothing: Smoothing | None = None,
+        lent: np.ndarray | None = None,
+    ) -> "Trie":
+        """Smooth the counts of distinct, sorted keys by interpolated Kneser-Ney, down to ``unigrams``.
+
+        Without ``smoothing``, the keys are all trigrams of a corpus. With it, they include the bigrams of split words
+        with their continuation counts. Those that are ``lent`` by another shard are used but not kept.
+        """
+        given = words_of(ngrams)[0] == ANY
+        bigrams, shortened, predecessors = distinct(bigram_keys(ngrams))
+        predecessors[shortened[given]] = counts[given]
+        kept = np.delete(np.arange(len(bigrams)), [] if lent is None else shortened[lent])
+        trigrams, counts, shortened = ngrams[~given], counts[~given], shortened[~given]
+        smoothing = smoothing or Smoothing(discounts(counts), discounts(predecessors), np.zeros(0), np.zeros(0))
+
+        _, second, third = words_of(bigrams)
+        alone, split = unigrams[third], second < len(smoothing.totals)
+        left, totals, weights = _discounted(bigrams, predecessors, smoothing.bigram_discounts)
+        totals[split], weights[split] = smoothing.totals[second[split]], smoothing.backoffs[second[split]]
+        shorter = left / totals + weights * alone
+        # A split word's back-off weight is applied outside the shards, as not each of them need have a bigram of it.
+        applied = np.where(split, weights, 1)
+        short = bigrams[kept], (shorter / alone / applied)[kept], (weights / applied)[kept]
+        left, totals, weights = _discounted(trigrams, counts, smoothing.trigram_discounts)
+        long = trigrams, left / totals / shorter[shortened] + weights, weights
+        return cls._of(*[np.concatenate(pair) for pair in zip(long, short)])
+
+    @classmethod
+    def _of(cls, paths: np.ndarray, gains: np.ndarray, backoffs: np.ndarray) -> "Trie":
         order = np.argsort(paths, kind="stable")
-        probabilities, backoffs = (np.concatenate(pair)[order] for pair in zip(long, short))
-        paths = paths[order]
+        paths, gains, backoffs = paths[order], gains[order], backoffs[order]
         starts, _ = runs(paths >> ID_BITS)
         contexts = paths[starts] >> ID_BITS
         words = contexts[runs(contexts >> ID_BITS)[0]] >> ID_BITS
-        levels = (words, np.ones(len(words))), (contexts, backoffs[starts]), (paths, probabilities)
+        levels = (words, np.ones(len(words))), (contexts, backoffs[starts]), (paths, gains)
         return cls(*[Level.of(*level) for level in levels])
 
+    def gains(self, ngrams: np.ndarray) -> np.ndarray:
+        """The logarithm of each key's gain. That of an unseen one is its context's back-off weight, if it has one."""
+        ngrams, places, _ = distinct(ngrams)
+        first, second, third = words_of(ngrams)
+        contexts = self.contexts.find(self.words.find(np.zeros_like(second), second), first)
+        nodes = self.successors.find(contexts, third)
+        return np.where(nodes >= 0, self.successors.logs(nodes), self.contexts.logs(contexts))[places]
+
     def log_probabilities(self, trigrams: np.ndarray, unigram_logs: np.ndarray) -> np.ndarray:
-        """The logarithm of each trigram's last word after the other two, given that word's own in ``unigram_logs``."""
-        words = self.words.find(np.zeros_like(trigrams), trigrams >> 2 * ID_BITS)
-        logs, unseen = np.zeros_like(trigrams), np.arange(len(trigrams))
-        for forget in (0, ANY):
-            asked = trigrams[unseen]
-            contexts = self.contexts.find(words[unseen], asked >> ID_BITS & ANY | forget)
-            nodes = self.successors.find(contexts, asked & ANY)
-            logs[unseen] += np.where(nodes >= 0, self.successors.logs(nodes), self.contexts.logs(contexts))
-            unseen = unseen[nodes < 0]
-            unseen = unseen if forget else unseen[np.argsort(trigrams[unseen] | ANY << ID_BITS)]
-        logs[unseen] += unigram_logs[unseen]
-        return logs
+        """The logarithm of each trigram's last word, given its own in ``unigram_logs``, if no word is split."""
+        return unigram_logs + self.gains(bigram_keys(trigrams)) + self.gains(trigrams)
 
     def save(self, location: str) -> None:
         """Write an uncompressed Arrow file with a batch for each level."""
@@ -128,21 +184,20 @@ class Trie:
             return cls(*[_from_batch(file.get_batch(depth)) for depth in range(file.num_record_batches)])
 
 
-def discounts(counts: np.ndarray) -> np.ndarray:
+def discounts(counts: np.ndarray, repeats: np.ndarray | None = None) -> np.ndarray:
     """What is taken from counts of 1, 2 and more, by the counts of counts (Chen and Goodman, 1998)."""
-    times = np.maximum(np.bincount(np.minimum(counts, 5), minlength=6)[1:5], 1)
+    times = np.maximum(np.bincount(np.minimum(counts, MANY), repeats, MANY + 1)[1:MANY], 1)
     count = np.arange(1, 4)
     estimates = count - (count + 1) * times[0] / (times[0] + 2 * times[1]) * times[1:] / times[:-1]
     return np.maximum(estimates, count / 4)
 
 
-def _interpolated(paths: np.ndarray, counts: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each path, its probability and its context's weight on the ``shorter`` context's probabilities."""
-    starts, sizes = runs(paths >> ID_BITS)
-    taken = discounts(counts)[np.minimum(counts, 3) - 1]
+def _discounted(ngrams: np.ndarray, counts: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each key: what is left of its count, its context's total, and the share of that which was taken."""
+    starts, sizes = runs(ngrams >> ID_BITS)
+    taken = amounts[np.minimum(counts, 3) - 1]
     totals = np.repeat(np.add.reduceat(counts, starts), sizes)
-    backoffs = np.repeat(np.add.reduceat(taken, starts), sizes) / totals
-    return (counts - taken) / totals + backoffs * shorter, backoffs
+    return counts - taken, totals, np.repeat(np.add.reduceat(taken, starts), sizes) / totals
 
 
 def _to_batch(level: Level) -> pa.RecordBatch:

@@ -59,6 +59,26 @@ def test_saved_model_scores_as_kneser_ney_does_up_to_quantisation(spark, tmp_pat
         assert row.score == pytest.approx(exact, abs=0.02 * math.sqrt(row.n_tokens))
 
 
+def assert_kneser_ney(spark, model, training, asked):
+    counts = Counter(gram for text in training for gram in trigrams(text))
+    probability = interpolated(counts, interpolated(Counter(gram[1:] for gram in counts), single_words(training)[1]))
+    rows = model.score(frame(spark, [(number, "a", text) for number, text in enumerate(asked)])).collect()
+    assert len(rows) == len(asked)
+    for row in rows:
+        exact = sum(math.log10(probability(gram)) for gram in trigrams(asked[row.doc_id]))
+        assert row.score == pytest.approx(exact, abs=0.02 * math.sqrt(row.n_tokens))
+
+
+@pytest.mark.parametrize("shard_tokens", [12, 260])
+def test_words_that_are_split_over_shards_back_off_to_the_whole_corpus(spark, tmp_path, shard_tokens):
+    training = [prose(seed % 150, 40, vocabulary=30) for seed in range(200)] + ["", "One Word"] + ["fixed pair"] * 90
+    asked = [prose(seed, 40, vocabulary=33) for seed in range(140, 160)] + [None, "one fixed word", "word fixed pair"]
+    docs = frame(spark, [(0, "a", text) for text in training])
+    model = TrigramModel.train(docs, shard_tokens=shard_tokens, save_to=str(tmp_path))
+    assert model.shards.count() > 10
+    assert_kneser_ney(spark, model, training, asked)
+
+
 def test_split_contexts_and_shared_ids_still_give_a_distribution(spark, as_if_large):
     """Texts of up to two of these words, or of an unknown one, are nearly all that the model can expect."""
     vocabulary = [f"w{number}" for number in range(12)]
