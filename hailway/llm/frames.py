@@ -69,13 +69,13 @@ def drop_repeats(rows: DataFrame, keys: Sequence[str], repeated: Column) -> Data
     return rows.where(~repeated).unionByName(rows.where(repeated).dropDuplicates(list(keys)))
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them from there, so that no lost executor loses them.
+def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write ``rows`` to a new shared ``folder`` and read them from there, so that no lost executor loses them.
 
     Nothing needs the shuffle files behind a stored table again, so Spark is told to free them at once.
     """
     spark = rows.sparkSession
-    folder, before = scratch_folder(spark), spark.conf.get(_FREE_SHUFFLES)
+    folder, before = folder or scratch_folder(spark), spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
         rows.write.parquet(folder, compression="zstd")

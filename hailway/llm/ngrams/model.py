@@ -1,8 +1,8 @@
 """Training a trigram model on a corpus of any size, and scoring documents with it.
 
 The model is a folder of trie shards that grows with the corpus and is never in one place. To score, the trigrams
-of the documents travel to the shards, and a sum for each document comes back. No n-gram is pruned. Only the
-lexicon is broadcast, and it has fewer than 2**21 entries.
+of the documents travel to the shards, and a sum for each document comes back. No n-gram is pruned, and no two
+words share an id. Only the lexicon of the common words is broadcast, and it has fewer than 2**21 entries.
 """
 
 from dataclasses import asdict, dataclass
@@ -17,30 +17,19 @@ from pyspark.sql import functions as F
 from hailway.llm.arrays import from_binary, offsets_of, run_starts, scramble, to_binary
 from hailway.llm.frames import or_empty, store
 from hailway.llm.ngrams import parcels
-from hailway.llm.ngrams.parcels import PARCELS
-from hailway.llm.ngrams.trie import (
-    ANY,
-    LOG_UNIT,
-    MANY,
-    Smoothing,
-    Trie,
-    bigram_keys,
-    discounts,
-    distinct,
-    in_log_units,
-    trigram_keys,
-    words_of,
-)
+from hailway.llm.ngrams.keys import ANY, LONG, below, bigram_keys, distinct, pair_hashes, trigram_keys, words_of
+from hailway.llm.ngrams.parcels import NGRAM_PARCELS, PARCELS
+from hailway.llm.ngrams.trie import LOG_UNIT, MANY, Smoothing, Trie, discounts, in_log_units
 from hailway.llm.ngrams.vocabulary import END, PSEUDO_COUNT, TEXT_BYTES_AT_ONCE, Lexicon, count_words, tokens
 from hailway.llm.tasks import Batches, created, map_batches, opened, shared_folder, sliced
 from hailway.operators.joins import lookup_join
-from hailway.sources.files import qualified
+from hailway.sources.files import qualified, temporary_folder
 
 _ID_BYTES_AT_ONCE = 4 * 2**20
 _ROWS_PER_SUM = 4096
 
-# How many n-grams of a family have a count, and its total over them. The bigrams of a split word go by its id.
-_TALLIES = "family long, count long, ngrams long, total long"
+# A tally says how many n-grams of a family have a count, and their total. A split word's bigrams go by its id.
+_PARCELS_OR_TALLIES = f"{NGRAM_PARCELS}, family long, count long, ngrams long, total long"
 _OTHER_BIGRAMS, _TRIGRAMS = -1, -2
 
 
@@ -58,18 +47,20 @@ class Layout:
     @cached_property
     def n_split(self) -> int:
         """How many words are split. They have the lowest ids."""
-        return int(np.sum(self.lexicon.masses[: len(self.lexicon.common)] > self.shard_tokens))
+        return int(np.sum(self.lexicon.masses > self.shard_tokens))
 
     def is_split(self, ngrams: np.ndarray) -> np.ndarray:
-        return words_of(ngrams)[1] < self.n_split
+        return below(words_of(ngrams)[1], self.n_split)
 
     def shards(self, ngrams: np.ndarray) -> np.ndarray:
-        places, split = self._mass_before[words_of(ngrams)[1]], self.is_split(ngrams)
+        words, split = words_of(ngrams)[1], self.is_split(ngrams)
+        rare = ~below(words, LONG)
+        places = self._mass_before[np.where(rare, -1, words)]
+        places[rare] += scramble(words[rare]) * 2.0**-64 * (self.lexicon.total_mass - self._mass_before[-1])
         first, second, third = words_of(ngrams[split])
         masses = self.lexicon.masses[second]
         parts = np.ceil(masses / self.shard_tokens)
-        neighbours = np.where(first == ANY, third, first)
-        part = scramble(scramble(second).view(np.int64) + neighbours) % parts.astype(np.uint64)
+        part = pair_hashes(second, np.where(first == ANY, third, first)) % parts.astype(np.uint64)
         places[split] += masses * part / parts
         return (places / self.shard_tokens).astype(int)
 
@@ -85,7 +76,7 @@ class Layout:
 
     @cached_property
     def _mass_before(self) -> np.ndarray:
-        return np.cumsum(self.lexicon.masses) - self.lexicon.masses
+        return np.append(0, np.cumsum(self.lexicon.masses))
 
 
 @dataclass(frozen=True)
@@ -103,41 +94,43 @@ class TrigramModel:
         cls,
         docs: DataFrame,
         own_ids: int = 2**20,
-        shared_ids: int = 2**20 - 1,
+        *,
         shard_tokens: int = 2**20,
         save_to: str | None = None,
     ) -> "TrigramModel":
         """Learn from every whole ``text``. With a new folder to ``save_to``, ``load`` can open the model later.
 
-        Tokens are the words, with A to Z in lower case, and an end. Up to ``own_ids`` of the most frequent words are
-        told apart in n-grams. The others share ``shared_ids`` ids there, and divide an id's probability by their exact
-        counts. Words are known by a 64-bit hash. A null text is empty, repeated rows count again, and a model that saw
-        no rows gives every token the probability 1.
+        Tokens are the words, with A to Z in lower case, and an end. Up to ``own_ids`` of the most frequent words get
+        short ids from a broadcast table, which saves space and changes no count. All words are known and told apart by
+        a 64-bit hash. A null text is empty, repeated rows count again, and a model that saw no rows gives every token
+        the probability 1.
         """
-        if own_ids < 0 or shared_ids < 1 or own_ids + shared_ids > ANY:
-            raise ValueError(f"there must be a shared id, and at most {ANY} ids in all")
+        if not 0 <= own_ids <= ANY:
+            raise ValueError(f"there can be 0 to {ANY} short ids")
         spark = docs.sparkSession
         texts = docs.select(or_empty("text").alias("text"))
-        lexicon, rare_words = count_words(texts, own_ids, shared_ids)
+        lexicon, rare_words = count_words(texts, own_ids)
         layout = spark.sparkContext.broadcast(Layout(lexicon, shard_tokens))
         # Counts meet by their last two words first. That gives each bigram its continuation count in the whole corpus,
         # and a shard gets each trigram once, however hot its context.
-        counted = map_batches(texts, partial(_count_trigrams, layout), PARCELS)
-        merge = partial(_send_to_shards, layout)
-        merged = store(map_batches(parcels.gathered(counted), merge, f"{PARCELS}, {_TALLIES}"))
-        tallies = merged.where(F.isnull("shard")).groupBy("family", "count")
-        tallies = tallies.agg(F.sum("ngrams").alias("ngrams"), F.sum("total").alias("total"))
-        smoothing = _smoothing(tallies, layout.value.n_split)
-        folder = qualified(spark, save_to) if save_to else shared_folder(spark)
-        sent = parcels.gathered(merged.where(F.isnotnull("shard")).select(counted.columns))
-        shards = map_batches(sent, partial(_build_shards, layout, smoothing, folder), "shard long")
-        if not save_to:
-            return cls(folder, layout, smoothing, rare_words, store(shards))
-        # The first write refuses a folder that has a model, and the last one completes this one.
-        rare_words.write.parquet(f"{folder}/rare_words")
-        tallies.write.parquet(f"{folder}/tallies")
-        layout.value.save(f"{folder}/layout.npz")
-        shards.write.parquet(f"{folder}/shards")
+        counted = map_batches(texts, partial(_count_trigrams, layout), NGRAM_PARCELS)
+        merged = map_batches(parcels.gathered(counted), partial(_send_to_shards, layout), _PARCELS_OR_TALLIES)
+        # The counts are read twice, and are larger than the model that is built from them.
+        with temporary_folder(spark) as interim:
+            merged = store(merged, f"{interim}/counts")
+            tallies = merged.where(F.isnull("shard")).groupBy("family", "count")
+            tallies = tallies.agg(F.sum("ngrams").alias("ngrams"), F.sum("total").alias("total"))
+            smoothing = _smoothing(tallies, layout.value.n_split)
+            folder = qualified(spark, save_to) if save_to else shared_folder(spark)
+            sent = parcels.gathered(merged.where(F.isnotnull("shard")).select(counted.columns))
+            shards = map_batches(sent, partial(_build_shards, layout, smoothing, folder), "shard long")
+            if not save_to:
+                return cls(folder, layout, smoothing, rare_words, store(shards))
+            # The first write refuses a folder that has a model, and the last one completes this one.
+            rare_words.write.parquet(f"{folder}/rare_words")
+            tallies.write.parquet(f"{folder}/tallies")
+            layout.value.save(f"{folder}/layout.npz")
+            shards.write.parquet(f"{folder}/shards")
         return cls.load(spark, folder)
 
     @classmethod
@@ -162,11 +155,11 @@ class TrigramModel:
         Other columns are ignored. No rows give no rows.
         """
         texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-        columns = "doc_id long, n_tokens long, n_known long, base_score double, backoff long, rare array<long>, ids binary"
-        encoded = map_batches(texts, partial(_encode, self.layout, self.smoothing), columns)
+        columns = "doc_id long, n_tokens long, n_known long, base_score double, backoff long, rare array<long>"
+        encoded = map_batches(texts, partial(_encode, self.layout, self.smoothing), f"{columns}, ids binary")
         encoded = store(encoded.withColumn("row", F.monotonically_increasing_id()))
 
-        questions = map_batches(encoded.select("row", "ids"), partial(_ask, self.layout), PARCELS)
+        questions = map_batches(encoded.select("row", "ids", "rare"), partial(_ask, self.layout), NGRAM_PARCELS)
         questions = parcels.balanced(lookup_join(questions, self.shards, {"shard": "shard"}, "inner"))
         answers = map_batches(questions, partial(_answer, self.layout, self.folder), PARCELS)
         gains = store(map_batches(parcels.gathered(answers), _total_gains, "row long, gain long"))
@@ -200,24 +193,48 @@ def _trigrams(ids: np.ndarray, sizes: np.ndarray, lexicon: Lexicon) -> np.ndarra
 def _count_trigrams(layout: Broadcast, batches: Batches) -> Batches:
     lexicon = layout.value.lexicon
     n_bins = np.uint64(lexicon.n_tokens // layout.value.shard_tokens + 1)
-    for batch in sliced(batches, "text", TEXT_BYTES_AT_ONCE):
+
+    def counted(batch: pa.RecordBatch) -> pa.RecordBatch:
         words, sizes = tokens(batch["text"])
         trigrams, _, counts = distinct(_trigrams(lexicon.ids(words), sizes, lexicon))
-        yield parcels.pack(scramble(bigram_keys(trigrams)) % n_bins, trigrams, counts)
+        _, second, third = words_of(trigrams)
+        # All trigrams that end in a rare word meet, and so add up to its count.
+        bins = pair_hashes(np.where(below(third, LONG), second, ANY), third) % n_bins
+        return parcels.pack_ngrams(bins, trigrams, counts)
+
+    yield from map(counted, sliced(batches, "text", TEXT_BYTES_AT_ONCE))
 
 
 def _send_to_shards(layout: Broadcast, batches: Batches) -> Batches:
     """Parcels of the counts that each shard needs, and rows of tallies, which have no shard."""
+
+    def sent(trigrams: np.ndarray, counts: np.ndarray) -> list[pa.Table]:
+        shards = layout.value.shards(trigrams)
+        copies, tallies = _shorter_counts(layout.value, shards, trigrams, counts)
+        loads = [load for load in ((shards, trigrams, counts), copies) if len(load[0])]
+        return [*(pa.table(parcels.pack_ngrams(*load)) for load in loads), tallies]
+
     for _, trigrams, counts in parcels.totals(batches):
-        bigrams, shortened, predecessors = distinct(bigram_keys(trigrams))
-        split = layout.value.is_split(bigrams)
-        ngrams = np.concatenate([trigrams, bigrams[split]])
-        shards, shortened = layout.value.shards(ngrams), np.append(shortened, np.flatnonzero(split))
-        loads = [(shards[: len(trigrams)], trigrams, counts), _copies(shards, shortened, split, bigrams, predecessors)]
-        sent = pa.table(parcels.pack_ngrams(*map(np.concatenate, zip(*loads))))
-        families = np.append(np.where(split, words_of(bigrams)[1], _OTHER_BIGRAMS), np.full(len(counts), _TRIGRAMS))
-        tallies = _tallies(families, np.append(predecessors, counts))
-        yield from pa.concat_tables([sent, tallies], promote_options="default").to_batches()
+        yield from pa.concat_tables(sent(trigrams, counts), promote_options="default").to_batches()
+
+
+def _shorter_counts(
+    layout: Layout, shards: np.ndarray, trigrams: np.ndarray, counts: np.ndarray
+) -> tuple[list[np.ndarray], pa.Table]:
+    """The ``_copies`` of shorter n-grams that go along with some trigrams, and the tallies of these and their bigrams.
+
+    A shard needs the bigrams of split words that it holds or backs off to, and the rare words that end its n-grams.
+    """
+    bigrams, shortened, predecessors = distinct(bigram_keys(trigrams))
+    split = layout.is_split(bigrams)
+    families = np.where(split, words_of(bigrams)[1], _OTHER_BIGRAMS)
+    tallies = pa.concat_tables([_tallies(families, predecessors), _tallies(_TRIGRAMS, counts)])
+    words, last = np.unique(words_of(bigrams)[2], return_inverse=True)
+    word_counts = np.bincount(last[shortened], counts).astype(np.int64)
+    shards, shortened = np.append(shards, layout.shards(bigrams[split])), np.append(shortened, np.flatnonzero(split))
+    of_bigrams = _copies(shards, shortened, split, bigrams, predecessors)
+    of_words = _copies(shards, last[shortened], ~below(words, LONG), trigram_keys(ANY, ANY, words), word_counts)
+    return [np.concatenate(pair) for pair in zip(of_bigrams, of_words)], tallies
 
 
 def _copies(
@@ -230,7 +247,7 @@ def _copies(
     return shards, ngrams[places], counts[places]
 
 
-def _tallies(families: np.ndarray, counts: np.ndarray) -> pa.Table:
+def _tallies(families: np.ndarray | int, counts: np.ndarray) -> pa.Table:
     cells = (families - _TRIGRAMS) * MANY + np.minimum(counts, MANY) - 1
     ngrams, totals = np.bincount(cells), np.bincount(cells, counts).astype(np.int64)
     filled = np.flatnonzero(ngrams)
@@ -250,35 +267,46 @@ def _smoothing(tallies: DataFrame, n_split: int) -> Smoothing:
 
 def _build_shards(layout: Broadcast, smoothing: Smoothing, folder: str, batches: Batches) -> Batches:
     for shard, ngrams, counts in parcels.totals(batches):
-        unigrams = layout.value.lexicon.probabilities
+        single = words_of(ngrams)[1] == ANY
+        unigrams = partial(_unigrams, layout.value.lexicon, words_of(ngrams)[2][single], counts[single])
+        ngrams, counts = ngrams.compress(~single, axis=0), counts[~single]
         lent = layout.value.shards(ngrams) != shard
         Trie.estimate(ngrams, counts, unigrams, smoothing, lent).save(_shard_file(folder, shard))
         yield pa.record_batch({"shard": [shard]})
 
 
+def _unigrams(lexicon: Lexicon, rare_ids: np.ndarray, rare_counts: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The probability of each id by itself. Those that aren't common are among the sorted ``rare_ids``."""
+    masses, common = np.empty(len(ids)), below(ids, LONG)
+    places = np.searchsorted(rare_ids.view(np.uint64), ids[~common].view(np.uint64))
+    masses[common], masses[~common] = lexicon.masses[ids[common]], rare_counts[places] + PSEUDO_COUNT
+    return masses / lexicon.total_mass
+
+
 def _shard_file(folder: str, shard: int) -> str:
     return f"{folder}/trie/shard-{shard}.arrow"
 
 
 def _encode(layout: Broadcast, smoothing: Smoothing, batches: Batches) -> Batches:
-    """Each text's ids and base score, with the ``rare`` words taken for unknown until their counts are looked up.
+    """Each text's short ids and base score, with the ``rare`` words taken for unknown until they are looked up.
 
     ``backoff`` adds up the weights of the split words. Each token precedes another one, and the end the first.
     """
     lexicon = layout.value.lexicon
+    base_logs = np.log10(np.append(lexicon.masses, PSEUDO_COUNT) / lexicon.total_mass)
     backoffs = np.append(in_log_units(smoothing.backoffs), 0)
     for batch in sliced(batches, "text", TEXT_BYTES_AT_ONCE):
         words, sizes = tokens(batch["text"])
         ids, edges = lexicon.ids(words), offsets_of(sizes)
-        rare = ids >= len(lexicon.common)
-        logs = np.log10(np.where(rare, PSEUDO_COUNT, lexicon.masses[ids]) / lexicon.total_mass)
+        rare = ~below(ids, LONG)
+        ids[rare] = len(lexicon.common)
         rare_edges = offsets_of(rare)[edges]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_tokens": sizes,
                 "n_known": sizes - np.diff(rare_edges),
-                "base_score": np.add.reduceat(logs, edges[:-1]),
+                "base_score": np.add.reduceat(base_logs[ids], edges[:-1]),
                 "backoff": np.add.reduceat(backoffs[np.minimum(ids, len(backoffs) - 1)], edges[:-1]),
                 "rare": pa.ListArray.from_arrays(rare_edges, words[rare]),
                 "ids": to_binary(edges, ids.astype("<i4")),
@@ -288,12 +316,18 @@ def _encode(layout: Broadcast, smoothing: Smoothing, batches: Batches) -> Batche
 
 def _ask(layout: Broadcast, batches: Batches) -> Batches:
     for batch in sliced(batches, "ids", _ID_BYTES_AT_ONCE):
-        edges, ids = from_binary(batch["ids"])
-        sizes = np.diff(edges) // 4
-        trigrams = _trigrams(ids.view("<i4").astype(np.int64), sizes, layout.value.lexicon)
-        rows, split = np.repeat(batch["row"].to_numpy(), sizes), layout.value.is_split(trigrams)
-        ngrams = np.concatenate([trigrams, bigram_keys(trigrams[split])])
-        yield parcels.pack_ngrams(layout.value.shards(ngrams), ngrams, np.append(rows, rows[split]))
+        yield parcels.pack_ngrams(*_questions(layout.value, batch))
+
+
+def _questions(layout: Layout, batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """The shard, key and row of each trigram of some encoded texts, and of each bigram of a split word."""
+    edges, ids = from_binary(batch["ids"])
+    sizes, ids = np.diff(edges) // 4, ids.view("<i4").astype(np.int64)
+    ids[ids == len(layout.lexicon.common)] = layout.lexicon.ids(batch["rare"].flatten().to_numpy())
+    ngrams = _trigrams(ids, sizes, layout.lexicon)
+    rows, split = np.repeat(batch["row"].to_numpy(), sizes), layout.is_split(ngrams)
+    ngrams = np.concatenate([ngrams, bigram_keys(ngrams[split])])
+    return layout.shards(ngrams), ngrams, np.append(rows, rows[split])
 
 
 def _answer(layout: Broadcast, folder: str, batches: Batches) -> Batches:

@@ -1,7 +1,8 @@
 """Shuffling pairs of integers in parcels: one row for all that a slice of input sends to one shard.
 
 A row per trigram would cost several times the text that it came from. A parcel holds the gaps between its sorted
-keys, and its values, each in as few bytes as it needs.
+keys, and its values, each in as few bytes as it needs. The keys of n-grams are abbreviated for that, and their long
+ids follow in full.
 """
 
 from collections.abc import Iterator
@@ -12,9 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hailway.llm.arrays import from_binary, offsets_of, run_starts, runs, to_binary
+from hailway.llm.ngrams.keys import LONG, abbreviated, below, ordinals, spelled_out
 from hailway.llm.tasks import Batches, sliced
 
 PARCELS = "shard long, least long, widths binary, content binary"
+NGRAM_PARCELS = f"{PARCELS}, long_ids binary"
 
 Delivery = tuple[int, np.ndarray, np.ndarray]
 
@@ -26,10 +29,13 @@ _SENT = np.hstack([np.arange(8) < np.arange(256)[:, None] % 16, np.arange(8) < n
 
 def pack(shards: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
     """Parcels that take non-negative, sorted ``keys`` and their ``values`` to their ``shards``."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
-    shards, keys, least = shards[order], keys[order], values.min()
-    starts = run_starts(shards)
-    pairs = np.column_stack([np.diff(keys, prepend=0), values[order] - least]).astype("<i8", copy=False)
+    order = _by_shard(shards)
+    return _pack_sorted(shards[order], keys[order], values[order])
+
+
+def _pack_sorted(shards: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    starts, least = run_starts(shards), values.min()
+    pairs = np.column_stack([np.diff(keys, prepend=0), values - least]).astype("<i8", copy=False)
     pairs[starts, 0] = keys[starts]
     sizes = np.zeros(pairs.shape, np.uint8)
     for limit in _BYTE_LIMITS:
@@ -48,8 +54,13 @@ def pack(shards: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.RecordB
 
 def pack_ngrams(shards: np.ndarray, ngrams: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
     """``pack`` for the keys of n-grams, in any order."""
-    order = np.argsort(ngrams)
-    return pack(shards[order], ngrams[order], values[order])
+    keys = abbreviated(ngrams)
+    order = np.argsort(keys)
+    order = order[_by_shard(shards[order])]
+    shards, keys = shards[order], keys[order]
+    rows, columns = np.nonzero(~below(ngrams, LONG).take(order, axis=0))
+    long_ids = to_binary(np.searchsorted(rows, np.append(run_starts(shards), len(keys))), ngrams[order[rows], columns])
+    return _pack_sorted(shards, keys, values[order]).append_column("long_ids", long_ids)
 
 
 def gathered(parcels: DataFrame) -> DataFrame:
@@ -67,28 +78,42 @@ def unpack(batches: Batches) -> Iterator[Delivery]:
     for batch in batches:
         for start, size in zip(*runs(batch["shard"].to_numpy())):
             for parcels in sliced([batch.slice(start, size)], "content", _CONTENT_BYTES_AT_ONCE):
-                edges, widths = from_binary(parcels["widths"])
-                pairs = np.zeros((len(widths), 2), "<i8")
-                pairs.view(np.uint8)[_SENT.take(widths, axis=0)] = from_binary(parcels["content"])[1]
-                # The running sum may wrap around; the difference to the parcel's start is right all the same.
-                sums = offsets_of(pairs[:, 0])
-                keys = sums[1:] - np.repeat(sums[edges[:-1]], np.diff(edges))
-                values = pairs[:, 1] + np.repeat(parcels["least"].to_numpy(), np.diff(edges))
-                yield parcels["shard"][0].as_py(), keys, values
+                yield parcels["shard"][0].as_py(), *_contents(parcels)
+
+
+def _contents(parcels: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    edges, widths = from_binary(parcels["widths"])
+    pairs = np.zeros((len(widths), 2), "<i8")
+    pairs.view(np.uint8)[_SENT.take(widths, axis=0)] = from_binary(parcels["content"])[1]
+    # The running sum may wrap around; the difference to the parcel's start is right all the same.
+    sums = offsets_of(pairs[:, 0])
+    keys = sums[1:] - np.repeat(sums[edges[:-1]], np.diff(edges))
+    if "long_ids" in parcels.schema.names:
+        keys = spelled_out(keys, from_binary(parcels["long_ids"])[1].view(np.int64))
+    return keys, pairs[:, 1] + np.repeat(parcels["least"].to_numpy(), np.diff(edges))
 
 
 def totals(batches: Batches) -> Iterator[Delivery]:
     """Each shard of ``gathered`` parcels, with its distinct keys in order and the sums of their values."""
     for shard, deliveries in groupby(unpack(batches), lambda delivery: delivery[0]):
-        keys = sums = np.zeros(0, np.int64)
-        for _, more, values in deliveries:
-            keys, sums = add_up(np.concatenate([keys, more]), np.concatenate([sums, values]))
-        yield shard, keys, sums
+        yield shard, *_summed(deliveries)
+
+
+def _summed(deliveries: Iterator[Delivery]) -> tuple[np.ndarray, np.ndarray]:
+    keys, sums = add_up(*next(deliveries)[1:])
+    for _, more, values in deliveries:
+        keys, sums = np.concatenate([keys, more]), np.concatenate([sums, values])
+        keys, sums = add_up(keys, sums)
+    return keys, sums
 
 
 def add_up(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in order, and the sum of each one's values."""
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    starts = run_starts(keys)
-    return keys[starts], np.add.reduceat(values[order], starts)
+    numbers = keys if keys.ndim == 1 else ordinals(keys)
+    order = np.argsort(numbers, kind="stable")
+    starts = run_starts(numbers[order])
+    return keys.take(order[starts], axis=0), np.add.reduceat(values[order], starts)
+
+
+def _by_shard(shards: np.ndarray) -> np.ndarray:
+    return np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")

@@ -4,6 +4,7 @@ The path of w after u v is v, u, w, and that of the bigram that it backs off to
 much likelier w is there than after one word less. Gains multiply, so the two paths can lie in different shards.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,10 +12,11 @@ import pyarrow as pa
 
 from hailway.llm.arrays import offsets_of, runs
 from hailway.llm.ngrams.elias_fano import EliasFano
+from hailway.llm.ngrams.keys import ANY, LONG, below, bigram_keys, distinct, words_of
 from hailway.llm.tasks import created, opened
 
-ID_BITS = 21
-ANY = 2**ID_BITS - 1
+# Within a shard, the long ids that it holds are numbered on from the short ones.
+ID_BITS = 32
 
 # Logarithms are whole multiples of this unit, so that their sums don't depend on the order of the terms.
 LOG_UNIT = 2.0**-16
@@ -23,25 +25,7 @@ LOG_UNIT = 2.0**-16
 MANY = 5
 
 _CODES = 256
-
-
-def trigram_keys(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
-    """Each trigram's path through the trie as one integer."""
-    return (second << ID_BITS | first) << ID_BITS | third
-
-
-def words_of(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The first, second and third id of each key."""
-    return ngrams >> ID_BITS & ANY, ngrams >> 2 * ID_BITS, ngrams & ANY
-
-
-def bigram_keys(ngrams: np.ndarray) -> np.ndarray:
-    return trigram_keys(ANY, *words_of(ngrams)[1:])
-
-
-def distinct(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct keys in order, the place of each key among them, and how often each occurs."""
-    return np.unique(ngrams, return_inverse=True, return_counts=True)
+_LOOKUPS_AT_ONCE = 2**16
 
 
 def in_log_units(probabilities: np.ndarray) -> np.ndarray:
@@ -79,7 +63,7 @@ class Level:
     def of(cls, paths: np.ndarray, factors: np.ndarray) -> "Level":
         """The level of some distinct ``paths`` in rising order."""
         starts, sizes = runs(paths >> ID_BITS)
-        steps = (paths & ANY) + 1
+        steps = (paths & 2**ID_BITS - 1) + 1
         ids = steps + np.repeat(offsets_of(steps[starts + sizes - 1])[:-1], sizes)
         logs = in_log_units(factors)
         codes = ((logs - logs.min()) * (_CODES - 1) // max(np.ptp(logs), 1)).astype(np.uint8)
@@ -108,18 +92,19 @@ class Level:
 
 @dataclass(frozen=True)
 class Trie:
-    """``contexts`` hold back-off weights and ``successors`` gains."""
+    """``contexts`` hold back-off weights and ``successors`` gains. ``long_ids`` lists those that occur, in order."""
 
     words: Level
     contexts: Level
     successors: Level
+    long_ids: np.ndarray
 
     @classmethod
     def estimate(
         cls,
         ngrams: np.ndarray,
         counts: np.ndarray,
-        unigrams: np.ndarray,
+        unigrams: Callable[[np.ndarray], np.ndarray],
         smoothing: Smoothing | None = None,
         lent: np.ndarray | None = None,
     ) -> "Trie":
@@ -128,50 +113,30 @@ class Trie:
         Without ``smoothing``, the keys are all trigrams of a corpus. With it, they include the bigrams of split words
         with their continuation counts. Those that are ``lent`` by another shard are used but not kept.
         """
-        given = words_of(ngrams)[0] == ANY
-        bigrams, shortened, predecessors = distinct(bigram_keys(ngrams))
-        predecessors[shortened[given]] = counts[given]
-        kept = np.delete(np.arange(len(bigrams)), [] if lent is None else shortened[lent])
-        trigrams, counts, shortened = ngrams[~given], counts[~given], shortened[~given]
-        smoothing = smoothing or Smoothing(discounts(counts), discounts(predecessors), np.zeros(0), np.zeros(0))
-
-        _, second, third = words_of(bigrams)
-        alone, split = unigrams[third], second < len(smoothing.totals)
-        left, totals, weights = _discounted(bigrams, predecessors, smoothing.bigram_discounts)
-        totals[split], weights[split] = smoothing.totals[second[split]], smoothing.backoffs[second[split]]
-        shorter = left / totals + weights * alone
-        # A split word's back-off weight is applied outside the shards, as not each of them need have a bigram of it.
-        applied = np.where(split, weights, 1)
-        short = bigrams[kept], (shorter / alone / applied)[kept], (weights / applied)[kept]
-        left, totals, weights = _discounted(trigrams, counts, smoothing.trigram_discounts)
-        long = trigrams, left / totals / shorter[shortened] + weights, weights
-        return cls._of(*[np.concatenate(pair) for pair in zip(long, short)])
-
-    @classmethod
-    def _of(cls, paths: np.ndarray, gains: np.ndarray, backoffs: np.ndarray) -> "Trie":
-        order = np.argsort(paths, kind="stable")
-        paths, gains, backoffs = paths[order], gains[order], backoffs[order]
-        starts, _ = runs(paths >> ID_BITS)
-        contexts = paths[starts] >> ID_BITS
-        words = contexts[runs(contexts >> ID_BITS)[0]] >> ID_BITS
-        levels = (words, np.ones(len(words))), (contexts, backoffs[starts]), (paths, gains)
-        return cls(*[Level.of(*level) for level in levels])
+        long_ids = np.unique(ngrams[~below(ngrams, LONG)].view(np.uint64))
+        levels = _levels(*_smoothed(ngrams, counts, unigrams, smoothing, lent, long_ids))
+        return cls(*[Level.of(*level) for level in levels], long_ids)
 
     def gains(self, ngrams: np.ndarray) -> np.ndarray:
         """The logarithm of each key's gain. That of an unseen one is its context's back-off weight, if it has one."""
         ngrams, places, _ = distinct(ngrams)
-        first, second, third = words_of(ngrams)
+        slices = np.array_split(ngrams, len(ngrams) // _LOOKUPS_AT_ONCE + 1)
+        return np.concatenate([self._sorted_gains(part) for part in slices])[places]
+
+    def _sorted_gains(self, ngrams: np.ndarray) -> np.ndarray:
+        first, second, third = (_numbered(ids, self.long_ids) for ids in words_of(ngrams))
         contexts = self.contexts.find(self.words.find(np.zeros_like(second), second), first)
         nodes = self.successors.find(contexts, third)
-        return np.where(nodes >= 0, self.successors.logs(nodes), self.contexts.logs(contexts))[places]
+        return np.where(nodes >= 0, self.successors.logs(nodes), self.contexts.logs(contexts))
 
     def log_probabilities(self, trigrams: np.ndarray, unigram_logs: np.ndarray) -> np.ndarray:
         """The logarithm of each trigram's last word, given its own in ``unigram_logs``, if no word is split."""
         return unigram_logs + self.gains(bigram_keys(trigrams)) + self.gains(trigrams)
 
     def save(self, location: str) -> None:
-        """Write an uncompressed Arrow file with a batch for each level."""
-        levels = [_to_batch(level) for level in (self.words, self.contexts, self.successors)]
+        """Write an uncompressed Arrow file with a batch for each level. The first has the long ids too."""
+        none = self.long_ids[:0]
+        levels = list(map(_to_batch, (self.words, self.contexts, self.successors), (self.long_ids, none, none)))
         with created(location) as sink, pa.ipc.new_file(sink, levels[0].schema) as file:
             for level in levels:
                 file.write_batch(level)
@@ -181,7 +146,8 @@ class Trie:
         """A trie whose arrays are views of the memory-mapped file."""
         with opened(location) as source:
             file = pa.ipc.open_file(source)
-            return cls(*[_from_batch(file.get_batch(depth)) for depth in range(file.num_record_batches)])
+            levels = [file.get_batch(depth) for depth in range(file.num_record_batches)]
+            return cls(*map(_from_batch, levels), levels[0]["long_ids"].values.to_numpy())
 
 
 def discounts(counts: np.ndarray, repeats: np.ndarray | None = None) -> np.ndarray:
@@ -192,16 +158,76 @@ def discounts(counts: np.ndarray, repeats: np.ndarray | None = None) -> np.ndarr
     return np.maximum(estimates, count / 4)
 
 
-def _discounted(ngrams: np.ndarray, counts: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, ...]:
+def _smoothed(
+    ngrams: np.ndarray,
+    counts: np.ndarray,
+    unigrams: Callable[[np.ndarray], np.ndarray],
+    smoothing: Smoothing | None,
+    lent: np.ndarray | None,
+    long_ids: np.ndarray,
+) -> tuple[tuple[np.ndarray, ...], ...]:
+    """For the trigrams and for the bigrams to keep: each one's context, last word, gain and back-off weight."""
+
+    def paths(keys: np.ndarray, rows: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
+        first, second, third = (_numbered(ids[rows], long_ids) for ids in words_of(keys))
+        return second << ID_BITS | first, third
+
+    given = words_of(ngrams)[0] == ANY
+    bigrams, shortened, predecessors = distinct(bigram_keys(ngrams))
+    predecessors[shortened[given]] = counts[given]
+    kept = np.delete(np.arange(len(bigrams)), [] if lent is None else shortened[lent])
+    counts, shortened = counts[~given], shortened[~given]
+    smoothing = smoothing or Smoothing(discounts(counts), discounts(predecessors), np.zeros(0), np.zeros(0))
+
+    def of_bigrams() -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+        (_, second, third), (contexts, last) = words_of(bigrams), paths(bigrams, slice(None))
+        alone, split = unigrams(third), below(second, len(smoothing.totals))
+        left, totals, weights = _discounted(contexts, predecessors, smoothing.bigram_discounts)
+        totals[split], weights[split] = smoothing.totals[second[split]], smoothing.backoffs[second[split]]
+        probabilities = left / totals + weights * alone
+        # A split word's back-off weight is applied outside the shards, as not each of them need have a bigram of it.
+        applied = np.where(split, weights, 1)
+        columns = contexts, last, probabilities / alone / applied, weights / applied
+        return probabilities, tuple(column[kept] for column in columns)
+
+    shorter, short = of_bigrams()
+    contexts, last = paths(ngrams, ~given)
+    left, totals, weights = _discounted(contexts, counts, smoothing.trigram_discounts)
+    return (contexts, last, left / totals / shorter[shortened] + weights, weights), short
+
+
+def _levels(long: tuple[np.ndarray, ...], short: tuple[np.ndarray, ...]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The paths and factors of each level, from the ``_smoothed`` trigrams and bigrams."""
+    order = np.argsort(np.append(long[0], short[0]), kind="stable")
+
+    def column(number: int, rows: np.ndarray) -> np.ndarray:
+        return np.append(long[number], short[number])[rows]
+
+    starts, sizes = runs(column(0, order))
+    contexts = column(0, order[starts])
+    words = contexts[runs(contexts >> ID_BITS)[0]] >> ID_BITS
+    paths = np.repeat(np.arange(len(starts)) << ID_BITS, sizes) | column(1, order)
+    return [(words, np.ones(len(words))), (contexts, column(3, order[starts])), (paths, column(2, order))]
+
+
+def _discounted(contexts: np.ndarray, counts: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, ...]:
     """For each key: what is left of its count, its context's total, and the share of that which was taken."""
-    starts, sizes = runs(ngrams >> ID_BITS)
+    starts, sizes = runs(contexts)
     taken = amounts[np.minimum(counts, 3) - 1]
     totals = np.repeat(np.add.reduceat(counts, starts), sizes)
     return counts - taken, totals, np.repeat(np.add.reduceat(taken, starts), sizes) / totals
 
 
-def _to_batch(level: Level) -> pa.RecordBatch:
-    arrays = {"codes": level.codes, "codebook": level.codebook}
+def _numbered(ids: np.ndarray, long_ids: np.ndarray) -> np.ndarray:
+    """The ids with the long ones numbered as in ``long_ids``. One that isn't there gets a number that no node has."""
+    numbered, long = ids.copy(), ~below(ids, LONG)
+    start, end = (np.searchsorted(long_ids, ids[long].view(np.uint64), side) for side in ("left", "right"))
+    numbered[long] = LONG + np.where(start < end, start, len(long_ids))
+    return numbered
+
+
+def _to_batch(level: Level, long_ids: np.ndarray) -> pa.RecordBatch:
+    arrays = {"codes": level.codes, "codebook": level.codebook, "long_ids": long_ids}
     for name, sequence in (("pointers", level.pointers), ("ids", level.ids)):
         arrays |= {f"{name}_width": [sequence.width], f"{name}_low": sequence.low, f"{name}_high": sequence.high}
     return pa.record_batch({name: pa.LargeListArray.from_arrays([0, len(row)], row) for name, row in arrays.items()})

@@ -1,4 +1,4 @@
-"""The words of a corpus: their exact counts in a table, and a lexicon of bounded size that numbers them."""
+"""The words of a corpus: their exact counts in a table, and a lexicon of bounded size that gives each its own id."""
 
 from dataclasses import dataclass
 from functools import cached_property
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hailway.llm.arrays import word_hashes
 from hailway.llm.frames import store
+from hailway.llm.ngrams.keys import LONG, below
 from hailway.llm.tasks import Batches, map_batches, sliced
 
 END = 0
@@ -22,10 +23,10 @@ PSEUDO_COUNT = 0.5
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Ids for all words. The ``common`` ones have one each, by falling count; the others share the rest by hash.
+    """An id for each word. The ``common`` ones have short ids, by falling count; any other's is its 64-bit hash.
 
-    ``masses`` has, for each id, the counts of its words plus a half for each. The half of the unknown word is spread
-    over the shared ids. ``n_tokens`` and ``n_words`` count all tokens and the distinct ones.
+    ``masses`` has each common word's count plus a half. ``n_tokens`` and ``n_words`` count all tokens and the distinct
+    ones.
     """
 
     common: np.ndarray
@@ -37,14 +38,11 @@ class Lexicon:
     def total_mass(self) -> float:
         return self.n_tokens + PSEUDO_COUNT * (self.n_words + 1)
 
-    @cached_property
-    def probabilities(self) -> np.ndarray:
-        return self.masses / self.total_mass
-
     def ids(self, words: np.ndarray) -> np.ndarray:
         ids = self._index.get_indexer(words)
         rare = ids < 0
-        ids[rare] = len(self.common) + words[rare] % (len(self.masses) - len(self.common))
+        # A hash that looks like a short id, as that of the end does, is inverted.
+        ids[rare] = np.where(below(words[rare], LONG), ~words[rare], words[rare])
         return ids
 
     @cached_property
@@ -58,8 +56,8 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.view(np.int64), np.cumsum(sizes), END), sizes + 1
 
 
-def count_words(texts: DataFrame, own_ids: int, shared_ids: int) -> tuple[Lexicon, DataFrame]:
-    """The lexicon of a ``text`` column, and the ``count`` of each ``word`` that has no id of its own."""
+def count_words(texts: DataFrame, own_ids: int) -> tuple[Lexicon, DataFrame]:
+    """The lexicon of a ``text`` column, and the ``count`` of each ``word`` that isn't common."""
     partial_counts = map_batches(texts, _count, "word long, count long")
     counts = store(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
     count, words = F.col("count"), F.col("words")
@@ -71,11 +69,7 @@ def count_words(texts: DataFrame, own_ids: int, shared_ids: int) -> tuple[Lexico
 
     common = counts.where(count > rare_up_to).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
     rare = counts.where(count <= rare_up_to)
-    shared_ids = min(shared_ids, n_words - len(common) + 1)
-    classes = rare.groupBy(F.pmod("word", F.lit(shared_ids)).alias("id")).agg(F.sum(count + PSEUDO_COUNT)).toArrow()
-    shared = np.full(shared_ids, PSEUDO_COUNT / shared_ids)
-    shared[classes[0].to_numpy()] += classes[1].to_numpy()
-    masses = np.concatenate([common["count"].to_numpy() + PSEUDO_COUNT, shared])
+    masses = common["count"].to_numpy() + PSEUDO_COUNT
     return Lexicon(common["word"].to_numpy(), masses, n_tokens, n_words), rare
 
 

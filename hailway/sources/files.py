@@ -3,6 +3,8 @@
 import json
 import math
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,6 +77,18 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder that every executor can reach, and remove just that folder afterwards."""
+    folder = scratch_folder(spark)
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
 def _log_offset(spark: SparkSession, checkpoint: str, batch_id: int) -> int:
     """How far a batch has read in its file source's log; -1 if there is no such batch."""
     offsets = find(spark, f"{checkpoint}/offsets/{batch_id}")

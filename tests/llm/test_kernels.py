@@ -16,7 +16,8 @@ from hailway.llm.components import smallest_connected
 from hailway.llm.near_dedup import earliest_darts
 from hailway.llm.ngrams import parcels
 from hailway.llm.ngrams.elias_fano import EliasFano
-from hailway.llm.ngrams.trie import LOG_UNIT, Trie, in_log_units, trigram_keys
+from hailway.llm.ngrams.keys import ANY, LONG, distinct, trigram_keys
+from hailway.llm.ngrams.trie import LOG_UNIT, Trie, in_log_units
 from hailway.llm.packing import RoundRobin
 from hailway.llm.tokens import Encoder, vocabulary_file
 from tests.llm.corpus import shingles, words
@@ -24,6 +25,7 @@ from tests.llm.corpus import shingles, words
 FRAGMENTS = [" ", "  ", "\n", "\t", "\r\n", "\x0b", "\x1c", "\x00", "\u00a0", "\u2003", "\u3000", "\x85", "a", "Word"]
 FRAGMENTS += ["'s", "'", ".", ",", "...", "7", "é", "終", "😀", "abcdefgh", "<|endoftext|>", "“", "»"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=6)
+IDS = st.sampled_from([0, 1, ANY, LONG, -1]) | st.integers(-(2**63), 2**63 - 1)
 
 thorough = settings(max_examples=150, deadline=None, database=None, derandomize=True)
 
@@ -114,12 +116,31 @@ def test_parcels_deliver_every_pair(pairs):
     assert received == dict(expected)
 
 
+@thorough
+@given(st.lists(st.tuples(IDS, IDS, IDS), min_size=1))
+def test_parcels_deliver_ngrams_of_any_ids(ngrams):
+    numbers = np.arange(len(ngrams))
+    sent = parcels.pack_ngrams(numbers % 3, np.array(ngrams), numbers)
+    twice = pa.Table.from_batches([sent, sent]).sort_by("shard").to_batches(max_chunksize=3)
+    expected = Counter()
+    for number, ngram in enumerate(ngrams):
+        expected[(number % 3, *ngram)] += 2 * number
+    received = {(shard, *key): total for shard, *columns in parcels.totals(twice) for key, total in zip(*columns)}
+    assert received == dict(expected)
+
+
+def test_keys_stay_apart_and_in_order_among_millions_of_long_ids():
+    ids = np.sort(scramble(np.arange(2**21 + 9))).view(np.int64)
+    ngrams = trigram_keys(ids[:-2], ids[1:-1], ids[2:])
+    assert np.array_equal(distinct(ngrams[::-1])[0], ngrams)
+
+
 def test_a_mapped_trie_is_compact_and_its_distributions_sum_to_one(tmp_path):
     ids = np.random.default_rng(0).zipf(1.3, 200_000) % 3000
     unigrams = (np.bincount(ids, minlength=3100) + 0.5) / (len(ids) + 0.5 * 3100)
-    trigrams, counts = np.unique(trigram_keys(ids[:-2], ids[1:-1], ids[2:]), return_counts=True)
+    trigrams, counts = np.unique(trigram_keys(ids[:-2], ids[1:-1], ids[2:]), axis=0, return_counts=True)
     file = tmp_path / "shard.arrow"
-    Trie.estimate(trigrams, counts, unigrams).save(f"file:{file}")
+    Trie.estimate(trigrams, counts, unigrams.take).save(f"file:{file}")
     assert file.stat().st_size < 8 * len(trigrams)
     allocated = pa.total_allocated_bytes()
     trie = Trie.mapped(f"file:{file}")

@@ -79,12 +79,20 @@ def test_words_that_are_split_over_shards_back_off_to_the_whole_corpus(spark, tm
     assert_kneser_ney(spark, model, training, asked)
 
 
-def test_split_contexts_and_shared_ids_still_give_a_distribution(spark, as_if_large):
+@pytest.mark.parametrize("own_ids", [0, 8])
+def test_rare_and_unknown_words_keep_their_own_contexts(spark, own_ids):
+    training = [f"{prose(seed % 70, 20, vocabulary=6)} {prose(seed % 90, 9, vocabulary=900)}" for seed in range(200)]
+    asked = training[:10] + [prose(seed, 30, vocabulary=2000) for seed in range(10)] + [prose(99, 30, 8), None]
+    model = TrigramModel.train(frame(spark, [(0, "a", text) for text in training]), own_ids, shard_tokens=300)
+    assert_kneser_ney(spark, model, training, asked)
+
+
+def test_split_contexts_and_rare_words_still_give_a_distribution(spark, as_if_large):
     """Texts of up to two of these words, or of an unknown one, are nearly all that the model can expect."""
     vocabulary = [f"w{number}" for number in range(12)]
     training = [f"w0 {word}" for rank, word in enumerate(vocabulary) for _ in range(200 + 10 * rank)]
     training += [f"{word} w0" for word in vocabulary] * 100
-    model = TrigramModel.train(frame(spark, [(0, "a", text) for text in training]), 6, 3, shard_tokens=500)
+    model = TrigramModel.train(frame(spark, [(0, "a", text) for text in training]), 6, shard_tokens=500)
     known = ["", "unknown", *vocabulary]
     texts = {f"{one} {other}".strip() for one in known for other in known}
     total = sum(10**row.score for row in model.score(frame(spark, [(0, "a", text) for text in texts])).collect())
