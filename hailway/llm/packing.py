@@ -4,7 +4,8 @@ Every source is a queue of tokens, and every sequence is one round of deficit ro
 1995): in turn, each queue is credited its share of the room still free, sends as many whole packets as its credit
 covers, and carries the rest over as its deficit. What a queue has sent after any number of rounds has a closed
 form. So each task takes up the deficits exactly where its documents enter the queues, and the whole cluster gives
-the result of a single pass without moving a token.
+the result of a single pass without moving a token. Very many queues take their turns in groups, each of which is a
+round-robin of its own.
 """
 
 from collections import Counter
@@ -15,6 +16,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,6 +83,50 @@ class RoundRobin:
         return stretch, starts, ends, first_round, starts + shift[at, queues[stretch]]
 
 
+@dataclass(frozen=True)
+class Schedule:
+    """``turns`` among groups of queues that start at ``firsts``. A group of several has an ``inner`` schedule."""
+
+    turns: RoundRobin
+    firsts: np.ndarray
+    inner: Mapping[int, "Schedule"]
+
+    @classmethod
+    def of(cls, tokens: np.ndarray, weights: np.ndarray, window: int, packet: int, width: int) -> "Schedule":
+        """For queues in the order in which they run dry, with at most ``width`` turns in any one round-robin."""
+        groups = min(len(tokens), width)
+        firsts = np.arange(groups) * len(tokens) // max(groups, 1)
+        # A group gets only part of a window, so its inner rounds are single packets: any run of them is in proportion.
+        inner = {
+            group: cls.of(tokens[first:end], weights[first:end], packet, packet, width)
+            for group, (first, end) in enumerate(zip(firsts, [*firsts[1:], len(tokens)]))
+            if end - first > 1
+        }
+        sums = (tuple(np.add.reduceat(values, firsts).tolist()) for values in (tokens, weights))
+        return cls(RoundRobin(*sums, window, packet), firsts, inner)
+
+    def place(self, queues: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+        """As ``RoundRobin.place``. What an inner schedule sends, without gaps, is the queue of its group."""
+        groups = np.searchsorted(self.firsts, queues, side="right") - 1
+        shared = np.isin(groups, list(self.inner))
+        parts = [(np.flatnonzero(~shared), starts[~shared], ends[~shared], starts[~shared])]
+        for group in np.unique(groups[shared]).tolist():
+            inner, members = self.inner[group], np.flatnonzero(groups == group)
+            stretches = queues[members] - self.firsts[group], starts[members], ends[members]
+            stretch, *bounds, rounds, offsets = inner.place(*stretches)
+            rounds, at = np.unique(rounds, return_inverse=True)
+            parts.append((members[stretch], *bounds, inner.turns.sent(rounds).sum(axis=1)[at] + offsets))
+        columns = np.concatenate(parts, axis=1)
+        stretch, starts, ends, places = columns[:, np.argsort(columns[0], kind="stable")]
+        piece, first, last, rounds, offsets = self.turns.place(groups[stretch], places, places + ends - starts)
+        stretch, starts, sizes = stretch[piece], first + (starts - places)[piece], last - first
+        # Packets of a stretch that lie side by side in a round are one piece.
+        opens = np.ones(len(stretch), bool)
+        opens[1:] = (np.diff(stretch) != 0) | (np.diff(rounds) != 0) | (np.diff(offsets) != sizes[:-1])
+        sizes = np.add.reduceat(sizes, np.flatnonzero(opens))
+        return stretch[opens], starts[opens], starts[opens] + sizes, rounds[opens], offsets[opens]
+
+
 def pack_documents(
     docs: DataFrame,
     vocabulary: str,
@@ -98,13 +144,19 @@ def pack_documents(
 
     Without ``weights`` every sequence mirrors the corpus. With them, a source that isn't listed weighs 1, and the
     others take over as each runs dry. A smaller packet keeps a sequence closer to the proportions and cuts more
-    often. Of more than ``max_queues`` sources, the smallest share one queue. Documents queue in their input order.
+    often. Documents queue in their input order.
+
+    Every source has its own queue, weight and deficit. More than ``max_queues`` of them take turns in nested groups
+    with their summed weights. A group holds sources that run dry one after the other, and it is their group that takes
+    over from them. The name and the size of each source are collected to plan that.
 
     A null or empty text is just the end id. A null source or id is a value like any other, and each repeated row is
     packed again. Other columns are ignored. No rows give no rows.
     """
     if packet < 1 or window % packet or min((weights or {}).values(), default=1) <= 0:
         raise ValueError("the window must be a whole number of packets, and weights must be positive")
+    if max_queues < 2:
+        raise ValueError("a round-robin needs room for two queues or more")
     definition = Path(vocabulary).read_text(encoding="utf-8")
     id_type = np.promote_types(encoder(definition).id_type, np.min_scalar_type(end_id))
     texts = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), or_empty("text").alias("text"))
@@ -117,7 +169,8 @@ def pack_documents(
     schedule, queues = _queues(lots, weights, window, packet, max_queues)
     queued = lookup_join(encoded, _lot_starts(queues), {"source": "source", "task": "task"}, nulls_match=True)
     places = "start long, length long, sequence_id long, offset long, ids binary"
-    return map_batches(queued, partial(_cut, schedule, id_type), f"{columns}, {places}")
+    cut = partial(_cut, docs.sparkSession.sparkContext.broadcast(schedule), id_type)
+    return map_batches(queued, cut, f"{columns}, {places}")
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
@@ -149,38 +202,29 @@ def _tokenize(definition: str, end_id: int, id_type: np.dtype, batches: Batches)
 
 def _queues(
     lots: DataFrame, weights: Mapping[str | None, float] | None, window: int, packet: int, max_queues: int
-) -> tuple[RoundRobin, DataFrame]:
+) -> tuple[Schedule, DataFrame]:
     """The schedule, and ``lots`` (the tokens of one source in one task) with the number of their ``queue``."""
     sources = lots.groupBy("source").agg(F.sum("tokens").alias("tokens"))
-    largest = dict(sources.orderBy(F.desc("tokens"), "source").take(max_queues - 1))
-    tokens = [*largest.values(), (lots.agg(F.sum("tokens")).first()[0] or 0) - sum(largest.values())]
-    if weights is None:
-        shares = [max(count, 1) for count in tokens]
-    else:
-        shares = [*(weights.get(source, 1) for source in largest), 1]
-    order = sorted(range(len(tokens)), key=lambda queue: (tokens[queue] / shares[queue], tokens[queue]))
-    own = [F.when(F.col("source").eqNullSafe(source), order.index(at)) for at, source in enumerate(largest)]
-    schedule = RoundRobin(tuple(tokens[at] for at in order), tuple(shares[at] for at in order), window, packet)
-    return schedule, lots.withColumn("queue", F.coalesce(*own, F.lit(order.index(len(largest)))))
+    sources = sources.orderBy(F.desc("tokens"), "source").toArrow()
+    names, tokens = sources["source"], sources["tokens"].to_numpy()
+    shares = tokens if weights is None else np.array([weights.get(name, 1) for name in names.to_pylist()], float)
+    order = np.lexsort((tokens, tokens / shares))
+    numbers = lots.sparkSession.createDataFrame(pa.table({"source": names.take(order), "queue": np.arange(len(order))}))
+    schedule = Schedule.of(tokens[order], shares[order], window, packet, max_queues)
+    return schedule, lookup_join(lots, numbers, {"source": "source"}, nulls_match=True)
 
 
 def _lot_starts(lots: DataFrame) -> DataFrame:
-    """Where each lot starts in its queue. No window is longer than the number of tasks, or of sources in a task."""
-
-    def preceding(window: Window):
-        return F.zeroifnull(F.sum("tokens").over(window.rowsBetween(Window.unboundedPreceding, -1)))
-
-    tasks = lots.groupBy("queue", "task").agg(F.sum("tokens").alias("tokens"))
-    tasks = tasks.select("queue", "task", preceding(Window.partitionBy("queue").orderBy("task")).alias("task_start"))
-    start = F.col("task_start") + preceding(Window.partitionBy("queue", "task").orderBy("source"))
-    return store(lots.join(tasks, ["queue", "task"]).select("source", "task", "queue", start.alias("lot_start")))
+    """Where each lot starts in its queue. No window is longer than the number of tasks."""
+    earlier = Window.partitionBy("queue").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    return store(lots.select("source", "task", "queue", F.zeroifnull(F.sum("tokens").over(earlier)).alias("lot_start")))
 
 
-def _cut(schedule: RoundRobin, id_type: np.dtype, batches: Batches) -> Batches:
+def _cut(schedule: Broadcast, id_type: np.dtype, batches: Batches) -> Batches:
     for batch in sliced(batches, "ids", _ID_BYTES_AT_ONCE):
         first = batch["lot_start"].to_numpy() + batch["before"].to_numpy()
         last = first + batch["doc_tokens"].to_numpy()
-        doc, starts, ends, rounds, offsets = schedule.place(batch["queue"].to_numpy(), first, last)
+        doc, starts, ends, rounds, offsets = schedule.value.place(batch["queue"].to_numpy(), first, last)
         ids = to_binary(offsets_of(ends - starts), from_binary(batch["ids"])[1].view(id_type).astype("<u4"))
         carried = {name: batch[name].take(doc) for name in ("doc_id", "source", "doc_tokens")}
         place = {"start": starts - first[doc], "length": ends - starts, "sequence_id": rounds, "offset": offsets}

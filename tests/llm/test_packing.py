@@ -69,6 +69,21 @@ def test_each_window_has_the_proportions_and_deficits_never_pile_up(spark):
     assert first_dry > 50 and sum(100 - length for length in gapless_lengths(pieces)[:-1]) < 3 * 4
 
 
+@pytest.mark.parametrize("max_queues", [2, 4])
+def test_sources_keep_their_weights_when_they_outnumber_the_turns(spark, max_queues):
+    rows = [(n, "abcdefg"[n // 30], prose(n, 60)) for n in range(210)]
+    shares = dict(zip("abcdefg", [30, 22, 18, 12, 9, 6, 3]))
+    pieces = pack(frame(spark, rows), window=100, weights=shares, packet=2, max_queues=max_queues).collect()
+    windows = defaultdict(Counter)
+    for piece in pieces:
+        windows[piece.sequence_id][piece.source] += piece.length
+    sent, first_dry = Counter(), max(number for number, window in windows.items() if window["a"])
+    for number in range(first_dry):
+        sent += windows[number]
+        assert all(abs(sent[source] - share * (number + 1)) <= 4 for source, share in shares.items())
+    assert first_dry > 50 and max(gapless_lengths(pieces)) == 100
+
+
 def test_no_rows_give_no_rows(spark):
     assert pack(frame(spark, [])).count() == 0
 
