@@ -236,3 +236,18 @@ def test_stream_refuses_a_checkpoint_without_its_table_and_the_reverse(spark, la
     lake.replace(tables.WEATHER_DAILY, spark.range(1))
     with pytest.raises(CheckpointMismatchError, match="no checkpoint"):
         weather_tables.keep_daily_stats(files, lake)
+
+
+def test_small_files_share_tasks_however_the_session_is_tuned(spark, tmp_path):
+    plain, landed, seen = spark.newSession(), tmp_path / "landed", []
+    plain.conf.set("spark.sql.files.openCostInBytes", "4m")
+    cores = plain.sparkContext.defaultParallelism
+    landed.mkdir()
+    for number in range(100 * cores):
+        (landed / f"{number}.json").write_text("{}")
+    writer = stream_weather_files(plain, str(landed)).writeStream.option("checkpointLocation", str(tmp_path / "state"))
+    writer = writer.foreachBatch(lambda rows, _: seen.extend(rows.selectExpr("spark_partition_id()").collect()))
+    writer.trigger(availableNow=True).start()
+    assert plain.streams.awaitAnyTermination(120)
+    assert len(seen) == 100 * cores and len(set(seen)) <= cores + 1
+    assert plain.conf.get("spark.sql.files.openCostInBytes") == "4m"
