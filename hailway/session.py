@@ -1,6 +1,7 @@
 """Spark session defaults, and the shared folder that holds intermediate results."""
 
 import os
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -26,6 +27,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# For each session and setting that is overridden: its own value, and then those of the open blocks.
+_overrides: dict[tuple[SparkSession, str], list[str | None]] = {}
+_overrides_lock = threading.Lock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the defaults above and ``settings`` on top. No result depends on the defaults."""
@@ -38,6 +43,30 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def overridden(spark: SparkSession, setting: str, value: int | str) -> Iterator[None]:
+    """Change a tuning setting for the length of a ``with`` block. Other threads of the session see it meanwhile.
+
+    Blocks of several threads may overlap; the last one to end gives the session its own value back.
+    """
+    with _overrides_lock:
+        own = spark.conf.get(setting, None)
+        spark.conf.set(setting, str(value))
+        values = _overrides.setdefault((spark, setting), [own])
+        values.append(str(value))
+    try:
+        yield
+    finally:
+        with _overrides_lock:
+            del values[values.index(str(value), 1)]
+            if len(values) == 1:
+                del _overrides[spark, setting]
+            if values[-1] is None:
+                spark.conf.unset(setting)
+            else:
+                spark.conf.set(setting, values[-1])
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new path inside the folder that ``spark.checkpoint.dir`` names, which every executor can reach.
 

@@ -9,12 +9,16 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from hailway.schemas import SchemaError
-from hailway.session import scratch_folder
+from hailway.session import overridden, scratch_folder
 from hailway.sources import files
 from hailway.sources.catalog import ExternalTable, Partition, partition_of, sql_literal
 
 _INCOMING, _OUTGOING = "__incoming", "__outgoing"
 
+# By default a task sorts all its rows by partition, even if they fall into one. With a file open for each partition
+# they stream through instead, and only what is left after this many partitions is sorted.
+_OPEN_FILES_PER_TASK = 32
+
 
 class MissingTableError(LookupError):
     """A job needs a table that hasn't been stored."""
@@ -198,7 +202,8 @@ class Lake:
     def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str], write_id: str | None = None) -> str:
         folder = f"{self.location}/{table}/{write_id or 'write'}-{uuid.uuid4().hex}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.partitionBy(*partition_by).parquet(folder, compression="zstd")
+        with overridden(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES_PER_TASK):
+            writer.partitionBy(*partition_by).parquet(folder, compression="zstd")
         return folder
 
 
