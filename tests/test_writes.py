@@ -1,9 +1,11 @@
 """Partitioned tables are written as their rows arrive: no task sorts them, and so none holds or spills them."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from hailway.jobs.daily import run_daily
 from hailway.jobs.weather import append_weather
+from hailway.queries.index import all_queries
 from hailway.session import overridden
 from tests.writes import partitioned_write_plans
 
@@ -29,3 +31,15 @@ def test_daily_run_sorts_none_of_its_tables(awkward, lake, monkeypatch):
     plans = partitioned_write_plans(monkeypatch)
     run_daily(awkward.path("taxi_trips"), awkward.path("taxi_zones"), lake)
     assert plans and not [plan for plan in plans if "Sort [" in plan]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        "trip_quarantine_load",
+    ],
+)
+def test_query_sorts_none_of_its_tables(awkward, monkeypatch, query):
+    plans = partitioned_write_plans(monkeypatch)
+    all_queries()[query](awkward.spark, awkward.folder)
+    assert plans and not [plan for plan in plans if "Sort [" in plan]
