@@ -37,6 +37,7 @@ def test_daily_run_sorts_none_of_its_tables(awkward, lake, monkeypatch):
     "query",
     [
         "trip_quarantine_load",
+        "trip_enriched",
     ],
 )
 def test_query_sorts_none_of_its_tables(awkward, monkeypatch, query):
