@@ -5,9 +5,13 @@ from pyspark.sql import functions as F
 
 from hailway import tables
 from hailway.plans.cleaning import distinct_trips, with_trip_status
+from hailway.session import overridden, shuffle_tasks
 from hailway.sources.lake import Lake
 from hailway.sources.trips import read_mixed_trips
 
+RECORDS_PER_TASK = 250_000
+_SHUFFLED_RECORD_BYTES = 64
+
 
 def merge_layouts(trips_path: str, lake: Lake) -> DataFrame:
     """Replace the table of merged trips by the files under ``trips_path``, whatever their layouts; return it."""
@@ -29,6 +33,16 @@ def quarantine_trips(trips: DataFrame, zones: DataFrame, lake: Lake) -> DataFram
     )
 
 
-def store_distinct_trips(trips: DataFrame, lake: Lake) -> DataFrame:
-    """Replace the table of distinct trip records, and return it."""
-    return lake.replace(tables.DISTINCT_TRIPS, distinct_trips(trips))
+def store_distinct_trips(trips: DataFrame, lake: Lake, records_per_task: int = RECORDS_PER_TASK) -> DataFrame:
+    """Replace the table of distinct trip records, and return it.
+
+    Nearly all records are distinct, so a task holds all that it reads, before the shuffle and after it. Both sides
+    therefore get a task for about every ``records_per_task``, though a Parquet row group is never split.
+    """
+    spark, tasks = trips.sparkSession, trips.count() // records_per_task + 1
+    with (
+        overridden(spark, "spark.sql.files.minPartitionNum", max(tasks, spark.sparkContext.defaultParallelism)),
+        overridden(spark, "spark.sql.shuffle.partitions", max(tasks, shuffle_tasks(spark))),
+        overridden(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", records_per_task * _SHUFFLED_RECORD_BYTES),
+    ):
+        return lake.replace(tables.DISTINCT_TRIPS, distinct_trips(trips))

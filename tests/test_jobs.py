@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hailway import tables
 from hailway.jobs import daily, facts, marts, summary
-from hailway.jobs.cleaning import quarantine_trips
+from hailway.jobs.cleaning import quarantine_trips, store_distinct_trips
 from hailway.jobs.weather import append_weather, archive_files, expose_dimension, restore_files
 from hailway.jobs.zones import merge_zone_downloads
 from hailway.plans.facts import trip_facts
@@ -210,3 +210,11 @@ def test_zone_downloads_merge_in_any_order_and_more_than_once(awkward, lake):
     merge_zone_downloads(lines.where(~second), lake)
     for _ in range(2):
         assert_same_rows(merge_zone_downloads(lines.where(second), lake), zone_history(lines))
+
+
+def test_deduplication_gives_more_records_more_tasks(dataset, lake, as_if_large):
+    records = [trip(NOON + timedelta(seconds=second)) for second in range(2000)]
+    stored = store_distinct_trips(dataset(taxi_trips=records + records[:10]).trips(), lake, records_per_task=50)
+    assert sorted(stored.groupBy("copies").count().collect()) == [(1, 1990), (2, 10)]
+    per_task = stored.select(F.input_file_name().alias("file")).groupBy("file").count()
+    assert per_task.agg(F.max("count")).first()[0] < 100
