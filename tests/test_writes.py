@@ -38,6 +38,7 @@ def test_daily_run_sorts_none_of_its_tables(awkward, lake, monkeypatch):
     [
         "trip_quarantine_load",
         "trip_enriched",
+        "fact_month_replace",
     ],
 )
 def test_query_sorts_none_of_its_tables(awkward, monkeypatch, query):
