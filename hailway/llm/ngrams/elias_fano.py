@@ -10,13 +10,17 @@ from hailway.llm.arrays import eight_bytes, offsets_of
 # For each byte, the places of its set bits in order.
 _SET_BITS = np.argsort(1 - (np.arange(256)[:, None] >> np.arange(8) & 1), axis=1, kind="stable").reshape(-1)
 
+# Decoding this many values in a row costs about as much as finding one.
+_VALUES_PER_QUESTION = 8
+
 
 @dataclass(frozen=True)
 class EliasFano:
     """Each value's last ``width`` bits are packed in ``low``; the rest is written in unary in ``high``.
 
     n values up to u take about 2 + log2(u / n) bits each. ``high`` has a zero for each possible upper part, followed
-    by a one for each value that has it.
+    by a one for each value that has it. Questions that lie close together are answered by decoding the stretch
+    between them, others one by one.
     """
 
     width: int
@@ -35,11 +39,37 @@ class EliasFano:
         return cls(width, low, np.packbits(high, bitorder="little").view("<u8"))
 
     def __getitem__(self, indexes: np.ndarray) -> np.ndarray:
+        if len(indexes) and np.ptp(indexes) < _VALUES_PER_QUESTION * len(indexes):
+            first = indexes.min()
+            return self._stretch(first, indexes.max())[indexes - first]
         upper = _select(self.high, self._ones_before, indexes) - indexes - 1
         return upper << self.width | self._low_bits(indexes)
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The index of the first value that is at least each target, and whether that value is the target."""
+        if len(targets):
+            bounds, _ = self._search(np.array([targets.min(), targets.max()]))
+            first, last = np.minimum(bounds, self._ones_before[-1] - 1)
+            if last - first < _VALUES_PER_QUESTION * len(targets):
+                values = self._stretch(first, last)
+                places = np.searchsorted(values, targets)
+                return first + places, values.take(places, mode="clip") == targets
+        return self._search(targets)
+
+    def _stretch(self, first: int, last: int) -> np.ndarray:
+        """The values from index ``first`` through ``last``."""
+        start, end = _select(self.high, self._ones_before, np.array([first, last]))
+        bits = np.unpackbits(self.high.view(np.uint8)[start >> 3 : (end >> 3) + 1], bitorder="little").view(bool)
+        values = np.flatnonzero(bits[start & 7 :])[: last + 1 - first]
+        values -= np.arange(first + 1 - start, last + 2 - start)
+        values <<= self.width
+        # Eight values fill whole bytes, so the low bits of every eighth lie at a fixed stride.
+        for phase in range(8 if self.width else 0):
+            some, (byte, bit) = values[phase::8], divmod((first + phase) * self.width, 8)
+            some |= eight_bytes(self.low)[byte :: self.width][: len(some)].view(np.int64) >> bit & (1 << self.width) - 1
+        return values
+
+    def _search(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         upper = np.minimum(targets >> self.width, self._zeros_before[-1] - 2)
         zeros = ~self.high
         first, end = (_select(zeros, self._zeros_before, part) - part for part in (upper, upper + 1))

@@ -4,6 +4,7 @@ Most ids are short, below ``LONG``, and three of those fit one integer. Ids sort
 """
 
 import numpy as np
+import pandas as pd
 
 from hailway.llm.arrays import runs, scramble
 
@@ -11,6 +12,8 @@ SHORT_BITS = 21
 LONG = 2**SHORT_BITS - 1
 ANY = LONG - 1
 
+_SHORTEST_MERGED_RUN = 8
+
 
 def trigram_keys(first: np.ndarray | int, second: np.ndarray | int, third: np.ndarray) -> np.ndarray:
     return np.stack(np.broadcast_arrays(second, first, third), axis=1)
@@ -33,13 +36,22 @@ def pair_hashes(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return scramble(scramble(one).view(np.int64) + other)
 
 
+def sort_order(numbers: np.ndarray) -> np.ndarray:
+    """``argsort``, by merging if the numbers come in long rising runs, as those of parcels and distinct keys do."""
+    in_runs = np.count_nonzero(numbers[1:] < numbers[:-1]) * _SHORTEST_MERGED_RUN < len(numbers)
+    return np.argsort(numbers, kind="stable" if in_runs else None)
+
+
 def ordinals(ngrams: np.ndarray) -> np.ndarray:
     """An integer for each key that compares to the others as the key does."""
     combined, dense = np.zeros(len(ngrams), np.int64), 2 ** (SHORT_BITS - 1)
     for ids in map(np.copy, ngrams.T):
         sparse = np.flatnonzero(~below(ids, dense))
-        found = ids[sparse].view(np.uint64)
-        ids[sparse] = dense + np.searchsorted(np.sort(found), found)
+        codes, found = pd.factorize(ids[sparse])
+        ranks = np.empty_like(found)
+        ranks[sort_order(found.view(np.uint64))] = np.arange(dense, dense + len(found))
+        ids[sparse] = ranks[codes]
+        ids -= ids.min(initial=dense)
         span = int(ids.max(initial=0)) + 1
         if (int(combined.max(initial=0)) + 1) * span >= 2**63:
             combined = np.unique(combined, return_inverse=True)[1]
@@ -51,7 +63,7 @@ def ordinals(ngrams: np.ndarray) -> np.ndarray:
 def distinct(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys in order, the place of each key among them, and how often each occurs."""
     numbers = ordinals(ngrams)
-    order, places = np.argsort(numbers), np.empty_like(numbers)
+    order, places = sort_order(numbers), np.empty_like(numbers)
     starts, counts = runs(numbers[order])
     places[order] = np.repeat(np.arange(len(starts)), counts)
     return ngrams.take(order[starts], axis=0), places, counts
@@ -68,7 +80,9 @@ def abbreviated(ngrams: np.ndarray) -> np.ndarray:
 
 def spelled_out(abbreviations: np.ndarray, long_ids: np.ndarray) -> np.ndarray:
     """The keys that were ``abbreviated``, given all their long ids in order."""
-    ngrams = abbreviations[:, None] >> SHORT_BITS * np.array([2, 1, 0])
+    ngrams = np.empty((len(abbreviations), 3), np.int64)
+    for column, ids in enumerate(ngrams.T):
+        np.right_shift(abbreviations, SHORT_BITS * (2 - column), out=ids)
     ngrams &= LONG
-    ngrams[ngrams == LONG] = long_ids
+    ngrams.put(np.flatnonzero(ngrams == LONG), long_ids)
     return ngrams

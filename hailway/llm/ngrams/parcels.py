@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hailway.llm.arrays import from_binary, offsets_of, run_starts, runs, to_binary
-from hailway.llm.ngrams.keys import LONG, abbreviated, below, ordinals, spelled_out
+from hailway.llm.ngrams.keys import LONG, abbreviated, below, ordinals, sort_order, spelled_out
 from hailway.llm.tasks import Batches, sliced
 
 PARCELS = "shard long, least long, widths binary, content binary"
@@ -35,30 +35,37 @@ def pack(shards: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.RecordB
 
 def _pack_sorted(shards: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
     starts, least = run_starts(shards), values.min()
-    pairs = np.column_stack([np.diff(keys, prepend=0), values - least]).astype("<i8", copy=False)
-    pairs[starts, 0] = keys[starts]
-    sizes = np.zeros(pairs.shape, np.uint8)
-    for limit in _BYTE_LIMITS:
-        sizes += pairs >= limit
-    widths, edges = sizes[:, 0] | sizes[:, 1] << 4, np.append(starts, len(keys))
+    gaps, values = np.diff(keys, prepend=0), values - least
+    gaps[starts] = keys[starts]
+    gap_sizes, value_sizes = _bytes_needed(gaps), _bytes_needed(values)
+    widths, edges = gap_sizes | value_sizes << 4, np.append(starts, len(keys))
+    pairs = np.column_stack([gaps, values]).astype("<i8", copy=False)
+    del gaps, values
     content = pairs.view(np.uint8)[_SENT.take(widths, axis=0)]
     return pa.record_batch(
         {
             "shard": shards[starts].astype(np.int64),
             "least": np.full(len(starts), least),
             "widths": to_binary(edges, widths),
-            "content": to_binary(offsets_of(sizes[:, 0] + sizes[:, 1])[edges], content),
+            "content": to_binary(offsets_of(gap_sizes + value_sizes)[edges], content),
         }
     )
 
 
+def _bytes_needed(numbers: np.ndarray) -> np.ndarray:
+    sizes = np.zeros(len(numbers), np.uint8)
+    for limit in _BYTE_LIMITS[_BYTE_LIMITS <= numbers.max()]:
+        sizes += (numbers >= limit).view(np.uint8)
+    return sizes
+
+
 def pack_ngrams(shards: np.ndarray, ngrams: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
     """``pack`` for the keys of n-grams, in any order."""
     keys = abbreviated(ngrams)
-    order = np.argsort(keys)
+    order = sort_order(keys)
     order = order[_by_shard(shards[order])]
     shards, keys = shards[order], keys[order]
-    rows, columns = np.nonzero(~below(ngrams, LONG).take(order, axis=0))
+    rows, columns = np.divmod(np.flatnonzero(~below(ngrams, LONG).take(order, axis=0)), 3)
     long_ids = to_binary(np.searchsorted(rows, np.append(run_starts(shards), len(keys))), ngrams[order[rows], columns])
     return _pack_sorted(shards, keys, values[order]).append_column("long_ids", long_ids)
 

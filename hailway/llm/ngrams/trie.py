@@ -6,8 +6,10 @@ much likelier w is there than after one word less. Gains multiply, so the two pa
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from hailway.llm.arrays import offsets_of, runs
@@ -113,8 +115,8 @@ class Trie:
         Without ``smoothing``, the keys are all trigrams of a corpus. With it, they include the bigrams of split words
         with their continuation counts. Those that are ``lent`` by another shard are used but not kept.
         """
-        long_ids = np.unique(ngrams[~below(ngrams, LONG)].view(np.uint64))
-        levels = _levels(*_smoothed(ngrams, counts, unigrams, smoothing, lent, long_ids))
+        long_ids = np.sort(pd.unique(ngrams[~below(ngrams, LONG)].view(np.uint64)))
+        levels = _levels(*_smoothed(ngrams, counts, unigrams, smoothing, lent, pd.Index(long_ids)))
         return cls(*[Level.of(*level) for level in levels], long_ids)
 
     def gains(self, ngrams: np.ndarray) -> np.ndarray:
@@ -123,8 +125,12 @@ class Trie:
         slices = np.array_split(ngrams, len(ngrams) // _LOOKUPS_AT_ONCE + 1)
         return np.concatenate([self._sorted_gains(part) for part in slices])[places]
 
+    @cached_property
+    def _long_index(self) -> pd.Index:
+        return pd.Index(self.long_ids)
+
     def _sorted_gains(self, ngrams: np.ndarray) -> np.ndarray:
-        first, second, third = (_numbered(ids, self.long_ids) for ids in words_of(ngrams))
+        first, second, third = (_numbered(ids, self._long_index) for ids in words_of(ngrams))
         contexts = self.contexts.find(self.words.find(np.zeros_like(second), second), first)
         nodes = self.successors.find(contexts, third)
         return np.where(nodes >= 0, self.successors.logs(nodes), self.contexts.logs(contexts))
@@ -164,7 +170,7 @@ def _smoothed(
     unigrams: Callable[[np.ndarray], np.ndarray],
     smoothing: Smoothing | None,
     lent: np.ndarray | None,
-    long_ids: np.ndarray,
+    long_ids: pd.Index,
 ) -> tuple[tuple[np.ndarray, ...], ...]:
     """For the trigrams and for the bigrams to keep: each one's context, last word, gain and back-off weight."""
 
@@ -218,11 +224,12 @@ def _discounted(contexts: np.ndarray, counts: np.ndarray, amounts: np.ndarray) -
     return counts - taken, totals, np.repeat(np.add.reduceat(taken, starts), sizes) / totals
 
 
-def _numbered(ids: np.ndarray, long_ids: np.ndarray) -> np.ndarray:
+def _numbered(ids: np.ndarray, long_ids: pd.Index) -> np.ndarray:
     """The ids with the long ones numbered as in ``long_ids``. One that isn't there gets a number that no node has."""
-    numbered, long = ids.copy(), ~below(ids, LONG)
-    start, end = (np.searchsorted(long_ids, ids[long].view(np.uint64), side) for side in ("left", "right"))
-    numbered[long] = LONG + np.where(start < end, start, len(long_ids))
+    numbered = ids.copy()
+    long = np.flatnonzero(~below(numbered, LONG))
+    places = long_ids.get_indexer(numbered[long].view(np.uint64))
+    numbered[long] = LONG + np.where(places >= 0, places, len(long_ids))
     return numbered
 
 

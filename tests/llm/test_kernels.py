@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from hailway.llm.arrays import counted, scramble, shingle_hashes, word_hashes
 from hailway.llm.components import smallest_connected
 from hailway.llm.near_dedup import earliest_darts
-from hailway.llm.ngrams import parcels
+from hailway.llm.ngrams import elias_fano, parcels
 from hailway.llm.ngrams.elias_fano import EliasFano
 from hailway.llm.ngrams.keys import ANY, LONG, distinct, trigram_keys
 from hailway.llm.ngrams.trie import LOG_UNIT, Trie, in_log_units
@@ -103,6 +103,20 @@ def test_elias_fano_reads_and_searches_like_a_sorted_array(numbers):
     assert equal.tolist() == np.isin(targets, values).tolist()
 
 
+@pytest.mark.parametrize("largest", [3000, 10**6, 2**50])
+def test_elias_fano_decodes_a_stretch_for_close_questions_and_seeks_distant_ones(monkeypatch, largest):
+    values = np.sort(np.random.default_rng(0).integers(0, largest, 5000))
+    sequence, select, sought = EliasFano.of(values), elias_fano._select, []
+    monkeypatch.setattr(elias_fano, "_select", lambda *args: sought.append(len(args[-1])) or select(*args))
+    for indexes, most_sought in [(np.arange(1003, 4001, 2), 2), (np.arange(7, 5000, 100), 100)]:
+        targets = np.append(values[indexes], values[indexes] + 1)
+        places, equal = sequence.successor(targets)
+        assert sequence[indexes].tolist() == values[indexes].tolist()
+        assert places.tolist() == np.searchsorted(values, targets).tolist()
+        assert equal.tolist() == np.isin(targets, values).tolist()
+        assert max(sought) == most_sought
+
+
 @thorough
 @given(st.lists(st.tuples(st.integers(0, 9) | st.integers(0, 2**63 - 1), st.integers(-(2**50), 2**50)), min_size=1))
 def test_parcels_deliver_every_pair(pairs):
