@@ -41,6 +41,7 @@ def test_daily_run_sorts_none_of_its_tables(awkward, lake, monkeypatch):
         "fact_month_replace",
         "fact_taxi_trips_load",
         "marts_refresh",
+        "marts_month_refresh",
     ],
 )
 def test_query_sorts_none_of_its_tables(awkward, monkeypatch, query):
